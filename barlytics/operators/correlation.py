@@ -138,6 +138,14 @@ def return_vectors(returns: DataFrame, min_days: int) -> DataFrame:
     )
 
 
+def return_matrix(days: pa.ListArray, returns: pa.ListArray, dates: np.ndarray) -> np.ndarray:
+    """Return vectors as the rows of a matrix over the sorted ``dates``, with NaN for no return."""
+    matrix = np.full((len(days), len(dates)), np.nan)
+    rows = np.repeat(np.arange(len(days)), days.value_lengths())
+    matrix[rows, np.searchsorted(dates, days.flatten())] = returns.flatten()
+    return matrix
+
+
 def _beside(returns: DataFrame, tickers: Sequence[str]) -> DataFrame:
     """Each return ``y`` beside that date's return ``x`` of each of a few other ``tickers``."""
     others = returns.where(F.col("ticker").isin(*tickers)).toDF("basket_ticker", "trade_date", "x")
@@ -187,12 +195,9 @@ def _map_tiles(
 
     def run(key: tuple[pa.Scalar, ...], vectors: pa.Table) -> pa.Table:
         vectors = vectors.sort_by("ticker")
-        days, block = vectors["days"].combine_chunks(), vectors["block"].to_numpy()
-        dates, date_index = np.unique(days.flatten().to_numpy(), return_inverse=True)
-        matrix = np.full((vectors.num_rows, len(dates)), np.nan)
-        values = vectors["returns"].combine_chunks().flatten().to_numpy()
-        matrix[days.value_parent_indices().to_numpy(), date_index] = values
-
+        days, values = (vectors[name].combine_chunks() for name in ("days", "returns"))
+        matrix = return_matrix(days, values, np.unique(days.flatten()))
+        block = vectors["block"].to_numpy()
         first, second = (part.as_py() for part in key)
         rows = np.flatnonzero(block == first)
         columns = rows if first == second else np.flatnonzero(block == second)

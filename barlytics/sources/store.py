@@ -82,6 +82,13 @@ class AppendTable(_BatchFolders):
     def read_with_batch(self) -> DataFrame:
         return self._read(self._live_folders())
 
+    def stream_first_batch(self) -> DataFrame | None:
+        """The rows of a table that is written once, as a stream; ``None`` if it has none yet."""
+        for name in self._live_folders():
+            reader = self.folder.spark.readStream.schema(self.schema)
+            return reader.parquet((self.folder / name).literal).drop(BATCH)
+        return None
+
     def compact(self) -> None:
         """Write a snapshot, from which readers then start. Older folders may be expired."""
         self._snapshot(self.read_with_batch())
