@@ -35,22 +35,36 @@ def in_regular_hours(ts: Column) -> Column:
     return time_of_day(ts).between(MARKET_OPEN, MARKET_CLOSE)
 
 
-def bucket_start(ts: Column, minutes: int) -> Column:
-    """The start of the bucket that holds ``ts``, with buckets counted from each midnight."""
-    if not 0 < minutes <= MINUTES_PER_DAY:
-        raise ValueError(f"a bucket is 1 to {MINUTES_PER_DAY} minutes wide, not {minutes}")
-    origin = wall_clock(datetime.min)
-    seconds = (ts - origin).cast("long")
-    into_bucket = seconds % (MINUTES_PER_DAY * 60) % (minutes * 60)
-    return origin + F.lit(timedelta(seconds=1)) * (seconds - into_bucket)
+def to_seconds(ts: Column) -> Column:
+    """A time as whole seconds since the year 1."""
+    return (ts - wall_clock(datetime.min)).cast("long")
+
+
+def from_seconds(seconds: Column) -> Column:
+    return wall_clock(datetime.min) + F.lit(timedelta(seconds=1)) * seconds
 
 
 def to_micros(ts: Column) -> Column:
-    """A time as whole microseconds since the year 1."""
+    """A time as microseconds since the year 1."""
     seconds = (ts - wall_clock(datetime.min)).cast("decimal(19,6)")
     return (seconds * 1_000_000).cast("long")
 
 
 def from_micros(micros: Column) -> Column:
-    """The inverse of :func:`to_micros`."""
     return wall_clock(datetime.min) + F.lit(timedelta(microseconds=1)) * micros
+
+
+def floor_seconds(seconds: Column, minutes: int | Column) -> Column:
+    """:func:`bucket_start` on the result of :func:`to_seconds`, where it is much cheaper."""
+    return seconds - seconds % (MINUTES_PER_DAY * 60) % (minutes * 60)
+
+
+def check_width(minutes: int) -> int:
+    if not 0 < minutes <= MINUTES_PER_DAY:
+        raise ValueError(f"a bucket is 1 to {MINUTES_PER_DAY} minutes wide, not {minutes}")
+    return minutes
+
+
+def bucket_start(ts: Column, minutes: int) -> Column:
+    """The start of the bucket that holds ``ts``, with buckets counted from each midnight."""
+    return from_seconds(floor_seconds(to_seconds(ts), check_width(minutes)))

@@ -31,7 +31,7 @@ def with_daily_context(bars: DataFrame) -> DataFrame:
     days = stage(_day_summaries(bars).drop("daily_close", "previous_close"))
     return (
         bars.withColumn("trade_date", F.to_date("ts"))
-        .join(broadcast_if_small(days, days.count()), ["ticker", "trade_date"])
+        .join(broadcast_if_small(days), ["ticker", "trade_date"])
         .withColumn("is_first_bar", F.col("ts") == F.col("first_ts"))
         .withColumn("open_ge_daily_open", F.col("open") >= F.col("daily_open"))
         .drop("first_ts")
@@ -79,7 +79,7 @@ def with_basket_state(bars: Bars, basket_table: DataFrame) -> DataFrame:
     averaged = Series.of(bars).select("close").with_recurrences(*emas(PULSE_PERIODS))
     own = averaged.select("close", market_pulse().alias("market_pulse")).rows
     return (
-        own.join(broadcast_if_small(state, state.count()), "ts", "left")
+        own.join(broadcast_if_small(state), "ts", "left")
         .fillna(0, ["basket_count", "basket_above_open", "basket_in_pulse"])
         .select(*own.columns, *state.columns[1:])
     )
@@ -96,7 +96,7 @@ def daily_timeline(bars: DataFrame) -> DataFrame:
     stamp = midnight(F.col("trade_date"))
     bar_rows = (
         bars.withColumn("trade_date", F.to_date("ts"))
-        .join(broadcast_if_small(days, days.count()), ["ticker", "trade_date"])
+        .join(broadcast_if_small(days), ["ticker", "trade_date"])
         .select("ticker", "ts", F.lit(True).alias("is_bar"), "close", *context)
     )
     stamp_rows = days.where(F.col("first_ts") > stamp).select(

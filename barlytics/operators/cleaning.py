@@ -31,8 +31,7 @@ def valid_bars(loaded: DataFrame) -> DataFrame:
 
 def valid_series(loaded: DataFrame) -> Series:
     """The bars of :func:`valid_bars`, cleaned in the same shuffle that orders them per ticker."""
-    series = Series.of(loaded.where(is_sound()), ["ticker"], version="bar_id")
-    return series.select(*BAR_VALUES)
+    return Series.of(loaded, ["ticker"]).where(is_sound()).keep_latest("bar_id").select(*BAR_VALUES)
 
 
 def deciding_messages(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from barlytics.functions.signals import market_pulse, previous
 from barlytics.functions.values import simple_return
 from barlytics.operators import daily
 from barlytics.operators.resample import daily_bars
-from barlytics.operators.series import Series
+from barlytics.operators.series import Bars, Series
 from barlytics.scratch import stage
 from barlytics.settings import BASE_MINUTES, BASKET, MARKET_TICKER, PULSE_PERIODS
 
@@ -36,22 +36,16 @@ def market_breadth(bars: DataFrame, periods: Sequence[int] = (50, 200)) -> DataF
     return _calendar(dates).with_running_sums(line).rows
 
 
-def intraday_breadth(bars: DataFrame) -> DataFrame:
+def intraday_breadth(bars: Bars) -> DataFrame:
     """Every five minutes, how many of the tickers seen that day last opened at or above its open.
 
     Tickers report only changes of state, which are summed through the day. So quiet tickers keep
     counting without a grid of every ticker and slot.
     """
-    slots = bars.groupBy("ticker", bucket_start(F.col("ts"), BASE_MINUTES).alias("slot")).agg(
-        F.min_by("open", "ts").alias("first_open"), F.max_by("open", "ts").alias("last_open")
-    )
-    ticker_day = Window.partitionBy("ticker", "trade_date").orderBy("slot")
     market_day = Window.partitionBy("trade_date").orderBy("slot")
-    is_up = F.col("last_open") >= F.first("first_open").over(ticker_day)
     return (
-        slots.withColumn("trade_date", F.to_date("slot"))
-        .withColumn("up", is_up.cast("int"))
-        .withColumn("was_up", F.lag("up").over(ticker_day))
+        Series.of(bars, ["ticker"])
+        .per_series(_slot_states)
         .groupBy("trade_date", "slot")
         .agg(
             F.count("*").alias("active_tickers"),
@@ -140,6 +134,19 @@ def returns_by_market_regime(bars: DataFrame, basket: Sequence[str] = BASKET) ->
     )
 
 
+def _slot_states(bars: DataFrame) -> DataFrame:
+    """Per ticker and slot, 1 if it ends ``up``, and how it ``was_up`` earlier that day, if seen."""
+    ticker_day = Window.partitionBy("ticker", "trade_date").orderBy("slot")
+    is_up = F.col("last_open") >= F.first("first_open").over(ticker_day)
+    return (
+        bars.groupBy("ticker", bucket_start(F.col("ts"), BASE_MINUTES).alias("slot"))
+        .agg(F.min_by("open", "ts").alias("first_open"), F.max_by("open", "ts").alias("last_open"))
+        .withColumn("trade_date", F.to_date("slot"))
+        .withColumn("up", is_up.cast("int"))
+        .withColumn("was_up", F.lag("up").over(ticker_day))
+    )
+
+
 def _calendar(dates: DataFrame) -> Series:
     """Market-wide totals, one row per date, as a single series."""
     return Series.bounded(dates, keys=[], order="trade_date")

@@ -131,7 +131,7 @@ def readable_candle_tables(
     verdicts = validate_candle_tables(candles, ohlc, key, order)
     refused = stage(verdicts.where(F.col("bad_values") > 0).select(key))
     prices = (price.alias(name) for name, price in zip(PRICES, read_prices(candles, ohlc)))
-    accepted = candles.join(broadcast_if_small(refused, refused.count()), key, "left_anti")
+    accepted = candles.join(broadcast_if_small(refused), key, "left_anti")
     return accepted.select(key, order, *prices)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.clock import bucket_start, midnight, time_of_day
 from barlytics.functions.values import any_of
-from barlytics.operators.cleaning import BAR_KEY, is_sound
+from barlytics.operators.cleaning import is_sound
 from barlytics.operators.resample import resample
 from barlytics.operators.series import Bars, Series
 from barlytics.scratch import stage
@@ -24,13 +24,15 @@ def quality_report(loaded: DataFrame) -> DataFrame:
     is ``conflicting`` if its sound rows disagree in a price or the volume.
     """
     loads = Series.of(loaded.withColumn("sound", is_sound()), ["ticker"], "bar_id")
-    rows = loads.with_running_maxima({"newest_ts": F.when(F.col("sound"), F.col("ts"))}).rows
+    sound_ts = F.when(F.col("sound"), F.col("ts"))
     # A ticker's broken rows all fall into its one group without a time.
-    times = rows.groupBy("ticker", F.when(F.col("sound"), F.col("ts")).alias("kept_ts")).agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("sound") & (F.col("ts") < F.col("newest_ts"))).alias("late"),
-        any_of(F.min(name) != F.max(name) for name in BAR_VALUES).alias("conflicting"),
-        *(F.max_by(name, "bar_id").alias(name) for name in BAR_VALUES),
+    times = loads.with_running_maxima({"newest_ts": sound_ts}).per_series(
+        lambda rows: rows.groupBy("ticker", sound_ts.alias("kept_ts")).agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("sound") & (F.col("ts") < F.col("newest_ts"))).alias("late"),
+            any_of(F.min(name) != F.max(name) for name in BAR_VALUES).alias("conflicting"),
+            *(F.max_by(name, "bar_id").alias(name) for name in BAR_VALUES),
+        )
     )
 
     ts, low, high = F.col("kept_ts"), F.col("low"), F.col("high")
@@ -144,15 +146,15 @@ def bad_prints(
     # The median lies within the frame's span, so a narrow span rules a bar out without any sorting.
     lowest, highest = F.least(*near), F.greatest(*near)
     could_be_far = highest - lowest > min_move * F.greatest(lowest, -highest)
-    median = F.col("local_median")
+    median = F.col("sorted")[reach]
+    mad = F.sort_array(F.transform("sorted", lambda close: F.abs(close - median)))[reach]
     distance = F.abs(F.col("close") - median)
     return (
         framed.rows.where(near[0].isNotNull() & near[-1].isNotNull() & could_be_far)
-        .withColumn("local_median", F.sort_array(F.array(*near))[reach])
-        .where(distance > min_move * F.abs(median))
-        .withColumn("local_mad", F.sort_array(F.array(*(F.abs(x - median) for x in near)))[reach])
-        .where(distance > deviations * F.col("local_mad"))
-        .select(*series.rows.columns, "local_median", "local_mad")
+        # Filters cannot be pushed through a generator, so each frame is sorted only once.
+        .withColumn("sorted", F.explode(F.array(F.sort_array(F.array(*near)))))
+        .where((distance > min_move * F.abs(median)) & (distance > deviations * mad))
+        .select(*series.rows.columns, median.alias("local_median"), mad.alias("local_mad"))
     )
 
 

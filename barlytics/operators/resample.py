@@ -10,7 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.clock import bucket_start, midnight
+from barlytics.functions.clock import (
+    bucket_start,
+    check_width,
+    floor_seconds,
+    from_seconds,
+    midnight,
+    to_seconds,
+)
 from barlytics.functions.values import is_finite
 from barlytics.operators.cleaning import BAR_KEY, valid_trades
 from barlytics.operators.series import Bars, Series, latest_versions
@@ -48,15 +55,6 @@ def resample_loaded(loaded: DataFrame, minutes: int) -> DataFrame:
     return resample(latest.withColumns(finite), minutes).dropna(subset=PRICES)
 
 
-def enclosing_buckets(timeframes: Mapping[str, int]) -> Column:
-    """One row per timeframe, with its label and the ``bucket`` start that holds ``ts``."""
-    buckets = (
-        F.struct(F.lit(label).alias("timeframe"), bucket_start(F.col("ts"), width).alias("bucket"))
-        for label, width in timeframes.items()
-    )
-    return F.inline(F.array(*buckets))
-
-
 def roll_up(
     bars: DataFrame,
     timeframes: Mapping[str, int] = LONGER_TIMEFRAMES,
@@ -65,15 +63,35 @@ def roll_up(
     """Bars of several timeframes, given as labels with widths in minutes.
 
     The input is aggregated once, to the widest bucket that divides them all, and only these rows
-    are fanned out. ``only`` restricts the work to some ``(ticker, timeframe, bucket)``.
+    are fanned out. ``only`` restricts the work to some ``ticker, timeframe, ts``.
     """
-    group = ["ticker", "timeframe", "bucket"]
-    parts = resample(bars, math.gcd(*timeframes.values()))
-    parts = parts.select("*", enclosing_buckets(timeframes))
+    second = floor_seconds(to_seconds(F.col("ts")), math.gcd(*timeframes.values())).alias("second")
+    finest = bars.groupBy("ticker", second).agg(*ohlcv(), F.count("*").alias("bar_count"))
+    parts, group = _per_timeframe(finest, timeframes), ["ticker", "timeframe", "bucket"]
     if only is not None:
-        parts = parts.join(only, group, "left_semi")
-    merged = parts.groupBy(*group).agg(*ohlcv(), F.sum("bar_count").alias("bar_count"))
-    return merged.withColumnRenamed("bucket", "ts")
+        parts = parts.join(only.withColumn("bucket", to_seconds(F.col("ts"))), group, "left_semi")
+    merged = parts.groupBy(*group).agg(*ohlcv("second"), F.sum("bar_count").alias("bar_count"))
+    return merged.select(*_bucket_key(), *BAR_VALUES, "bar_count")
+
+
+def enclosing_buckets(
+    rows: DataFrame, timeframes: Mapping[str, int] = LONGER_TIMEFRAMES
+) -> DataFrame:
+    """``ticker, timeframe, ts`` of each bucket that holds the time of one of the rows."""
+    times = rows.select("ticker", to_seconds(F.col("ts")).alias("second"))
+    return _per_timeframe(times, timeframes).select(*_bucket_key()).distinct()
+
+
+def _per_timeframe(rows: DataFrame, timeframes: Mapping[str, int]) -> DataFrame:
+    """Each row once per ``timeframe``, with the ``bucket`` into which its ``second`` falls."""
+    widths = [check_width(minutes) for minutes in timeframes.values()]
+    choices = F.map_from_arrays(F.lit(list(timeframes)), F.lit(widths))
+    copies = rows.select("*", F.explode(choices).alias("timeframe", "minutes"))
+    return copies.withColumn("bucket", floor_seconds(F.col("second"), F.col("minutes")))
+
+
+def _bucket_key() -> list[Column]:
+    return [F.col("ticker"), F.col("timeframe"), from_seconds(F.col("bucket")).alias("ts")]
 
 
 def stack_timeframes(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAMES) -> Series:
@@ -81,7 +99,8 @@ def stack_timeframes(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAM
     base = Series.of(bars, ["ticker"]).select(*BAR_VALUES)
     stacked = base.with_columns({"timeframe": F.lit(BASE_TIMEFRAME)}).by("timeframe")
     if timeframes:
-        stacked = stacked.plus_bounded(roll_up(base.rows, timeframes).drop("bar_count"))
+        longer = base.per_series(lambda rows: roll_up(rows, timeframes))
+        stacked = stacked.plus_bounded(longer.drop("bar_count"))
     return stacked.select(*BAR_VALUES)
 
 

@@ -43,7 +43,7 @@ def multi_timeframe_pulse(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIM
         for label, minutes in timeframes.items()
     )
     after_pulse = (
-        Series.bounded(roll_up(series.rows, timeframes))
+        Series.bounded(series.per_series(lambda rows: roll_up(rows, timeframes)))
         .select("close")
         .with_recurrences(*emas(PULSE_PERIODS, with_previous=True))
         .rows.where(market_pulse(previous))

@@ -39,9 +39,10 @@ def number_segments(rows: DataFrame, keys: Sequence[str], order: str, size: int)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(order)).alias("_cuts"))
     )
-    total, most = cuts.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts"))).first()
+    # Sixteen cuts take about as much room as one narrow row.
+    room, most = cuts.agg(F.sum(F.ceil(F.size("_cuts") / 16)), F.max(F.size("_cuts"))).first()
 
-    located = rows.join(broadcast_if_small(cuts, total or 0), list(keys), "left")
+    located = rows.join(broadcast_if_small(cuts, room or 0), list(keys), "left")
     located = located.withColumn(SEGMENT, F.lit(0))
     # A binary search for the number of cuts at or before the row, one projection per bit.
     for bit in reversed(range((most or 0).bit_length())):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlytics.functions.recurrences import Recurrence, Scan
+from barlytics.functions.values import flag
 from barlytics.operators import segments
 from barlytics.operators.segments import SEGMENT
 from barlytics.scratch import broadcast_if_small, stage
@@ -22,6 +23,7 @@ from barlytics.scratch import broadcast_if_small, stage
 MAX_TASK_ROWS_SETTING = "spark.barlytics.maxSeriesRowsPerTask"
 DEFAULT_MAX_TASK_ROWS = 500_000
 
+_MAX_LISTED_KEYS = 1000
 _ONLY_SERIES = "_series"
 
 
@@ -51,29 +53,18 @@ class Series:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame | Series,
-        keys: Sequence[str] | None = None,
-        order: str = "ts",
-        version: str | None = None,
+        cls, rows: DataFrame | Series, keys: Sequence[str] | None = None, order: str = "ts"
     ) -> Series:
-        """Measure the series in ``rows``, which runs one counting job.
+        """Tell short series from long ones, by a job that reads only the key columns.
 
-        ``keys`` defaults to whichever of ``ticker`` and ``timeframe`` are present. With a
-        ``version`` column, rows may repeat an ``order`` value and the greatest version is kept.
-        For short series that happens inside the shuffle that the next calculation needs anyway.
+        ``keys`` defaults to whichever of ``ticker`` and ``timeframe`` are present. Since ``rows``
+        are read more than once, stage them first if they are costly to compute.
         """
         if isinstance(rows, Series):
             return rows
         series = cls.bounded(rows, keys, order)
-        rows, keys = series.short, list(series.keys)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        long_keys = stage(sizes.where(F.col("_rows") > max_task_rows(rows.sparkSession)))
-        if not long_keys.isEmpty():
-            long_keys = broadcast_if_small(long_keys, long_keys.count())
-            short, long = (rows.join(long_keys, keys, how) for how in ("left_anti", "left_semi"))
-            series = replace(series, short=short, long=long)
-        return series._keep_latest(version) if version else series
+        short, long = _separate_by_length(series.short, series.keys)
+        return replace(series, short=short, long=long)
 
     @classmethod
     def bounded(
@@ -115,6 +106,27 @@ class Series:
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         return self._map(lambda rows: rows.withColumns(dict(columns)))
 
+    def keep_latest(self, version: str) -> Series:
+        """Of rows that repeat an order value, keep the one with the greatest ``version``.
+
+        Short series do this inside the shuffle and sort that their next step needs anyway.
+        """
+        by_version = Window.partitionBy(*self.keys).orderBy(self.order, version)
+        is_latest = ~F.lead(self.order).over(by_version).eqNullSafe(F.col(self.order))
+        short = self.short.withColumn("_is_latest", is_latest).where("_is_latest")
+        identity = [*self.keys, self.order]
+        long = None if self.long is None else latest_versions(self.long, identity, version)
+        return replace(self, short=short.drop("_is_latest"), long=long, long_is_staged=False)
+
+    def per_series(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same as ``step(self.rows)`` for a step that keeps series apart.
+
+        Short series go through it on their own, so that it can reuse their partitioning.
+        """
+        if self.long is None:
+            return step(self.short)
+        return step(self.short).unionByName(step(self.long.drop(SEGMENT)))
+
     def by(self, key: str) -> Series:
         """Divide each series further, by the values of another column."""
         return replace(self, keys=(*self.keys, key))
@@ -183,20 +195,13 @@ class Series:
         """The long series with segment numbers, in a form that is cheap to read repeatedly."""
         if self.long_is_staged:
             return self.long
-        rows = stage(self.long)
-        if SEGMENT in rows.columns:
-            return rows
+        if SEGMENT in self.long.columns:
+            return stage(self.long)
+        # This cheap one-column sort leaves sorted runs, which speed up every later one.
+        rows = stage(self.long.sortWithinPartitions(self.order))
         size = max(max_task_rows(rows.sparkSession) // 2, 1)
         return segments.number_segments(rows, self.keys, self.order, size)
 
-    def _keep_latest(self, version: str) -> Series:
-        by_version = Window.partitionBy(*self.keys).orderBy(self.order, version)
-        is_latest = ~F.lead(self.order).over(by_version).eqNullSafe(F.col(self.order))
-        short = self.short.withColumn("_is_latest", is_latest).where("_is_latest")
-        identity = [*self.keys, self.order]
-        long = None if self.long is None else latest_versions(self.long, identity, version)
-        return replace(self, short=short.drop("_is_latest"), long=long)
-
     def _with_running(
         self,
         values: Mapping[str, Column],
@@ -224,3 +229,17 @@ class Series:
 
 Bars = DataFrame | Series
 """What ordered operators accept: a table of bars, or one that has been measured already."""
+
+
+def _separate_by_length(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    long_keys = sizes.where(F.col("_rows") > max_task_rows(rows.sparkSession)).drop("_rows")
+    listed = long_keys.take(_MAX_LISTED_KEYS + 1)
+    if not listed:
+        return rows, None
+    if len(keys) == 1 and len(listed) <= _MAX_LISTED_KEYS:
+        # Unlike a join, a list of values reaches the scan, which then skips the other series.
+        is_long = F.col(keys[0]).isin([key for (key,) in listed])
+        return rows.where(~flag(is_long)), rows.where(is_long)
+    long_keys = broadcast_if_small(stage(long_keys))
+    return rows.join(long_keys, [*keys], "left_anti"), rows.join(long_keys, [*keys], "left_semi")

@@ -59,7 +59,7 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker on a complete regular-session grid, with the last price in empty slots."""
-    return quality.fill_session_grid(clean_bars(spark, data_dir))
+    return clean_series(spark, data_dir).per_series(quality.fill_session_grid)
 
 
 def bad_prints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,12 @@ def bad_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's day split into pre-market, regular and after hours, with its opening gap."""
-    return sessions.session_summary(clean_bars(spark, data_dir))
+    return clean_series(spark, data_dir).per_series(sessions.session_summary)
 
 
 def relative_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots with at least five times the volume that the ticker usually has at that time of day."""
-    return sessions.relative_volume_spikes(clean_bars(spark, data_dir))
+    return clean_series(spark, data_dir).per_series(sessions.relative_volume_spikes)
 
 
 def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

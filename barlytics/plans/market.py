@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators import correlation, market
-from barlytics.plans.inputs import clean_bars
+from barlytics.plans.inputs import clean_bars, clean_series
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five minutes, the share of tickers that stand at or above their day's open."""
-    return market.intraday_breadth(clean_bars(spark, data_dir))
+    return market.intraday_breadth(clean_series(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlytics.paths import Location
 
-MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -42,6 +42,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow, counted rows for broadcast; beyond the limit their join shuffles."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`stage`, but in Spark's row format, which is faster for wide rows read whole."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark narrow, staged rows for broadcast if they are few; otherwise their join shuffles."""
+    row_count = rows.count() if row_count is None else row_count
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
