@@ -148,7 +148,8 @@ class ParabolicSar(Recurrence):
             levels[index] = sar
 
         reversed_before = np.logical_or.accumulate(np.append(has_reversed > 0, ~np.isnan(turns)))
-        state[:] = sar, extreme, factor, rising, reversed_before[-1], *all_highs[-2:], *all_lows[-2:]
+        state[:5] = sar, extreme, factor, rising, reversed_before[-1]
+        state[5:7], state[7:9] = all_highs[-2:], all_lows[-2:]
         return np.where(reversed_before[:-1], levels, nan), turns
 
 

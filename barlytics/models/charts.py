@@ -93,7 +93,8 @@ def _search(charts: DataFrame, probes: DataFrame, count: int, cell_size: int) ->
         found = [np.empty((2, 0), dtype=int)]
         if candidates.num_rows and visitors.num_rows:
             found.extend(_nearest_pairs(candidates, visitors, count))
-        probe, match = (table.take(rows) for table, rows in zip((visitors, candidates), np.hstack(found)))
+        probe_rows, match_rows = np.hstack(found)
+        probe, match = visitors.take(probe_rows), candidates.take(match_rows)
         distance = np.linalg.norm(_matrix(probe["chart"]) - _matrix(match["chart"]), axis=1)
         columns = [probe["ticker"], match["ticker"], match["trade_date"], distance]
         return pa.table(columns, ["ticker", "match_ticker", "match_end", "distance"])

@@ -76,11 +76,12 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
         training.unionByName(prior, allowMissingColumns=True).groupBy("went_up", *BIN_EDGES).count()
     )
     one_hot = F.array(*(F.col(name).eqNullSafe(number).cast("double") for name, number in _bins()))
+    features = array_to_vector(one_hot).alias("features")
     # A few hundred thousand combinations at most; one sorted partition fixes the order of sums.
     examples = (
         counts.coalesce(1)
         .sortWithinPartitions(*counts.columns)
-        .select(F.col("went_up").cast("double"), "count", array_to_vector(one_hot).alias("features"))
+        .select(F.col("went_up").cast("double"), "count", features)
     )
     return LogisticRegression(
         labelCol="went_up",

@@ -35,7 +35,8 @@ def market_factor(bars: DataFrame, min_days: int = MIN_SHARED_DAYS, width: int =
         for part, matrix in _standardized(batches, dates):
             loading = pa.array(matrix @ factor / np.sqrt(variance))
             day_count = part["days"].value_lengths().cast(pa.int64())
-            yield pa.record_batch({"ticker": part["ticker"], "day_count": day_count, "loading": loading})
+            columns = {"ticker": part["ticker"], "day_count": day_count, "loading": loading}
+            yield pa.record_batch(columns)
 
     loadings = stage(vectors.mapInArrow(project, "ticker string, day_count bigint, loading double"))
     sign = loadings.agg(F.when(F.sum("loading") < 0, -1).otherwise(1)).scalar()
@@ -43,7 +44,9 @@ def market_factor(bars: DataFrame, min_days: int = MIN_SHARED_DAYS, width: int =
     return loadings.withColumns({"loading": sign * F.col("loading"), "explained_share": share})
 
 
-def _leading_eigenpair(vectors: DataFrame, dates: np.ndarray, width: int) -> tuple[float, np.ndarray]:
+def _leading_eigenpair(
+    vectors: DataFrame, dates: np.ndarray, width: int
+) -> tuple[float, np.ndarray]:
     """The greatest eigenvalue of ZZ' and its vector. At worst the basis grows to all dates."""
     basis = images = np.empty((len(dates), 0))
     image = np.random.default_rng(0).standard_normal((len(dates), width))

@@ -23,7 +23,8 @@ def candle_shapes(bars: DataFrame) -> DataFrame:
     """Each well-formed, non-flat bar's signed body and two wicks, as fractions of its range."""
     bar = Candle(*map(F.col, PRICES))
     parts = (bar.close - bar.open, bar.upper_wick, bar.lower_wick)
-    return bars.where((bar.high > bar.low) & (bar.top <= bar.high) & (bar.bottom >= bar.low)).select(
+    well_formed = (bar.high > bar.low) & (bar.top <= bar.high) & (bar.bottom >= bar.low)
+    return bars.where(well_formed).select(
         "ticker", "ts", *((part / bar.range).alias(name) for name, part in zip(SHAPE, parts))
     )
 

@@ -92,7 +92,8 @@ def engulfing_barrier_outcomes(
     is_long, held = F.col("side") == "long", bar_no - F.col("signal_no")
 
     def touches(price: str, is_above: Column) -> Column:
-        return F.when(is_above, F.col("high") >= F.col(price)).otherwise(F.col("low") <= F.col(price))
+        level = F.col(price)
+        return F.when(is_above, F.col("high") >= level).otherwise(F.col("low") <= level)
 
     stopped, reached = touches("stop_price", ~is_long), touches("target_price", is_long)
     decides = held.between(1, max_bars) & (stopped | reached | (held == max_bars))

@@ -181,7 +181,8 @@ class _Tile(NamedTuple):
         """The tile as each of its blocks sees it."""
         yield self
         if self.rows is not self.columns:
-            yield _Tile(self.tickers, self.columns, self.rows, self.correlation.T, self.shared_days.T)
+            tickers, rows, columns, correlation, shared_days = self
+            yield _Tile(tickers, columns, rows, correlation.T, shared_days.T)
 
 
 def _map_tiles(

@@ -131,6 +131,7 @@ def macd_signal_crosses(
     macd = F.col(fast) - F.col(slow)
     is_above = macd >= F.col("signal_line")
     was_above = previous(fast) - previous(slow) >= previous("signal_line")
+    direction = _up_or_down(is_above).alias("direction")
     return (
         Series.of(bars)
         .select("close")
@@ -140,7 +141,7 @@ def macd_signal_crosses(
             Previous("signal_line"),
         )
         .where(is_above != was_above)
-        .select(_up_or_down(is_above).alias("direction"), "close", macd.alias("macd"), "signal_line")
+        .select(direction, "close", macd.alias("macd"), "signal_line")
         .rows
     )
 

@@ -27,7 +27,9 @@ MINED_SIGNALS = (
 MAX_MINED_SIGNALS = 16
 
 
-def multi_timeframe_pulse(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAMES) -> DataFrame:
+def multi_timeframe_pulse(
+    bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAMES
+) -> DataFrame:
     """Each bar's own pulse, and that of its ticker's latest finished bucket of each timeframe.
 
     The latest finished bucket is the occupied one before the bar's own. The buckets that follow

@@ -242,4 +242,6 @@ def _separate_by_length(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
         is_long = F.col(keys[0]).isin([key for (key,) in listed])
         return rows.where(~flag(is_long)), rows.where(is_long)
     long_keys = broadcast_if_small(stage(long_keys))
-    return rows.join(long_keys, [*keys], "left_anti"), rows.join(long_keys, [*keys], "left_semi")
+    same_series = [rows[key] == long_keys[key] for key in keys]
+    short, long = (rows.join(long_keys, same_series, how) for how in ("left_anti", "left_semi"))
+    return short, long

@@ -30,12 +30,12 @@ def session_summary(bars: DataFrame) -> DataFrame:
         F.min(F.when(regular, F.col("low"))).alias("regular_low"),
         F.max_by("close", F.when(regular, F.col("ts"))).alias("regular_close"),
     )
-    earlier_dates = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_date().rowsBetween(Window.unboundedPreceding, -1)
     prior, opened = F.col("prior_close"), F.col("regular_open")
     fell_back, rose_back = F.col("regular_low") <= prior, F.col("regular_high") >= prior
     traded_back = F.when(opened >= prior, fell_back).otherwise(rose_back)
     return (
-        days.withColumn("prior_close", F.last("regular_close", ignorenulls=True).over(earlier_dates))
+        days.withColumn("prior_close", F.last("regular_close", ignorenulls=True).over(earlier))
         .withColumn("gap", simple_return(prior, opened))
         .withColumn("gap_filled", F.when(F.col("gap").isNotNull(), traded_back))
     )

@@ -14,7 +14,9 @@ def valid_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return write_table(clean, output_path(spark, output_dir, "valid_bars"))
 
 
-def bar_file_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bar_file_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine every raw line that the ingest drops, with its place and the reason."""
     rejects = rejected_lines(parse_lines(read_table(spark, data_dir, "bar_lines")))
     quarantine = rejects.select("file_name", "line_no", "ticker", "reason", "line_text")

@@ -86,7 +86,8 @@ BAR_GAPS = sql.statement(
         SELECT DISTINCT ticker, {sql.slot()} AS slot FROM clean
         WHERE slot::TIME BETWEEN TIME '09:30:00' AND TIME '15:55:00')""",
     """steps AS (
-        SELECT ticker, slot AS left_at, lead(slot) OVER (PARTITION BY ticker ORDER BY slot) AS back_at
+        SELECT ticker, slot AS left_at,
+            lead(slot) OVER (PARTITION BY ticker ORDER BY slot) AS back_at
         FROM slots)""",
     """SELECT ticker, min(slot) AS gap_start, max(slot) AS gap_end, count(*) AS missed_slots,
         count(DISTINCT slot::DATE) AS dates_touched
@@ -144,7 +145,8 @@ SESSION_SUMMARY = sql.statement(
 RELATIVE_VOLUME_SPIKES = sql.statement(
     sql.CLEAN,
     f"""slots AS (
-        SELECT ticker, {sql.slot()} AS slot, sum(volume)::BIGINT AS volume FROM clean GROUP BY ALL)""",
+        SELECT ticker, {sql.slot()} AS slot, sum(volume)::BIGINT AS volume
+        FROM clean GROUP BY ALL)""",
     """SELECT ticker, slot AS ts, volume, sum(volume) OVER w / 20 AS usual_volume,
         volume / usual_volume AS relative_volume
     FROM slots

@@ -14,7 +14,8 @@ in_context AS (
         daily_open, open >= daily_open AS open_ge_daily_open, daily_market_pulse
     FROM clean c JOIN daily_rows d ON d.ticker = c.ticker AND trade_date = ts::DATE),
 basket AS (
-    SELECT ts, ticker, open_ge_daily_open, daily_market_pulse FROM in_context WHERE {sql.IN_BASKET})"""
+    SELECT ts, ticker, open_ge_daily_open, daily_market_pulse
+    FROM in_context WHERE {sql.IN_BASKET})"""
 
 MARKET_BASKET = sql.statement(sql.CLEAN, DAILY_CONTEXT, "SELECT * FROM basket")
 

@@ -93,7 +93,8 @@ CONFIGURED_COMPARISONS = sql.statement(
     sql.SERIES,
     sql.with_emas("averaged", "ordered", EMA_PERIODS),
     """operands AS (
-        UNPIVOT averaged ON open, high, low, close, COLUMNS('^ema_') INTO NAME name VALUE amount)""",
+        UNPIVOT averaged ON open, high, low, close, COLUMNS('^ema_')
+        INTO NAME name VALUE amount)""",
     """holding AS (
         SELECT l.ticker, l.ts, rule_id
         FROM comparison_rules JOIN operands l ON l.name = left_column
@@ -130,10 +131,12 @@ LATEST_SIGNAL_SCREEN = sql.statement(
     f"""latest AS (
         SELECT ticker, timeframe, ts, close, market_pulse, sar_trend, normal_squeeze_on,
             list_sum([{sql.COMPARISON_NAMES}]::INT[])::INT AS flags_met,
-            n - max(if(normal_squeeze_fired, n, NULL)) OVER (PARTITION BY series) AS bars_since_fired,
+            n - max(if(normal_squeeze_fired, n, NULL)) OVER (PARTITION BY series)
+                AS bars_since_fired,
             ts::DATE = max(ts::DATE) OVER () AS is_current
         FROM features QUALIFY n = max(n) OVER (PARTITION BY series))""",
     """SELECT *, CASE WHEN is_current THEN
-        rank() OVER (PARTITION BY timeframe, is_current ORDER BY flags_met DESC) END::INT AS screen_rank
+        rank() OVER (PARTITION BY timeframe, is_current ORDER BY flags_met DESC)
+        END::INT AS screen_rank
     FROM latest""",
 )

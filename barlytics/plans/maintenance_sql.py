@@ -8,7 +8,8 @@ FEATURE_CSV_EXPORT = sql.statement(
     sql.features("clean"),
     f"""SELECT ticker,
         row_number() OVER (
-            PARTITION BY ticker ORDER BY list_position({list(TIMEFRAMES)}, timeframe), ts) AS line_no,
+            PARTITION BY ticker ORDER BY list_position({list(TIMEFRAMES)}, timeframe), ts
+        ) AS line_no,
         timeframe, ts, close, volume, ema_8_dev, stdev_120, market_pulse, is_bullish_engulfing
     FROM features""",
 )

@@ -54,7 +54,8 @@ TOP_MOVERS = sql.statement(
     DAILY_RETURNS,
     """SELECT trade_date, if(daily_return > 0, 'gainer', 'loser') AS side,
         (row_number() OVER (
-            PARTITION BY trade_date, side ORDER BY abs(daily_return) DESC, ticker))::INT AS mover_rank,
+            PARTITION BY trade_date, side ORDER BY abs(daily_return) DESC, ticker
+        ))::INT AS mover_rank,
         ticker, daily_return, close, volume
     FROM moves WHERE daily_return <> 0 QUALIFY mover_rank <= 10""",
 )

@@ -35,8 +35,14 @@ _RULES = {
     "dragonfly_doji": (1, "c.is_doji AND c.high - c.top <= 0.1 * c.span"),
     "hanging_man": (3, _HANGS),
     "bullish_hanging_man": (3, f"{_HANGS} AND c.close > c.open"),
-    "bearish_harami": (2, "b.is_long AND b.open < c.close AND c.close < c.open AND c.open < b.close"),
-    "bullish_harami": (2, "b.is_long AND b.close < c.open AND c.open < c.close AND c.close < b.open"),
+    "bearish_harami": (
+        2,
+        "b.is_long AND b.open < c.close AND c.close < c.open AND c.open < b.close",
+    ),
+    "bullish_harami": (
+        2,
+        "b.is_long AND b.close < c.open AND c.open < c.close AND c.close < b.open",
+    ),
     "dark_cloud_cover": (
         2,
         """b.is_long AND b.close > b.open AND c.open > b.close
@@ -104,7 +110,8 @@ CANDLE_EXPORT_VALIDATION = sql.statement(_EXPORT_VERDICTS, "SELECT * FROM verdic
 PATTERNS_NEWEST_FIRST = sql.statement(
     _EXPORT_VERDICTS,
     f"""readable AS (
-        SELECT export_id, row_no, {sql.decimal("first_px")} AS open, {sql.decimal("max_px")} AS high,
+        SELECT export_id, row_no,
+            {sql.decimal("first_px")} AS open, {sql.decimal("max_px")} AS high,
             {sql.decimal("min_px")} AS low, {sql.decimal("last_px")} AS close
         FROM candle_exports JOIN verdicts USING (export_id) WHERE bad_values = 0)""",
     sql.numbered("ordered", "readable", "export_id", "row_no DESC"),

@@ -97,7 +97,8 @@ PATTERN_FORWARD_RETURNS = sql.statement(
             FROM flagged)
         WHERE found)""",
     """SELECT s.timeframe, pattern, horizon, count(*) AS signal_count,
-        avg(l.close / s.close - 1) AS mean_return, stddev_pop(l.close / s.close - 1) AS stdev_return,
+        avg(l.close / s.close - 1) AS mean_return,
+        stddev_pop(l.close / s.close - 1) AS stdev_return,
         avg((l.close > s.close)::INT) AS up_share
     FROM signals s JOIN ordered l ON l.series = s.series AND l.n = s.n + horizon
     WHERE s.close > 0 AND l.close > 0 GROUP BY ALL""",
@@ -136,7 +137,8 @@ PULSE_STRATEGY_PERFORMANCE = sql.statement(
     f"""curve AS (
         SELECT *, product(if(held, growth, 1)) OVER w AS equity FROM positions {sql.IN_ORDER})""",
     f"""SELECT ticker, count(*) FILTER (held) AS bars_held,
-        count(*) FILTER (held AND NOT was_held) AS entries, arg_max(equity, n) - 1 AS strategy_return,
+        count(*) FILTER (held AND NOT was_held) AS entries,
+        arg_max(equity, n) - 1 AS strategy_return,
         arg_max(close, n) / arg_min(close, n) - 1 AS hold_return,
         max(1 - equity / peak) AS max_drawdown
     FROM (SELECT *, max(equity) OVER w AS peak FROM curve {sql.IN_ORDER}) GROUP BY ticker""",

@@ -110,7 +110,7 @@ class LiveIndicators(BarFollower):
 
 
 class SqueezeAlerts(BarFollower):
-    """An alert when a ticker has ``entered`` a squeeze, and another when the squeeze has ``fired``."""
+    """An alert when a ticker has ``entered`` a squeeze, and another when that has ``fired``."""
 
     columns = "variant string, alert string, close double, sma_20 double, atr double"
 

@@ -5,8 +5,7 @@ import os
 import pytest
 
 from barlytics.session import local_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +24,18 @@ def small_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

@@ -1,9 +1,11 @@
 """Helpers for building small inputs and for comparing tables."""
 
+import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -11,7 +13,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators.series import MAX_TASK_ROWS_SETTING
-from barlytics.sources.tables import SCHEMAS
+from barlytics.sources.tables import BAR_SCHEMA, SCHEMAS
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def arrow_table(rows: list[tuple], ddl: str) -> pa.Table:
+    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(", ")))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, ddl), ddl)
+
+
+def bars_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return frame(spark, rows, BAR_SCHEMA)
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def failing_once(owner: object, name: str) -> Iterator[None]:
+    """Make the next call of a function fail, as if the job had been stopped there."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def stop_first(*arguments):
+        if next(calls) == 0:
+            raise InterruptedError(f"stopped before {name}")
+        return original(*arguments)
+
+    with mock.patch.object(owner, name, stop_first):
+        yield
 
 
 @cache
@@ -39,8 +81,8 @@ def assert_same_rows(
 ) -> None:
     """Both have the same columns, types and rows, in any row order; doubles within tolerance."""
     actual, expected = (_in_order(table) for table in (actual, expected))
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    got, wanted = ((t.num_rows, [(f.name, f.type) for f in t.schema]) for t in (actual, expected))
+    assert got == wanted, f"{got}\ninstead of\n{wanted}"
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
@@ -51,7 +93,8 @@ def assert_same_rows(
         wrong = np.flatnonzero(~same)
         assert not len(wrong), (
             f"{field.name} differs in {len(wrong)} rows, such as\n"
-            f"{actual.take(wrong[:3]).to_pylist()}\ninstead of\n{expected.take(wrong[:3]).to_pylist()}"
+            f"{actual.take(wrong[:3]).to_pylist()}\ninstead of\n"
+            f"{expected.take(wrong[:3]).to_pylist()}"
         )
 
 
