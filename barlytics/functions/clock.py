@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barlytics.settings import MARKET_CLOSE, MARKET_OPEN
 
 MINUTES_PER_DAY = 24 * 60
+SECONDS_PER_DAY = MINUTES_PER_DAY * 60
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -56,7 +57,7 @@ def from_micros(micros: Column) -> Column:
 
 def floor_seconds(seconds: Column, minutes: int | Column) -> Column:
     """:func:`bucket_start` on the result of :func:`to_seconds`, where it is much cheaper."""
-    return seconds - seconds % (MINUTES_PER_DAY * 60) % (minutes * 60)
+    return seconds - seconds % SECONDS_PER_DAY % (minutes * 60)
 
 
 def check_width(minutes: int) -> int:

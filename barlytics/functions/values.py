@@ -45,7 +45,8 @@ def simple_return(start: Column, end: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, with optional sign and exponent; null for any other text."""
     number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_integer(text: Column) -> Column:

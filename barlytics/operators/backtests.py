@@ -79,7 +79,7 @@ def engulfing_barrier_outcomes(
     signals = numbered.where(signed_atr.isNotNull()).select(
         *keys,
         "ts",
-        F.when(signed_atr > 0, "long").otherwise("short").alias("side"),
+        (signed_atr > 0).alias("is_long"),
         (F.col("close") + target_atrs * signed_atr).alias("target_price"),
         (F.col("close") - stop_atrs * signed_atr).alias("stop_price"),
         bar_no.alias("signal_no"),
@@ -89,31 +89,35 @@ def engulfing_barrier_outcomes(
         *keys, block(bar_no).alias("block"), "bar_no", F.col("ts").alias("bar_ts"), "high", "low"
     )
 
-    is_long, held = F.col("side") == "long", bar_no - F.col("signal_no")
-
     def touches(price: str, is_above: Column) -> Column:
         level = F.col(price)
         return F.when(is_above, F.col("high") >= level).otherwise(F.col("low") <= level)
 
+    is_long, held = F.col("is_long"), bar_no - F.col("signal_no")
     stopped, reached = touches("stop_price", ~is_long), touches("target_price", is_long)
     decides = held.between(1, max_bars) & (stopped | reached | (held == max_bars))
-    outcome = F.when(stopped, "stop").when(reached, "target").otherwise("timeout")
-    decision = F.struct(held.alias("held"), outcome.alias("outcome"), "bar_ts")
     # Each signal also keeps its own bar, so that undecided ones survive the inner join.
-    return (
+    deciding_bar = F.when(held > 0, held.cast("int"))
+    decisions = (
         signals.join(following, [*keys, "block"])
         .where(decides | (held == 0))
-        .groupBy(*keys, "ts", "side", "target_price", "stop_price")
-        .agg(F.min(F.when(decides, decision)).alias("first"))
-        .withColumns(
-            {
-                "outcome": F.coalesce("first.outcome", F.lit("open")),
-                "exit_ts": F.col("first.bar_ts"),
-                "bars_held": F.col("first.held").cast("int"),
-            }
+        .groupBy(*keys, "ts", "is_long", "target_price", "stop_price")
+        .agg(
+            F.min_by(stopped, deciding_bar).alias("stopped"),
+            F.min_by(reached, deciding_bar).alias("reached"),
+            F.min_by("bar_ts", deciding_bar).alias("exit_ts"),
+            F.min(deciding_bar).alias("bars_held"),
         )
-        .drop("first")
     )
+    outcome = (
+        F.when(F.col("bars_held").isNull(), "open")
+        .when(F.col("stopped"), "stop")
+        .when(F.col("reached"), "target")
+        .otherwise("timeout")
+    )
+    return decisions.withColumns(
+        {"side": F.when(is_long, "long").otherwise("short"), "outcome": outcome}
+    ).select(*keys, "ts", "side", "target_price", "stop_price", "outcome", "exit_ts", "bars_held")
 
 
 def pulse_strategy_performance(bars: Bars) -> DataFrame:

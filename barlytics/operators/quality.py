@@ -5,7 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.clock import bucket_start, midnight, time_of_day
+from barlytics.functions.clock import (
+    SECONDS_PER_DAY,
+    bucket_start,
+    floor_seconds,
+    from_seconds,
+    midnight,
+    to_seconds,
+)
 from barlytics.functions.values import any_of
 from barlytics.operators.cleaning import is_sound
 from barlytics.operators.resample import resample
@@ -61,8 +68,9 @@ def trading_gaps(bars: DataFrame) -> DataFrame:
     no harm, so ``bars`` only need to be sound.
     """
     slots = stage(
-        bars.select("ticker", bucket_start(F.col("ts"), BASE_MINUTES).alias("slot"))
-        .where(_session_slot(F.col("slot")).between(0, SLOTS_PER_SESSION - 1))
+        bars.select("ticker", to_seconds(F.col("ts")).alias("second"))
+        .select("ticker", floor_seconds(F.col("second"), BASE_MINUTES).alias("slot"))
+        .where(_session_slot(F.col("second")).between(0, SLOTS_PER_SESSION - 1))
         .distinct()
     )
     market = stage(_number_slots(slots.select("slot").distinct()))
@@ -78,8 +86,8 @@ def trading_gaps(bars: DataFrame) -> DataFrame:
         .join(market.toDF("gap_end", "to_no", "to_date_no"), "to_no")
         .select(
             "ticker",
-            "gap_start",
-            "gap_end",
+            from_seconds(F.col("gap_start")).alias("gap_start"),
+            from_seconds(F.col("gap_end")).alias("gap_end"),
             (F.col("to_no") - F.col("from_no") + 1).alias("missed_slots"),
             (F.col("to_date_no") - F.col("from_date_no") + 1).alias("dates_touched"),
         )
@@ -100,7 +108,7 @@ def fill_session_grid(bars: DataFrame) -> DataFrame:
     last = F.when(F.lead(day).over(in_order) == day, slot)
     spans = (
         resample(bars, BASE_MINUTES)
-        .withColumns({"day": midnight(F.col("ts")), "slot": _session_slot(F.col("ts"))})
+        .withColumns({"day": midnight(F.col("ts")), "slot": _session_slot(to_seconds(F.col("ts")))})
         .withColumns(
             {
                 "first": F.greatest(first, F.lit(0)),
@@ -158,15 +166,14 @@ def bad_prints(
     )
 
 
-def _session_slot(slot_start: Column) -> Column:
-    """A slot's index from the market's open: negative before it, 78 or more after the close."""
-    since_open = (time_of_day(slot_start) - F.lit(MARKET_OPEN)).cast("long")
-    return (since_open / SLOT.seconds).cast("int")
+def _session_slot(seconds: Column) -> Column:
+    """A time's slot, counted from that day's open: negative before it, 78 or more after hours."""
+    return F.floor((seconds % SECONDS_PER_DAY - MARKET_OPEN.seconds) / SLOT.seconds)
 
 
 def _number_slots(slots: DataFrame) -> DataFrame:
     """``slot, slot_no, date_no``: distinct slots, and their dates, numbered in time order."""
-    opens_date = F.col("slot") == F.min("slot").over(Window.partitionBy(F.to_date("slot")))
-    marked = Series.bounded(slots.withColumn("opens_date", opens_date), keys=[], order="slot")
+    same_date = Window.partitionBy(F.floor(F.col("slot") / SECONDS_PER_DAY))
+    marked = slots.withColumn("opens_date", F.col("slot") == F.min("slot").over(same_date))
     counts = {"slot_no": F.lit(1), "date_no": F.col("opens_date").cast("int")}
-    return marked.with_running_sums(counts).rows.drop("opens_date")
+    return Series.bounded(marked, [], "slot").with_running_sums(counts).select(*counts).rows

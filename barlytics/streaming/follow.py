@@ -7,6 +7,7 @@ corrections and late bars change nothing, and a row once emitted is never revise
 A ticker's state has a fixed size, and a task holds one ticker's share of one micro-batch at most.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -41,19 +42,17 @@ def follow_bars(
     rows = messages.where(refusal.isNull()).withColumns({t: to_micros(F.col(t)) for t in _TIMES})
     added = ["refusal string", *(f"{name} double" for name in scan.outputs)]
     schema = ", ".join([*(f"{name} {kind}" for name, kind in rows.dtypes), *added])
-    rows = rows.withColumn("seed", F.lit(None).cast("array<double>"))
+    rows = rows.withColumn("seed", F.lit(""))
     if seeds is not None:
-        # Zeros stand in for the other columns, because a null would turn integers into floats.
-        known = {"ticker": F.col("ticker"), "ts": to_micros(F.col("ts")), "seed": F.col("state")}
-        columns = (known[n] if n in known else F.lit(0).cast(kind) for n, kind in rows.dtypes)
-        rows = rows.union(seeds.select(*columns))
+        rows = rows.union(_as_messages(seeds, rows.dtypes))
 
     def extend(_: tuple, parts: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
         frame = pd.concat(parts, ignore_index=True)
         newest, state = kept.get if kept.exists else (np.iinfo(np.int64).min, None)
-        for seed in frame[frame["seed"].notna()].itertuples():
-            newest, state = seed.ts, seed.seed
-        frame = frame[frame.pop("seed").isna()].sort_values("update_id")
+        is_seed = frame["seed"] != ""
+        for seed in frame[is_seed].itertuples():
+            newest, state = seed.ts, [float(value) for value in json.loads(seed.seed)]
+        frame = frame[~is_seed].drop(columns="seed").sort_values("update_id", ignore_index=True)
 
         newest = np.maximum.accumulate(np.append(newest, frame["ts"]))
         is_bar = frame["ts"].to_numpy() > newest[:-1]
@@ -67,3 +66,13 @@ def follow_bars(
     )
     restored = followed.withColumns({name: from_micros(F.col(name)) for name in _TIMES})
     return restored.unionByName(unusable, allowMissingColumns=True)
+
+
+def _as_messages(seeds: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Seeds in the shape of messages, with their state in the ``seed`` column.
+
+    The state travels as JSON, because an array column doubles the cost of every other row. Zeros
+    fill the remaining columns, because a null would turn pandas' integers into floats.
+    """
+    known = {"ticker": F.col("ticker"), "ts": to_micros(F.col("ts")), "seed": F.to_json("state")}
+    return seeds.select(*(known.get(name, F.lit(0).cast(kind)) for name, kind in columns))
