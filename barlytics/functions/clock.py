@@ -47,8 +47,7 @@ def from_seconds(seconds: Column) -> Column:
 
 def to_micros(ts: Column) -> Column:
     """A time as microseconds since the year 1."""
-    seconds = (ts - wall_clock(datetime.min)).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.call_function("div", ts - wall_clock(datetime.min), F.lit(timedelta(microseconds=1)))
 
 
 def from_micros(micros: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.values import all_of, is_finite
 from barlytics.operators.series import Series, latest_versions
+from barlytics.scratch import broadcast_if_small, stage
 from barlytics.settings import BAR_VALUES, PRICES
 
 BAR_KEY = ["ticker", "ts"]
@@ -34,6 +35,22 @@ def valid_series(loaded: DataFrame) -> Series:
     return Series.of(loaded, ["ticker"]).where(is_sound()).keep_latest("bar_id").select(*BAR_VALUES)
 
 
+def closing_bars(loaded: DataFrame) -> DataFrame:
+    """Just enough of :func:`valid_bars` to give each day's last close and last positive close.
+
+    A day's last bar is found before the shuffle, so the history itself is never shuffled. Only the
+    rare days on which that bar has no positive close are cleaned in full.
+    """
+    day = ["ticker", "trade_date"]
+    sound = loaded.where(is_sound()).withColumn("trade_date", F.to_date("ts"))
+    newest = F.max(F.struct("ts", "bar_id", *BAR_VALUES)).alias("newest")
+    last = stage(sound.groupBy(*day).agg(newest).select(*day, "newest.*"))
+    unpriced = broadcast_if_small(last.where(F.col("close") <= 0).select(*day))
+    in_full = valid_bars(sound.join(unpriced, day, "left_semi"))
+    columns = [*BAR_KEY, *BAR_VALUES]
+    return last.where(F.col("close") > 0).select(*columns).union(in_full.select(*columns))
+
+
 def deciding_messages(messages: DataFrame) -> DataFrame:
     """The newest usable feed message per ticker and time: a sound bar, or its withdrawal."""
     usable = messages.where(F.col("ts").isNotNull() & (F.col("withdrawn") | is_sound()))

@@ -46,13 +46,11 @@ class Location:
 
     def file_names(self) -> list[str]:
         """Names of the files directly inside this folder, which must exist."""
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
     def folder_names(self) -> list[str]:
         """Names of the folders directly inside this folder, which must exist."""
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
     def finished_folders(self) -> list[str]:
         """Names of the folders directly inside this one that were written to the end."""
@@ -82,3 +80,8 @@ class Location:
             raise FileExistsError(target.path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
+
+    def _entries(self):
+        if not self.exists():
+            raise FileNotFoundError(f"there is no folder {self.path}")
+        return self._file_system.listStatus(self._hadoop_path)

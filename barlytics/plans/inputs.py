@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators.cleaning import valid_bars, valid_series
+from barlytics.operators.cleaning import closing_bars, valid_bars, valid_series
 from barlytics.operators.series import Series
 from barlytics.paths import Location
 from barlytics.scratch import scratch_path
@@ -26,6 +26,11 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_series(spark, data_dir).rows
 
 
+def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cheap stand-in for the clean bars, for queries that use only each day's close."""
+    return closing_bars(loaded_bars(spark, data_dir))
+
+
 def basket_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars of the basket's tickers."""
     members = loaded_bars(spark, data_dir).where(F.col("ticker").isin(*BASKET))

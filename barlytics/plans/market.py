@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators import correlation, market
-from barlytics.plans.inputs import clean_bars, clean_series
+from barlytics.plans.inputs import clean_bars, clean_series, daily_closes
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily advances, declines and tickers in an uptrend."""
-    return market.market_breadth(clean_bars(spark, data_dir))
+    return market.market_breadth(daily_closes(spark, data_dir))
 
 
 def intraday_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,29 +23,29 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_strength_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers ranked each day by their 20-day return, and compared with the market's."""
-    return market.relative_strength_rank(clean_bars(spark, data_dir))
+    return market.relative_strength_rank(daily_closes(spark, data_dir))
 
 
 def returns_by_market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ticker performs, given how many basket tickers were in an uptrend beforehand."""
-    return market.returns_by_market_regime(clean_bars(spark, data_dir))
+    return market.returns_by_market_regime(daily_closes(spark, data_dir))
 
 
 def basket_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each ticker moves with each basket ticker."""
-    return correlation.basket_correlations(clean_bars(spark, data_dir))
+    return correlation.basket_correlations(daily_closes(spark, data_dir))
 
 
 def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's rolling 60-day sensitivity to the market."""
-    return correlation.rolling_beta(clean_bars(spark, data_dir))
+    return correlation.rolling_beta(daily_closes(spark, data_dir))
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ticker, the five others that move most like it."""
-    return correlation.correlated_peers(clean_bars(spark, data_dir))
+    return correlation.correlated_peers(daily_closes(spark, data_dir))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of tickers that are joined by chains of strong correlation."""
-    return correlation.correlation_clusters(clean_bars(spark, data_dir))
+    return correlation.correlation_clusters(daily_closes(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.models import charts, direction, factor, ranges, regimes, shapes
 from barlytics.operators.cleaning import valid_bars
-from barlytics.plans.inputs import clean_bars, clean_series, loaded_bars, output_path
+from barlytics.plans.inputs import clean_bars, clean_series, daily_closes, loaded_bars, output_path
 from barlytics.scratch import stage
 from barlytics.sources.tables import write_table
 
@@ -20,7 +20,7 @@ HOLDOUT_START = datetime(2021, 10, 1)
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's main common movement, and each ticker's loading on it."""
-    return factor.market_factor(clean_bars(spark, data_dir))
+    return factor.market_factor(daily_closes(spark, data_dir))
 
 
 def atr_smoothing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def atr_smoothing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_chart_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticker's latest 20-day chart, the ten most similar in other tickers' histories."""
-    return charts.similar_charts(clean_bars(spark, data_dir))
+    return charts.similar_charts(daily_closes(spark, data_dir))
 
 
 def next_bar_direction_model(

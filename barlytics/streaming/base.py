@@ -9,7 +9,7 @@ from barlytics.paths import Location
 from barlytics.sources.store import AppendTable, KeyedTable
 from barlytics.sources.tables import SCHEMAS
 
-MAX_BYTES_PER_BATCH = 256 * 2**20
+MAX_BYTES_PER_BATCH = 64 * 2**20
 BATCHES_PER_COMPACTION = 100
 
 
