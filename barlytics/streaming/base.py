@@ -12,6 +12,8 @@ from barlytics.sources.tables import SCHEMAS
 MAX_BYTES_PER_BATCH = 64 * 2**20
 BATCHES_PER_COMPACTION = 100
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, max_bytes: int = MAX_BYTES_PER_BATCH
@@ -31,11 +33,22 @@ class LiveJob(ABC):
         self.spark = spark
         self.folder = Location(spark, folder)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Poll at an interval such as ``"10 seconds"``, or else stop once the backlog is done."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Poll at an interval such as ``"10 seconds"``, or else stop once the backlog is done.
+
+        Spark fixes a stream's ``partitions`` at its first start and, unlike a batch query's, never
+        coalesces them. So the default is one per core, not the session's setting for batches.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
-        return writer.option("checkpointLocation", self._path("checkpoint")).start()
+        for_batches = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, partitions or self.spark.sparkContext.defaultParallelism)
+        try:
+            return writer.option("checkpointLocation", self._path("checkpoint")).start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, for_batches)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, and return when that is done."""

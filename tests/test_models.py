@@ -10,12 +10,33 @@ import pytest
 from barlytics.models import charts, factor, ranges, regimes, shapes
 from barlytics.plans import inputs_sql as sql
 from barlytics.plans import models
-from barlytics.plans.inputs import clean_bars
+from barlytics.plans.inputs import clean_bars, daily_closes
 from barlytics.plans.market_sql import DAILY_RETURNS
 from barlytics.scratch import stage
 from tests.awkward import FIRST_DAY, every_five_minutes
 from tests.support import assert_same_rows, bars_frame, run_sql
 
+HELD_OUT_LABELS = sql.statement(
+    sql.CLEAN,
+    """SELECT ticker, ts, lead(close) OVER (PARTITION BY ticker ORDER BY ts) > close AS went_up
+    FROM clean QUALIFY went_up IS NOT NULL AND ts >= DATE '2021-10-01'""",
+)
+RANGE_EXAMPLES = sql.statement(
+    sql.CLEAN,
+    "sane AS (FROM clean WHERE low > 0 AND close > 0 AND high >= low)",
+    sql.daily("days", "sane"),
+    f"""SELECT ticker, trade_date, date_trunc('month', trade_date)::DATE AS model_month,
+        (high - low) / close AS day_range, lag((high - low) / close) OVER w AS previous_range
+    FROM days {sql.IN_ORDER} QUALIFY n > 20 AND trade_date >= DATE '2021-10-01'""",
+)
+CANDLE_SHAPES = sql.statement(
+    sql.CLEAN,
+    """SELECT ticker, ts, (close - open) / (high - low) AS body,
+        (high - greatest(open, close)) / (high - low) AS upper_wick,
+        (least(open, close) - low) / (high - low) AS lower_wick
+    FROM clean WHERE high > low AND open BETWEEN low AND high AND close BETWEEN low AND high""",
+)
+
 
 def daily_frame(folder: str) -> pd.DataFrame:
     days = sql.statement(DAILY_RETURNS, sql.with_atr("ranges", "days"), "FROM ranges ORDER BY n")
@@ -23,14 +44,14 @@ def daily_frame(folder: str) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("width", [8, 96])
-def test_the_market_factor_is_the_leading_eigenvector(spark, data_dir, width):
-    days = daily_frame(data_dir)
+def test_the_market_factor_is_the_leading_eigenvector(spark, any_dir, width):
+    days = daily_frame(any_dir)
     returns = days.pivot(index="trade_date", columns="ticker", values="daily_return")
     returns = returns.loc[:, (returns.count() >= 60) & (returns.nunique() > 1)]
     scaled = ((returns - returns.mean()) / returns.std(ddof=0)).fillna(0).to_numpy()
     values, vectors = np.linalg.eigh(scaled.T @ scaled)
 
-    found = factor.market_factor(clean_bars(spark, data_dir), width=width).toPandas()
+    found = factor.market_factor(daily_closes(spark, any_dir), width=width).toPandas()
     found = found.sort_values("ticker")
     assert found["day_count"].tolist() == returns.count().tolist()
     leading = vectors[:, -1] * np.sign(vectors[:, -1].sum())
@@ -64,7 +85,7 @@ def test_chart_search_finds_the_true_nearest(spark, any_dir, cell_size):
                 known[ticker, last_date] = (stretch - stretch.mean()) / stretch.std()
     probes = {ticker: chart for (ticker, _), chart in known.items()}
 
-    found = charts.similar_charts(clean_bars(spark, any_dir), cell_size=cell_size).toPandas()
+    found = charts.similar_charts(daily_closes(spark, any_dir), cell_size=cell_size).toPandas()
     assert set(found["ticker"]) == set(probes)
     for ticker, matches in found.sort_values("match_rank").groupby("ticker"):
         others = np.array([chart for (owner, _), chart in known.items() if owner != ticker])
@@ -76,12 +97,7 @@ def test_chart_search_finds_the_true_nearest(spark, any_dir, cell_size):
 
 def test_the_direction_model_beats_the_base_rate_and_repeats(spark, data_dir, tmp_path):
     scored = models.next_bar_direction_model(spark, data_dir, str(tmp_path))
-    labels = sql.statement(
-        sql.CLEAN,
-        """SELECT ticker, ts, lead(close) OVER (PARTITION BY ticker ORDER BY ts) > close AS went_up
-        FROM clean QUALIFY went_up IS NOT NULL AND ts >= DATE '2021-10-01'""",
-    )
-    assert_same_rows(scored.drop("up_probability"), run_sql(data_dir, labels))
+    assert_same_rows(scored.drop("up_probability"), run_sql(data_dir, HELD_OUT_LABELS))
 
     rows, report = scored.toPandas(), spark.read.parquet(str(tmp_path / "direction_losses")).first()
     of_outcome = np.where(rows["went_up"], rows["up_probability"], 1 - rows["up_probability"])
@@ -97,15 +113,7 @@ def test_without_training_bars_the_direction_is_a_coin_toss(spark, small_dir):
 
 def test_range_forecasts_beat_the_previous_range(spark, data_dir, tmp_path):
     rows = models.range_forecast_walk_forward(spark, data_dir, str(tmp_path))
-    examples = sql.statement(
-        sql.CLEAN,
-        "sane AS (FROM clean WHERE low > 0 AND close > 0 AND high >= low)",
-        sql.daily("days", "sane"),
-        f"""SELECT ticker, trade_date, date_trunc('month', trade_date)::DATE AS model_month,
-            (high - low) / close AS day_range, lag((high - low) / close) OVER w AS previous_range
-        FROM days {sql.IN_ORDER} QUALIFY n > 20 AND trade_date >= DATE '2021-10-01'""",
-    )
-    assert_same_rows(rows.drop("forecast"), run_sql(data_dir, examples))
+    assert_same_rows(rows.drop("forecast"), run_sql(data_dir, RANGE_EXAMPLES))
     errors = (f"avg(abs({guess} - day_range))" for guess in ("forecast", "previous_range"))
     model_error, baseline_error = rows.selectExpr(*errors).first()
     assert model_error <= 0.95 * baseline_error
@@ -137,6 +145,21 @@ def test_shape_clusters_are_tight_and_repeat(spark, data_dir, tmp_path):
     assert_same_rows(models.candle_shape_clusters(spark, data_dir), assigned, tolerance=0)
 
 
+@pytest.mark.parametrize(
+    "query, rows, valid",
+    [
+        (models.next_bar_direction_model, HELD_OUT_LABELS, "abs(up_probability - 0.5) < 0.5"),
+        (models.range_forecast_walk_forward, RANGE_EXAMPLES, "forecast BETWEEN 0 AND 1e300"),
+        (models.candle_shape_clusters, CANDLE_SHAPES, "shape_cluster BETWEEN 0 AND 7"),
+    ],
+    ids=["direction", "range", "shape"],
+)
+def test_odd_rows_all_get_a_valid_prediction(spark, awkward_dir, query, rows, valid):
+    found, expected = query(spark, awkward_dir), run_sql(awkward_dir, rows)
+    assert_same_rows(found.select(*expected.column_names), expected)
+    assert found.where(valid).count() == expected.num_rows
+
+
 @pytest.mark.parametrize("distinct", [3, 20])
 def test_nearly_equal_shapes_still_fill_every_cluster(spark, distinct):
     times = enumerate(every_five_minutes(40))
