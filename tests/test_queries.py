@@ -1,10 +1,13 @@
 """Every named query against its statement in plain SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from barlytics.cli import named_queries
+from barlytics.operators.series import DEFAULT_MAX_TASK_ROWS
 from tests.support import assert_same_rows, run_sql, task_rows
 
 QUERIES = named_queries()
@@ -19,7 +22,6 @@ ORDER_SENSITIVE = [
     "bad_prints",
     "bar_grid_fill",
     "session_vwap",
-    "user_anchored_vwap",
     "patterns_newest_first",
     "pulse_runs",
     "squeeze_episodes",
@@ -28,34 +30,51 @@ ORDER_SENSITIVE = [
     "pulse_strategy_performance",
 ]
 
+ALWAYS_ON_SAMPLES = ["feature_table", "all_candle_patterns", "correlation_clusters"]
 
-def check(spark, name, folder):
-    statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
-    expected = run_sql(folder, getattr(statements, name.upper()))
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, folder), expected)
 
+class Case(NamedTuple):
+    name: str
+    folder: str
+    """The name of the fixture with the data."""
+    task_rows: int = DEFAULT_MAX_TASK_ROWS
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql_on_odd_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
 
+CASES = [
+    *(Case(name, "awkward_dir") for name in WITH_SQL),
+    *(Case(name, "awkward_dir", task_rows=600) for name in ORDER_SENSITIVE),
+    Case("user_anchored_vwap", "awkward_dir", task_rows=100),
+    *(Case(name, "data_dir") for name in ALWAYS_ON_SAMPLES),
+    *(
+        pytest.param(Case(name, "data_dir"), marks=pytest.mark.exhaustive)
+        for name in WITH_SQL
+        if name not in ALWAYS_ON_SAMPLES
+    ),
+]
 
-@pytest.mark.parametrize("name", ORDER_SENSITIVE)
-def test_query_matches_sql_when_series_are_split(spark, awkward_dir, name):
-    with task_rows(spark, 100 if name == "user_anchored_vwap" else 600):
-        check(spark, name, awkward_dir)
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run side by side, as each is too small to keep the cores busy."""
 
-@pytest.mark.parametrize("name", ["feature_table", "all_candle_patterns", "correlation_clusters"])
-def test_query_matches_sql_on_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+    def run(case, folder):
+        session = spark.newSession()
+        with task_rows(session, case.task_rows):
+            return QUERIES[case.name](session, folder).toArrow()
 
+    items = (item for item in request.session.items if item.function is test_query_matches_sql)
+    cases = [item.callspec.params["case"] for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case, request.getfixturevalue(case.folder)) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_every_query_matches_sql_on_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: "-".join(map(str, case)))
+def test_query_matches_sql(request, results, case):
+    statements = importlib.import_module(f"{QUERIES[case.name].__module__}_sql")
+    expected = run_sql(request.getfixturevalue(case.folder), getattr(statements, case.name.upper()))
+    assert expected.num_rows
+    assert_same_rows(results.pop(case).result(), expected)
 
 
 @pytest.mark.exhaustive
