@@ -24,6 +24,9 @@ _FOLDER_NAME = re.compile(r"(?P<kind>batch|snapshot)-(?P<number>\d+)-[0-9a-f]+")
 class _BatchFolders:
     """A table's finished batches. Rows are stored by ``sort_by``, so filters on it skip data."""
 
+    _compacted: tuple[str, ...]
+    """The kinds of earlier folders that a snapshot takes the place of."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
@@ -38,11 +41,11 @@ class _BatchFolders:
         return sorted(matches, key=lambda match: (int(match["number"]), match["kind"]))
 
     def _live_folders(self) -> list[str]:
-        """The newest snapshot, if there is one, and the batches after it."""
+        """The folders that no snapshot has replaced, oldest first."""
         names = []
         for match in self._finished():
             if match["kind"] == "snapshot":
-                names.clear()
+                names = [name for name in names if not name.startswith(self._compacted)]
             names.append(match.string)
         return names
 
@@ -58,9 +61,8 @@ class _BatchFolders:
             self._write(rows.withColumn(BATCH, F.lit(batch)), "batch", batch)
 
     def _snapshot(self, rows: DataFrame) -> None:
-        if len(self._live_folders()) > 1:
-            rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
-            self._write(rows, "snapshot", self.last_batch())
+        rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
+        self._write(rows, "snapshot", self.last_batch())
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         target = self.folder / f"{kind}-{number:010d}-{uuid4().hex}"
@@ -71,6 +73,8 @@ class _BatchFolders:
 class AppendTable(_BatchFolders):
     """A table to which rows are only added."""
 
+    _compacted = ("batch",)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the next batch. A given ``batch`` number is written at most once."""
         self._append(rows, batch)
@@ -84,19 +88,23 @@ class AppendTable(_BatchFolders):
 
     def stream_first_batch(self) -> DataFrame | None:
         """The rows of a table that is written once, as a stream; ``None`` if it has none yet."""
-        for name in self._live_folders():
-            reader = self.folder.spark.readStream.schema(self.schema)
-            return reader.parquet((self.folder / name).literal).drop(BATCH)
-        return None
+        if not (names := self._live_folders()):
+            return None
+        reader = self.folder.spark.readStream.schema(self.schema)
+        return reader.parquet((self.folder / names[0]).literal).drop(BATCH)
 
     def compact(self) -> None:
-        """Write a snapshot, from which readers then start. Older folders may be expired."""
-        self._snapshot(self.read_with_batch())
+        """Merge the batches since the last snapshot into one more; no row is rewritten twice."""
+        batches = [name for name in self._live_folders() if name.startswith(self._compacted)]
+        if len(batches) > 1:
+            self._snapshot(self._read(batches))
 
 
 class KeyedTable(_BatchFolders):
     """A table with one row per key, kept as a base and changes of which the newest wins."""
 
+    _compacted = ("batch", "snapshot")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -127,7 +135,8 @@ class KeyedTable(_BatchFolders):
 
     def compact(self) -> None:
         """Fold the changes into a new base, which keeps reads cheap."""
-        self._snapshot(self._current())
+        if len(self._live_folders()) > 1:
+            self._snapshot(self._current())
 
     def _current(self) -> DataFrame:
         names = self._live_folders()

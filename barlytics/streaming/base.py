@@ -67,7 +67,7 @@ class LiveJob(ABC):
 
 
 def compact_periodically(batch: int, *tables: AppendTable | KeyedTable) -> None:
-    """Keep the number of folders that a read of each table opens bounded."""
+    """Merge each table's many small batches now and then, so that reads open few files."""
     if (batch + 1) % BATCHES_PER_COMPACTION == 0:
         for table in tables:
             table.compact()

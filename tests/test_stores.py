@@ -54,6 +54,16 @@ def test_a_batch_counts_once_and_only_when_finished(spark, tmp_path):
     assert table.read().collect() == [("a", 1)]
 
 
+def test_compacting_an_append_table_keeps_every_row_once(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    for number in range(5):
+        table.append(frame(spark, [("a", number)], PAIRS))
+        table.compact()
+        table.compact()
+    assert sorted(row.value for row in table.read().collect()) == list(range(5))
+    assert len(list(tmp_path.glob("snapshot-*"))) == 2
+
+
 def test_deliveries_may_come_in_any_order_and_twice(store, messages, awkward_dir, tmp_path):
     history = files_under(tmp_path)
     # Withdrawals come first, so that older messages try to revive their bars.

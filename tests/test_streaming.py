@@ -27,6 +27,13 @@ HISTORY, LIVE = random_walk("SPY", TIMES)[:202], random_walk("SPY", TIMES)[202:]
 LIVE += random_walk("GLD", TIMES[:330])
 
 
+def catch_up(job, module, feeds, stop_once):
+    if stop_once:
+        with failing_once(module, "compact_periodically"), pytest.raises(StreamingQueryException):
+            job.catch_up(*feeds)
+    job.catch_up(*feeds)
+
+
 def run_in_deliveries(job, module, **tables):
     """Deliver each table's lists of rows in turn. The second batch fails after its writes."""
     spark, inboxes = job.spark, {name: f"{job.folder.path}-{name}" for name in tables}
@@ -34,11 +41,7 @@ def run_in_deliveries(job, module, **tables):
         for name, rows in zip(tables, delivery):
             frame(spark, rows, SCHEMAS[name]).write.mode("append").parquet(inboxes[name])
         feeds = [base.read_feed(spark, inbox, name) for name, inbox in inboxes.items()]
-        if number == 1:
-            stop = failing_once(module, "compact_periodically")
-            with stop, pytest.raises(StreamingQueryException):
-                job.catch_up(*feeds)
-        job.catch_up(*feeds)
+        catch_up(job, module, feeds, stop_once=number == 1)
     return job.result()
 
 
@@ -176,7 +179,8 @@ def test_files_are_merged_as_they_arrive(spark, folder, tmp_path):
         bars = random_walk("A B", every_five_minutes(20 + number), seed=number)
         # Each made-up file starts with a header, which is no bar.
         (inbox / f"A B+_{number}.txt").write_text("\n".join(["t,o,h,l,c,v", *map(bar_line, bars)]))
-        job.catch_up(stream_lines(spark, str(inbox), base.MAX_BYTES_PER_BATCH))
+        lines = stream_lines(spark, str(inbox), base.MAX_BYTES_PER_BATCH)
+        catch_up(job, revisions, [lines], stop_once=number == 1)
     assert_same_rows(job.result(), read_bar_files(spark, str(inbox)), tolerance=0)
     rejects = job.quarantine.read().select("ticker", "reason").collect()
     assert rejects == [("A B+", "bad_time")] * 3
