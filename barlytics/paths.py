@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -74,6 +76,16 @@ class Location:
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[Location]:
+        """Create a folder that did not exist before, and remove it when the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield self
+        finally:
+            self._file_system.delete(self._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder; an existing target is never replaced."""
         if target.exists():

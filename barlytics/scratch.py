@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -8,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.paths import Location
+from barlytics.session import setting
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_block_folder: ContextVar[Location | None] = ContextVar("block_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,14 +39,41 @@ def _own_folder(spark: SparkSession, shared_folder: str) -> Location:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return (_own_folder(spark, _shared_folder(spark)) / f"{label}-{uuid4().hex}").path
+    """An unused path under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`temporary_scratch` block ends, or else the application.
+    """
+    folder = _block_folder.get() or _own_folder(spark, _shared_folder(spark))
+    return (folder / f"{label}-{uuid4().hex}").path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Release whatever is staged within the block as soon as the block ends."""
+    with Location(spark, scratch_path(spark, "block")).temporary_folder() as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and read them back from Parquet, which cuts their lineage."""
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    return _stage_at(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``compute`` returns, and release all that it staged on the way."""
+    path = scratch_path(spark, "stage")
+    with temporary_scratch(spark):
+        return _stage_at(compute(), path)
+
+
+def _stage_at(rows: DataFrame, path: str) -> DataFrame:
+    # Left alone, Spark keeps the job's shuffle files until the next garbage collection.
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, True):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

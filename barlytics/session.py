@@ -1,4 +1,7 @@
-"""A Spark session for running the library on one machine."""
+"""A Spark session for running the library on one machine, and short-lived session settings."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +18,17 @@ def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSessi
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("barlytics")
     return builder.config(map=defaults | settings).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of the session's settings for the jobs that start within the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
