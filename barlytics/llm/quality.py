@@ -5,7 +5,8 @@ Selection for Language Models via Importance Resampling* (2023): one of trusted
 of the raw corpus. A document's score is its log-likelihood ratio per n-gram. Ordinary text scores
 about zero, and junk, which the trusted documents lack, far below.
 
-All of it is done with Spark's own functions. Only bucket counts are shuffled, never texts.
+All of it is done with Spark's own functions. Only bucket counts are shuffled, unless the trusted
+ids are too many to broadcast.
 """
 
 import math

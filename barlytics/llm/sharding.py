@@ -33,7 +33,7 @@ def assign_shards(
     identity: Column,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Add each record's ``shard``, and its ``slot`` there, both gapless from 0.
+    """Add each record's ``shard``, from 0, and its ``slot`` there, gapless from 0.
 
     A shard's total ``size`` differs from the mean by at most ``tolerance`` times the mean, or by
     the largest record if that is more. Records of one ``group`` are neighbours, and are split
