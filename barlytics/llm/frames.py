@@ -10,6 +10,7 @@ from barlytics.paths import Location
 DOCUMENT_KEY = ["doc_order", "text_hash"]
 
 _LAST_ID = 2**63 - 1
+_GIVEN = "given_"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,15 +35,21 @@ def document_key() -> list[Column]:
 
 
 def wrap(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Put the caller's columns away in a struct named ``row``, so that no name can clash."""
-    return rows.select(F.struct("*").alias("row"), *columns)
+    """Add working columns, and rename the caller's own by :func:`given` so that none can clash."""
+    both = rows.select("*", *columns)
+    return both.toDF(*map(given, rows.columns), *both.columns[len(rows.columns) :])
+
+
+def given(name: str) -> str:
+    return _GIVEN + name
 
 
 def unwrap(wrapped: DataFrame, **added: Column) -> DataFrame:
     """The caller's columns again, then the added ones, which replace any of the same name."""
-    names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
+    names = (name.removeprefix(_GIVEN) for name in wrapped.columns if name.startswith(_GIVEN))
+    names = [name for name in names if name.lower() not in added]
+    columns = *(F.col(f"`{given(name).replace('`', '``')}`") for name in names), *added.values()
     # Names are given afterwards, or an array lambda could take one for an earlier alias.
-    columns = *(F.col("row")[name] for name in names), *added.values()
     numbered = (column.alias(f"_{number}") for number, column in enumerate(columns))
     return wrapped.select(*numbered).toDF(*names, *added)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import ranges
-from barlytics.llm.frames import text_or_empty, unwrap
+from barlytics.llm.frames import given, text_or_empty, unwrap
 from barlytics.llm.repeats import BLOCK_BYTES, Matches, Search, with_repeated_spans
 from barlytics.llm.symbols import Words
 
@@ -40,7 +40,7 @@ def remove_later_copies(
     cut = F.arrow_udf(_without_spans, "n_words bigint, text binary")
     marked = with_repeated_spans(documents, search)
     return unwrap(
-        marked.withColumn("kept", cut(text_or_empty("row.text").cast("binary"), "spans")),
+        marked.withColumn("kept", cut(text_or_empty(given("text")).cast("binary"), "spans")),
         n_words=F.col("kept.n_words"),
         removed_spans=F.col("spans"),
         kept_text=F.col("kept.text").cast("string"),

@@ -81,7 +81,7 @@ def with_repeated_spans(documents: DataFrame, search: Search) -> DataFrame:
     """The wrapped documents, with ``spans``: their maximal removed ranges of symbols, in order."""
     spans = stage_result(documents.sparkSession, partial(_spans_by_document, documents, search))
     joined = wrap(documents, *document_key()).join(spans, DOCUMENT_KEY, "left")
-    return joined.select("row", F.coalesce("spans", F.array().cast(_SPANS_TYPE)).alias("spans"))
+    return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS_TYPE)))
 
 
 def total_length(spans: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import equal_runs
-from barlytics.llm.frames import let, text_or_empty, unwrap
+from barlytics.llm.frames import given, let, text_or_empty, unwrap
 from barlytics.llm.repeats import BLOCK_BYTES, Matches, Search, starts_window, with_repeated_spans
 from barlytics.llm.suffix_array import suffix_array
 from barlytics.llm.symbols import Bytes, gram_hashes, minimizers
@@ -39,7 +39,7 @@ def remove_repeated_bytes(
     """
     search = Search(Bytes, window, _match, rows_repeat_each_other=True, block_bytes=block_bytes)
     spans = F.col("spans")
-    pieces = let(text_or_empty("row.text").cast("binary"), lambda data: _between(data, spans))
+    pieces = let(text_or_empty(given("text")).cast("binary"), lambda data: _between(data, spans))
     return unwrap(
         with_repeated_spans(documents, search),
         removed_spans=spans,
