@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm import quality
 from barlytics.llm.bpe import BytePairCodec, tokenizer_path
-from barlytics.llm.frames import read_corpus_table, unwrap, wrap
+from barlytics.llm.frames import given, read_corpus_table, unwrap, wrap
 from barlytics.llm.near_duplicates import drop_near_duplicates
 from barlytics.llm.packing import pack_documents
 from barlytics.llm.queries import END_OF_DOCUMENT_ID, WORD_TOKENIZER
@@ -41,11 +41,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     All rows stay, even if nothing is left of their text. Those without a repeat are unchanged.
     """
     cut = remove_repeated_bytes(wrap(docs, F.col("doc_id"), F.col("text")), PASSAGE_BYTES)
-    shortened = F.col("row").withField("text", F.col("kept_text"))
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("kept_text"))
-    row = F.when(F.size("removed_spans") > 0, shortened).otherwise(F.col("row"))
-    return unwrap(cut.select(row.alias("row")))
+    for name, value in ("text", F.col("kept_text")), ("n_chars", F.length("kept_text")):
+        if name in docs.columns:
+            value = F.when(F.size("removed_spans") > 0, value).otherwise(F.col(given(name)))
+            cut = cut.withColumn(given(name), value)
+    return unwrap(cut)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
