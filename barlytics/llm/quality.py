@@ -1,9 +1,10 @@
 """Judge documents by simple rules, and by how much they look like trusted text.
 
-The model is a pair of multinomials over hashed unigrams and bigrams, as in Xie et al., *Data
-Selection for Language Models via Importance Resampling* (2023): one of trusted documents, and one
-of the raw corpus. A document's score is its log-likelihood ratio per n-gram. Ordinary text scores
-about zero, and junk, which the trusted documents lack, far below.
+The model is a pair of multinomials over hashed n-grams, as in Xie et al., *Data Selection for
+Language Models via Importance Resampling* (2023): one of trusted documents, and one of the raw
+corpus. Each word gives three n-grams: itself, its bigram, and its last two bytes, which show case
+and punctuation even on a word never seen before. A document's score is its log-likelihood ratio
+per n-gram. Ordinary text scores about zero, and junk, which the trusted documents lack, far below.
 
 All of it is done with Spark's own functions. Only bucket counts are shuffled, unless the trusted
 ids are too many to broadcast.
@@ -11,6 +12,8 @@ ids are too many to broadcast.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +26,8 @@ MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -0.5
 BUCKET_BITS = 15
 
-_SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "[#*$%&|<>]"
-# Marks are tokens apart from the words that they cling to, so that each kind is counted as one.
-_MARK = r"\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E"
-_TOKEN = rf"[a-z\x{{80}}-\x{{10FFFF}}A-Z0-9]+|[{_MARK}]+"
+_NGRAMS_PER_WORD = 3
 _REPEAT_WORDS = 3
 _PRIOR_COUNT = 2
 _UNITS_PER_NAT = 1000
@@ -39,19 +39,16 @@ class NgramRatios:
 
     weights: tuple[int, ...]
 
-    def score(self, text: Column) -> Column:
-        """The mean log ratio of a text's n-grams, in nats; null if it has none."""
+    def score(self, words: Column, hashes: Column) -> Column:
+        """The mean log ratio of the words' n-grams, in nats; null if there are none."""
         weights = constant_array(self.weights)
 
-        def weight(token: Column, following: Column) -> Column:
-            unigram, bigram = _buckets(token, following, len(self.weights))
-            return weights[unigram] + weights[bigram]
+        def weight(word: Column, at: Column) -> Column:
+            buckets = _buckets(word, hashes[at], F.get(hashes, at + 1), len(self.weights))
+            return reduce(add, (weights[bucket] for bucket in buckets))
 
-        def mean(tokens: Column) -> Column:
-            total = array_sum(F.zip_with(tokens, _after_first(tokens), weight))
-            return F.try_divide(total / (2 * _UNITS_PER_NAT), F.size(tokens))
-
-        return let(_tokens(text), mean)
+        total = array_sum(F.transform(words, weight))
+        return F.try_divide(total / (_NGRAMS_PER_WORD * _UNITS_PER_NAT), F.size(words))
 
 
 def fit_ngram_ratios(
@@ -65,12 +62,14 @@ def fit_ngram_ratios(
     """
     with temporary_scratch(documents.sparkSession):
         ids = stage(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-        pairs = let(_tokens(F.col("text")), lambda all_: F.arrays_zip(all_, _after_first(all_)))
-        buckets = _buckets(F.col("token"), F.col("following"), 2**bucket_bits)
+        word, following = F.col("word"), F.get("words", F.col("at") + 1)
+        next_hash = F.when(following.isNotNull(), F.xxhash64(following))
+        buckets = _buckets(word, F.xxhash64(word), next_hash, 2**bucket_bits)
         counts = (
-            documents.select("doc_id", text_or_empty().alias("text"))
+            documents.select("doc_id", "text")
             .join(broadcast_if_small(ids), "doc_id", "left")
-            .select("trusted", F.inline(pairs).alias("token", "following"))
+            .select("trusted", F.array_remove(_between_spaces(), "").alias("words"))
+            .select("*", F.posexplode("words").alias("at", "word"))
             .select("trusted", F.explode(F.array(*buckets)).alias("bucket"))
             .groupBy("bucket")
             .agg(F.count("trusted"), F.count("*"))
@@ -108,17 +107,22 @@ def judge_documents(
     A null or blank text has counts of zero and no score, and is not kept. A long text is judged
     whole. Rows are independent, so null or repeated ids make no difference.
     """
-    text = text_or_empty()
-    measures = let(F.array_remove(F.split(text, f"[{_SPACE}]"), ""), _word_measures)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    for name, value in {
-        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, "")),
-        "n_dup_lines": let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
-        "score": ratios.score(text),
-    }.items():
-        measures = measures.withField(name, value)
-    # Filters cannot be pushed through a generator, so no later one measures the text again.
-    measured = wrap(documents, F.inline(F.array(measures)))
+    text, words, hashes = text_or_empty(), F.col("words"), F.col("hashes")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+    measured = _once(
+        _once(wrap(documents, text.alias("text")), pieces=_between_spaces()),
+        words=F.array_remove("pieces", ""),
+        word_chars=F.length(text) - F.size("pieces") + 1,
+        n_symbols=F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, "")),
+        n_dup_lines=let(lines, lambda every: F.size(every) - F.size(F.array_distinct(every))),
+    ).drop("text", "pieces")
+    measured = _once(measured, hashes=F.transform(words, lambda word: F.xxhash64(word)))
+    measured = _once(
+        _once(measured, windows=_sorted_windows(hashes)),
+        n_words=F.size(words),
+        n_repeat_words=_repeated_words(words, F.col("windows")),
+        score=ratios.score(words, hashes),
+    )
 
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     counts = {name: F.col(name).cast("bigint") for name in names}
@@ -136,41 +140,63 @@ def drop_poor_documents(
     return unwrap(judged.where("kept"))
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def _once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, so that no later step or filter computes them again."""
+    fields = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def _after_first(values: Column) -> Column:
-    return F.slice(values, 2, F.size(values))
+def _between_spaces() -> Column:
+    """The ``text`` split at each ASCII white-space character: its words, and empty strings."""
+    return F.split(text_or_empty(), r"\s")
 
 
-def _buckets(token: Column, following: Column, count: int) -> list[Column]:
-    """The buckets of a token and of its bigram. After the last token comes an empty one."""
-    hashes = F.hash(token), F.hash(token, F.coalesce(following, F.lit("")))
-    return [value.bitwiseAND(count - 1) for value in hashes]
+def _buckets(word: Column, own_hash: Column, next_hash: Column, count: int) -> list[Column]:
+    following = F.shiftright(F.coalesce(next_hash, F.lit(0)), 42)
+    bigram = F.shiftright(own_hash, 21).bitwiseXOR(following)
+    ending = F.hash(F.substring(word.cast("binary"), -2, 2))
+    return [value.bitwiseAND(count - 1).cast("int") for value in (own_hash, bigram, ending)]
 
 
-def _word_measures(words: Column) -> Column:
-    def window(word: Column, start: Column) -> Column:
-        following = (F.get(words, start + step) for step in range(1, _REPEAT_WORDS))
-        return F.struct(F.concat_ws(" ", word, *following).alias("words"), start.alias("start"))
+def _sorted_windows(hashes: Column) -> Column:
+    """One number per window, a 32-bit hash above its start, since numbers sort far faster."""
+
+    def window(last: Column, start: Column) -> Column:
+        for step in range(_REPEAT_WORDS - 1):
+            last = last.bitwiseXOR(F.shiftright(hashes[start + step], 11 + 12 * step))
+        return F.shiftleft(last, 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(F.slice(hashes, _REPEAT_WORDS, F.size(hashes)), window))
 
-    # The last windows are shorter than all others, so they equal none.
-    in_order = F.sort_array(F.transform(words, window))
-    return F.struct(
-        F.size(words).alias("n_words"),
-        F.length(F.array_join(words, "")).alias("word_chars"),
-        let(in_order, _repeated_words).alias("n_repeat_words"),
-    )
 
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """How many words lie in a window that occurs more than once."""
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words lie in windows that equal a neighbour in sorted order."""
+    def content(start: Column) -> Column:
+        return F.slice(words, start + 1, _REPEAT_WORDS)
 
-    def repeats(window: Column, index: Column) -> Column:
-        before, after = (F.get(windows, index + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+    def starts_if_alike(window: Column, before: Column) -> Column:
+        starts = (each.bitwiseAND(2**31 - 1).cast("int") for each in (window, windows[before]))
+        return F.when(F.shiftright(window.bitwiseXOR(windows[before]), 32) == 0, F.array(*starts))
 
-    starts = F.filter(windows, repeats)["start"]
+    def confirmed(pairs: Column) -> Column:
+        # Only where two hashes collide do the words themselves have to be sorted.
+        starts = F.array_distinct(F.flatten(pairs))
+        spelled = F.transform(starts, lambda at: F.struct(content(at).alias("key"), at.alias("at")))
+        all_equal = F.forall(pairs, lambda pair: content(pair[0]) == content(pair[1]))
+        return F.when(all_equal, starts).otherwise(let(F.sort_array(spelled), _with_a_twin)["at"])
+
+    alike = F.transform(F.slice(windows, 2, F.size(windows)), starts_if_alike)
+    starts = let(F.array_compact(alike), confirmed)
     covered = F.transform(starts, lambda at: F.array(*(at + n for n in range(_REPEAT_WORDS))))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_a_twin(in_order: Column) -> Column:
+    """The structs of a sorted array whose ``key`` equals that of a neighbour."""
+
+    def has_twin(item: Column, index: Column) -> Column:
+        before, after = (F.get(in_order, index + step)["key"] for step in (-1, 1))
+        return (item["key"] == before) | (item["key"] == after)
+
+    return F.filter(in_order, has_twin)

@@ -12,7 +12,9 @@ LABELS = "doc_id bigint, quality bigint, toxic bigint"
 def test_rule_counts_on_odd_rows_without_trusted_text(spark):
     texts = [
         *(None, "", " \n\t", "one", "a a a", "a a a a", "a b c x a b c", "🙂\xa0é <#> | $5 & 7%*"),
-        *("same\nsame\n \n \nsame \n\nsame", prose(0, 49), prose(0, 50), prose(1, 30_000)),
+        *("same\nsame\n \n \nsame \n\nsame", prose(0, 49), prose(0, 50)),
+        # Long enough for different windows to share a 32-bit hash.
+        prose(1, 250_000),
         *(f"{prose(2, 25)} {prose(3, rest)} {prose(2, 25)}" for rest in (49, 50)),
     ]
     rows = [(number % 2 or None, text, "mine", "old") for number, text in enumerate(texts * 2)]
