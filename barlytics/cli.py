@@ -12,9 +12,7 @@ from barlytics.jobs import batch
 from barlytics.paths import Location
 from barlytics.plans import bars, basket, indicators, maintenance, market, models, patterns, signals
 from barlytics.session import local_session
-from barlytics.sources.bar_files import stream_lines
 from barlytics.sources.tables import write_table
-from barlytics.streaming.base import MAX_BYTES_PER_BATCH
 from barlytics.streaming.revisions import FileIngest
 
 
@@ -47,8 +45,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add raw files to a stored bar table as they arrive."""
-    lines = stream_lines(spark, options.data, MAX_BYTES_PER_BATCH)
-    FileIngest(spark, options.output).start(lines, every=options.every).awaitTermination()
+    FileIngest(spark, options.output).watch(options.data, options.every).awaitTermination()
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_SUCCESS"
 # The writer option that makes Spark add that marker after a job's last file.
 WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -33,6 +37,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def parent(self) -> Location:
+        absolute = self._file_system.makeQualified(self._hadoop_path)
+        return Location(self.spark, absolute.getParent().toString())
+
     @property
     def literal(self) -> str:
         """The path with glob characters escaped, for Spark's readers."""
@@ -93,6 +102,53 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def publish_as(self, target: Location) -> None:
+        """Move this complete folder into place, unless a finished one is there.
+
+        What a stopped run left is set aside. The marker comes last, as a move may not be atomic.
+        """
+        if target.is_finished():
+            return
+        if target.exists():
+            aside = target.parent / f"_unfinished-{uuid4().hex}"
+            log.warning("%s was left half-written; keeping it as %s", target.path, aside.path)
+            target.move_to(aside)
+        self.move_to(target)
+        target.mark_finished()
+
+    def write_once(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` make a draft folder and publish it here, unless that has been done."""
+        if self.is_finished():
+            log.warning("%s is finished already, and stays as it is", self.path)
+            return
+        with (self.parent / f"_drafts-{uuid4().hex}").temporary_folder() as drafts:
+            write((drafts / "draft").path)
+            (drafts / "draft").publish_as(self)
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def create(self, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        with self._new_file() as stream:
+            stream.write(text.encode())
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file to a new one, which appears whole or not at all."""
+        system = self._file_system
+        # The local checksum layer cannot open a name with a colon.
+        system = system.getRaw() if system.getUri().getScheme() == "file" else system
+        with closing(system.open(self._hadoop_path)) as source, target._new_file() as stream:
+            source.transferTo(stream)
+
+    @contextmanager
+    def _new_file(self) -> Iterator:
+        draft = self.parent / f"_draft-{uuid4().hex}"
+        with closing(self._file_system.create(draft._hadoop_path)) as stream:
+            yield stream
+        draft.move_to(self)
+
     def _entries(self):
         if not self.exists():
             raise FileNotFoundError(f"there is no folder {self.path}")

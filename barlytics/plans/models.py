@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.models import charts, direction, factor, ranges, regimes, shapes
 from barlytics.operators.cleaning import valid_bars
+from barlytics.paths import Location
 from barlytics.plans.inputs import clean_bars, clean_series, daily_closes, loaded_bars, output_path
 from barlytics.scratch import stage
 from barlytics.sources.tables import write_table
@@ -43,7 +44,7 @@ def next_bar_direction_model(
     labelled = stage(direction.labelled_bars(clean_series(spark, data_dir)))
     training, held_out = direction.split_by_time(labelled, cutoff)
     model_path = output_path(spark, output_dir, "direction_model")
-    direction.fit(training).save(model_path)
+    Location(spark, model_path).write_once(lambda draft: direction.fit(training).save(draft))
     scored = direction.score(held_out, LogisticRegressionModel.load(model_path))
     losses = direction.evaluate(scored, training)
     report = write_table(losses, output_path(spark, output_dir, "direction_losses"))

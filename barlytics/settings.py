@@ -43,3 +43,6 @@ COMPARISONS = (
 # Funds that together describe the state of the market, and the one that stands for all of it.
 BASKET = ("VXX", "SPY", "USO", "JNK", "IYR", "HYG", "EEM", "GLD", "TLT")
 MARKET_TICKER = "SPY"
+
+# Stored tables keep each month in so many groups of tickers. Set it before the first is written.
+TICKER_BUCKETS = 2

@@ -1,109 +1,144 @@
 """Parquet tables that grow by whole batches, for incremental and streaming jobs.
 
-Each batch is a new folder that counts only once Spark has marked it finished. Stored files are
-never changed or deleted. So a job can stop anywhere and run again, and an update writes only the
-rows that it changes. A table takes one writer at a time.
+Each batch is a new folder that counts only once a new manifest lists it. Stored files are never
+changed or deleted. So a job can stop anywhere and run again, an update writes only the rows that it
+changes, and opening a table does not get slower with its age. A table takes one writer at a time.
 """
 
-import re
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlytics.paths import WRITE_MARKER_OPTION, Location
+from barlytics.paths import Location
 
 BATCH = "_batch"
 DELETED = "_deleted"
 
-_FOLDER_NAME = re.compile(r"(?P<kind>batch|snapshot)-(?P<number>\d+)-[0-9a-f]+")
+_PARTITION = "part"
+
+
+def by_month(ticker_buckets: int = 1) -> Column:
+    """A partition number for the month of ``ts``, and for one of so many groups of tickers."""
+    day = F.to_date("ts")
+    month = F.year(day).cast("bigint") * 12 + F.month(day)
+    return month * ticker_buckets + F.pmod(F.xxhash64("ticker"), F.lit(ticker_buckets))
+
+
+class _Manifest(NamedTuple):
+    """One version of a table: the folders, one per partition, that hold its rows."""
+
+    version: int = 0
+    last_batch: int = -1
+    base: Sequence[str] = ()
+    recent: Sequence[str] = ()
+    """What has been written since the last compaction."""
 
 
 class _BatchFolders:
-    """A table's finished batches. Rows are stored by ``sort_by``, so filters on it skip data."""
+    """A table's finished batches.
 
-    _compacted: tuple[str, ...]
-    """The kinds of earlier folders that a snapshot takes the place of."""
+    Rows are stored by ``sort_by``, so that filters on it skip data, and optionally in folders by a
+    ``partition`` number, which must never be null or be defined differently later.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        sort_by: Sequence[str] = (),
+        partition: Column | None = None,
+    ):
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
         self.sort_by = list(sort_by)
+        self.partition = partition
+        self._known = _Manifest()
 
     def last_batch(self) -> int:
         """The number of the newest finished batch, or -1."""
-        return max((int(match["number"]) for match in self._finished()), default=-1)
-
-    def _finished(self) -> list[re.Match]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.finished_folders()))
-        return sorted(matches, key=lambda match: (int(match["number"]), match["kind"]))
-
-    def _live_folders(self) -> list[str]:
-        """The folders that no snapshot has replaced, oldest first."""
-        names = []
-        for match in self._finished():
-            if match["kind"] == "snapshot":
-                names = [name for name in names if not name.startswith(self._compacted)]
-            names.append(match.string)
-        return names
+        return self._manifest().last_batch
+
+    def _manifest(self) -> _Manifest:
+        """The newest version. Versions have no gaps, so a few probes find it without a listing."""
+        version, step = self._known.version, 1
+        while step:
+            if self._manifest_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version != self._known.version:
+            self._known = _Manifest(**json.loads(self._manifest_file(version).read_text()))
+        return self._known
+
+    def _manifest_file(self, version: int) -> Location:
+        return self.folder / "_manifests" / f"{version:010d}.json"
+
+    def _commit(self, old: _Manifest, **changes) -> None:
+        new = old._replace(version=old.version + 1, **changes)
+        self._manifest_file(new.version).create(json.dumps(new._asdict()))
 
     def _read(self, names: Sequence[str]) -> DataFrame:
         paths = ((self.folder / name).literal for name in names)
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
-
-    def _append(self, rows: DataFrame, batch: int | None) -> None:
-        last = self.last_batch()
-        batch = last + 1 if batch is None else batch
-        if batch > last:
+        return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _append(self, rows: DataFrame, batch: int | None, first_is_base: bool) -> None:
+        old = self._manifest()
+        batch = old.last_batch + 1 if batch is None else batch
+        if batch > old.last_batch:
+            names = self._write(rows.withColumn(BATCH, F.lit(batch)), "batch", batch)
+            if first_is_base and old.last_batch < 0:
+                self._commit(old, last_batch=batch, base=names)
+            else:
+                self._commit(old, last_batch=batch, recent=[*old.recent, *names])
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> list[str]:
+        name = f"{kind}-{number:010d}-{uuid4().hex}"
+        target = self.folder / name
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.partition is None:
             rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
-            self._write(rows.withColumn(BATCH, F.lit(batch)), "batch", batch)
-
-    def _snapshot(self, rows: DataFrame) -> None:
-        rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
-        self._write(rows, "snapshot", self.last_batch())
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        target = self.folder / f"{kind}-{number:010d}-{uuid4().hex}"
-        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        declared.write.option(WRITE_MARKER_OPTION, True).parquet(target.path)
+            rows.write.parquet(target.path)
+            return [name]
+        rows = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        rows = rows.sortWithinPartitions(_PARTITION, *self.sort_by)
+        rows.write.partitionBy(_PARTITION).parquet(target.path)
+        return [f"{name}/{partition}" for partition in target.folder_names()]
 
 
 class AppendTable(_BatchFolders):
     """A table to which rows are only added."""
 
-    _compacted = ("batch",)
-
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the next batch. A given ``batch`` number is written at most once."""
-        self._append(rows, batch)
+        self._append(rows, batch, first_is_base=False)
 
     def read(self) -> DataFrame:
         """All rows as of now; later batches do not show in the result."""
         return self.read_with_batch().drop(BATCH)
 
     def read_with_batch(self) -> DataFrame:
-        return self._read(self._live_folders())
-
-    def stream_first_batch(self) -> DataFrame | None:
-        """The rows of a table that is written once, as a stream; ``None`` if it has none yet."""
-        if not (names := self._live_folders()):
-            return None
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.parquet((self.folder / names[0]).literal).drop(BATCH)
+        manifest = self._manifest()
+        return self._read([*manifest.base, *manifest.recent])
 
     def compact(self) -> None:
         """Merge the batches since the last snapshot into one more; no row is rewritten twice."""
-        batches = [name for name in self._live_folders() if name.startswith(self._compacted)]
-        if len(batches) > 1:
-            self._snapshot(self._read(batches))
+        old = self._manifest()
+        if len(old.recent) > 1:
+            merged = self._write(self._read(old.recent), "snapshot", old.last_batch)
+            self._commit(old, base=[*old.base, *merged], recent=[])
 
 
 class KeyedTable(_BatchFolders):
-    """A table with one row per key, kept as a base and changes of which the newest wins."""
+    """A table with one row per key, kept as a base and changes of which the newest wins.
 
-    _compacted = ("batch", "snapshot")
+    A ``partition`` number must depend on the keys alone.
+    """
 
     def __init__(
         self,
@@ -111,9 +146,9 @@ class KeyedTable(_BatchFolders):
         path: str,
         schema: str,
         keys: Sequence[str],
-        sort_by: Sequence[str] = (),
+        partition: Column | None = None,
     ):
-        super().__init__(spark, path, f"{schema}, {DELETED} boolean", sort_by)
+        super().__init__(spark, path, f"{schema}, {DELETED} boolean", keys, partition)
         self.keys = list(keys)
 
     def initialize(self, rows: DataFrame) -> None:
@@ -127,25 +162,42 @@ class KeyedTable(_BatchFolders):
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self._append(changes, batch)
+        self._append(changes, batch, first_is_base=True)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Filters and semi-joins on key columns reach the files."""
-        return self._current().drop(BATCH, DELETED)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now: all, or those in the partitions where the rows ``near`` belong."""
+        manifest = self._manifest()
+        base, recent = manifest.base, manifest.recent
+        if near is not None and self.partition is not None and (base or recent):
+            wanted = {str(number) for (number,) in near.select(self.partition).distinct().collect()}
+            base, recent = _within(base, wanted), _within(recent, wanted)
+        return self._current(base, recent).drop(BATCH, DELETED)
 
     def compact(self) -> None:
-        """Fold the changes into a new base, which keeps reads cheap."""
-        if len(self._live_folders()) > 1:
-            self._snapshot(self._current())
-
-    def _current(self) -> DataFrame:
-        names = self._live_folders()
-        rows, changes = self._read(names[:1]), self._read(names[1:])
-        if len(names) > 1:
+        """Fold the changes into the base, rewriting only the partitions that have any."""
+        old = self._manifest()
+        if old.recent:
+            changed = _within(old.base, set(map(_partition_of, old.recent)))
+            merged = self._write(self._current(changed, old.recent), "snapshot", old.last_batch)
+            self._commit(old, base=[*sorted(set(old.base) - set(changed)), *merged], recent=[])
+
+    def _current(self, base: Sequence[str], recent: Sequence[str]) -> DataFrame:
+        rows = self._read(base)
+        if recent:
+            changes = self._read(recent)
+            overlap = len(set(map(_partition_of, recent))) < len(recent)
             rows = rows.join(changes, self.keys, "left_anti").select(*changes.columns)
-            rows = rows.union(self._newest(changes) if len(names) > 2 else changes)
+            rows = rows.union(self._newest(changes) if overlap else changes)
         return rows.where(~F.col(DELETED))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def _partition_of(name: str) -> str:
+    return name.partition("=")[2]
+
+
+def _within(names: Sequence[str], partitions: set[str]) -> list[str]:
+    return [name for name in names if _partition_of(name) in partitions]

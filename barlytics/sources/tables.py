@@ -1,9 +1,13 @@
 """The Parquet tables of a data folder, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from barlytics.paths import Location
+from barlytics.paths import WRITE_MARKER_OPTION, Location
 
+MAX_BYTES_PER_BATCH = 64 * 2**20
+
+_ANY_AGE = f"{1000 * 365}d"
 _BAR_VALUES = "open double, high double, low double, close double, volume bigint"
 
 BAR_SCHEMA = f"ticker string, ts timestamp_ntz, {_BAR_VALUES}"
@@ -29,8 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path.literal)
 
 
+def file_stream(spark: SparkSession, schema: str, max_bytes: int | None) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip any a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return what it holds. An existing path is an error."""
-    spark = rows.sparkSession
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(Location(spark, path).literal)
+    """Write a Parquet table unless an earlier run has finished it, and return what it holds."""
+    table = Location(rows.sparkSession, path)
+    table.write_once(rows.write.option(WRITE_MARKER_OPTION, False).parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.literal)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barlytics.paths import Location
+from barlytics.session import setting
 from barlytics.sources.store import AppendTable, KeyedTable
-from barlytics.sources.tables import SCHEMAS
+from barlytics.sources.tables import MAX_BYTES_PER_BATCH, SCHEMAS, file_stream
 
-MAX_BYTES_PER_BATCH = 64 * 2**20
 BATCHES_PER_COMPACTION = 100
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -18,11 +18,12 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 def read_feed(
     spark: SparkSession, folder: str, table: str, max_bytes: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """The ``trades`` or ``bar_updates`` that arrive in a folder as Parquet files, oldest first.
+    """The ``trades`` or ``bar_updates`` that arrive in a folder as Parquet files, however old.
 
-    A backlog is worked off in micro-batches of about ``max_bytes``.
+    A backlog of trades is worked off in micro-batches of about ``max_bytes``. One of bar updates is
+    always taken whole: their order matters, and Spark could only cut it by file times.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes)
+    reader = file_stream(spark, SCHEMAS[table], None if table == "bar_updates" else max_bytes)
     return reader.parquet(Location(spark, folder).literal)
 
 
@@ -38,17 +39,14 @@ class LiveJob(ABC):
     ) -> StreamingQuery:
         """Poll at an interval such as ``"10 seconds"``, or else stop once the backlog is done.
 
-        Spark fixes a stream's ``partitions`` at its first start and, unlike a batch query's, never
-        coalesces them. So the default is one per core, not the session's setting for batches.
+        Micro-batches are mostly small, so the default for their shuffle ``partitions`` is one per
+        core, not the session's setting for batch jobs.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(*streams).trigger(**trigger)
-        for_batches = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, partitions or self.spark.sparkContext.defaultParallelism)
-        try:
+        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        with setting(self.spark, _PARTITIONS, partitions):
             return writer.option("checkpointLocation", self._path("checkpoint")).start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, for_batches)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, and return when that is done."""

@@ -1,78 +1,104 @@
-"""Extend each ticker's recurrences bar by bar, with their state kept by Spark.
+"""Extend each ticker's recurrences bar by bar, from where earlier messages left them.
 
-The feed must arrive in ``update_id`` order from one micro-batch to the next. A message counts as a
-bar if it is sound, not withdrawn, and later than all its ticker's bars so far. So repeats,
-corrections and late bars change nothing, and a row once emitted is never revised.
+Messages are taken in ``update_id`` order. One counts as a bar if it is sound, not withdrawn, and
+later than all its ticker's bars so far. So repeats, corrections and late bars change nothing, and a
+row once emitted is never revised.
 
-A ticker's state has a fixed size, and a task holds one ticker's share of one micro-batch at most.
+A ticker's state has a fixed size. Spark sorts the messages, on disk if need be, and a task sees
+them one Arrow batch at a time, however long the backlog is.
 """
 
-import json
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barlytics.functions.clock import from_micros, to_micros
 from barlytics.functions.recurrences import Recurrence, Scan
 from barlytics.operators.cleaning import is_sound
+from barlytics.scratch import stage
 
 SEED_SCHEMA = "ticker string, ts timestamp_ntz, state array<double>"
+STATE_SCHEMA = f"{SEED_SCHEMA}, update_id bigint"
 
-_TIMES = ("sent_at", "ts")
-_STATE_SCHEMA = "newest bigint, state array<double>"
+_NEVER = np.iinfo(np.int64).min
 
 
 def follow_bars(
-    messages: DataFrame, recurrences: Sequence[Recurrence], seeds: DataFrame | None = None
-) -> DataFrame:
-    """Every message, with either the recurrences' outputs or the reason for its ``refusal``.
-
-    ``seeds`` is a stream of :meth:`Series.final_states` that arrives with the first micro-batch.
-    A ticker without a seed warms up from nothing.
+    messages: DataFrame, recurrences: Sequence[Recurrence], states: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Every message, with the recurrences' outputs or its ``refusal``; and the states afterwards.
+
+    A state has its ticker's newest ``ts`` and, once it has followed a message, the greatest
+    ``update_id``. A ticker without one warms up from nothing. A message is refused as
+    ``withdrawn``, ``broken`` or ``not_newer``, or as ``out_of_order`` if it is not newer and a
+    greater id came in an earlier delivery.
     """
     scan = Scan(recurrences)
     refusal = F.when(F.col("withdrawn"), "withdrawn").when(~is_sound(), "broken")
-    unusable = messages.withColumn("refusal", refusal).where(F.col("refusal").isNotNull())
-
-    # Times travel as integers, since pandas' own cover only a few centuries.
-    rows = messages.where(refusal.isNull()).withColumns({t: to_micros(F.col(t)) for t in _TIMES})
-    added = ["refusal string", *(f"{name} double" for name in scan.outputs)]
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in rows.dtypes), *added])
-    rows = rows.withColumn("seed", F.lit(""))
-    if seeds is not None:
-        rows = rows.union(_as_messages(seeds, rows.dtypes))
-
-    def extend(_: tuple, parts: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(parts, ignore_index=True)
-        newest, state = kept.get if kept.exists else (np.iinfo(np.int64).min, None)
-        is_seed = frame["seed"] != ""
-        for seed in frame[is_seed].itertuples():
-            newest, state = seed.ts, [float(value) for value in json.loads(seed.seed)]
-        frame = frame[~is_seed].drop(columns="seed").sort_values("update_id", ignore_index=True)
-
-        newest = np.maximum.accumulate(np.append(newest, frame["ts"]))
-        is_bar = frame["ts"].to_numpy() > newest[:-1]
-        outputs, state = scan.advance(state, frame[is_bar])
-        kept.update((int(newest[-1]), state.tolist()))
-        frame["refusal"] = np.where(is_bar, None, "not_newer")
-        yield frame.join(pd.DataFrame(outputs, index=frame.index[is_bar]))
-
-    followed = rows.groupBy("ticker").applyInPandasWithState(
-        extend, schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    marked = messages.withColumn("refusal", refusal)
+    in_order = (
+        marked.where(F.col("refusal").isNull())
+        .unionByName(states, allowMissingColumns=True)
+        .repartition("ticker")
+        .sortWithinPartitions("ticker", F.col("state").isNull(), "update_id")
     )
-    restored = followed.withColumns({name: from_micros(F.col(name)) for name in _TIMES})
-    return restored.unionByName(unusable, allowMissingColumns=True)
-
-
-def _as_messages(seeds: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Seeds in the shape of messages, with their state in the ``seed`` column.
-
-    The state travels as JSON, because an array column doubles the cost of every other row. Zeros
-    fill the remaining columns, because a null would turn pandas' integers into floats.
-    """
-    known = {"ticker": F.col("ticker"), "ts": to_micros(F.col("ts")), "seed": F.to_json("state")}
-    return seeds.select(*(known.get(name, F.lit(0).cast(kind)) for name, kind in columns))
+    columns = [*in_order.dtypes, *((name, "double") for name in scan.outputs)]
+    followed = in_order.mapInArrow(partial(_follow, scan), ", ".join(map(" ".join, columns)))
+    unusable = marked.where(F.col("refusal").isNotNull())
+    rows = stage(followed.unionByName(unusable, allowMissingColumns=True))
+    is_state = F.col("state").isNotNull()
+    return rows.where(~is_state).drop("state"), rows.where(is_state)
+
+
+def _follow(scan: Scan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current = None
+    for batch in filter(len, batches):
+        results, runs = [], pc.run_end_encode(batch["ticker"])
+        for name, (start, stop) in zip(runs.values, pairwise([0, *runs.run_ends.to_pylist()])):
+            if current is None or current.name != name:
+                results += [current.state_row()] if current else []
+                current = _Ticker(name, scan)
+            results.append(current.advance(batch[start:stop]))
+        yield pa.concat_batches(results)
+    if current:
+        yield current.state_row()
+
+
+class _Ticker:
+    """One ticker's way through its sorted rows, of which the first may be its saved state."""
+
+    def __init__(self, name: pa.Scalar, scan: Scan):
+        self.name, self._scan = name, scan
+        self._state = self._schema = self._last_id = self._delivered_id = None
+        self._newest = _NEVER
+
+    def advance(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        if rows["state"][0].is_valid:
+            self._state, self._newest = rows["state"][0].values.to_numpy(False), rows["ts"][0].value
+            self._last_id = self._delivered_id = rows["update_id"][0].as_py()
+            rows = rows[1:]
+        ids, times = (rows[name].cast(pa.int64()).to_numpy() for name in ("update_id", "ts"))
+        newest = np.maximum.accumulate(np.append(self._newest, times))
+        is_bar = times > newest[:-1]
+        outputs, self._state = self._scan.advance(self._state, rows.filter(is_bar))
+        self._newest, self._last_id = int(newest[-1]), int(ids[-1]) if len(ids) else self._last_id
+
+        overtaken = ids < (_NEVER if self._delivered_id is None else self._delivered_id)
+        reasons = np.where(overtaken, "out_of_order", "not_newer")
+        columns = dict(zip(rows.column_names, rows.columns))
+        columns["refusal"] = pa.array(reasons, pa.string(), mask=is_bar)
+        places = pa.array(is_bar.cumsum() - 1, mask=~is_bar)
+        for name, values in outputs.items():
+            columns[name] = pa.array(values, from_pandas=True).take(places)
+        followed = pa.record_batch(columns)
+        self._schema = followed.schema
+        return followed
+
+    def state_row(self) -> pa.RecordBatch:
+        row = {"ticker": self.name.as_py(), "ts": self._newest, "update_id": self._last_id}
+        return pa.RecordBatch.from_pylist([row | {"state": self._state}], self._schema)

@@ -23,11 +23,12 @@ from barlytics.functions.recurrences import (
 from barlytics.functions.signals import Squeeze, macd_lines, market_pulse, previous
 from barlytics.operators.resample import ohlcv
 from barlytics.operators.series import Bars, Series
+from barlytics.scratch import temporary_scratch
 from barlytics.settings import BASKET, EMA_PERIODS, MACD_PERIODS, PRICES, PULSE_PERIODS
-from barlytics.sources.store import AppendTable
+from barlytics.sources.store import AppendTable, KeyedTable
 from barlytics.sources.tables import SCHEMAS
 from barlytics.streaming.base import LiveJob, compact_periodically
-from barlytics.streaming.follow import SEED_SCHEMA, follow_bars
+from barlytics.streaming.follow import SEED_SCHEMA, STATE_SCHEMA, follow_bars
 
 
 class BarFollower(LiveJob):
@@ -39,6 +40,7 @@ class BarFollower(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.seeds = AppendTable(spark, self._path("seeds"), SEED_SCHEMA)
+        self.states = KeyedTable(spark, self._path("states"), STATE_SCHEMA, ["ticker"])
         schema = f"ticker string, ts timestamp_ntz, {self.columns}"
         self.rows = AppendTable(spark, self._path("rows"), schema)
 
@@ -65,16 +67,18 @@ class BarFollower(LiveJob):
         return Series.of(history, ["ticker"])
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        followed = follow_bars(messages, self._recurrences(), self.seeds.stream_first_batch())
-        return followed.writeStream.foreachBatch(self._write_once)
-
-    def _write_once(self, followed: DataFrame, batch: int) -> None:
-        # Spark commits the state only if the batch is computed, also when its rows exist already.
-        followed.persist().count()
-        try:
-            self._append(followed, batch)
-        finally:
-            followed.unpersist()
+        return messages.writeStream.foreachBatch(self._follow)
+
+    def _follow(self, messages: DataFrame, batch: int) -> None:
+        """The states are saved last, so a batch that runs again starts from the same ones."""
+        if self.states.last_batch() < batch:
+            stored = self.states.read().join(messages, "ticker", "left_semi")
+            with temporary_scratch(self.spark):
+                before = stored if batch else self.seeds.read()
+                followed, states = follow_bars(messages, self._recurrences(), before)
+                self._append(followed, batch)
+                self.states.merge(states, batch)
+        compact_periodically(batch, self.states)
 
     def _append(self, followed: DataFrame, batch: int) -> None:
         self.rows.append(self._derive(followed.where(F.col("refusal").isNull())), batch)

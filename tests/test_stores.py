@@ -1,5 +1,9 @@
 """Stored tables under repeated, reordered and interrupted updates."""
 
+import json
+from datetime import datetime
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +11,10 @@ from barlytics.jobs.refresh import BarStore, FeatureStore, TimeframeStore
 from barlytics.operators.cleaning import valid_bars
 from barlytics.operators.features import feature_table
 from barlytics.operators.resample import roll_up
+from barlytics.paths import Location
 from barlytics.plans.maintenance_sql import BAR_STORE_UPSERT
-from barlytics.sources.store import DELETED, AppendTable, KeyedTable
-from barlytics.sources.tables import read_table
+from barlytics.sources.store import DELETED, AppendTable, KeyedTable, by_month
+from barlytics.sources.tables import read_table, write_table
 from tests.support import assert_same_rows, files_under, frame, run_sql
 
 PAIRS = "key string, value bigint"
@@ -64,6 +69,41 @@ def test_compacting_an_append_table_keeps_every_row_once(spark, tmp_path):
     assert len(list(tmp_path.glob("snapshot-*"))) == 2
 
 
+def test_reads_and_compaction_touch_only_their_own_partitions(spark, tmp_path):
+    columns = "ticker string, ts timestamp_ntz, value bigint"
+    table = KeyedTable(spark, str(tmp_path), columns, ["ticker", "ts"], by_month(2))
+    rows = [(ticker, datetime(2021, month, 5), 1) for ticker in "ABCDEFGH" for month in (1, 2, 3)]
+    table.initialize(frame(spark, rows, columns))
+    before, change = set(table.read().inputFiles()), (*rows[0][:2], 2)
+    assert len(before) == 6
+    assert len(table.read(near=frame(spark, [change], columns)).inputFiles()) == 1
+
+    table.merge(frame(spark, [change], columns))
+    table.compact()
+    assert len(before & set(table.read().inputFiles())) == 5
+    assert sorted(table.read().collect()) == [change, *rows[1:]]
+
+
+def test_an_old_table_opens_with_a_few_probes(spark, tmp_path):
+    (tmp_path / "_manifests").mkdir()
+    for version in range(1, 10_001):
+        manifest = json.dumps({"version": version, "last_batch": version - 1})
+        (tmp_path / "_manifests" / f"{version:010d}.json").write_text(manifest)
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    for most_probes in 80, 1:
+        with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as m:
+            assert table.last_batch() == 9999
+        assert m.call_count <= most_probes
+
+
+def test_a_stopped_write_can_be_run_again(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "part-0.parquet").write_text("cut short")
+    for value in 1, 2:
+        written = write_table(frame(spark, [("a", value)], PAIRS), str(tmp_path / "table"))
+        assert written.collect() == [("a", 1)]
+
+
 def test_deliveries_may_come_in_any_order_and_twice(store, messages, awkward_dir, tmp_path):
     history = files_under(tmp_path)
     # Withdrawals come first, so that older messages try to revive their bars.
@@ -81,7 +121,7 @@ def test_refreshed_timeframes_equal_a_rebuild(spark, store, messages, tmp_path):
     timeframes = TimeframeStore(spark, str(tmp_path / "timeframes"))
     timeframes.initialize(store.bars())
     store.merge(messages)
-    changes = timeframes.refresh(store.bars(), messages)
+    changes = timeframes.refresh(store.bars(near=messages), messages)
     assert {row.change_kind for row in changes.collect()} == {"added", "changed", "removed"}
     assert_same_rows(timeframes.read(), roll_up(store.bars()).drop("bar_count"), tolerance=0)
 

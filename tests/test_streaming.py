@@ -1,8 +1,12 @@
 """Live jobs end with the tables that batch calculations give, whatever stops come in between."""
 
+import os
 import random
+import time
 from datetime import timedelta
+from itertools import batched
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -15,13 +19,16 @@ from barlytics.operators.features import add_signals
 from barlytics.operators.patterns import with_patterns
 from barlytics.operators.resample import roll_up, trades_to_bars
 from barlytics.operators.series import Series
-from barlytics.sources.bar_files import read_bar_files, stream_lines
+from barlytics.session import setting
+from barlytics.sources.bar_files import read_bar_files
 from barlytics.sources.tables import SCHEMAS
 from barlytics.streaming import base, revisions, signals
 from tests import awkward
 from tests.awkward import FEED_DAY, FIRST_DAY, bar_line, every_five_minutes, random_walk
-from tests.support import assert_same_rows, bars_frame, failing_once, frame
+from tests.support import arrow_table, assert_same_rows, bars_frame, failing_once, frame
 
+MONTH = timedelta(days=30).total_seconds()
+LIMITS = {"bar_updates": 1000, "trades": 2**20}
 TIMES = [FIRST_DAY + timedelta(hours=5 * step) for step in range(700)]
 HISTORY, LIVE = random_walk("SPY", TIMES)[:202], random_walk("SPY", TIMES)[202:]
 LIVE += random_walk("GLD", TIMES[:330])
@@ -35,13 +42,23 @@ def catch_up(job, module, feeds, stop_once):
 
 
 def run_in_deliveries(job, module, **tables):
-    """Deliver each table's lists of rows in turn. The second batch fails after its writes."""
+    """Deliver each table's lists of rows in turn. The second batch fails after its writes.
+
+    A delivery is several files, each dated a month before the last. Bar updates exceed the byte
+    limit, and a ticker's share of them spans many Arrow batches.
+    """
     spark, inboxes = job.spark, {name: f"{job.folder.path}-{name}" for name in tables}
+    modified = time.time()
     for number, delivery in enumerate(zip(*tables.values())):
         for name, rows in zip(tables, delivery):
-            frame(spark, rows, SCHEMAS[name]).write.mode("append").parquet(inboxes[name])
-        feeds = [base.read_feed(spark, inbox, name) for name, inbox in inboxes.items()]
-        catch_up(job, module, feeds, stop_once=number == 1)
+            os.makedirs(inboxes[name], exist_ok=True)
+            for part, some in enumerate(batched(rows, len(rows) // 3 + 1)):
+                path, modified = f"{inboxes[name]}/{number}-{part}.parquet", modified - MONTH
+                pq.write_table(arrow_table(some, SCHEMAS[name]), path)
+                os.utime(path, (modified, modified))
+        feeds = [base.read_feed(spark, inboxes[name], name, LIMITS[name]) for name in tables]
+        with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 64):
+            catch_up(job, module, feeds, stop_once=number == 1)
     return job.result()
 
 
@@ -65,7 +82,7 @@ def message(number, ticker, ts, *values, withdrawn=False, sent_at=FEED_DAY):
 
 
 def follow(job, history=HISTORY):
-    """Feed the live bars to a job, mixed with four messages that it has to refuse."""
+    """Feed the live bars to a job, mixed with five messages that it has to refuse."""
     if history:
         job.start_from(bars_frame(job.spark, history))
     good = [message(10 * n, *bar) for n, bar in enumerate(sorted(LIVE, key=lambda bar: bar[1]))]
@@ -74,7 +91,7 @@ def follow(job, history=HISTORY):
         message(2, "SPY", TIMES[-1], withdrawn=True),
         message(3, "SPY", TIMES[-1], 1.0, 2.0, 1.0, float("nan"), 1),
     ]
-    deliveries = [good[:1] + refused, good[1:450], good[449:]]
+    deliveries = [good[:1] + refused, good[1:450], good[449:] + [message(4, *LIVE[0])]]
     return run_in_deliveries(job, signals, bar_updates=deliveries)
 
 
@@ -89,7 +106,7 @@ def test_live_indicators_continue_the_history_exactly(spark, folder):
     expected = add_signals(Series.of(bars_frame(spark, HISTORY + LIVE))).rows
     assert_same_rows(live, live_rows(expected, *live.columns), tolerance=0)
     reasons = sorted(row.refusal for row in job.refused.read().collect())
-    assert reasons == ["broken", "not_newer", "not_newer", "withdrawn"]
+    assert reasons == ["broken", "not_newer", "not_newer", "out_of_order", "withdrawn"]
 
 
 def test_squeeze_alerts_mark_each_change_of_state(spark, folder):
@@ -179,8 +196,30 @@ def test_files_are_merged_as_they_arrive(spark, folder, tmp_path):
         bars = random_walk("A B", every_five_minutes(20 + number), seed=number)
         # Each made-up file starts with a header, which is no bar.
         (inbox / f"A B+_{number}.txt").write_text("\n".join(["t,o,h,l,c,v", *map(bar_line, bars)]))
-        lines = stream_lines(spark, str(inbox), base.MAX_BYTES_PER_BATCH)
-        catch_up(job, revisions, [lines], stop_once=number == 1)
+        awkward_name = inbox / (".SPX_5min.txt", "_X_5min.txt", "X:BTCUSD_5min.txt")[number]
+        awkward_name.write_text(bar_line(bars[0]))
+        (inbox / f"fetch 10:0{number}.log").touch()
+        os.utime(inbox / f"A B+_{number}.txt", (time.time() - number * MONTH,) * 2)
+        if number == 1:
+            with failing_once(revisions, "compact_periodically"):
+                pytest.raises(StreamingQueryException, job.watch(str(inbox)).awaitTermination)
+        job.watch(str(inbox)).awaitTermination()
+    assert {row.ticker for row in job.result().collect()} == {"A B+", ".SPX", "", "X:BTCUSD"}
     assert_same_rows(job.result(), read_bar_files(spark, str(inbox)), tolerance=0)
     rejects = job.quarantine.read().select("ticker", "reason").collect()
     assert rejects == [("A B+", "bad_time")] * 3
+
+
+def test_a_running_watch_picks_up_a_hidden_name(spark, folder, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = revisions.FileIngest(spark, folder)
+    job.SECONDS_BETWEEN_COPIES = 1
+    query, deadline = job.watch(str(tmp_path / "inbox"), every="1 second"), time.time() + 60
+    try:
+        (tmp_path / "draft").write_text(bar_line(HISTORY[0]))
+        (tmp_path / "draft").rename(tmp_path / "inbox" / ".SPX_5min.txt")
+        while job.bars.last_batch() < 0 and query.isActive and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert [row.ticker for row in job.result().collect()] == [".SPX"]
