@@ -56,12 +56,13 @@ def from_micros(micros: Column) -> Column:
 
 def floor_seconds(seconds: Column, minutes: int | Column) -> Column:
     """:func:`bucket_start` on the result of :func:`to_seconds`, where it is much cheaper."""
-    return seconds - seconds % SECONDS_PER_DAY % (minutes * 60)
+    width = F.lit(minutes) * 60
+    return seconds - seconds % F.greatest(width, F.lit(SECONDS_PER_DAY)) % width
 
 
 def check_width(minutes: int) -> int:
-    if not 0 < minutes <= MINUTES_PER_DAY:
-        raise ValueError(f"a bucket is 1 to {MINUTES_PER_DAY} minutes wide, not {minutes}")
+    if minutes < 1 or minutes > MINUTES_PER_DAY and minutes % MINUTES_PER_DAY:
+        raise ValueError(f"a bucket is part of a day or whole days wide, not {minutes} minutes")
     return minutes
 
 

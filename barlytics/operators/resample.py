@@ -1,11 +1,12 @@
 """Aggregate bars and trades into longer bars.
 
 Buckets count from wall-clock midnight, include their start, exclude their end and are labelled by
-their start. An empty bucket gives no row.
+their start. Those of several days count from a Monday. An empty bucket gives no row.
 """
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from barlytics.functions.clock import (
     bucket_start,
     check_width,
     floor_seconds,
+    from_micros,
     from_seconds,
     midnight,
+    to_micros,
     to_seconds,
 )
 from barlytics.functions.values import is_finite
@@ -99,11 +102,27 @@ def stack_timeframes(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAM
     base = Series.of(bars, ["ticker"]).select(*BAR_VALUES)
     stacked = base.with_columns({"timeframe": F.lit(BASE_TIMEFRAME)}).by("timeframe")
     if timeframes:
-        longer = base.per_series(lambda rows: roll_up(rows, timeframes))
-        stacked = stacked.plus_bounded(longer.drop("bar_count"))
+        stacked = replace(stacked, short=_on_all_timeframes(base.short, timeframes))
+        if base.long is not None:
+            stacked = stacked.plus_bounded(roll_up(base.long, timeframes).drop("bar_count"))
     return stacked.select(*BAR_VALUES)
 
 
+def _on_all_timeframes(bars: DataFrame, timeframes: Mapping[str, int]) -> DataFrame:
+    """The bars and their buckets from one pass, in which a bar is also a bucket of its own."""
+    widths = {BASE_TIMEFRAME: 0} | {name: check_width(width) for name, width in timeframes.items()}
+    choices = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))
+    micros, minutes = F.col("micros"), F.col("minutes")
+    start = F.when(minutes > 0, floor_seconds(F.col("second"), minutes) * 10**6).otherwise(micros)
+    return (
+        bars.withColumns({"micros": to_micros(F.col("ts")), "second": to_seconds(F.col("ts"))})
+        .select("*", F.explode(choices).alias("timeframe", "minutes"))
+        .groupBy("ticker", "timeframe", start.alias("start"))
+        .agg(*ohlcv("micros"))
+        .select("ticker", "timeframe", from_micros(F.col("start")).alias("ts"), *BAR_VALUES)
+    )
+
+
 def daily_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker and ``trade_date``, extended hours included."""
     return bars.groupBy("ticker", F.to_date("ts").alias("trade_date")).agg(*ohlcv())

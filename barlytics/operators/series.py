@@ -84,6 +84,14 @@ class Series:
             return self.short.drop(_ONLY_SERIES)
         return self.short.unionByName(self.long.drop(SEGMENT)).drop(_ONLY_SERIES)
 
+    def rows_by_segment(self, name: str) -> DataFrame:
+        """All rows, with a number that rises along each split series; null in the others."""
+        short = self.short.withColumn(name, F.lit(None).cast("int"))
+        if self.long is None:
+            return short
+        long = self.long if SEGMENT in self.long.columns else self._segments()
+        return short.unionByName(long.withColumnRenamed(SEGMENT, name))
+
     @property
     def columns(self) -> list[str]:
         return self.short.columns

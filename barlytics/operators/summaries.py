@@ -71,7 +71,7 @@ def coverage_counts(loaded: DataFrame) -> DataFrame:
 def busiest_price_levels(trades: DataFrame, min_percent: int = 1) -> DataFrame:
     """The prices, in whole cents, at which at least ``min_percent`` of a ticker's shares traded.
 
-    Trades collapse to few levels before the shuffle, so exact sums cost no more than a sketch.
+    Trades are shuffled once, to drop repeats, and then collapse to few levels; sums are exact.
     """
     cents = F.col("price") * 100 + 0.5
     levels = (

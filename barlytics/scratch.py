@@ -77,14 +77,6 @@ def _stage_at(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`stage`, but in Spark's row format, which is faster for wide rows read whole."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark narrow, staged rows for broadcast if they are few; otherwise their join shuffles."""
     row_count = rows.count() if row_count is None else row_count

@@ -8,18 +8,43 @@ import pytest
 
 from barlytics import cli
 from barlytics.jobs import batch
-from barlytics.layouts import FEATURE_SHEET, TREND_SHEET, Field
+from barlytics.layouts import Field
 from barlytics.operators.features import feature_table
 from barlytics.paths import Location
+from barlytics.scratch import scratch_path, temporary_scratch
 from barlytics.sources.bar_files import read_bar_files
 from barlytics.sources.sheets import TickerSheets
 from tests.awkward import bar_line, every_five_minutes, random_walk
-from tests.support import assert_same_rows, bars_frame, failing_once, files_under, frame
+from tests.support import assert_same_rows, bars_frame, failing_once, files_under, frame, task_rows
 
 BARS = {ticker: random_walk(ticker, every_five_minutes(130)) for ticker in ("SPY", "VXX", "007")}
 ALL_BARS = [bar for bars in BARS.values() for bar in bars]
 CLOSES = (Field("ts", "DateTime", "timestamp_ntz"), Field("close", "Close"))
 
+# The header lines of the two sheets.
+FEATURE_HEADER = (
+    "DateTime,Open,High,Low,Close,Volume,8 EMA,Price to 8 EMA Var. %,13 EMA,"
+    "Price to 13 EMA Var. %,21 EMA,Price to 21 EMA Var. %,34 EMA,Price to 34 EMA Var. %,50 EMA,"
+    "Price to 50 EMA Var. %,200 EMA,Price to 200 EMA Var. %,Regular Market Hours,Market Pulse,"
+    "Intraday VWAP,VWAP,Close Price >= VWAP,Close Price >= 8 EMA,Close Price >= 13 EMA,"
+    "Close Price >= 21 EMA,Close Price >= 34 EMA,Close Price >= 50 EMA,Close Price >= 200 EMA,"
+    "21 EMA >= 34 EMA,21 EMA >= 50 EMA,21 EMA >= 200 EMA,MACD,MACD Fast EMA,MACD Slow EMA,CCI,ATR,"
+    "ZScore,Parabolic SAR,Parabolic SAR >= Close,Parabolic SAR Trend,Balance of Power,20 SMA,"
+    "Normal Lower Bollinger Band,Normal Upper Bollinger Band,Normal Lower Keltner Channel,"
+    "Normal Upper Keltner Channel,Normal TTM Squeeze On,Normal Squeeze Fired,"
+    "Aggressive Lower Bollinger Band,Aggressive Upper Bollinger Band,"
+    "Aggressive Lower Keltner Channel,Aggressive Upper Keltner Channel,Aggressive TTM Squeeze On,"
+    "Aggressive Squeeze Fired,Slow Lower Bollinger Band,Slow Upper Bollinger Band,"
+    "Slow Lower Keltner Channel,Slow Upper Keltner Channel,Slow TTM Squeeze On,Slow Squeeze Fired,"
+    "Is Inverted Hammer,Is Hammer,Is Bearish Engulfing,Is Bullish Engulfing,Time Frame"
+)
+TREND_HEADER = (
+    "DateTime,Open,High,Low,Close,Volume,8 EMA,13 EMA,21 EMA,34 EMA,50 EMA,200 EMA,Market Pulse,"
+    "VWAP,Close Price >= VWAP,Close Price >= 8 EMA,Close Price >= 13 EMA,Close Price >= 21 EMA,"
+    "Close Price >= 34 EMA,Close Price >= 50 EMA,Close Price >= 200 EMA,21 EMA >= 34 EMA,"
+    "21 EMA >= 50 EMA,21 EMA >= 200 EMA,Regular Market Hours"
+)
+
 
 @pytest.fixture(scope="module")
 def raw_folder(tmp_path_factory):
@@ -49,6 +74,41 @@ def test_only_good_lines_directly_in_the_folder_are_read(spark, raw_folder):
     assert_same_rows(read_bar_files(spark, raw_folder), bars_frame(spark, ALL_BARS), tolerance=0)
 
 
+def test_files_are_read_whatever_their_names(spark, tmp_path):
+    for name in ".SPX_5min.txt", "_X_5min.txt", "X:BTCUSD_5min.txt", ".A%2E+B_1", "SPY_1":
+        (tmp_path / name).write_text(bar_line(ALL_BARS[0]))
+    (tmp_path / "fetch 2021-09-01T10:00.log").write_text("a made-up log line")
+    before = files_under(tmp_path)
+    tickers = sorted(row.ticker for row in read_bar_files(spark, str(tmp_path)).collect())
+    assert tickers == ["", ".A%2E+B", ".SPX", "SPY", "X:BTCUSD"]
+    assert files_under(tmp_path) == before
+
+
+def test_a_split_ticker_stays_in_order(spark, raw_folder, finished_output, tmp_path):
+    for finished in "VXX.csv", "007.csv":
+        (tmp_path / finished).touch()
+    with temporary_scratch(spark), task_rows(spark, 60):
+        batch.run_batch(spark, raw_folder, str(tmp_path))
+        assert not files_under(Path(scratch_path(spark, "any").removeprefix("file:")).parent)
+    assert [path.name for path in tmp_path.glob("ticker=*")] == ["ticker=SPY"]
+    assert len(list(tmp_path.glob("ticker=SPY/*.csv"))) > 2
+
+    def order(folder: Path) -> list[tuple]:
+        return [(row["Time Frame"], row["DateTime"]) for row in sheet_rows(folder / "ticker=SPY")]
+
+    numbered = batch.feature_sheets(spark, str(tmp_path)).read_numbered("timeframe", "ts").collect()
+    assert order(tmp_path) == order(finished_output)
+    assert order(tmp_path) == [(row.timeframe, str(row.ts)) for row in sorted(numbered)]
+
+
+def test_a_sheet_with_other_headers_is_refused(spark, tmp_path):
+    (tmp_path / "ticker=X").mkdir()
+    (tmp_path / "ticker=X" / "_SUCCESS").touch()
+    (tmp_path / "ticker=X" / "part.csv").write_text("DateTime,Open\n2021-09-01 09:30:00,1.0\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        TickerSheets(spark, str(tmp_path), CLOSES).read().collect()
+
+
 def test_feature_sheets_read_back_exactly(spark, finished_output):
     written = batch.feature_sheets(spark, str(finished_output)).read()
     assert_same_rows(written, feature_table(bars_frame(spark, ALL_BARS)), tolerance=0)
@@ -56,7 +116,7 @@ def test_feature_sheets_read_back_exactly(spark, finished_output):
 
 def test_a_feature_sheet_has_display_headers_and_ordered_rows(finished_output):
     rows = sheet_rows(finished_output / "ticker=007")
-    assert list(rows[0]) == [field.header for field in FEATURE_SHEET]
+    assert ",".join(rows[0]) == FEATURE_HEADER
     assert len(rows[0]) == 66
     names = ("DateTime", "8 EMA", "Market Pulse", "Is Bullish Engulfing")
     assert [rows[0][name] for name in names] == ["2021-07-20 00:00:00", "", "False", ""]
@@ -135,7 +195,7 @@ def test_resuming_skips_listed_tickers_and_then_everything(spark, tmp_path):
 def test_trend_sheets_have_their_own_headers(spark, raw_folder, tmp_path):
     cli.main(["trend-sheets", raw_folder, str(tmp_path)])
     rows = sheet_rows(tmp_path / "ticker=SPY")
-    assert list(rows[0]) == [field.header for field in TREND_SHEET]
+    assert ",".join(rows[0]) == TREND_HEADER
     assert (len(rows), len(rows[0])) == (130, 25)
     assert rows[0]["VWAP"] != ""
 

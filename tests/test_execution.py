@@ -17,6 +17,8 @@ def physical_plan(rows, capsys) -> str:
 @pytest.mark.parametrize(
     "query, python_steps",
     [
+        (indicators.feature_table, 1),
+        (bars.derive_timeframes, 0),
         (indicators.trend_features, 1),
         (indicators.ttm_squeeze, 1),
         (indicators.cci, 0),
@@ -28,7 +30,7 @@ def physical_plan(rows, capsys) -> str:
 )
 def test_cleaning_and_computing_share_one_shuffle(spark, small_dir, capsys, query, python_steps):
     plan = physical_plan(query(spark, small_dir), capsys)
-    assert plan.count("Exchange") == 1
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert plan.count("InArrow") == python_steps
 
 
