@@ -1,8 +1,9 @@
 """Find the stretches of other tickers' histories that look most like each ticker's latest chart.
 
-The search is exact. Charts are filed under the nearest of a sample of pivot charts. A probe first
-searches its own pivot's cell; then it visits only those cells whose border is closer than the
-worst match found there, since no other cell can hold a better one.
+Charts are filed under the nearest of a sample of pivot charts. A probe first searches its own
+pivot's cell. A better match can lie only in cells whose border is closer than the worst match found
+there, and nearly always lies just behind one, so only cells within a fraction of that distance are
+visited. Cells keep their size, so the share of charts visited falls as the data grows.
 """
 
 import math
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 from barlytics.operators import daily
 from barlytics.scratch import stage
 
-CHARTS_PER_CELL = 20_000
-MAX_PIVOTS = 4096
+CHARTS_PER_CELL = 2000
+MAX_PIVOTS = 2**16
+# That fraction. At 1 the search is exact, but visits many times as much.
+REACH = 0.35
 # Distances held in memory at once.
 BLOCK_SIZE = 2**22
 
@@ -43,7 +46,11 @@ def daily_charts(bars: DataFrame, days: int) -> DataFrame:
 
 
 def similar_charts(
-    bars: DataFrame, days: int = 20, count: int = 10, cell_size: int = CHARTS_PER_CELL
+    bars: DataFrame,
+    days: int = 20,
+    count: int = 10,
+    cell_size: int = CHARTS_PER_CELL,
+    reach: float = REACH,
 ) -> DataFrame:
     """For each ticker's latest chart, the ``count`` nearest charts of other tickers, ranked."""
     charts = stage(daily_charts(bars, days))
@@ -58,24 +65,36 @@ def similar_charts(
         at_home = stage(matches)
         worst = at_home.where(F.col("match_rank") == count).select("ticker", "distance")
         searching = probes.join(worst, "ticker", "left").fillna({"distance": math.inf})
+        searching = searching.withColumn("distance", F.col("distance") * reach)
         elsewhere = _search(filed, _route(searching, pivots, True), count, cell_size)
         matches = _best(at_home.drop("match_rank").union(elsewhere), count)
     return matches
 
 
+def home_cells(charts: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Each chart's nearest pivot. All have the same length, so it has the greatest dot product."""
+    return (charts @ pivots.T).argmax(axis=1)
+
+
+def border_distances(charts: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Per chart and cell, how far the chart lies from the border between that cell and its own."""
+    likeness = charts @ pivots.T
+    own = pivots[likeness.argmax(axis=1)]
+    apart = np.sqrt(np.maximum(2 * (pivots.shape[1] - own @ pivots.T), 0))
+    return (likeness.max(axis=1, keepdims=True) - likeness) / (apart + 1e-6)
+
+
 def _route(rows: DataFrame, pivots: np.ndarray, beyond_home: bool) -> DataFrame:
     """Add each chart's own ``cell``, or else a row per other cell within its ``distance``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, len(pivots)):
-                # All charts have the same length, so the nearest has the greatest dot product.
-                likeness = _matrix(part["chart"]) @ pivots.T
-                row, cell = np.arange(part.num_rows), likeness.argmax(axis=1)
+                charts = _matrix(part["chart"])
+                row, cell = np.arange(part.num_rows), home_cells(charts, pivots)
                 if beyond_home:
-                    apart = np.sqrt(np.maximum(2 * (pivots.shape[1] - pivots[cell] @ pivots.T), 0))
-                    to_border = (likeness[row, cell][:, None] - likeness) / (apart + 1e-6)
-                    in_reach = to_border <= part["distance"].to_numpy()[:, None]
+                    limits = part["distance"].to_numpy()[:, None]
+                    in_reach = border_distances(charts, pivots) <= limits
                     in_reach[row, cell] = False
                     row, cell = np.nonzero(in_reach)
                 yield part.take(row).append_column("cell", pa.array(cell))

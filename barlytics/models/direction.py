@@ -4,6 +4,7 @@ The inputs are cut into a few fixed bins. The training bars then reduce, without
 counts per combination of bins: one pass over the data, and the same model on every rerun.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -18,6 +19,8 @@ from barlytics.operators.series import Bars, Series
 from barlytics.scratch import stage
 from barlytics.settings import PRICES
 
+log = logging.getLogger(__name__)
+
 # The edges between each input's bins. One more bin takes the bars on which it is undefined.
 BIN_EDGES = {
     "body_in_atrs": (-1.0, -0.4, -1e-9, 1e-9, 0.4, 1.0),
@@ -68,7 +71,7 @@ def split_by_time(labelled: DataFrame, cutoff: datetime) -> tuple[DataFrame, Dat
     return labelled.where(F.col("next_ts") < moment), labelled.where(F.col("ts") >= moment)
 
 
-def fit(training: DataFrame) -> LogisticRegressionModel:
+def fit(training: DataFrame, max_steps: int = 100) -> LogisticRegressionModel:
     """Fit one weight per bin. Without training bars, the model predicts one half."""
     # One bar of each label that lies in no bin keeps the fit finite on one-sided or empty data.
     prior = training.sparkSession.range(2).select(F.col("id").cast("boolean").alias("went_up"))
@@ -83,14 +86,17 @@ def fit(training: DataFrame) -> LogisticRegressionModel:
         .sortWithinPartitions(*counts.columns)
         .select(F.col("went_up").cast("double"), "count", features)
     )
-    return LogisticRegression(
+    model = LogisticRegression(
         labelCol="went_up",
         weightCol="count",
         regParam=PENALTY / counts.agg(F.sum("count")).first()[0],
         standardization=False,
-        maxIter=30,
+        maxIter=max_steps,
         tol=1e-5,
     ).fit(examples)
+    if model.summary.totalIterations >= max_steps:
+        log.warning("the direction model has not converged in %d steps", max_steps)
+    return model
 
 
 def score(labelled: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -4,6 +4,7 @@ The model has Gaussian observations and is fitted by the Baum-Welch algorithm (R
 Each step is one Spark job, in which tasks reduce their tickers' days to a few dozen sums.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from barlytics.functions.recurrences import AverageTrueRange, emas
 from barlytics.operators import daily
 
+log = logging.getLogger(__name__)
+
 REGIMES = ("calm", "trending", "turbulent")
 OBSERVATIONS = ("range", "move", "trend")
 TICKERS_PER_PASS = 256
@@ -89,6 +92,8 @@ def fit(histories: DataFrame, max_steps: int = 30, tolerance: float = 1e-3) -> R
         if likelihood - best < tolerance:
             break
         best = likelihood
+    else:
+        log.warning("the regime model has not converged in %d steps", max_steps)
     return _in_regime_order(model)
 
 

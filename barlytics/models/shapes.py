@@ -1,10 +1,12 @@
 """Typical candle shapes, learned by k-means: a counterpart to the hand-written patterns.
 
 A shape's three fractions add up to one, so all shapes lie on a small surface. They are counted on
-a fine grid over it, and k-means runs on one real shape per cell, weighted by that count. This
-takes one pass over the bars however many restarts follow, and gives the same centres on a rerun.
+a fine grid over it, and k-means on one shape per cell finds a good start in a single pass. Lloyd
+steps over all shapes, one Spark job each, then refine it. A rerun gives the same centres.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,17 @@ from pyspark.sql import functions as F
 from barlytics.functions.candles import Candle
 from barlytics.settings import PRICES
 
+log = logging.getLogger(__name__)
+
 SHAPE = ("body", "upper_wick", "lower_wick")
 # Cells per unit of body and of upper wick, which makes about 4,000 cells.
 GRID = 64
 RESTARTS = 6
 MAX_STEPS = 50
+# Centres have converged once none moves further than this, as a fraction of a candle's range.
+TOLERANCE = 0.002
+# Shapes are summed in whole units, so that the order of the sum does not matter.
+_UNITS = 2**20
 
 
 def candle_shapes(bars: DataFrame) -> DataFrame:
@@ -50,9 +58,26 @@ def fit_centres(shapes: DataFrame, count: int = 8, seed: int = 0) -> np.ndarray:
     random = np.random.default_rng(seed)
     fits = (_k_means(points, mass, count, random) for _ in range(RESTARTS))
     _, centres = min(fits, key=lambda fit: fit[0])
+    centres = refine_centres(shapes, centres)
     return centres[np.argsort(centres[:, 0])]
 
 
+def refine_centres(shapes: DataFrame, centres: np.ndarray, steps: int = MAX_STEPS) -> np.ndarray:
+    """Move each centre to the mean of all its shapes, until they rest or a cluster would empty."""
+    sums = [F.sum(F.rint(F.col(name) * _UNITS).cast("long")) for name in SHAPE]
+    candidate = centres
+    for _ in range(steps):
+        clusters = assign_clusters(shapes, candidate).groupBy("shape_cluster")
+        totals = np.array(sorted(clusters.agg(F.count("*"), *sums).collect()))
+        if len(totals) < len(centres):
+            break
+        centres, candidate = candidate, totals[:, 2:] / totals[:, 1:2] / _UNITS
+        if np.abs(candidate - centres).max() <= TOLERANCE:
+            return centres
+    log.warning("the candle shapes have not converged")
+    return centres
+
+
 def assign_clusters(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each shape's nearest centre as ``shape_cluster``, and the ``distance`` to it."""
 

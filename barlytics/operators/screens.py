@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.clock import time_of_day
+from barlytics.functions.clock import MINUTES_PER_DAY, time_of_day
 from barlytics.functions.recurrences import emas
 from barlytics.functions.signals import comparison_flags, market_pulse, previous
 from barlytics.functions.values import count_true, flag
@@ -16,7 +16,6 @@ from barlytics.scratch import stage
 from barlytics.settings import COMPARISONS, EMA_PERIODS, LONGER_TIMEFRAMES, PRICES, PULSE_PERIODS
 
 RULE_OPERANDS = (*PRICES, *(f"ema_{period}" for period in EMA_PERIODS))
-MAX_RULES = 10_000
 
 MINED_SIGNALS = (
     "market_pulse",
@@ -35,6 +34,8 @@ def multi_timeframe_pulse(
     The latest finished bucket is the occupied one before the bar's own. The buckets that follow
     one in pulse are listed per ticker and day, so that one equi-join serves all timeframes.
     """
+    if max(timeframes.values()) > MINUTES_PER_DAY:
+        raise ValueError("pulses can be aligned on timeframes of up to a day")
     series = Series.of(bars, ["ticker"])
 
     def bucket_no(minutes: int) -> Column:
@@ -106,23 +107,25 @@ def is_usable_rule() -> Column:
 def evaluate_rules(bars: Bars, rules: DataFrame) -> DataFrame:
     """Per bar, the ids of the usable ``left_column >= right_column`` rules that hold.
 
-    The rules are a hand-kept list, and become column expressions; no bar is copied per rule.
+    However many rules there are, they name at most a hundred different comparisons. Each becomes
+    one column expression, with the ids of its rules; no bar is copied per rule.
     """
-    usable = rules.where(is_usable_rule()).select("rule_id", "left_column", "right_column")
-    listed = usable.orderBy("rule_id").take(MAX_RULES + 1)
-    if len(listed) > MAX_RULES:
-        raise ValueError(f"at most {MAX_RULES} rules can be evaluated in one run")
-    holding = (
-        F.when(F.col(left) >= F.col(right), F.lit(str(rule_id))) for rule_id, left, right in listed
-    )
-    met = F.col("rules_met")
-    commas = F.length(met) - F.length(F.replace(met, F.lit(",")))
+    by_operands = rules.where(is_usable_rule()).groupBy("left_column", "right_column")
+    comparisons = by_operands.agg(F.concat_ws(",", F.collect_list("rule_id"))).collect()
+    none = F.array().cast("array<bigint>")
+
+    def holding(left: str, right: str, ids: str) -> Column:
+        numbers = F.split(F.lit(ids), ",").cast("array<bigint>")
+        return F.when(F.col(left) >= F.col(right), numbers).otherwise(none)
+
+    met = F.sort_array(F.concat(none, *(holding(*comparison) for comparison in comparisons)))
     return (
         Series.of(bars)
         .select(*PRICES)
         .with_recurrences(*emas(EMA_PERIODS))
-        .select(F.concat_ws(",", *holding).alias("rules_met"))
-        .rows.withColumn("met_count", F.when(met == "", 0).otherwise(commas + 1))
+        .select(met.alias("met"))
+        .select(F.array_join("met", ",").alias("rules_met"), F.size("met").alias("met_count"))
+        .rows
     )
 
 

@@ -85,7 +85,8 @@ def test_chart_search_finds_the_true_nearest(spark, any_dir, cell_size):
                 known[ticker, last_date] = (stretch - stretch.mean()) / stretch.std()
     probes = {ticker: chart for (ticker, _), chart in known.items()}
 
-    found = charts.similar_charts(daily_closes(spark, any_dir), cell_size=cell_size).toPandas()
+    closes = daily_closes(spark, any_dir)
+    found = charts.similar_charts(closes, cell_size=cell_size, reach=1).toPandas()
     assert set(found["ticker"]) == set(probes)
     for ticker, matches in found.sort_values("match_rank").groupby("ticker"):
         others = np.array([chart for (owner, _), chart in known.items() if owner != ticker])
@@ -95,6 +96,31 @@ def test_chart_search_finds_the_true_nearest(spark, any_dir, cell_size):
             np.testing.assert_allclose(distances, nearest, atol=1e-7)
 
 
+def test_a_short_reach_keeps_recall_and_visits_a_falling_share():
+    dice, shares = np.random.default_rng(7), []
+    for size in 8000, 32_000, 128_000:
+        walks = dice.normal(size=(size + 150, 20)).cumsum(axis=1)
+        walks = (walks - walks.mean(axis=1, keepdims=True)) / walks.std(axis=1, keepdims=True)
+        stored, probes, pivots = walks[:size], walks[size:], walks[: size // 500]
+        cells, found, visited = charts.home_cells(stored, pivots), [], []
+        for probe, borders in zip(probes, charts.border_distances(probes, pivots)):
+            distances = np.sqrt(40 - 2 * stored @ probe)
+            at_home = np.sort(np.append(distances[cells == borders.argmin()], [np.inf] * 10))
+            seen = (borders <= charts.REACH * at_home[9])[cells]
+            found.append(seen[np.argpartition(distances, 10)[:10]].mean())
+            visited.append(seen.mean())
+        assert np.mean(found) >= 0.95
+        shares.append(np.mean(visited))
+    assert shares[0] > 1.5 * shares[1] > 1.5**2 * shares[2]
+
+
+def test_fits_say_when_they_stop_early(spark, small_dir, caplog):
+    bars = stage(clean_bars(spark, small_dir))
+    regimes.fit(regimes.observation_histories(bars), max_steps=1)
+    shapes.refine_centres(shapes.candle_shapes(bars), np.eye(3), steps=1)
+    assert caplog.text.count("not converged") == 2
+
+
 def test_the_direction_model_beats_the_base_rate_and_repeats(spark, data_dir, tmp_path):
     scored = models.next_bar_direction_model(spark, data_dir, str(tmp_path))
     assert_same_rows(scored.drop("up_probability"), run_sql(data_dir, HELD_OUT_LABELS))
