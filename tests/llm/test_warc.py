@@ -3,11 +3,13 @@
 import io
 import struct
 from collections import Counter
+from hashlib import sha1
 
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 
+from barlytics.llm.queries import archive_round_trip
 from barlytics.llm.warc import read_archives, write_archives
 from barlytics.llm.warc_format import read_records
 from tests.llm.plain import prose
@@ -48,6 +50,14 @@ def test_pages_survive_a_round_trip(spark, tmp_path):
         assert whole.startswith(b"WARC/1.1\r\n") and whole.endswith(b"\r\n\r\n")
 
 
+def test_a_revisit_is_reported_with_the_payload_of_its_response(spark, tmp_path):
+    rows = [(page_id, None, "x" * 1000, "", 0) for page_id in (1, 2, 2)]
+    frame(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    payload = 1000, sha1(b"x" * 1000).hexdigest()
+    expected = [(1, *payload, "revisit", 2), *[(2, *payload, "response", None)] * 2]
+    assert sorted(archive_round_trip(spark, str(tmp_path)).collect()) == expected
+
+
 def test_a_plain_dictionary_extension_frames_and_frames_without_a_size():
     samples = [RECORD + prose(seed, 30).encode() for seed in range(100)]
     dictionary = zstandard.train_dictionary(1000, samples)
