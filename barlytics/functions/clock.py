@@ -62,7 +62,7 @@ def floor_seconds(seconds: Column, minutes: int | Column) -> Column:
 
 def check_width(minutes: int) -> int:
     if minutes < 1 or minutes > MINUTES_PER_DAY and minutes % MINUTES_PER_DAY:
-        raise ValueError(f"a bucket is part of a day or whole days wide, not {minutes} minutes")
+        raise ValueError(f"a bucket is part of a day or whole days, not {minutes} minutes wide")
     return minutes
 
 
