@@ -26,7 +26,8 @@ def _staged_links(pairs: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest member of its neighbourhood."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = links.join(smallest, "root", "left")
+    # Staged, because Spark cannot split a hot root in a join that directly follows an aggregate.
+    moved = links.join(stage(smallest), "root", "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
