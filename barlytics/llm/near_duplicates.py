@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets first become one node. Circulant MinHash bands then propose which
 nodes to compare, and :mod:`barlytics.llm.jaccard` confirms each link on the full sets. Buckets
-with the same smallest node make one pool, so that a set is not shipped once per band.
+with the same smallest node make one pool, so that a set is not shipped once per band. Aggregates
+are staged before they are joined back, which lets Spark split the hot keys of those joins.
 """
 
 from collections.abc import Iterator
@@ -84,8 +85,8 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
         rooted = nodes.join(_components(nodes, texts, similarity), "node", "left").select(
             "digest", "document", F.coalesce("root", "node").alias("root")
         )
-        leaders = rooted.join(rooted.groupBy("root").agg(F.min("document").alias("leader")), "root")
-        return sketches.join(leaders, "digest", "left").select(
+        leaders = stage(rooted.groupBy("root").agg(F.min("document").alias("leader")))
+        return sketches.join(rooted.join(leaders, "root"), "digest", "left").select(
             "doc_id", *DOCUMENT_KEY, "n_shingles", F.coalesce("leader", own).alias("leader")
         )
 
@@ -95,7 +96,7 @@ def _leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     entries = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pool"), F.count("*").alias("n"))
-    shared = entries.join(buckets.where(F.col("n") > 1), "bucket")
+    shared = entries.join(stage(buckets.where(F.col("n") > 1)), "bucket")
     pools = stage(shared.select("pool", "node", "size").distinct())
 
     candidates = nodes.join(pools, "node", "left_semi").select("node", "document.*")

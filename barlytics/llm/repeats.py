@@ -144,7 +144,8 @@ def _shared_runs(sources: DataFrame, search: Search, current: _Round) -> DataFra
     schema = f"{_KEY_SCHEMA}, first int, windows int, anchor bigint, occurrences int"
     anchors = stage(sources.mapInArrow(partial(_find_anchors, search, current), schema))
     place = F.xxhash64(*_PASSAGE_KEY, F.floor(F.col("first") / current.stretch))
-    homes = (
+    # Staged, because Spark cannot split a hot key in a join that directly follows an aggregate.
+    homes = stage(
         anchors.groupBy("anchor")
         .agg(F.min(place).alias("home"), F.sum("occurrences").alias("total"))
         .where(F.col("total") > 1)
