@@ -26,6 +26,11 @@ def midnight(day: Column) -> Column:
     return day.cast("date").cast("timestamp_ntz")
 
 
+def month_start(ts: Column) -> Column:
+    """00:00 on the first day of the month of a date or time."""
+    return midnight(F.trunc(ts.cast("date"), "month"))
+
+
 def time_of_day(ts: Column) -> Column:
     """The interval since midnight."""
     return ts - midnight(ts)

@@ -200,6 +200,22 @@ class Previous(Recurrence):
         return [shifted]
 
 
+class RecentValues(Recurrence):
+    """Adds no column, but keeps the latest n rows of its sources in the state, oldest first."""
+
+    outputs = ()
+
+    def __init__(self, period: int, sources: Sequence[str]):
+        self.inputs = tuple(sources)
+        self.initial = (nan,) * (check_period(period) * len(sources))
+        self.memory = period
+
+    def advance(self, state, *columns):
+        newest = np.column_stack([values[-self.memory :] for values in columns])
+        state[:] = np.append(state, newest)[-len(state) :]
+        return []
+
+
 def emas(periods: Iterable[int], with_previous: bool = False) -> list[Recurrence]:
     """``ema_<n>`` of close for each period and, if wanted, ``previous_ema_<n>``."""
     averages = [Ema(period) for period in periods]

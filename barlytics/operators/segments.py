@@ -7,6 +7,7 @@ steps where they are needed.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,17 +86,35 @@ def earlier_totals(
 
 
 def run_scan(
-    rows: DataFrame, group: Sequence[str], order: str, scan: Scan, states: DataFrame | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: str,
+    scan: Scan,
+    states: DataFrame | None = None,
+    save_at: str | None = None,
 ) -> DataFrame:
-    """Add a scan's outputs to each group, starting from its ``entry`` in ``states``, if any."""
+    """Add a scan's outputs to each group, starting from its ``entry`` in ``states``, if any.
 
-    def extend(bars: pa.Table, entry: list[float] | None) -> pa.Table:
-        outputs, _ = scan.advance(entry, bars)
-        for name, values in outputs.items():
+    If ``save_at`` names a flag, the rows that have it set also get the ``state`` after them.
+    """
+
+    def extend(bars: pa.Table, state: Sequence[float] | None) -> pa.Table:
+        saves = np.asarray(bars[save_at] if save_at else [], dtype=bool)
+        parts, exits = [], []
+        for start, stop in pairwise([0, *np.flatnonzero(saves) + 1, bars.num_rows]):
+            outputs, state = scan.advance(state, bars.slice(start, stop - start))
+            parts.append(outputs)
+            exits.append(state)
+        for name in scan.outputs:
+            values = np.concatenate([outputs[name] for outputs in parts])
             bars = bars.append_column(name, pa.array(values, from_pandas=True))
+        if save_at:
+            places = pa.array(saves.cumsum() - 1, mask=~saves)
+            bars = bars.append_column("state", pa.array(exits).take(places))
         return bars
 
     added = [StructField(name, DoubleType()) for name in scan.outputs]
+    added += [StructField("state", STATE_TYPE)] if save_at else []
     return _apply_in_order(rows, group, order, states, extend, StructType([*rows.schema, *added]))
 
 
@@ -130,7 +149,9 @@ def summarize_scan(
     return _apply_in_order(narrow, group, order, states, summarize, schema)
 
 
-def settle_states(rows: DataFrame, keys: Sequence[str], order: str, scan: Scan) -> DataFrame:
+def settle_states(
+    rows: DataFrame, keys: Sequence[str], order: str, scan: Scan, entries: DataFrame | None = None
+) -> DataFrame:
     """The ``entry`` and ``exit`` state of every segment, exactly as one sequential pass has them.
 
     All segments first run in parallel, as if each began its series. Indicators forget their past,
@@ -138,6 +159,8 @@ def settle_states(rows: DataFrame, keys: Sequence[str], order: str, scan: Scan)
     segment's head from its predecessor's exit. If this reaches the very same state, the rest of
     the segment is the same too. Segments that fail the proof run again from the better entry,
     until none fails. Every pass settles at least one more segment of each series.
+
+    A series that has an ``entry`` among ``entries`` begins in that state.
     """
     group = [*keys, SEGMENT]
 
@@ -150,7 +173,10 @@ def settle_states(rows: DataFrame, keys: Sequence[str], order: str, scan: Scan)
     summaries = stage(summarize_scan(rows, group, order, scan, head_rows=scan.memory))
     while True:
         entry = F.lag("exit").over(Window.partitionBy(*keys).orderBy(SEGMENT))
-        states = stage(summaries.select(*group, order, entry.alias("entry"), "exit"))
+        known = summaries
+        if entries is not None:
+            known, entry = summaries.join(entries, list(keys), "left"), F.coalesce(entry, "entry")
+        states = stage(known.select(*group, order, entry.alias("entry"), "exit"))
         pairs = summaries.groupBy(*group).cogroup(states.groupBy(*group))
         unsettled = stage(pairs.applyInArrow(disproved, states.schema))
         count = unsettled.count()
@@ -179,7 +205,7 @@ def _apply_in_order(
         return function(bars.sort_by(order), None)
 
     def from_entry(bars: pa.Table, state: pa.Table) -> pa.Table:
-        return function(bars.sort_by(order), state["entry"][0].as_py())
+        return function(bars.sort_by(order), state["entry"][0].as_py() if len(state) else None)
 
     if states is None:
         return rows.groupBy(*group).applyInArrow(from_start, schema)

@@ -170,16 +170,22 @@ class Series:
         """Number the rows of each series from 1."""
         return self.with_running_sums({name: F.lit(1)})
 
-    def with_recurrences(self, *recurrences: Recurrence) -> Series:
-        """Add the outputs of all ``recurrences``, in a single trip through Python."""
+    def with_recurrences(
+        self, *recurrences: Recurrence, entries: DataFrame | None = None, save_at: str | None = None
+    ) -> Series:
+        """Add the outputs of all ``recurrences``, in a single trip through Python.
+
+        Rows with the flag ``save_at`` also get the ``state`` after them. To go on from there later,
+        pass that state as the series' ``entry`` in ``entries``.
+        """
         scan = Scan(recurrences)
         source = self.drop(*scan.outputs)
-        short = segments.run_scan(source.short, self.keys, self.order, scan)
+        short = segments.run_scan(source.short, self.keys, self.order, scan, entries, save_at)
         if self.long is None:
             return replace(self, short=short)
         own = source._segments()
-        states = segments.settle_states(own, self.keys, self.order, scan)
-        long = segments.run_scan(own, [*self.keys, SEGMENT], self.order, scan, states)
+        states = segments.settle_states(own, self.keys, self.order, scan, entries)
+        long = segments.run_scan(own, [*self.keys, SEGMENT], self.order, scan, states, save_at)
         return replace(self, short=short, long=long, long_is_staged=False)
 
     def final_states(self, *recurrences: Recurrence) -> DataFrame:

@@ -164,12 +164,19 @@ class KeyedTable(_BatchFolders):
             changes = changes.withColumn(DELETED, F.lit(False))
         self._append(changes, batch, first_is_base=True)
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows as of now: all, or those in the partitions where the rows ``near`` belong."""
+    def read(self, near: DataFrame | None = None, onward: bool = False) -> DataFrame:
+        """The rows as of now: all, or those in the partitions where the rows ``near`` belong.
+
+        ``onward`` adds every partition with a greater number than one of these.
+        """
         manifest = self._manifest()
         base, recent = manifest.base, manifest.recent
         if near is not None and self.partition is not None and (base or recent):
-            wanted = {str(number) for (number,) in near.select(self.partition).distinct().collect()}
+            numbers = near.select(self.partition.alias(_PARTITION)).dropna().distinct().collect()
+            wanted = {str(number) for (number,) in numbers}
+            if onward and numbers:
+                stored, (first,) = map(_partition_of, [*base, *recent]), min(numbers)
+                wanted = {number for number in stored if int(number) >= first}
             base, recent = _within(base, wanted), _within(recent, wanted)
         return self._current(base, recent).drop(BATCH, DELETED)
 

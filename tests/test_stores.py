@@ -4,18 +4,21 @@ import json
 from datetime import datetime
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from barlytics.jobs.refresh import BarStore, FeatureStore, TimeframeStore
+from barlytics.operators.checkpoints import resumable_features, split_off_checkpoints
 from barlytics.operators.cleaning import valid_bars
 from barlytics.operators.features import feature_table
 from barlytics.operators.resample import roll_up
 from barlytics.paths import Location
 from barlytics.plans.maintenance_sql import BAR_STORE_UPSERT
+from barlytics.scratch import stage
 from barlytics.sources.store import DELETED, AppendTable, KeyedTable, by_month
 from barlytics.sources.tables import read_table, write_table
-from tests.support import assert_same_rows, files_under, frame, run_sql
+from tests.support import assert_same_rows, bars_frame, files_under, frame, run_sql, task_rows
 
 PAIRS = "key string, value bigint"
 
@@ -77,6 +80,8 @@ def test_reads_and_compaction_touch_only_their_own_partitions(spark, tmp_path):
     before, change = set(table.read().inputFiles()), (*rows[0][:2], 2)
     assert len(before) == 6
     assert len(table.read(near=frame(spark, [change], columns)).inputFiles()) == 1
+    onward = table.read(near=frame(spark, [rows[1], ("A", None, 1)], columns), onward=True)
+    assert sorted(onward.where("ticker = 'A'").collect()) == rows[1:3]
 
     table.merge(frame(spark, [change], columns))
     table.compact()
@@ -139,3 +144,46 @@ def test_refreshed_features_equal_a_rebuild(spark, store, messages, tmp_path):
     assert {row.ticker for row in replaced.collect()} == {"SPY", "GLD", "NEW", "USO", ""}
     rebuilt = feature_table(store.bars())
     assert_same_rows(features.read().select(*rebuilt.columns), rebuilt, tolerance=0)
+
+
+def random_walk(ticker: str, months: tuple[int, ...], days: int = 25) -> list[tuple]:
+    hours = [(month, day + 1, hour) for month in months for day in range(days) for hour in range(9)]
+    closes = 100 + np.random.default_rng(len(ticker)).normal(size=len(hours) + 1).cumsum()
+    return [
+        (ticker, datetime(2021, *hour), first, max(first, last) + 1, min(first, last) - 1, last, 7)
+        for hour, first, last in zip(hours, closes.tolist(), closes[1:].tolist())
+    ]
+
+
+def test_features_resume_without_the_bars_of_earlier_months(spark, tmp_path):
+    def deliver(changed: list[tuple], current: list[tuple], month: int) -> None:
+        sent = {"withdrawn": F.lit(True), "update_id": F.lit(1)}
+        recent = bars_frame(spark, [bar for bar in current if bar[1].month >= month])
+        features.refresh(recent, bars_frame(spark, changed).withColumns(sent))
+
+    dense, sparse = random_walk("DENSE", (8, 9, 10, 11)), random_walk("SPARSE", (9, 10, 11), days=1)
+    bars = dense + sparse + random_walk("DELISTED", (9, 10), days=1)
+    features = FeatureStore(spark, str(tmp_path))
+    features.initialize(bars_frame(spark, bars))
+
+    # The second delivery resumes from a checkpoint that the first rewrote, and past one it deleted.
+    october = [bar for bar in bars if bar[1].month == 10 and bar[1].day in (1, 25)]
+    for withdrawn, month in (october, 10), ([dense[-20], sparse[-3]], 11):
+        bars = [bar for bar in bars if bar not in withdrawn]
+        deliver(withdrawn, bars, month)
+    rebuilt = feature_table(bars_frame(spark, bars))
+    assert_same_rows(features.read().select(*rebuilt.columns), rebuilt, tolerance=0)
+
+
+def test_a_split_series_resumes_from_its_checkpoint(spark):
+    bars = bars_frame(spark, random_walk("DENSE", (8, 9, 10)))
+    whole, checkpoints = split_off_checkpoints(stage(resumable_features(bars)))
+    with task_rows(spark, 220):
+        september = checkpoints.where("month(ts) = 9")
+        resumed = resumable_features(bars.where("month(ts) = 10"), after=september)
+        assert_same_rows(split_off_checkpoints(resumed)[0], whole.where("month(ts) = 10"))
+
+
+def test_features_cannot_be_refreshed_without_checkpoints(spark, messages, tmp_path):
+    with pytest.raises(RuntimeError, match="initialize"):
+        FeatureStore(spark, str(tmp_path)).refresh(bars_frame(spark, []), messages)
