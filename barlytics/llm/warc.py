@@ -20,6 +20,7 @@ from barlytics.llm.arrays import small_batches
 from barlytics.llm.frames import text_or_empty
 from barlytics.llm.warc_format import MAX_RECORD_BYTES, ArchiveError, Record
 from barlytics.paths import Location
+from barlytics.scratch import broadcast_if_small, stage, temporary_scratch
 
 SUFFIX = ".warc.zst"
 MIN_REVISIT_BYTES = 1000
@@ -76,6 +77,9 @@ def write_archives(
     A null ``html`` is empty, and a long one is stored whole. A null ``url`` is ``about:blank``, and
     spaces and control characters in one are percent-encoded. A null id is below all others, and has
     no header. A repeated row repeats its record. Other columns are ignored.
+
+    Pages are shuffled only if too many different payloads repeat to broadcast their digests. The
+    copies of a very common payload are then split over several tasks.
     """
     payload = text_or_empty("html").cast("binary")
     captures = pages.select(
@@ -89,12 +93,15 @@ def write_archives(
         .drop("copies")
     )
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    archives = captures.join(responses, "digest", "left").mapInArrow(
-        partial(_encode_archives, date, archive_bytes), "archive binary"
-    )
-    # The text writer copies bytes as they are, and commits a task's files once despite retries.
-    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(folder, compression="none", lineSep="\n")
+    with temporary_scratch(pages.sparkSession):
+        # Staged, because Spark cannot split a hot key in a join that directly follows an aggregate.
+        archives = (
+            captures.join(broadcast_if_small(stage(responses)), "digest", "left")
+            .mapInArrow(partial(_encode_archives, date, archive_bytes), "archive binary")
+            .select(F.col("archive").cast("string"))
+        )
+        # The text writer copies bytes as they are, and commits a task's files once despite retries.
+        archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
     _name_archives(Location(pages.sparkSession, folder))
 
 

@@ -9,6 +9,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
+from barlytics import scratch
 from barlytics.llm.queries import archive_round_trip
 from barlytics.llm.warc import read_archives, write_archives
 from barlytics.llm.warc_format import read_records
@@ -58,6 +59,21 @@ def test_a_revisit_is_reported_with_the_payload_of_its_response(spark, tmp_path)
     assert sorted(archive_round_trip(spark, str(tmp_path)).collect()) == expected
 
 
+def test_a_hot_payload_is_split_over_tasks_without_a_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    columns = "id AS page_id", "'' AS url", "repeat(string(id DIV 400), 1000) AS html"
+    write_archives(session.range(0, 400, 1, 4).selectExpr(*columns), str(tmp_path / "crawl"))
+
+    archives = [list(read_records(path.read_bytes())) for path in tmp_path.glob("crawl/*.zst")]
+    assert list(map(len, archives)) == [100] * 4
+    stored = [record for records in archives for record in records if record.payload]
+    assert [record.headers["warc-page-id"] for record in stored] == ["399"]
+
+
 def test_a_plain_dictionary_extension_frames_and_frames_without_a_size():
     samples = [RECORD + prose(seed, 30).encode() for seed in range(100)]
     dictionary = zstandard.train_dictionary(1000, samples)
