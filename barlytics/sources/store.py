@@ -22,9 +22,9 @@ DELETED = "_deleted"
 _PARTITION = "part"
 
 
-def by_month(ticker_buckets: int = 1) -> Column:
-    """A partition number for the month of ``ts``, and for one of so many groups of tickers."""
-    day = F.to_date("ts")
+def by_month(ticker_buckets: int = 1, time: str = "ts") -> Column:
+    """A partition number for the month of a ``time``, and for one of so many groups of tickers."""
+    day = F.to_date(time)
     month = F.year(day).cast("bigint") * 12 + F.month(day)
     return month * ticker_buckets + F.pmod(F.xxhash64("ticker"), F.lit(ticker_buckets))
 
