@@ -15,6 +15,8 @@ def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSessi
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column expression slows wide plans down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # An isolated session has its own remote class loader, which slows code generation down.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("barlytics")
     return builder.config(map=defaults | settings).getOrCreate()
