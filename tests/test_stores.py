@@ -164,7 +164,11 @@ def test_features_resume_without_the_bars_of_earlier_months(spark, tmp_path):
     dense, sparse = random_walk("DENSE", (8, 9, 10, 11)), random_walk("SPARSE", (9, 10, 11), days=1)
     bars = dense + sparse + random_walk("DELISTED", (9, 10), days=1)
     features = FeatureStore(spark, str(tmp_path))
-    features.initialize(bars_frame(spark, bars))
+    # The first load stops before its checkpoints, and is finished from the stored features alone.
+    with mock.patch.object(features.checkpoints, "initialize", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            features.initialize(bars_frame(spark, bars))
+    features.initialize(bars_frame(spark, []))
 
     # The second delivery resumes from a checkpoint that the first rewrote, and past one it deleted.
     october = [bar for bar in bars if bar[1].month == 10 and bar[1].day in (1, 25)]
