@@ -51,8 +51,9 @@ def read_archives(
 
     A row has its ``archive``, the ``offset`` and ``length`` of its frame, its ``headers`` by
     lower-case name, the ``http_head`` of an HTTP message, and its ``payload``. A record that breaks
-    the format or exceeds ``max_record_bytes`` fails the job, or, unless ``strict``, gives a row
-    with an ``error``. An empty file or folder has no rows.
+    the format, lacks a field that its type needs, contradicts its block digest or exceeds
+    ``max_record_bytes`` fails the job, or, unless ``strict``, gives a row with an ``error``. An
+    empty file or folder has no rows.
 
     A task holds a compressed archive in memory, so that must be below 2 GB; records are streamed.
     """

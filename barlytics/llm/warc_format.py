@@ -5,6 +5,8 @@ Each record follows as one frame, so that it can be decoded from its offset alon
 frames are extensions, which readers pass over.
 """
 
+import base64
+import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
@@ -28,6 +30,16 @@ _MANDATORY = {
     "warc-date": re.compile(r"[0-9]{4}(-[0-9]{2}){0,2}(T[0-9:.]+Z)?"),
     "content-length": re.compile(r"[0-9]{1,18}"),
 }
+# The fields that some types of record must have as well.
+_MANDATORY_BY_TYPE = {
+    "response": ["warc-target-uri"],
+    "resource": ["warc-target-uri"],
+    "request": ["warc-target-uri"],
+    "revisit": ["warc-target-uri", "warc-profile"],
+    "conversion": ["warc-target-uri"],
+    "continuation": ["warc-target-uri", "warc-segment-origin-id", "warc-segment-number"],
+}
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class ArchiveError(ValueError):
@@ -138,6 +150,8 @@ def _parse(record: bytes) -> tuple[dict[str, str], bytes | None, bytes]:
     block = rest[:length]
     if rest[length:] != _BLANK_LINE:
         raise ArchiveError(f"the frame does not end after the Content-Length of {length}")
+    if _contradicts(headers.get("warc-block-digest", ""), block):
+        raise ArchiveError("the block does not match its WARC-Block-Digest")
     if not headers.get("content-type", "").lower().startswith("application/http"):
         return headers, None, block
     http_head, *payload = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
@@ -158,4 +172,18 @@ def _parse_headers(head: str) -> dict[str, str]:
     for name, form in _MANDATORY.items():
         if not form.fullmatch(headers.get(name, "")):
             raise ArchiveError(f"the {name} header is missing or malformed")
+    for name in _MANDATORY_BY_TYPE.get(headers["warc-type"].lower(), []):
+        if not headers.get(name):
+            raise ArchiveError(f"a {headers['warc-type']} record needs the {name} header")
     return headers
+
+
+def _contradicts(labelled_digest: str, content: bytes) -> bool:
+    """Whether an ``algorithm:value`` in Base32 or hex is wrong. An unknown algorithm never is."""
+    label, _, stated = labelled_digest.lower().partition(":")
+    algorithm = label.replace("-", "")
+    if algorithm not in _DIGEST_ALGORITHMS:
+        return False
+    digest = hashlib.new(algorithm, content, usedforsecurity=False).digest()
+    spellings = digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
+    return stated.rstrip("=") not in spellings

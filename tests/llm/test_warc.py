@@ -2,8 +2,9 @@
 
 import io
 import struct
+from base64 import b32encode
 from collections import Counter
-from hashlib import sha1
+from hashlib import sha1, sha256
 
 import pytest
 import zstandard
@@ -19,6 +20,7 @@ from tests.support import frame
 PAGES = "page_id bigint, url string, html string, digest string, payload bigint"
 RECORD = (
     b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:test:1>\r\n"
+    b"WARC-Target-URI: http://example.com/\r\n"
     b"WARC-Date: 2021-09-01T00:00:00Z\r\nNote: folded\r\n\tline\r\nContent-Length: 5\r\n\r\n"
     b"hello\r\n\r\n"
 )
@@ -92,6 +94,9 @@ def test_a_plain_dictionary_extension_frames_and_frames_without_a_size():
         (b"Length: 5", b"Length: 50", "Content-Length"),
         (b"Length: 5", b"Length: -5", "content-length"),
         (b"WARC-Date", b"Date", "warc-date"),
+        (b"WARC-Target-URI", b"Target", "warc-target-uri"),
+        (b"resource", b"revisit", "warc-profile"),
+        (b"resource", b"continuation", "warc-segment-origin-id"),
         (b"Note:", b"Note", "header line"),
         (b"hello\r\n\r\n", b"hello\r\n\r\n" + RECORD, "Content-Length"),
         (b"hello", b"x" * 300_000, "more than 1000 bytes"),
@@ -105,6 +110,23 @@ def test_a_bad_record_spoils_only_itself(old, new, complaint):
     assert (good.error, good.payload) == (None, b"hello")
 
 
+@pytest.mark.parametrize(
+    "digest, is_checked",
+    [
+        (b"sha1:" + b32encode(sha1(b"hello").digest()), True),
+        (b"sha256:" + b32encode(sha256(b"hello").digest()), True),
+        (b"SHA-256:" + sha256(b"hello").hexdigest().encode(), True),
+        (b"unheard-of:1234", False),
+    ],
+)
+def test_a_block_digest_exposes_altered_content(digest, is_checked):
+    record = RECORD.replace(b"Note:", b"WARC-Block-Digest: %s\r\nNote:" % digest)
+    frames = map(zstandard.compress, (record, record.replace(b"hello", b"jello")))
+    intact, altered = read_records(b"".join(frames))
+    assert (intact.error, intact.payload) == (None, b"hello")
+    assert ("WARC-Block-Digest" in (altered.error or "")) == is_checked
+
+
 def test_damaged_frames_are_reported():
     whole = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
     flipped = whole[:-1] + bytes([whole[-1] ^ 1])
