@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.llm.frames import constant_array, let, unwrap, wrap
+from barlytics.paths import Location
 from barlytics.scratch import stage, temporary_scratch
 
 TOLERANCE = 0.01
+ROWS_PER_PART = 100_000
 
 _RANGES_PER_SHARD = 8
 _SUBDIVISIONS = 32
@@ -63,6 +65,28 @@ def assign_shards(
     )
 
 
+def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = ROWS_PER_PART) -> None:
+    """Write the result of :func:`assign_shards` as Parquet, in folders ``shard=S/part=P``.
+
+    Part P is one file with the ``rows_per_part`` slots from ``P * rows_per_part`` on, in order, so
+    a large shard has many writers. All rows and columns are kept; if a column is called ``part``,
+    the folders' name gets an underscore. An empty shard has no folder. A stopped write can be run
+    again, and a finished one stays as it is.
+    """
+    if rows_per_part < 1:
+        raise ValueError("a part takes at least one row")
+    part = "part"
+    while part in map(str.lower, sharded.columns):
+        part += "_"
+    in_order = (
+        sharded.withColumn(part, F.floor(F.col("slot") / rows_per_part))
+        .repartition("shard", part)
+        .sortWithinPartitions("shard", part, "slot")
+    )
+    writer = in_order.write.partitionBy("shard", part)
+    Location(sharded.sparkSession, folder).write_once(writer.parquet)
+
+
 def _hash(value: Column, bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(value), 64 - bits)
 

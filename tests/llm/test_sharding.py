@@ -2,12 +2,14 @@
 
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from barlytics.llm.sharding import TOLERANCE, assign_shards
+from barlytics.llm.sharding import TOLERANCE, assign_shards, write_shards
 from tests.support import frame
 
 RECORDS = "key bigint, size bigint, range string, shard string"
+PLACED = "shard bigint, slot bigint, Part bigint"
 
 
 def sharded(records, shards):
@@ -41,5 +43,23 @@ def test_odd_records_each_get_a_place(spark):
     assert table["shard"].between(0, 39).all()
 
 
-def test_no_records_give_no_rows(spark):
+def test_shards_are_written_in_parts_in_slot_order(spark, tmp_path):
+    rows = [(number % 2, number // 2, number or None) for number in reversed(range(7))]
+    records = frame(spark, rows, PLACED)
+    for attempt in records, records.where("slot = 0"):
+        write_shards(attempt, str(tmp_path / "shards"), rows_per_part=3)
+    parts = {
+        "/".join(path.parts[-3:-1]): pq.ParquetFile(path).read().to_pydict()
+        for path in tmp_path.rglob("*.parquet")
+    }
+    assert parts == {
+        "shard=0/part_=0": {"slot": [0, 1, 2], "Part": [None, 2, 4]},
+        "shard=0/part_=1": {"slot": [3], "Part": [6]},
+        "shard=1/part_=0": {"slot": [0, 1, 2], "Part": [1, 3, 5]},
+    }
+
+
+def test_no_records_give_no_rows(spark, tmp_path):
     assert sharded(frame(spark, [], RECORDS), 3).empty
+    write_shards(frame(spark, [], PLACED), str(tmp_path / "shards"))
+    assert not list(tmp_path.rglob("*.parquet"))
