@@ -135,6 +135,30 @@ def pack_documents(
     return in_order.mapInArrow(pack, from_arrow_schema(_PIECE_SCHEMA))
 
 
+def padded_sequences(
+    pieces: DataFrame, pad_id: int, capacity: int = HarmonicPacker.capacity
+) -> DataFrame:
+    """One training row per ``sequence_id`` of the pieces that :func:`pack_documents` returns.
+
+    Its packed ``ids`` are its ``n_tokens`` own, then ``pad_id`` up to ``capacity``; a longer
+    sequence stays whole. ``pieces`` lists the ``offset, length, doc_id, start`` of each in order,
+    so that attention can be kept within documents. No pieces give no rows, and other columns are
+    ignored. A group is one sequence, so no document can crowd a task.
+    """
+    piece = F.struct("offset", "length", "doc_id", "start", "ids")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("in_order")
+    )
+    ids = F.array_join(F.col("in_order.ids").cast("array<string>"), "").cast("binary")
+    size = (F.greatest("n_tokens", F.lit(capacity)) * ID_TYPE.itemsize).cast("int")
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.rpad(ids, size, F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias("ids"),
+        F.transform("in_order", lambda each: each.dropFields("ids")).alias("pieces"),
+    )
+
+
 def _rows(sequence_id: int, pieces: list[Piece]) -> Iterator[tuple]:
     offset, width = 0, ID_TYPE.itemsize
     for doc_id, ids, start, length in pieces:

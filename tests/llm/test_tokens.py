@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from barlytics.llm.bpe import BytePairCodec, decode_documents, encode_documents, tokenizer_path
-from barlytics.llm.packing import HarmonicPacker, Piece, pack_documents
+from barlytics.llm.packing import HarmonicPacker, Piece, pack_documents, padded_sequences
 from barlytics.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.llm.plain import DOCUMENTS, prose
 from tests.support import frame
@@ -109,7 +109,25 @@ def test_pieces_hold_every_id_once_without_gaps(spark):
     assert placed == Counter((key, len(ids), *at) for key, ids in whole for at in enumerate(ids))
 
 
+def test_sequences_are_joined_in_order_and_padded(spark):
+    def packed(*ids: int) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    rows = [
+        (0, 2, 1, None, 0, packed(1)),
+        (0, 0, 2, 7, 5, packed(0xFFFE, 0)),
+        (1, 0, 5, 7, 0, packed(2, 3, 4, 5, 6)),
+    ]
+    columns = "sequence_id long, offset long, length long, doc_id long, start long, ids binary"
+    sequences = padded_sequences(spark.createDataFrame(rows, columns), pad_id=50_256, capacity=4)
+    assert sorted(sequences.collect()) == [
+        (0, 3, packed(0xFFFE, 0, 1, 50_256), [(0, 2, 7, 5), (2, 1, None, 0)]),
+        (1, 5, packed(2, 3, 4, 5, 6), [(0, 5, 7, 0)]),
+    ]
+
+
 def test_no_documents_give_no_rows(spark):
     documents, codec = frame(spark, [], DOCUMENTS), tokenizers(WORD_TOKENIZER)[0]
     assert encode_documents(documents, codec).collect() == []
     assert pack_documents(documents, codec, 1).collect() == []
+    assert padded_sequences(pack_documents(documents, codec, 1), pad_id=0).collect() == []
