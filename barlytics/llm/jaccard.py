@@ -3,8 +3,8 @@
 No table of pairs is made. A task compares a bounded tile of sets by a matrix product, and returns
 only enough links to connect them. Most pools are a single tile. A crowded pool takes two passes:
 
-1. Every member goes into two random tiles. That connects a large group of near copies, at a cost
-   in proportion to its size.
+1. Every member goes into two small random tiles. That connects a large group of near copies, at a
+   cost in proportion to its size.
 2. Members with too few elements outside their own component are ruled out, which disposes of texts
    that only share a passage. The rest are compared in as many tiles as it takes, except that the
    pool's largest component is not compared with itself.
@@ -29,6 +29,7 @@ TILE_ELEMENTS = 2**18
 _BATCH_BYTES = 2**22
 _MATRIX_CELLS = 2**22
 _ELEMENTS_PER_SHARD = 2**19
+_SETS_PER_RANDOM_TILE = 128
 _COMMON_IN_BATCH = 8
 _SEVERAL = -1
 
@@ -43,12 +44,16 @@ def similar_components(
     """
     # The surcharge per set bounds the number of sets in a tile, and so the matrix of their pairs.
     pools = pools.withColumn("load", (F.col("size") + math.isqrt(tile_elements)) / tile_elements)
-    loads = pools.groupBy("pool").agg(_blocks().alias("blocks"), F.min("size").alias("smallest"))
+    loads = pools.groupBy("pool").agg(
+        _blocks().alias("blocks"),
+        F.greatest(_blocks(), F.ceil(2 * F.count("*") / _SETS_PER_RANDOM_TILE)).alias("tiles"),
+        F.min("size").alias("smallest"),
+    )
     crowded = stage(loads.where(F.col("blocks") > 2))
     crowded_count = crowded.count()
     crowded = broadcast_if_small(crowded, crowded_count)
 
-    draws = (F.pmod(F.xxhash64("pool", "node", F.lit(draw)), F.col("blocks")) for draw in range(2))
+    draws = (F.pmod(F.xxhash64("pool", "node", F.lit(draw)), F.col("tiles")) for draw in range(2))
     tiles = pools.join(crowded, "pool", "left").withColumn("component", F.col("node"))
     tiles = tiles.withColumn("tile", F.explode(F.array_distinct(F.array(*draws))))
     components = connected_components(_links(tiles, sets, threshold))
