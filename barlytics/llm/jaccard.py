@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import Ragged, equal_runs, small_batches, whole_groups
-from barlytics.operators.components import connected_components
+from barlytics.llm.links import linked_components
 from barlytics.scratch import broadcast_if_small, stage
 
 TILE_ELEMENTS = 2**18
@@ -56,7 +56,7 @@ def similar_components(
     draws = (F.pmod(F.xxhash64("pool", "node", F.lit(draw)), F.col("tiles")) for draw in range(2))
     tiles = pools.join(crowded, "pool", "left").withColumn("component", F.col("node"))
     tiles = tiles.withColumn("tile", F.explode(F.array_distinct(F.array(*draws))))
-    components = connected_components(_links(tiles, sets, threshold))
+    components = linked_components(_links(tiles, sets, threshold))
     if not crowded_count:
         return components
 
@@ -65,7 +65,7 @@ def similar_components(
     tiles = stage(_remaining_tiles(stage(_may_link_outward(members, sets, threshold))))
     if tiles.isEmpty():
         return components
-    return connected_components(components.union(_links(tiles, sets, threshold)))
+    return linked_components(components.union(_links(tiles, sets, threshold)))
 
 
 def _blocks() -> Column:

@@ -6,11 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barlytics.llm.links import linked_components
 from barlytics.llm.minhash import CirculantMinHash, shingle_sets
 from barlytics.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.plain import DOCUMENTS, prose, similar_groups
 from tests.support import frame
 
+LINKS = "node bigint, root bigint"
+
 
 def numbered(start: int, stop: int) -> str:
     return " ".join(f"w{number}" for number in range(start, stop))
@@ -47,6 +50,17 @@ def test_groups_equal_those_of_all_pairs(spark, texts, tile_elements):
     assert sorted(groups.collect()) == similar_groups(texts, 3, "0.85")
 
 
+@pytest.mark.parametrize("links_per_task", [1000, 30])
+def test_chains_are_followed_within_and_across_tasks(spark, links_per_task):
+    nodes = random.Random(3).sample(range(2**40), 90)
+    chains = nodes[:60], nodes[60:]
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    links += [links[0], (5, 5)]
+    found = linked_components(frame(spark, links, LINKS).repartition(3), links_per_task)
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     sets = shingle_sets(pa.array([numbered(0, 900), numbered(300, 1200)]), 1)
     one, other = map(CirculantMinHash(bands=200).signature, sets)
