@@ -3,25 +3,29 @@
 They report counts and digests rather than texts, so that two runs are cheap to compare. A corpus
 folder holds these Parquet tables:
 
-- ``documents``: ``doc_id, text``
+- ``documents``: ``doc_id, text, lang``
 - ``labels``: ``doc_id, quality, toxic``, each 0 or 1
 - ``pages``: ``page_id, url, html``
 - ``embeddings``: ``vec_id, embedding``
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm import quality, warc
 from barlytics.llm.bpe import BytePairCodec, encode_documents, tokenizer_path
+from barlytics.llm.collocations import score_collocations, top_collocations
 from barlytics.llm.frames import read_corpus_table, text_or_empty
 from barlytics.llm.lempel_ziv import remove_later_copies
 from barlytics.llm.near_duplicates import Similarity, near_duplicate_groups
 from barlytics.llm.packing import pack_documents
+from barlytics.llm.phrases import frequent_phrases
 from barlytics.llm.repeats import total_length
 from barlytics.llm.search import quantize, top_inner_products
+from barlytics.llm.secrets import BASE_RULES, find_secrets
 from barlytics.llm.sharding import assign_shards
 from barlytics.llm.suffix_dedup import remove_repeated_bytes
+from barlytics.llm.whitening import whiten_embeddings
 from barlytics.scratch import scratch_path, stage_result
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -127,3 +131,56 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = quality.trusted_documents(read_corpus_table(spark, data_dir, "labels"))
     judged = quality.judge_documents(documents, quality.fit_ngram_ratios(documents, trusted))
     return judged.select(*judged.drop("text", "score").columns, "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of the three basic kinds.
+
+    A span covers its whole match, so that of an assignment begins with the name assigned to.
+    """
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
+
+    def spelled(secret: Column) -> Column:
+        return F.concat_ws(":", secret["kind"], secret["start"], secret["end"])
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, spelled), ",")
+
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    phrases = frequent_phrases(read_corpus_table(spark, data_dir, "documents"))
+    counts = {"occurrences": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    return top_collocations(score_collocations(phrases), 2000).select(
+        "lang",
+        F.col("rank").cast("bigint"),
+        "phrase",
+        *(F.col(name).alias(symbol) for name, symbol in counts.items()),
+        "score",
+    )
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates along the four main axes of the distinct vectors."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    rows, model, identity_error = whiten_embeddings(embeddings, components=4)
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.mean.weight).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        shares[F.col("at")].alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )

@@ -1,18 +1,22 @@
 """Every corpus query on the sample tables, against a plain version."""
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha1, sha256
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from barlytics.llm import queries
 from tests.llm import plain
+from tests.llm.test_collocations import plain_collocations
 from tests.llm.test_search import best_matches
 from tests.llm.test_tokens import library_ids, packed
+from tests.llm.test_whitening import plain_whitening
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +121,40 @@ def test_quality_verdicts(rows, texts, data_dir):
     for row in rows:
         if labels.get(row.doc_id) is not None:
             assert row.kept == (labels[row.doc_id] == 1 and not row.base_failed)
+
+
+def test_secret_spans(rows, texts):
+    names = "(?ai:password|passwd|secret|token|api_?key)"
+    rules = {
+        "assign": (rf"""{names}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "access": ("(AKIA[A-Z0-9]+)", 16),
+        "hex": ("([0-9a-f]+)", 32),
+    }
+    for row, (doc_id, text) in zip(rows, texts.items(), strict=True):
+        by_kind = [
+            [(kind, *hit.span()) for hit in re.finditer(pattern, text) if len(hit[1]) >= least]
+            for kind, (pattern, least) in rules.items()
+        ]
+        spans = ["%s:%d:%d" % span for span in sorted(sum(by_kind, []), key=lambda span: span[1])]
+        assert row[:5] == (doc_id, *map(len, by_kind), sha256(",".join(spans).encode()).hexdigest())
+        assert set(spans) <= set(row.spans.split(","))
+    assert any(row.n_assign for row in rows)
+
+
+def test_strongest_collocations(rows, data_dir):
+    stored = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
+    assert rows and rows == plain_collocations(list(zip(stored["lang"], stored["text"])), 30, 2000)
+
+
+def test_whitened_components(rows, data_dir):
+    stored = column_by_id(data_dir, "embeddings", "vec_id", "embedding")
+    vectors = {vec_id: vector for vec_id, vector in stored.items() if vector is not None}
+    deviations, points, count, explained = plain_whitening(list(vectors.values()), 4)
+    assert [row[:4] for row in rows] == [
+        (vec_id, component, count, deviation)
+        for vec_id, deviation in zip(vectors, deviations)
+        for component in (1, 2, 3, 4)
+    ]
+    np.testing.assert_allclose([row.whitened for row in rows], points.ravel(), atol=1e-9)
+    np.testing.assert_allclose([row.explained for row in rows], np.tile(explained, len(vectors)))
+    assert max(row.identity_error for row in rows) < 1e-12
