@@ -18,6 +18,9 @@ FINISHED_MARKER = "_SUCCESS"
 # The writer option that makes Spark add that marker after a job's last file.
 WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# The paths that this run has claimed while they did not exist yet.
+_claimed: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -37,6 +40,12 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _raw_system(self):
+        """The file system without its local checksum layer, which fails on a name with a colon."""
+        system = self._file_system
+        return system.getRaw() if system.getUri().getScheme() == "file" else system
+
     @property
     def parent(self) -> Location:
         absolute = self._file_system.makeQualified(self._hadoop_path)
@@ -52,22 +61,35 @@ class Location:
         """The absolute, percent-encoded path, as it appears in ``_metadata.file_path``."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getRawPath()
 
+    @property
+    def uri_parts(self) -> tuple[str, str, str]:
+        """The scheme, the authority and the absolute, unencoded path."""
+        uri = self._file_system.makeQualified(self._hadoop_path).toUri()
+        return uri.getScheme(), uri.getRawAuthority() or "", uri.getPath()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def file_names(self) -> list[str]:
         """Names of the files directly inside this folder, which must exist."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
 
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def folder_names(self) -> list[str]:
         """Names of the folders directly inside this folder, which must exist."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
-    def finished_folders(self) -> list[str]:
-        """Names of the folders directly inside this one that were written to the end."""
-        pattern = Location(self.spark, self.literal) / "*" / FINISHED_MARKER
+    def finished_folders(self, glob: str) -> list[str]:
+        """The relative paths that match a ``glob`` and are folders written to the end."""
+        pattern = Location(self.spark, self.literal) / glob / FINISHED_MARKER
         markers = self._file_system.globStatus(pattern._hadoop_path) or ()
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
+        paths = (marker.getPath().toString().split("/") for marker in markers)
+        return sorted("/".join(names[-glob.count("/") - 2 : -1]) for names in paths)
 
     def is_finished(self) -> bool:
         return (self / FINISHED_MARKER).exists()
@@ -78,6 +100,18 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def claim(self) -> Location:
+        """Take a path that does not exist yet as this run's own, so that it may be removed."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        _claimed.add(self.path)
+        return self
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this run claimed it or the one that it is in; say if it is gone."""
+        is_own = not _claimed.isdisjoint([self.path, self.path.rpartition("/")[0]])
+        return is_own and self._file_system.delete(self._hadoop_path, True)
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist before, and remove it when the application ends."""
         if self.exists():
@@ -125,9 +159,9 @@ class Location:
             write((drafts / "draft").path)
             (drafts / "draft").publish_as(self)
 
-    def read_text(self) -> str:
+    def read_text(self, max_bytes: int = 2**30) -> str:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
-            return stream.readAllBytes().decode()
+            return stream.readNBytes(max_bytes).decode("utf-8-sig", "replace")
 
     def create(self, text: str) -> None:
         """Write a small new file, which appears whole or not at all."""
@@ -136,11 +170,13 @@ class Location:
 
     def copy_to(self, target: Location) -> None:
         """Copy this file to a new one, which appears whole or not at all."""
-        system = self._file_system
-        # The local checksum layer cannot open a name with a colon.
-        system = system.getRaw() if system.getUri().getScheme() == "file" else system
-        with closing(system.open(self._hadoop_path)) as source, target._new_file() as stream:
-            source.transferTo(stream)
+        with closing(self._raw_system.open(self._hadoop_path)) as source:
+            with target._new_file() as stream:
+                source.transferTo(stream)
+
+    def touch(self) -> None:
+        """Create an empty file, unless there is one."""
+        self._raw_system.createNewFile(self._hadoop_path)
 
     @contextmanager
     def _new_file(self) -> Iterator:

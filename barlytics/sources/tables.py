@@ -1,5 +1,8 @@
 """The Parquet tables of a data folder, with their declared schemas."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -33,6 +36,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path.literal)
 
 
+def ticker_table(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"ticker": pa.array(sorted(tickers), pa.string())}))
+
+
 def file_stream(spark: SparkSession, schema: str, max_bytes: int | None) -> DataStreamReader:
     """A reader of arriving files. Spark's default would skip any a week older than the newest."""
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
