@@ -51,9 +51,14 @@ def closing_bars(loaded: DataFrame) -> DataFrame:
     return last.where(F.col("close") > 0).select(*columns).union(in_full.select(*columns))
 
 
+def is_usable_message() -> Column:
+    """Whether a feed message is a sound bar, or the withdrawal of the bar at some time."""
+    return F.col("ts").isNotNull() & (F.col("withdrawn") | is_sound())
+
+
 def deciding_messages(messages: DataFrame) -> DataFrame:
-    """The newest usable feed message per ticker and time: a sound bar, or its withdrawal."""
-    usable = messages.where(F.col("ts").isNotNull() & (F.col("withdrawn") | is_sound()))
+    """The newest usable feed message per ticker and time."""
+    usable = messages.where(is_usable_message())
     narrow = usable.select(*BAR_KEY, *BAR_VALUES, "withdrawn", "update_id")
     return latest_versions(narrow, BAR_KEY, "update_id")
 

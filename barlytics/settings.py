@@ -44,5 +44,5 @@ COMPARISONS = (
 BASKET = ("VXX", "SPY", "USO", "JNK", "IYR", "HYG", "EEM", "GLD", "TLT")
 MARKET_TICKER = "SPY"
 
-# Stored tables keep each month in so many groups of tickers. Set it before the first is written.
+# Unless told otherwise, a new stored table keeps each month in so many groups of tickers.
 TICKER_BUCKETS = 2

@@ -1,8 +1,8 @@
 """Parquet tables that grow by whole batches, for incremental and streaming jobs.
 
-Each batch is a new folder that counts only once a new manifest lists it. Stored files are never
-changed or deleted. So a job can stop anywhere and run again, an update writes only the rows that it
-changes, and opening a table does not get slower with its age. A table takes one writer at a time.
+Each batch is a new folder that counts only once a new manifest lists it, and listed files are never
+changed. So a job can stop anywhere and run again, an update writes only the rows that it changes,
+and opening a table does not get slower with its age. A table takes one writer at a time.
 """
 
 import json
@@ -10,40 +10,42 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlytics.paths import Location
+from barlytics.sources.partitioning import Partitioning
 
 BATCH = "_batch"
 DELETED = "_deleted"
 
 _PARTITION = "part"
+_FOLDER_KINDS = ("batch-", "snapshot-")
 
 
-def by_month(ticker_buckets: int = 1, time: str = "ts") -> Column:
-    """A partition number for the month of a ``time``, and for one of so many groups of tickers."""
-    day = F.to_date(time)
-    month = F.year(day).cast("bigint") * 12 + F.month(day)
-    return month * ticker_buckets + F.pmod(F.xxhash64("ticker"), F.lit(ticker_buckets))
+class UnknownVersion(LookupError):
+    """A table cannot be read as of a batch that has expired or is not yet written."""
 
 
 class _Manifest(NamedTuple):
-    """One version of a table: the folders, one per partition, that hold its rows."""
+    """One state of a table: the folders, one per batch and partition, that hold its rows."""
 
     version: int = 0
     last_batch: int = -1
     base: Sequence[str] = ()
     recent: Sequence[str] = ()
-    """What has been written since the last compaction."""
+    """The batches that have not been folded into the base."""
+    base_batch: int = 0
+    """The newest that has."""
+    partitioning: dict | None = None
 
 
 class _BatchFolders:
     """A table's finished batches.
 
-    Rows are stored by ``sort_by``, so that filters on it skip data, and optionally in folders by a
-    ``partition`` number, which must never be null or be defined differently later.
+    Rows are stored by ``sort_by``, so that filters on it skip data. The ``partitioning`` applies to
+    a new table; one that exists has its own on record.
     """
 
     def __init__(
@@ -52,18 +54,40 @@ class _BatchFolders:
         path: str,
         schema: str,
         sort_by: Sequence[str] = (),
-        partition: Column | None = None,
+        partitioning: Partitioning | None = None,
     ):
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
         self.sort_by = list(sort_by)
-        self.partition = partition
-        self._known = _Manifest()
+        self._known = _Manifest(partitioning=partitioning and partitioning._asdict())
+
+    @property
+    def partitioning(self) -> Partitioning | None:
+        recorded = self._manifest().partitioning
+        return recorded and Partitioning(**recorded)
 
     def last_batch(self) -> int:
         """The number of the newest finished batch, or -1."""
         return self._manifest().last_batch
 
+    def release(self) -> list[str]:
+        """Free the folders that compaction has replaced, or that a failed write has left.
+
+        Only those that this run wrote itself are deleted. The paths of the others are returned, and
+        are safe to delete as well. DataFrames that were opened before the compaction stop working.
+        """
+        manifest = self._manifest()
+        in_use = {*manifest.base, *manifest.recent}
+        partly_used = {name.partition("/")[0] for name in in_use}
+        unused = []
+        for name in self.folder.folder_names() if self.folder.exists() else []:
+            if name in partly_used and name not in in_use:
+                parts = (f"{name}/{part}" for part in (self.folder / name).folder_names())
+                unused += [self.folder / part for part in parts if part not in in_use]
+            elif name not in partly_used and name.startswith(_FOLDER_KINDS):
+                unused.append(self.folder / name)
+        return [folder.path for folder in unused if not folder.remove_if_own()]
+
     def _manifest(self) -> _Manifest:
         """The newest version. Versions have no gaps, so a few probes find it without a listing."""
         version, step = self._known.version, 1
@@ -73,7 +97,8 @@ class _BatchFolders:
             else:
                 step //= 2
         if version != self._known.version:
-            self._known = _Manifest(**json.loads(self._manifest_file(version).read_text()))
+            recorded = json.loads(self._manifest_file(version).read_text())
+            self._known = self._known._replace(**recorded)
         return self._known
 
     def _manifest_file(self, version: int) -> Location:
@@ -87,57 +112,77 @@ class _BatchFolders:
         paths = ((self.folder / name).literal for name in names)
         return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _append(self, rows: DataFrame, batch: int | None, first_is_base: bool) -> None:
-        old = self._manifest()
-        batch = old.last_batch + 1 if batch is None else batch
-        if batch > old.last_batch:
-            names = self._write(rows.withColumn(BATCH, F.lit(batch)), "batch", batch)
-            if first_is_base and old.last_batch < 0:
-                self._commit(old, last_batch=batch, base=names)
-            else:
-                self._commit(old, last_batch=batch, recent=[*old.recent, *names])
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> list[str]:
+    def _opened(self, near: DataFrame | None, onward: bool = False) -> _Manifest:
+        """The manifest, less the partitions that hold nothing ``near`` those rows."""
+        manifest, partitioning = self._manifest(), self.partitioning
+        stored = {_partition_of(name) for name in (*manifest.base, *manifest.recent)} - {None}
+        if near is None or not stored:
+            return manifest
+        found = near.select(partitioning.number().alias(_PARTITION)).dropna().distinct()
+        wanted = {number for (number,) in found.collect()}
+        if onward:
+            wanted = set(filter(partitioning.onward_from(wanted), stored))
+        wanted.add(None)
+        base, recent = _within(manifest.base, wanted), _within(manifest.recent, wanted)
+        return manifest._replace(base=base, recent=recent)
+
+    def _write(
+        self, rows: DataFrame, kind: str, number: int, partitioning: Partitioning | None
+    ) -> list[str]:
         name = f"{kind}-{number:010d}-{uuid4().hex}"
-        target = self.folder / name
+        target = (self.folder / name).claim()
+        rows = rows.withColumn(BATCH, F.lit(number)) if kind == "batch" else rows
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.partition is None:
+        if partitioning is None:
             rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
             rows.write.parquet(target.path)
             return [name]
-        rows = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        rows = rows.withColumn(_PARTITION, partitioning.number()).hint("rebalance", _PARTITION)
         rows = rows.sortWithinPartitions(_PARTITION, *self.sort_by)
         rows.write.partitionBy(_PARTITION).parquet(target.path)
         return [f"{name}/{partition}" for partition in target.folder_names()]
 
 
 class AppendTable(_BatchFolders):
-    """A table to which rows are only added."""
+    """A table to which rows are only added. A batch is written whole, and partitioned later."""
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the next batch. A given ``batch`` number is written at most once."""
-        self._append(rows, batch, first_is_base=False)
+        old = self._manifest()
+        batch = old.last_batch + 1 if batch is None else batch
+        if batch > old.last_batch:
+            names = self._write(rows, "batch", batch, partitioning=None)
+            self._commit(old, last_batch=batch, recent=[*old.recent, *names])
 
     def read(self) -> DataFrame:
         """All rows as of now; later batches do not show in the result."""
         return self.read_with_batch().drop(BATCH)
 
-    def read_with_batch(self) -> DataFrame:
-        manifest = self._manifest()
+    def read_with_batch(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or at least those of the partitions where the rows ``near`` belong."""
+        manifest = self._opened(near)
         return self._read([*manifest.base, *manifest.recent])
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch added. Until it is compacted, only its own folder is opened."""
+        manifest = self._manifest()
+        own = [name for name in manifest.recent if _batch_of(name) == batch]
+        return self._read(own or manifest.base).where(F.col(BATCH) == batch).drop(BATCH)
+
     def compact(self) -> None:
-        """Merge the batches since the last snapshot into one more; no row is rewritten twice."""
-        old = self._manifest()
+        """Merge the recent batches into the partitions that they touch, or else into one folder."""
+        old, partitioning = self._manifest(), self.partitioning
         if len(old.recent) > 1:
-            merged = self._write(self._read(old.recent), "snapshot", old.last_batch)
-            self._commit(old, base=[*old.base, *merged], recent=[])
+            touched = self._opened(near=self._read(old.recent)).base if partitioning else []
+            rows = self._read([*touched, *old.recent])
+            merged = self._write(rows, "snapshot", old.last_batch, partitioning)
+            self._commit(old, base=[*sorted({*old.base} - {*touched}), *merged], recent=[])
 
 
 class KeyedTable(_BatchFolders):
     """A table with one row per key, kept as a base and changes of which the newest wins.
 
-    A ``partition`` number must depend on the keys alone.
+    It can be read as of any batch since its base. Its partitions must depend on the keys alone.
     """
 
     def __init__(
@@ -146,13 +191,15 @@ class KeyedTable(_BatchFolders):
         path: str,
         schema: str,
         keys: Sequence[str],
-        partition: Column | None = None,
+        partitioning: Partitioning | None = None,
     ):
-        super().__init__(spark, path, f"{schema}, {DELETED} boolean", keys, partition)
+        super().__init__(spark, path, f"{schema}, {DELETED} boolean", keys, partitioning)
         self.keys = list(keys)
 
-    def initialize(self, rows: DataFrame) -> None:
-        """Write the base, unless there is one."""
+    def initialize(self, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
+        """Write the base as batch 0, unless there is one; optionally in other partitions."""
+        if partitioning and self.last_batch() < 0:
+            self._known = self._known._replace(partitioning=partitioning._asdict())
         self.merge(rows, batch=0)
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
@@ -160,51 +207,99 @@ class KeyedTable(_BatchFolders):
 
         A given ``batch`` number is written at most once.
         """
+        old = self._manifest()
+        batch = old.last_batch + 1 if batch is None else batch
+        if batch <= old.last_batch:
+            return
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        self._append(changes, batch, first_is_base=True)
+        names = self._write(changes, "batch", batch, self.partitioning)
+        if old.last_batch < 0:
+            self._commit(old, last_batch=batch, base=names, base_batch=batch)
+        else:
+            self._commit(old, last_batch=batch, recent=[*old.recent, *names])
+
+    def readable_batches(self) -> range:
+        """The batches as of which the table can still be read."""
+        manifest = self._manifest()
+        oldest = max([manifest.base_batch, *map(_batch_of, manifest.base)])
+        return range(oldest, manifest.last_batch + 1)
 
-    def read(self, near: DataFrame | None = None, onward: bool = False) -> DataFrame:
-        """The rows as of now: all, or those in the partitions where the rows ``near`` belong.
+    def read(
+        self, near: DataFrame | None = None, onward: bool = False, batch: int | None = None
+    ) -> DataFrame:
+        """The rows as of a ``batch``, or of now: all, or those in the partitions ``near`` others.
 
-        ``onward`` adds every partition with a greater number than one of these.
+        ``onward`` adds the later partitions of the same ticker buckets.
         """
-        manifest = self._manifest()
-        base, recent = manifest.base, manifest.recent
-        if near is not None and self.partition is not None and (base or recent):
-            numbers = near.select(self.partition.alias(_PARTITION)).dropna().distinct().collect()
-            wanted = {str(number) for (number,) in numbers}
-            if onward and numbers:
-                stored, (first,) = map(_partition_of, [*base, *recent]), min(numbers)
-                wanted = {number for number in stored if int(number) >= first}
-            base, recent = _within(base, wanted), _within(recent, wanted)
-        return self._current(base, recent).drop(BATCH, DELETED)
-
-    def compact(self) -> None:
-        """Fold the changes into the base, rewriting only the partitions that have any."""
+        if batch is not None:
+            self._check_readable(batch)
+        manifest = self._opened(near, onward)
+        recent = [name for name in manifest.recent if batch is None or _batch_of(name) <= batch]
+        return self._current(manifest.base, recent).drop(BATCH, DELETED)
+
+    def changes_after(self, batch: int) -> DataFrame:
+        """Per key, the newest row that a later batch set or ``DELETED``; the base stays closed."""
+        self._check_readable(batch)
+        later = [name for name in self._manifest().recent if _batch_of(name) > batch]
+        return self._newest(later).drop(BATCH)
+
+    def compact(self, keep: int = 1) -> None:
+        """Fold changes into the base, so that only the newest ``keep`` batches can be read as of.
+
+        Only the partitions that have such changes are rewritten.
+        """
+        if keep < 1:
+            raise ValueError("the newest state is always kept")
+        old = self._manifest()
+        through = old.last_batch - keep + 1
+        if through > old.base_batch:
+            folded = [name for name in old.recent if _batch_of(name) <= through]
+            changed = _within(old.base, set(map(_partition_of, folded)))
+            rows = self._current(changed, folded)
+            merged = self._write(rows, "snapshot", through, self.partitioning) if folded else []
+            base = [*sorted({*old.base} - {*changed}), *merged]
+            self._commit(old, base=base, recent=old.recent[len(folded) :], base_batch=through)
+
+    def repartition(self, partitioning: Partitioning) -> None:
+        """Rewrite the newest state in other partitions, once the table has outgrown its own."""
         old = self._manifest()
-        if old.recent:
-            changed = _within(old.base, set(map(_partition_of, old.recent)))
-            merged = self._write(self._current(changed, old.recent), "snapshot", old.last_batch)
-            self._commit(old, base=[*sorted(set(old.base) - set(changed)), *merged], recent=[])
+        if old.last_batch < 0:
+            raise UnknownVersion(f"{self.folder.path} has not been written yet")
+        rows, recorded = self._current(old.base, old.recent), partitioning._asdict()
+        base = self._write(rows, "snapshot", old.last_batch, partitioning)
+        self._commit(old, base=base, recent=[], base_batch=old.last_batch, partitioning=recorded)
+
+    def _check_readable(self, batch: int) -> None:
+        if batch not in (kept := self.readable_batches()):
+            state = "has expired" if batch < kept.start else "has not been written"
+            raise UnknownVersion(f"version {batch} of {self.folder.path} {state}")
 
     def _current(self, base: Sequence[str], recent: Sequence[str]) -> DataFrame:
-        rows = self._read(base)
+        """Partitions without changes bypass the join, however large the changes of others are."""
+        changed = _within(base, set(map(_partition_of, recent)))
+        rows = self._read(sorted({*base} - {*changed}))
         if recent:
-            changes = self._read(recent)
-            overlap = len(set(map(_partition_of, recent))) < len(recent)
-            rows = rows.join(changes, self.keys, "left_anti").select(*changes.columns)
-            rows = rows.union(self._newest(changes) if overlap else changes)
+            survivors = self._read(changed).join(self._read(recent), self.keys, "left_anti")
+            rows = rows.unionByName(survivors).unionByName(self._newest(recent))
         return rows.where(~F.col(DELETED))
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _newest(self, names: Sequence[str]) -> DataFrame:
+        changes = self._read(names)
+        if len(set(map(_partition_of, names))) == len(names):
+            return changes
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def _partition_of(name: str) -> str:
-    return name.partition("=")[2]
+def _batch_of(name: str) -> int:
+    return int(name.split("-")[1])
+
+
+def _partition_of(name: str) -> int | None:
+    number = name.partition("=")[2]
+    return int(number) if number else None
 
 
-def _within(names: Sequence[str], partitions: set[str]) -> list[str]:
+def _within(names: Sequence[str], partitions: set[int | None]) -> list[str]:
     return [name for name in names if _partition_of(name) in partitions]

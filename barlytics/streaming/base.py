@@ -65,7 +65,11 @@ class LiveJob(ABC):
 
 
 def compact_periodically(batch: int, *tables: AppendTable | KeyedTable) -> None:
-    """Merge each table's many small batches now and then, so that reads open few files."""
+    """Merge each table's many small batches now and then, so that reads open few files.
+
+    What one compaction replaces is freed at the next, which gives readers time to finish.
+    """
     if (batch + 1) % BATCHES_PER_COMPACTION == 0:
         for table in tables:
+            table.release()
             table.compact()

@@ -16,7 +16,8 @@ from barlytics.operators.resample import roll_up
 from barlytics.paths import Location
 from barlytics.plans.maintenance_sql import BAR_STORE_UPSERT
 from barlytics.scratch import stage
-from barlytics.sources.store import DELETED, AppendTable, KeyedTable, by_month
+from barlytics.sources.partitioning import by_month
+from barlytics.sources.store import DELETED, AppendTable, KeyedTable
 from barlytics.sources.tables import read_table, write_table
 from tests.support import assert_same_rows, bars_frame, files_under, frame, run_sql, task_rows
 
