@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.jobs.refresh import BarStore
 from barlytics.operators.cleaning import closing_bars, valid_bars, valid_series
 from barlytics.operators.series import Series
 from barlytics.paths import Location
 from barlytics.scratch import scratch_path
 from barlytics.settings import BAR_VALUES, BASKET
+from barlytics.sources.partitioning import Partitioning
 from barlytics.sources.tables import read_table
 
 
@@ -40,3 +42,12 @@ def basket_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """``<output_dir>/<name>``, or a scratch path if no folder is given."""
     return (Location(spark, output_dir) / name).path if output_dir else scratch_path(spark, name)
+
+
+def stored_history(spark: SparkSession, data_dir: str, output_dir: str | None) -> BarStore:
+    """The bar store in the output folder, loaded with the clean bars if it is new."""
+    loaded = loaded_bars(spark, data_dir)
+    store = BarStore(spark, output_path(spark, output_dir, "bar_store"))
+    if not store.versions():
+        store.initialize(valid_bars(loaded), Partitioning.sized_for(loaded))
+    return store

@@ -54,3 +54,24 @@ FEATURES_REFRESH = sql.statement(
     JOIN (SELECT ticker, min(ts)::DATE AS refresh_date FROM deciding GROUP BY ALL) USING (ticker)
     WHERE ts >= refresh_date""",
 )
+
+FEATURE_OUTPUTS_RENEWAL = sql.statement(
+    sql.MERGED,
+    sql.stacked("old", "clean"),
+    sql.features("merged"),
+    """stale AS (
+        SELECT ticker
+        FROM ((FROM clean EXCEPT FROM merged) UNION (FROM merged EXCEPT FROM clean)))""",
+    "earlier AS (SELECT ticker, timeframe, count(*) AS rows_before FROM old GROUP BY ALL)",
+    """later AS (
+        SELECT ticker, timeframe, count(*) AS rows_after, count(*) FILTER (market_pulse) AS pulses,
+            max(ts) AS last_ts, arg_max(close, ts) AS last_close,
+            arg_max_null(ema_200, ts) AS last_ema_200, arg_max_null(vwap, ts) AS last_vwap
+        FROM features GROUP BY ALL)""",
+    """SELECT ticker, timeframe,
+        CASE WHEN ticker NOT IN (FROM stale) THEN 'kept' WHEN rows_before IS NULL THEN 'added'
+            WHEN rows_after IS NULL THEN 'removed' ELSE 'renewed' END AS status,
+        coalesce(rows_before, 0) AS rows_before, coalesce(rows_after, 0) AS rows_after,
+        coalesce(pulses, 0) AS pulse_rows, last_ts, last_close, last_ema_200, last_vwap
+    FROM earlier FULL JOIN later USING (ticker, timeframe)""",
+)
