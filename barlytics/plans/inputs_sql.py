@@ -65,6 +65,14 @@ parsed AS (
     FROM fields)"""
 
 
+def file_bars(name: str) -> str:
+    """The bars of the raw lines, one per ticker and time."""
+    return f"""{PARSED_LINES}, {name} AS MATERIALIZED (
+        SELECT ticker, ts, open, high, low, close, volume FROM parsed WHERE len(f) = 6 AND {SOUND}
+        QUALIFY row_number() OVER (
+            PARTITION BY ticker, ts ORDER BY (volume, open, high, low, close) DESC) = 1)"""
+
+
 def slot(minutes: int | str = 5, ts: str = "ts") -> str:
     return f"time_bucket(to_minutes({minutes}), {ts})"
 
