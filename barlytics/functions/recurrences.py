@@ -117,6 +117,11 @@ class ParabolicSar(Recurrence):
         self.limit = limit
 
     def advance(self, state, highs, lows):
+        levels, turns, _ = self._walk(state, highs, lows)
+        return levels, turns
+
+    def _walk(self, state, highs, lows):
+        """The levels and turns, and by index the stops that the reversing bars broke through."""
         step, limit = self.step, self.limit
         sar, extreme, factor, rising, has_reversed = state[:5].tolist()
         all_highs, all_lows = np.append(state[5:7], highs), np.append(state[7:9], lows)
@@ -128,13 +133,14 @@ class ParabolicSar(Recurrence):
             _, (extreme, sar, _, _) = next(bars)
             factor = step
 
-        levels, turns = [nan] * len(highs), np.full(len(highs), nan)
+        levels, turns, broken = [nan] * len(highs), np.full(len(highs), nan), {}
         for index, (high, low, floor, cap) in bars:
             sar += factor * (extreme - sar)
             if rising:
                 if cap < sar:
                     sar = cap
                 if low < sar:
+                    broken[index] = sar
                     sar, extreme, factor, rising, turns[index] = extreme, low, step, False, -1
                 elif high > extreme:
                     extreme, factor = high, min(factor + step, limit)
@@ -142,6 +148,7 @@ class ParabolicSar(Recurrence):
                 if floor > sar:
                     sar = floor
                 if high > sar:
+                    broken[index] = sar
                     sar, extreme, factor, rising, turns[index] = extreme, high, step, True, 1
                 elif low < extreme:
                     extreme, factor = low, min(factor + step, limit)
@@ -150,7 +157,29 @@ class ParabolicSar(Recurrence):
         reversed_before = np.logical_or.accumulate(np.append(has_reversed > 0, ~np.isnan(turns)))
         state[:5] = sar, extreme, factor, rising, reversed_before[-1]
         state[5:7], state[7:9] = all_highs[-2:], all_lows[-2:]
-        return np.where(reversed_before[:-1], levels, nan), turns
+        return np.where(reversed_before[:-1], levels, nan), turns, broken
+
+
+class SarOutlook(ParabolicSar):
+    """What a bar's SAR depends on besides its own range; null while there is no SAR.
+
+    The level is ``sar_stop``, unless the bar breaks through that against the ``sar_direction``
+    (1 or -1). It is then ``sar_extreme``.
+    """
+
+    outputs = ("sar_stop", "sar_direction", "sar_extreme")
+
+    def advance(self, state, highs, lows):
+        extreme, direction = state[1], 1 if state[3] else -1
+        stops, turns, broken = self._walk(state, highs, lows)
+        is_known = ~np.isnan(stops)
+        stops[list(broken)] = list(broken.values())
+        turned = pd.Series(np.append(direction, turns))
+        directions = turned.ffill().to_numpy()
+        reached = np.append(extreme, np.where(directions[1:] > 0, highs, lows)) * directions
+        extremes = pd.Series(reached).groupby(turned.notna().cumsum()).cummax() * directions
+        columns = stops, directions[:-1], extremes.to_numpy()[:-1]
+        return [np.where(is_known, column, nan) for column in columns]
 
 
 class TrailingMoments(Recurrence):
