@@ -9,18 +9,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.jobs import batch
+from barlytics.jobs import reconcile as reconciliation
 from barlytics.paths import Location
-from barlytics.plans import bars, basket, indicators, maintenance, market, models, patterns, signals
+from barlytics.plans import (
+    bars,
+    basket,
+    history,
+    indicators,
+    maintenance,
+    market,
+    models,
+    patterns,
+    research,
+    signals,
+)
 from barlytics.session import local_session
-from barlytics.sources.tables import write_table
+from barlytics.sources.bar_files import read_bar_files
+from barlytics.sources.tables import BAR_SCHEMA, write_table
 from barlytics.streaming.revisions import FileIngest
 
+_PLANS = bars, indicators, patterns, basket, signals, market, research, models, maintenance, history
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`barlytics.plans`."""
     return {
         name: function
-        for module in (bars, indicators, patterns, basket, signals, market, models, maintenance)
+        for module in _PLANS
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -30,7 +45,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the basket sheet and each ticker's feature sheet from raw files."""
-    batch.run_batch(spark, options.data, options.output, options.tickers_per_wave)
+    batch.run_batch(spark, options.data, options.output, options.tickers_per_wave, options.renew)
 
 
 def trend_sheets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -43,6 +58,14 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     batch.ingest_bar_files(spark, options.data, options.output)
 
 
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare raw files with a Parquet table of bars; write the breaks and daily findings."""
+    stored = spark.read.schema(BAR_SCHEMA).parquet(Location(spark, options.stored).literal)
+    delivered, output = read_bar_files(spark, options.data), Location(spark, options.output)
+    findings = reconciliation.reconcile(stored, delivered, (output / "breaks").path)
+    write_table(findings, (output / "daily_findings").path)
+
+
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add raw files to a stored bar table as they arrive."""
     FileIngest(spark, options.output).watch(options.data, options.every).awaitTermination()
@@ -69,9 +92,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    add(run).add_argument("--tickers-per-wave", type=int, default=batch.TICKERS_PER_WAVE)
+    batch_run = add(run)
+    batch_run.add_argument("--tickers-per-wave", type=int, default=batch.TICKERS_PER_WAVE)
+    batch_run.add_argument("--renew", action="store_true", help="replace finished feature sheets")
     add(trend_sheets)
     add(ingest)
+    add(reconcile, stored={"help": "the table to compare with, as ingest writes it"})
     add(watch).add_argument("--every", help="keep polling, at an interval such as '30 seconds'")
     add(query, name={"choices": named_queries(), "metavar": "name", "help": "see the list command"})
     commands.add_parser("list", help="List the named queries.").set_defaults(action=None)
