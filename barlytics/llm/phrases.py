@@ -45,7 +45,7 @@ _NORMAL_FORM = bytes.maketrans(
 # Knuth's 64-bit multiplier. It is odd, so its powers can be divided out modulo 2**64.
 _BASE = 6364136223846793005
 _BUCKET_ENTRIES = 2**20
-_BUCKETS_PER_PARTITION = 8
+_BUCKETS_PER_CORE = 8
 _BLOCK_SCHEMA = "lang string, n_words bigint, vocabulary binary, numbers binary"
 _POINTER_SCHEMA = "block bigint, pointers binary, counts binary"
 
@@ -89,8 +89,9 @@ def _count_phrases(documents: DataFrame, counting: Counting) -> DataFrame:
         .withColumn("block", F.monotonically_increasing_id())
     )
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(words / _BUCKET_ENTRIES), partitions * _BUCKETS_PER_PARTITION)
+    # Each block sends a row to each bucket, so there are no more than memory and cores call for.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(words / _BUCKET_ENTRIES), cores * _BUCKETS_PER_CORE)
 
     def keep_frequent(bucket: pa.Table) -> pa.Table:
         return _frequent_entries(bucket, counting.min_count)
