@@ -84,6 +84,15 @@ class Location:
         """Names of the folders directly inside this folder, which must exist."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
+    def walk(self, skipping: tuple[str, ...] = ()) -> Iterator[tuple[str, int]]:
+        """The relative path and size of each file below, but for folders with some prefixes."""
+        for entry in self._entries():
+            name = entry.getPath().getName()
+            if entry.isFile():
+                yield name, entry.getLen()
+            elif not name.startswith(skipping):
+                yield from ((f"{name}/{path}", size) for path, size in (self / name).walk(skipping))
+
     def finished_folders(self, glob: str) -> list[str]:
         """The relative paths that match a ``glob`` and are folders written to the end."""
         pattern = Location(self.spark, self.literal) / glob / FINISHED_MARKER
