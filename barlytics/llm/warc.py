@@ -3,7 +3,7 @@
 import base64
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
@@ -18,19 +18,25 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from barlytics.llm import warc_format
 from barlytics.llm.arrays import small_batches
 from barlytics.llm.frames import text_or_empty
-from barlytics.llm.warc_format import MAX_RECORD_BYTES, ArchiveError, Record
-from barlytics.paths import Location
-from barlytics.scratch import broadcast_if_small, stage, temporary_scratch
+from barlytics.llm.warc_format import MAX_RECORD_BYTES, ArchiveError, FileBytes, Frames, Record
+from barlytics.paths import WRITE_MARKER_OPTION, Location
+from barlytics.scratch import broadcast_if_small, scratch_path, stage, temporary_scratch
+from barlytics.sources.direct import DirectFolder
 
 SUFFIX = ".warc.zst"
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 2**25
+SPLIT_BYTES = 2**26
 
+# The folders in which unfinished writes lie, and the paths that Spark's readers skip or fail on.
+_WORK_FOLDERS = ("_temporary", "_drafts-", "_unfinished-")
+_AWKWARD = re.compile(r"(^|/)[._]|:")
 _BATCH_BYTES = 2**20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
+_RUN_SCHEMA = pa.schema({"name": pa.string()} | dict.fromkeys(Frames._fields, pa.int64()))
 _RECORD_SCHEMA = pa.schema(
     {
         "archive": pa.string(),
@@ -45,7 +51,11 @@ _RECORD_SCHEMA = pa.schema(
 
 
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """One row per record of the ``.warc.zst`` files at or below ``path``.
 
@@ -55,12 +65,21 @@ def read_archives(
     ``max_record_bytes`` fails the job, or, unless ``strict``, gives a row with an ``error``. An
     empty file or folder has no rows.
 
-    A task holds a compressed archive in memory, so that must be below 2 GB; records are streamed.
+    Files are read whatever their names. One of over ``split_bytes`` is shared among tasks, which
+    hold a frame at a time. That takes a file system that :mod:`barlytics.sources.direct` can open;
+    on any other, a task holds a whole archive, and one of over 2 GB fails the job.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.option("pathGlobFilter", f"*{SUFFIX}").load(Location(spark, path).literal)
-    decode = partial(_decode_archives, strict, max_record_bytes)
-    return files.select("path", "content").mapInArrow(decode, from_arrow_schema(_RECORD_SCHEMA))
+    root, decode = Location(spark, path), partial(_decode, strict, max_record_bytes)
+    if root.is_file():
+        root, sizes = root.parent, {path.rpartition("/")[2]: root.size()}
+    else:
+        sizes = {name: size for name, size in root.walk(_WORK_FOLDERS) if name.endswith(SUFFIX)}
+    direct = DirectFolder.of(root)
+    split = {n for n in sizes if direct and (sizes[n] > split_bytes or _AWKWARD.search(n))}
+    records = _read_whole(root, sorted(sizes.keys() - split), decode)
+    if split:
+        records = records.union(_read_split(spark, direct, sorted(split), split_bytes, decode))
+    return records
 
 
 def write_archives(
@@ -72,6 +91,8 @@ def write_archives(
 ) -> None:
     """Write a record for every ``page_id, url, html`` into archives in a new folder.
 
+    The folder appears whole or not at all, so a stopped write can run again; a finished one stays.
+
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest id is stored as a
     ``response``, and the others ``revisit`` it. The id goes into the ``WARC-Page-ID`` header.
 
@@ -94,7 +115,8 @@ def write_archives(
         .drop("copies")
     )
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    with temporary_scratch(pages.sparkSession):
+
+    def write(draft: str) -> None:
         # Staged, because Spark cannot split a hot key in a join that directly follows an aggregate.
         archives = (
             captures.join(broadcast_if_small(stage(responses)), "digest", "left")
@@ -102,8 +124,12 @@ def write_archives(
             .select(F.col("archive").cast("string"))
         )
         # The text writer copies bytes as they are, and commits a task's files once despite retries.
-        archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
-    _name_archives(Location(pages.sparkSession, folder))
+        writer = archives.write.option("maxRecordsPerFile", 1).option(WRITE_MARKER_OPTION, False)
+        writer.text(draft, compression="none", lineSep="\n")
+        _name_archives(Location(pages.sparkSession, draft))
+
+    with temporary_scratch(pages.sparkSession):
+        Location(pages.sparkSession, folder).write_once(write)
 
 
 def _name_archives(folder: Location) -> None:
@@ -114,21 +140,65 @@ def _name_archives(folder: Location) -> None:
         list(pool.map(rename, [name for name in folder.file_names() if name.endswith(".txt")]))
 
 
-def _decode_archives(
-    strict: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
+def _read_whole(root: Location, names: list[str], decode: Callable) -> DataFrame:
+    """The records of archives that Spark loads; those it would skip are read from copies."""
+    spark, files, originals = root.spark, [], {}
+    for name in names:
+        files.append(root / name)
+        if _AWKWARD.search(name):
+            files[-1] = Location(spark, scratch_path(spark, "archive"))
+            originals[files[-1].path.rpartition("/")[2]] = (root / name).path
+            (root / name).copy_to(files[-1])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                path = originals.get(path.rpartition("/")[2], path)
+                yield from decode(path, memoryview(content.as_buffer()).cast("B"))
+
+    loaded = spark.read.load([file.literal for file in files], "binaryFile")
+    return loaded.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
+
+
+def _read_split(
+    spark: SparkSession, folder: DirectFolder, names: list[str], size: int, decode: Callable
+) -> DataFrame:
+    """One task per archive walks its headers, and then one decodes each run of frames."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+            with folder.open(name) as file:
+                runs = warc_format.split_frames(FileBytes(file), size)
+                rows = [{"name": name} | run._asdict() for run in runs]
+            yield pa.RecordBatch.from_pylist(rows, _RUN_SCHEMA)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, *run in (row.values() for batch in batches for row in batch.to_pylist()):
+            with folder.open(name) as file:
+                yield from decode(f"{folder.uri}/{name}", FileBytes(file), Frames(*run))
+
+    archives = spark.createDataFrame(pa.table({"name": names})).repartition(len(names))
+    runs = stage(archives.mapInArrow(split, from_arrow_schema(_RUN_SCHEMA)))
+    return runs.repartition(runs.count()).mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
+
+
+def _decode(
+    strict: bool,
+    max_record_bytes: int,
+    path: str,
+    archive: warc_format.Archive,
+    frames: Frames | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+    held, size = [], 0
+    for record in warc_format.read_records(archive, max_record_bytes, frames):
+        if strict and record.error:
+            raise ArchiveError(f"{path}, at byte {record.offset}: {record.error}")
+        held.append(record)
+        if (size := size + record.length + len(record.payload or b"")) >= _BATCH_BYTES:
+            yield _record_batch(path, held)
             held, size = [], 0
-            for record in warc_format.read_records(content.as_buffer(), max_record_bytes):
-                if strict and record.error:
-                    raise ArchiveError(f"{path}, at byte {record.offset}: {record.error}")
-                held.append(record)
-                if (size := size + record.length + len(record.payload or b"")) >= _BATCH_BYTES:
-                    yield _record_batch(path, held)
-                    held, size = [], 0
-            if held:
-                yield _record_batch(path, held)
+    if held:
+        yield _record_batch(path, held)
 
 
 def _record_batch(path: str, records: list[Record]) -> pa.RecordBatch:

@@ -7,10 +7,11 @@ frames are extensions, which readers pass over.
 
 import base64
 import hashlib
+import os
 import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -19,6 +20,7 @@ MAX_RECORD_BYTES = 2**30
 # Magic numbers: of a data frame, of the first of the 16 skippable frames, and of the dictionary's.
 _DATA_MAGIC, _SKIPPABLE_MAGIC, _DICTIONARY_MAGIC = 0xFD2FB528, 0x184D2A50, 0x184D2A5D
 _REPEATED_BYTE_BLOCK = 1
+_MAX_FRAME_HEADER_BYTES = 18
 _DICTIONARY_BYTES = 2**15
 _BLANK_LINE = b"\r\n\r\n"
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
@@ -58,19 +60,65 @@ class Record(NamedTuple):
     error: str | None = None
 
 
-def read_records(archive: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """Decode an archive. A bad record spoils only itself, but broken framing ends the archive."""
-    data, offset, decoder = memoryview(archive).cast("B"), 0, zstandard.ZstdDecompressor()
-    while offset < len(data):
+class Frames(NamedTuple):
+    """A run of whole frames, and the offset of the dictionary that is in force at its start."""
+
+    start: int
+    stop: int
+    dictionary_at: int | None = None
+
+
+class FileBytes:
+    """A seekable file that is sliced like bytes, so that only the slices are in memory."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._size = file, file.seek(0, os.SEEK_END)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        self._file.seek(part.start)
+        return self._file.read(part.stop - part.start)
+
+
+Archive = bytes | memoryview | FileBytes
+
+
+def split_frames(archive: Archive, size: int) -> Iterator[Frames]:
+    """Runs of about ``size`` bytes that can be decoded apart, found from headers alone."""
+    run, offset, dictionary_at = Frames(0, len(archive)), 0, None
+    while run.start + size < len(archive) and offset < len(archive):
+        if offset - run.start >= size:
+            yield run._replace(stop=offset)
+            run = Frames(offset, len(archive), dictionary_at)
+        try:
+            magic, length = _measure_frame(archive, offset)
+        except (ArchiveError, zstandard.ZstdError):
+            # The damage stays in the last run, whose reader reports it.
+            break
+        dictionary_at = offset if magic == _DICTIONARY_MAGIC else dictionary_at
+        offset += length
+    yield run
+
+
+def read_records(
+    archive: Archive, max_record_bytes: int = MAX_RECORD_BYTES, frames: Frames | None = None
+) -> Iterator[Record]:
+    """Decode some frames, or all. A bad record spoils only itself, but broken framing the rest."""
+    offset, stop, dictionary_at = frames or Frames(0, len(archive))
+    decoder = None
+    while offset < stop:
         try:
-            magic, length = _measure_frame(data[offset:])
-            frame = data[offset : offset + length]
+            magic, length = _measure_frame(archive, offset)
             if magic == _DICTIONARY_MAGIC:
-                decoder = _decoder_for(frame[8:], max_record_bytes)
+                dictionary_at, decoder = offset, None
+            decoder = decoder or _decoder_for(archive, dictionary_at, max_record_bytes)
         except (ArchiveError, zstandard.ZstdError) as error:
-            yield Record(offset, len(data) - offset, error=str(error))
+            yield Record(offset, stop - offset, error=str(error))
             return
         if magic == _DATA_MAGIC:
+            frame = archive[offset : offset + length]
             try:
                 yield Record(offset, length, *_parse(_inflate(frame, decoder, max_record_bytes)))
             except (ArchiveError, zstandard.ZstdError) as error:
@@ -101,38 +149,43 @@ def extension_header(size: int) -> bytes:
     return struct.pack("<II", _SKIPPABLE_MAGIC, size)
 
 
-def _measure_frame(data: memoryview) -> tuple[int, int]:
-    """The magic number and length of the first frame, from its block headers alone."""
-    magic = _number(data, 0, 4)
+def _measure_frame(data: Archive, offset: int) -> tuple[int, int]:
+    """The magic number and length of the frame at an offset, from its block headers alone."""
+    magic = _number(data, offset, 4)
     if magic & ~0xF == _SKIPPABLE_MAGIC:
-        length = 8 + _number(data, 4, 4)
+        length = 8 + _number(data, offset + 4, 4)
     elif magic == _DATA_MAGIC:
-        length, is_last = zstandard.frame_header_size(data), False
+        head = data[offset : offset + _MAX_FRAME_HEADER_BYTES]
+        length, is_last = zstandard.frame_header_size(head), False
         while not is_last:
-            header = _number(data, length, 3)
+            header = _number(data, offset + length, 3)
             is_last, kind, size = header & 1, header >> 1 & 3, header >> 3
             length += 3 + (1 if kind == _REPEATED_BYTE_BLOCK else size)
-        length += 4 * zstandard.get_frame_parameters(data).has_checksum
+        length += 4 * zstandard.get_frame_parameters(head).has_checksum
     else:
         raise ArchiveError("no Zstandard frame starts here")
-    if length > len(data):
+    if offset + length > len(data):
         raise ArchiveError("the archive ends inside a frame")
     return magic, length
 
 
-def _number(data: memoryview, offset: int, size: int) -> int:
+def _number(data: Archive, offset: int, size: int) -> int:
     if offset + size > len(data):
         raise ArchiveError("the archive ends inside a frame")
     return int.from_bytes(data[offset : offset + size], "little")
 
 
-def _decoder_for(dictionary: memoryview, max_bytes: int) -> zstandard.ZstdDecompressor:
+def _decoder_for(data: Archive, offset: int | None, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """A decoder with the dictionary in the frame at an offset, if there is one."""
+    if offset is None:
+        return zstandard.ZstdDecompressor()
+    dictionary = data[offset + 8 : offset + _measure_frame(data, offset)[1]]
     if _number(dictionary, 0, 4) == _DATA_MAGIC:
         dictionary = _inflate(dictionary, zstandard.ZstdDecompressor(), max_bytes)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(dictionary)))
 
 
-def _inflate(frame: memoryview, decoder: zstandard.ZstdDecompressor, max_bytes: int) -> bytes:
+def _inflate(frame: bytes, decoder: zstandard.ZstdDecompressor, max_bytes: int) -> bytes:
     if 0 <= zstandard.frame_content_size(frame) <= max_bytes:
         return decoder.decompress(frame)
     content = bytearray()

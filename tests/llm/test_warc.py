@@ -11,11 +11,13 @@ import zstandard
 from pyspark.errors import PythonException
 
 from barlytics import scratch
+from barlytics.llm import warc
 from barlytics.llm.queries import archive_round_trip
 from barlytics.llm.warc import read_archives, write_archives
 from barlytics.llm.warc_format import read_records
+from barlytics.sources.direct import DirectFolder
 from tests.llm.plain import prose
-from tests.support import frame
+from tests.support import failing_once, frame
 
 PAGES = "page_id bigint, url string, html string, digest string, payload bigint"
 RECORD = (
@@ -145,3 +147,39 @@ def test_damage_fails_a_strict_read_only(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, [], PAGES), str(tmp_path / "crawl"))
     assert read_archives(spark, str(tmp_path / "crawl")).collect() == []
+
+
+@pytest.mark.parametrize("opens_directly", [True, False])
+def test_archives_are_read_whatever_their_names(spark, tmp_path, monkeypatch, opens_directly):
+    if not opens_directly:
+        monkeypatch.setattr(DirectFolder, "of", lambda folder: None)
+    names = [f"{name}.warc.zst" for name in (".b", "10:30", "_a", "_old/c", "d[1]")]
+    for name in *names, "_drafts-1/draft/unfinished.warc.zst":
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(zstandard.compress(RECORD))
+    archives = [row.archive for row in read_archives(spark, str(tmp_path)).collect()]
+    assert sorted(path.partition(f"{tmp_path.name}/")[2] for path in archives) == names
+    assert read_archives(spark, str(tmp_path / "_a.warc.zst")).count() == 1
+
+
+def test_a_large_archive_is_shared_among_tasks(spark, tmp_path):
+    pages = frame(spark, [(n, "", prose(n, 150), "", 0) for n in range(200)], PAGES)
+    write_archives(pages.repartition(2), str(tmp_path / "crawl"))
+    # Two archives with their own dictionaries, end to end, and a frame that is cut short.
+    parts = [path.read_bytes() for path in tmp_path.glob("crawl/*.zst")]
+    (joined := tmp_path / "joined.warc.zst").write_bytes(b"".join(parts) + parts[0][:20])
+    whole, split = (read_archives(spark, str(joined), False, split_bytes=n) for n in (10**9, 9000))
+    records = whole.drop("archive").collect()
+    assert [record.error is None for record in records] == [True] * 200 + [False]
+    assert sorted(split.drop("archive").collect()) == records
+    assert split.selectExpr("spark_partition_id()").distinct().count() > 5
+
+
+def test_a_write_stopped_before_its_renames_can_run_again(spark, tmp_path):
+    pages, folder = frame(spark, [(1, "", "text", "", 0)], PAGES), tmp_path / "crawl"
+    with failing_once(warc, "_name_archives"), pytest.raises(InterruptedError):
+        write_archives(pages, str(folder))
+    assert not folder.exists()
+    for _ in range(2):
+        write_archives(pages, str(folder))
+    assert read_archives(spark, str(tmp_path)).count() == 1
