@@ -3,58 +3,129 @@
 The bound and the traversal follow Curtin and Ram, *Dual-tree Fast Exact Max-Kernel Search* (2014).
 """
 
+from __future__ import annotations
+
+import io
 from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from dataclasses import dataclass, fields
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from barlytics.llm.arrays import equal_runs, offsets_of, ranges
 
 LEAF_POINTS = 96
-MAX_CHILDREN = 16
+# The ratio between the scales of two levels, as Beygelzimer, Kakade and Langford (2006) use it.
+BASE = 1.3
+# Scores beyond 64 bits are cut off at plus or minus this.
+SCORE_LIMIT = 2**63 - 1
 
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE = -(2**63)
 _ROUNDING = 1e-9
+_CENTRES_AT_ONCE = 256
+_CELLS_AT_ONCE = 2**21
+_SCORED_ROWS, _SCORED_COLUMNS = 256, 4096
 
 
+@dataclass
 class CoverTree:
     """Nested balls over integer vectors. Node 0 is the root; a node is a range of the points.
 
     A ball's centre is its first point, and also the centre of its first child. The children cover
-    it at half its radius, and their centres are further apart than that. Where this would take too
-    many children, as in high dimensions, the scale stops at what the allowed number can reach.
+    it at its radius over ``BASE``, and their centres are further apart than that. A ball with few
+    points, or only equal ones, is a leaf.
     """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_points: int = LEAF_POINTS):
-        order, spans, radii, first_children = np.arange(len(ids)), [(0, len(ids))], [], []
-        while len(radii) < len(spans):
-            start, stop = spans[len(radii)]
-            members = points[order[start:stop]].astype(float)
-            distances = _distances(members, 0)
-            radii.append(distances.max())
-            first_children.append(len(spans))
-            if len(members) > leaf_points and radii[-1] > 0:
-                allowed = min(MAX_CHILDREN, 2 * len(members) // leaf_points)
-                owners, distances = _cover(members, distances, allowed)
-                order[start:stop] = order[start:stop][np.lexsort((distances, owners))]
-                spans += pairwise(start + offsets_of(np.bincount(owners)))
-
-        self.ids, self.points, self.floats = ids[order], points[order], points[order].astype(float)
-        self.starts, self.stops = np.array(spans).T
-        self.radii, self.centres = np.array(radii), self.floats[self.starts]
-        self.norms = np.linalg.norm(self.centres, axis=1)
-        self._child_bounds = np.array([*first_children, len(spans)])
-        self.is_leaf = np.diff(self._child_bounds) == 0
+    ids: np.ndarray
+    points: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    radii: np.ndarray
+    child_bounds: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, points: np.ndarray, leaf_points: int = LEAF_POINTS) -> Self:
+        order, floats = np.argsort(ids), points.astype(float)
+        nodes, child_bounds = [(0, len(ids), _lengths(floats - floats[order[0]]).max())], []
+        for start, stop, radius in nodes:
+            child_bounds.append(len(nodes))
+            if stop - start > leaf_points and radius > 0:
+                owners, distances = _cover(floats[order[start:stop]], radius / BASE)
+                by_child = np.lexsort((distances, owners))
+                order[start:stop] = order[start:stop][by_child]
+                firsts, ends = equal_runs(owners[by_child])
+                radii = np.maximum.reduceat(distances[by_child], firsts)
+                nodes += zip((start + firsts).tolist(), (start + ends).tolist(), radii.tolist())
+        columns = map(np.array, (*zip(*nodes), [*child_bounds, len(nodes)]))
+        return cls(ids[order], points[order], *columns)
+
+    def to_bytes(self) -> bytes:
+        arrays = {field.name: getattr(self, field.name) for field in fields(self)}
+        file, lowest = io.BytesIO(), min(self.points.min(initial=-1), ~self.points.max(initial=0))
+        np.savez(file, **arrays | {"points": self.points.astype(np.min_scalar_type(lowest))})
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Self:
+        return cls(**np.load(io.BytesIO(data)))
+
+    @cached_property
+    def floats(self) -> np.ndarray:
+        return self.points.astype(float)
+
+    @cached_property
+    def centres(self) -> np.ndarray:
+        return self.floats[self.starts]
+
+    @cached_property
+    def norms(self) -> np.ndarray:
+        return _lengths(self.centres)
+
+    @cached_property
+    def is_leaf(self) -> np.ndarray:
+        return np.diff(self.child_bounds) == 0
+
+    @cached_property
+    def leaves(self) -> np.ndarray:
+        """In the order of their points, which keeps those of one subtree together."""
+        leaves = np.flatnonzero(self.is_leaf)
+        return leaves[np.argsort(self.starts[leaves])]
 
     def children(self, nodes: np.ndarray | int) -> np.ndarray:
         nodes = np.atleast_1d(nodes)
-        return ranges(self._child_bounds[nodes], self._child_bounds[nodes + 1])
+        return ranges(self.child_bounds[nodes], self.child_bounds[nodes + 1])
 
     def members(self, nodes: np.ndarray | int) -> np.ndarray:
         nodes = np.atleast_1d(nodes)
         return ranges(self.starts[nodes], self.stops[nodes])
 
+    def balls(self, nodes: np.ndarray) -> Balls:
+        return Balls(self.centres[nodes], self.norms[nodes], self.radii[nodes])
+
+    def route(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lead other points down by nearest centres: to which of the ``leaves``, and how close."""
+        floats, reached = points.astype(float), np.zeros(len(points), int)
+        while len(moving := np.flatnonzero(~self.is_leaf[reached])):
+            moving = moving[np.argsort(reached[moving])]
+            for rows in np.split(moving, equal_runs(reached[moving])[0][1:]):
+                children = self.children(reached[rows[0]])
+                reached[rows] = children[_nearest(floats[rows], self.centres[children])[0]]
+        places = self.starts[self.leaves].searchsorted(self.starts[reached])
+        return places, _lengths(floats - self.centres[reached])
+
+
+class Balls(NamedTuple):
+    centres: np.ndarray
+    norms: np.ndarray
+    radii: np.ndarray
+
+    def may_reach(self, others: Balls, scores: np.ndarray) -> np.ndarray:
+        """Which of the others could give some point of one of these balls that ball's score."""
+        reach = np.outer(self.norms + self.radii, others.norms + others.radii) * (1 + _ROUNDING)
+        bounds = self.centres @ others.centres.T + reach - np.outer(self.norms, others.norms)
+        return ((bounds >= scores[:, None]) | (scores[:, None] <= -SCORE_LIMIT)).any(axis=0)
+
 
 class Hits(NamedTuple):
     """Scored pairs, with queries given by their position in the query tree."""
@@ -65,92 +136,135 @@ class Hits(NamedTuple):
 
 
 class DualTreeSearch:
-    """Each query's ``k`` highest scores among points of other ids; ties go to the smaller id."""
+    """Each query's ``k`` highest scores among points of other ids; ties go to the smaller id.
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    ``floors`` are k-th scores known from other data; nothing below them is looked for.
+    """
+
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None
+    ):
         self.queries, self.data, self.k = queries, data, k
         self.scored_pairs = 0
-        self._kth_scores = np.full(len(queries.ids), _NO_SCORE)
-        largest = (queries.norms[0] + queries.radii[0]) * (data.norms[0] + data.radii[0])
-        self._floats_are_exact = largest < 2**52
+        self.kth_scores = np.full(len(queries.ids), _NO_SCORE) if floors is None else floors.copy()
+        self._kth_ids = np.full(len(queries.ids), 2**63 - 1)
 
     def run(self) -> Iterator[Hits]:
-        # A look at a few promising leaves gives every query group a score to prune with.
-        leaves = np.flatnonzero(self.data.is_leaf)
-        for group in np.flatnonzero(self.queries.is_leaf):
-            ranked = self._by_promise(group, leaves)
-            sizes = self.data.stops[ranked] - self.data.starts[ranked]
-            self._scan(group, ranked[offsets_of(sizes)[:-1] <= 2 * self.k])
-        return self._descend(0, np.array([0]))
-
-    def _descend(self, group: int, nodes: np.ndarray) -> Iterator[Hits]:
-        """Go down both trees, always splitting the wider side of a pair that may still matter."""
-        pending = [(group, nodes)]
+        """Go down both trees, always splitting the wider side of a pair that may still matter.
+
+        A query group is one inner node, or some sibling leaves.
+        """
+        queries, data = self.queries, self.data
+        pending = [(np.array([0]), np.array([0]))]
         while pending:
             group, nodes = pending.pop()
-            nodes, is_leaf = self._prune(group, nodes), self.queries.is_leaf[group]
-            wider = self.data.radii[nodes] >= self.queries.radii[group]
-            split = ~self.data.is_leaf[nodes] & (wider | is_leaf)
+            nodes, is_final = self._prune(group, nodes), queries.is_leaf[group[0]]
+            is_wider = data.radii[nodes] >= queries.radii[group[0]]
+            split = ~data.is_leaf[nodes] & (is_wider | is_final)
             if split.any():
-                pending.append((group, np.append(nodes[~split], self.data.children(nodes[split]))))
-            elif is_leaf:
-                yield self._scan(group, self._by_promise(group, nodes))
+                pending.append((group, np.append(nodes[~split], data.children(nodes[split]))))
+            elif is_final:
+                yield from self._scan(group, nodes)
             else:
-                pending += [(child, nodes) for child in self.queries.children(group)]
+                children = queries.children(group)
+                leaves, inner = (children[queries.is_leaf[children] == kind] for kind in (1, 0))
+                pending += [(part, nodes) for part in (*inner[:, None], *self._bundles(leaves))]
 
-    def _prune(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        """The nodes whose ball could reach the worst k-th score of the group's queries."""
-        queries, data = self.queries, self.data
-        centres = data.centres[nodes] @ queries.centres[group]
-        norm, norms = queries.norms[group], data.norms[nodes]
-        reach = (norm + queries.radii[group]) * (norms + data.radii[nodes])
-        worst = self._kth_scores[queries.starts[group] : queries.stops[group]].min()
-        return nodes[centres + reach * (1 + _ROUNDING) - norm * norms >= worst]
-
-    def _by_promise(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        return nodes[np.argsort(-(self.data.centres[nodes] @ self.queries.centres[group]))]
-
-    def _scan(self, group: int, leaves: np.ndarray) -> Hits:
-        """Score a query leaf against ever more data leaves, pruning the rest in between."""
-        rows, best, step = self.queries.members(group), Hits(*np.empty((3, 0), np.int64)), 2
-        while len(leaves):
-            found = self._score(rows, self.data.members(leaves[:step]))
-            best = self._keep_best(Hits(*map(np.append, best, found)))
-            leaves, step = self._prune(group, leaves[step:]), 3 * step
-        return best
+    def could_improve(self, balls: Balls) -> np.ndarray:
+        """Which of some other balls could reach the k-th score of any single query."""
+        reached = np.zeros(len(balls.radii), bool)
+        for rows in _chunks(np.arange(len(self.queries.ids)), _CELLS_AT_ONCE // len(reached) + 1):
+            points, rest = self.queries.floats[rows], Balls(*(each[~reached] for each in balls))
+            own = Balls(points, _lengths(points), np.zeros(len(rows)))
+            reached[~reached] = own.may_reach(rest, self.kth_scores[rows])
+        return reached
+
+    def _bundles(self, leaves: np.ndarray) -> list[np.ndarray]:
+        """Query leaves in groups that are large enough for a matrix product to pay."""
+        before = offsets_of(self.queries.stops[leaves] - self.queries.starts[leaves])[:-1]
+        return [leaves[start:stop] for start, stop in zip(*equal_runs(before // LEAF_POINTS))]
+
+    def _prune(self, group: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The nodes that could reach the worst k-th score in one of the group's query nodes.
+
+        Single points pass untested, since their bound costs as much as their score.
+        """
+        sizes = self.queries.stops[group] - self.queries.starts[group]
+        scores = self.kth_scores[self.queries.members(group)]
+        worst = np.minimum.reduceat(scores, offsets_of(sizes)[:-1])
+        kept = self.data.stops[nodes] - self.data.starts[nodes] == 1
+        kept[~kept] = self.queries.balls(group).may_reach(self.data.balls(nodes[~kept]), worst)
+        return nodes[kept]
+
+    def _scan(self, group: np.ndarray, leaves: np.ndarray) -> Iterator[Hits]:
+        """Score ever more data leaves, the most promising first, and prune them as they come up."""
+        promise = self.data.centres[leaves] @ self.queries.centres[group].sum(axis=0)
+        leaves = leaves[np.argsort(-promise)]
+        before = offsets_of(self.data.stops[leaves] - self.data.starts[leaves])[:-1]
+        waves = np.split(leaves, equal_runs(np.log(1 + before // self.k).astype(int))[0][1:])
+        for rows in _chunks(self.queries.members(group), _SCORED_ROWS):
+            best = Hits(*np.empty((3, 0), np.int64))
+            for wave in waves:
+                candidates = self.data.members(self._prune(group, wave))
+                for columns in _chunks(candidates, _SCORED_COLUMNS):
+                    best = self._keep_best(Hits(*map(np.append, best, self._score(rows, columns))))
+            yield best
 
     def _score(self, rows: np.ndarray, columns: np.ndarray) -> Hits:
-        if self._floats_are_exact:
-            scores = self.queries.floats[rows] @ self.data.floats[columns].T
+        left, right = self.queries.floats[rows], self.data.floats[columns]
+        if _lengths(left).max() * _lengths(right).max() < 2**52:
+            scores = left @ right.T
         else:
-            scores = self.queries.points[rows] @ self.data.points[columns].T
+            exact = self.queries.points[rows].astype(object) @ self.data.points[columns].T
+            scores = exact.clip(-SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
         self.scored_pairs += scores.size
-        down, across = np.nonzero(scores >= self._kth_scores[rows, None].astype(scores.dtype))
-        hits = rows[down], self.data.ids[columns[across]], scores[down, across].astype(np.int64)
-        other = self.queries.ids[hits[0]] != hits[1]
-        return Hits(*(column[other] for column in hits))
+        down, across = np.nonzero(scores >= self.kth_scores[rows, None].astype(scores.dtype))
+        rows, ids = rows[down], self.data.ids[columns[across]]
+        scores = scores[down, across].astype(np.int64)
+        wins = (scores > self.kth_scores[rows]) | (ids <= self._kth_ids[rows])
+        wins &= ids != self.queries.ids[rows]
+        return Hits(rows[wins], ids[wins], scores[wins])
 
     def _keep_best(self, hits: Hits) -> Hits:
         order = np.lexsort((hits.ids, -hits.scores, hits.queries))
         starts, stops = equal_runs(hits.queries[order])
         places = np.arange(len(order)) - np.repeat(starts, stops - starts)
         last = order[places == self.k - 1]
-        self._kth_scores[hits.queries[last]] = hits.scores[last]
+        self.kth_scores[hits.queries[last]] = hits.scores[last]
+        self._kth_ids[hits.queries[last]] = hits.ids[last]
         return Hits(*(column[order[places < self.k]] for column in hits))
 
 
-def _cover(points: np.ndarray, distances: np.ndarray, allowed: int) -> tuple[np.ndarray, ...]:
-    """Add the farthest point as a centre until all are covered. Return each point's nearest."""
-    owners, scale = np.zeros(len(points), int), distances.max() / 2
-    for child in range(1, allowed):
-        if distances.max() <= scale:
-            break
-        to_child = _distances(points, distances.argmax())
-        owners[to_child < distances] = child
-        distances = np.minimum(distances, to_child)
-    return owners, distances
+def _cover(points: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """Make a centre of each point that no earlier centre covers; give all their nearest."""
+    points, uncovered, centres = points - points[0], np.arange(len(points)), []
+    while len(uncovered):
+        candidates, uncovered = np.split(uncovered, [_CENTRES_AT_ONCE])
+        apart = _squared_distances(points[candidates], points[candidates]) > scale**2
+        is_centre = np.ones(len(candidates), bool)
+        for number, later in enumerate(apart):
+            if is_centre[number]:
+                is_centre[number + 1 :] &= later[number + 1 :]
+        centres += candidates[is_centre].tolist()
+        to_new = _squared_distances(points[uncovered], points[candidates[is_centre]])
+        uncovered = uncovered[to_new.min(axis=1) > scale**2]
+    return _nearest(points, points[centres])
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shifted = centres - centres[0]
+    parts = _chunks(points - centres[0], _CELLS_AT_ONCE // len(centres) + 1)
+    owners = np.concatenate([_squared_distances(part, shifted).argmin(axis=1) for part in parts])
+    return owners, _lengths(points - centres[owners])
+
+
+def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.add.outer(_lengths(points) ** 2, _lengths(others) ** 2) - 2 * points @ others.T
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
-def _distances(points: np.ndarray, centre: int) -> np.ndarray:
-    differences = points - points[centre]
-    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
+def _chunks(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))

@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from barlytics.llm.arrays import Ragged, offsets_of, ranges
+from barlytics.llm.arrays import Ragged, ranges
 
 _GONE = -1
 _MAX_LOCKSTEP_HEIGHT = 8

@@ -1,34 +1,51 @@
-"""Exact top-k search by inner product, with cover trees over blocks of queries and of data."""
+"""Exact top-k search by inner product, with cover trees over blocks of queries and of data.
+
+A cover tree over a bounded sample is the top of the index. Every vector is led to one of its
+leaves, and runs of neighbouring leaves make the blocks, each of which gets its own tree once. The
+sample also gives every query a first k-th score. With that, a block of queries is sent only to the
+blocks of data whose leaves could still matter to it.
+"""
+
+from __future__ import annotations
 
 import math
-from functools import partial
+from collections import deque
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm.cover_tree import CoverTree, DualTreeSearch, Hits
+from barlytics.llm.arrays import offsets_of, ranges
+from barlytics.llm.cover_tree import LEAF_POINTS, SCORE_LIMIT, CoverTree, DualTreeSearch
 from barlytics.scratch import stage
 
 BLOCK_COMPONENTS = 2**21
+MAX_SAMPLE_COMPONENTS = 2**21
 
-# Below this squared length, no inner product overflows 64 bits.
-_MAX_SQUARED_LENGTH = 0.999 * 2**63
+_SAMPLES_PER_BLOCK = 256
+_SAMPLES_PER_LEAF = 8
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """``vec_id, vector``, where each component x of the ``embedding`` is ``floor(scale * x)``.
 
-    Left out are rows with a null id or vector, with a null or non-finite component, or so long
-    that a score could overflow. Of several vectors under one id, the one that sorts first counts.
+    Left out are rows with a null id or vector, or with a null or non-finite component. Of several
+    vectors under one id, the one that sorts first counts. A component that does not fit 64 bits
+    fails the job.
     """
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    vector = F.transform(scaled, lambda x: F.floor(x))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
+
+    def on_grid(x: Column) -> Column:
+        too_large = F.raise_error(F.format_string("the component %s does not fit 64 bits", x))
+        return F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).otherwise(too_large)
+
+    components = F.col("embedding").cast("array<double>")
+    is_finite = F.forall(components, lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
     by_id = usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return stage(by_id.agg(F.min(vector).alias("vector")))
+    return stage(by_id.agg(F.min(F.transform(components, on_grid)).alias("vector")))
 
 
 def top_inner_products(
@@ -37,54 +54,124 @@ def top_inner_products(
     """``query_id, rank, vec_id, score``: each query's ``k`` best among the vectors of other ids.
 
     Both inputs are as :func:`quantize` returns them. Ties go to the smaller id, a query with fewer
-    candidates gets them all, and an empty table gives no rows. A short vector ends in zeros.
-
-    Both sides are dealt into blocks by id, so equal vectors cannot crowd a task. Every block of
-    queries meets every block of data, and sends on at most ``k`` rows per query.
+    candidates gets them all, and an empty table gives no rows. A short vector ends in zeros. The
+    job fails if one of these scores does not fit 64 bits.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    query_blocks, data_blocks = (_block_count(x, block_components) for x in (queries, vectors))
-    tile = ["query_block", "data_block"]
-    asking = queries.select(_own_block(query_blocks), _all_blocks(data_blocks), "vec_id", "vector")
-    stored = vectors.select(_all_blocks(query_blocks), _own_block(data_blocks), "vec_id", "vector")
-    asking, stored = (side.toDF(*tile, "id", "values").groupBy(*tile) for side in (asking, stored))
-    found = asking.cogroup(stored).applyInArrow(
-        partial(_search_tile, k), "query_id bigint, vec_id bigint, score bigint"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            asking, stored = (CoverTree.from_bytes(pair[side]) for side in ("queries", "data"))
+            floors = np.frombuffer(pair["floors"], np.int64)
+            for hits in DualTreeSearch(asking, stored, k, floors).run():
+                yield pa.record_batch(hits._replace(queries=asking.ids[hits.queries])._asdict())
 
-def _block_count(vectors: DataFrame, block_components: int) -> int:
-    components = vectors.agg(F.sum(F.size("vector") + 1)).first()[0]
-    return math.ceil((components or 1) / block_components)
-
-
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    schema = "queries bigint, ids bigint, scores bigint"
+    found = block_pairs(queries, vectors, k, block_components).mapInArrow(search, schema)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    too_large = F.raise_error(F.format_string("a score of %d does not fit 64 bits", "query_id"))
+    score = F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(too_large)
+    return (
+        found.toDF("query_id", "vec_id", "score")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .select("query_id", "rank", "vec_id", score.alias("score"))
+    )
 
 
-def _all_blocks(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def block_pairs(
+    queries: DataFrame, vectors: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
+) -> DataFrame:
+    """The trees of ``queries`` and of ``data`` that have to meet, with the queries' ``floors``."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    spark, extent = vectors.sparkSession, (F.count("*"), F.max(F.size("vector")))
+    (query_count, count), widths = zip(*(side.agg(*extent).first() for side in (queries, vectors)))
+    if not query_count or not count:
+        return spark.createDataFrame([], "block bigint, queries binary, floors binary, data binary")
+    width, cores = max(*widths, 1), spark.sparkContext.defaultParallelism
+    block_rows = max(min(block_components // width, math.ceil(count / cores)), 1)
+    top = _sample_tree(vectors, count, width, math.ceil(count / block_rows))
+    asking, _ = _deal(queries, top, block_rows)
+    stored, cells = _deal(vectors, top, block_rows)
+    shared = spark.sparkContext.broadcast((top.to_bytes(), *cells))
+
+    def index_data(block: pa.Table) -> pa.Table:
+        return pa.table({"block": block["block"][:1], "data": [_tree(block, width).to_bytes()]})
+
+    def index_queries(block: pa.Table) -> pa.Table:
+        sample, *columns = shared.value
+        search = DualTreeSearch(_tree(block, width), CoverTree.from_bytes(sample), k)
+        blocks = _Cells(*columns).blocks_that_matter(search)
+        tree, floors = search.queries.to_bytes(), search.kth_scores.tobytes()
+        return pa.table({"queries": [tree], "floors": [floors], "blocks": [blocks]})
+
+    data = stored.groupBy("block").applyInArrow(index_data, "block bigint, data binary")
+    columns = "queries binary, floors binary, blocks array<bigint>"
+    sent = asking.groupBy("block").applyInArrow(index_queries, columns)
+    sent = sent.select("queries", "floors", F.explode("blocks").alias("block"))
+    # The work of a pair far exceeds its size, so each block of data gets a task of its own.
+    tasks = math.ceil(count / block_rows)
+    sent, data = (side.repartition(tasks, "block") for side in (sent, data))
+    return sent.join(data.hint("shuffle_hash"), "block")
+
+
+class _Cells(NamedTuple):
+    """Per leaf of the top tree that has vectors: their radius, and the blocks that they fill."""
+
+    places: np.ndarray
+    radii: np.ndarray
+    first_blocks: np.ndarray
+    last_blocks: np.ndarray
+
+    def blocks_that_matter(self, search: DualTreeSearch) -> np.ndarray:
+        """Run a search of the top tree, and see which blocks could improve on its result."""
+        deque(search.run(), maxlen=0)
+        balls = search.data.balls(search.data.leaves[self.places])._replace(radii=self.radii)
+        matters = search.could_improve(balls)
+        return np.unique(ranges(self.first_blocks[matters], self.last_blocks[matters] + 1))
+
+
+def _sample_tree(vectors: DataFrame, count: int, width: int, blocks: int) -> CoverTree:
+    """A tree of vectors chosen by a hash of their ids. It affects speed, but never the result."""
+    size = max(min(blocks * _SAMPLES_PER_BLOCK, MAX_SAMPLE_COMPONENTS // width), _SAMPLES_PER_LEAF)
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    sample = vectors.where(draw < 2 * size + _SAMPLES_PER_BLOCK).orderBy(draw, "vec_id").limit(size)
+    return _tree(sample.toArrow(), width, _SAMPLES_PER_LEAF)
+
+
+def _deal(vectors: DataFrame, top: CoverTree, block_rows: int) -> tuple[DataFrame, _Cells]:
+    """Line the vectors up by leaf, and within one by a hash, and cut that line into blocks.
+
+    So a crowded leaf, such as that of a much-copied vector, is spread over many blocks.
+    """
+    spark, width = vectors.sparkSession, top.points.shape[1]
+    shared = spark.sparkContext.broadcast(top.to_bytes())
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = CoverTree.from_bytes(shared.value)
+        for batch in batches:
+            places, distances = map(pa.array, tree.route(_points(batch["vector"], width)))
+            yield batch.append_column("place", places).append_column("distance", distances)
 
-def _search_tile(k: int, queries: pa.Table, data: pa.Table) -> pa.Table:
-    query_ids = ids = scores = np.empty(0, np.int64)
-    if len(queries) and len(data):
-        width = max(_lengths(side).max() for side in (queries, data))
-        search = DualTreeSearch(_tree(queries, width), _tree(data, width), k)
-        hits = Hits(*map(np.concatenate, zip(*search.run())))
-        query_ids, ids, scores = search.queries.ids[hits.queries], hits.ids, hits.scores
-    return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
+    schema = "vec_id bigint, vector array<bigint>, place bigint, distance double"
+    routed = stage(vectors.select("vec_id", "vector").mapInArrow(route, schema))
+    leaves = routed.groupBy("place").agg(F.count("*").alias("size"), F.max("distance")).toArrow()
+    places, sizes, radii = (column.to_numpy() for column in leaves.sort_by("place").columns)
+    bounds = offsets_of(sizes)
+    line = spark.createDataFrame(pa.table({"place": places, "size": sizes, "before": bounds[:-1]}))
+    position = F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
+    block = F.floor(position / block_rows).alias("block")
+    dealt = routed.join(F.broadcast(line), "place").select(block, "vec_id", "vector")
+    return dealt, _Cells(places, radii, bounds[:-1] // block_rows, (bounds[1:] - 1) // block_rows)
 
 
-def _lengths(vectors: pa.Table) -> np.ndarray:
-    return vectors["values"].combine_chunks().value_lengths().to_numpy()
+def _tree(vectors: pa.Table, width: int, leaf_points: int = LEAF_POINTS) -> CoverTree:
+    points = _points(vectors["vector"].combine_chunks(), width)
+    return CoverTree.build(vectors["vec_id"].to_numpy(), points, leaf_points)
 
 
-def _tree(vectors: pa.Table, width: int) -> CoverTree:
+def _points(vectors: pa.ListArray, width: int) -> np.ndarray:
     points = np.zeros((len(vectors), width), np.int64)
-    given = np.arange(width) < _lengths(vectors)[:, None]
-    points[given] = vectors["values"].combine_chunks().flatten().to_numpy()
-    return CoverTree(vectors["id"].to_numpy(), points)
+    given = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
+    points[given] = vectors.flatten().to_numpy()
+    return points

@@ -4,9 +4,10 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pytest
 
-from barlytics.llm.cover_tree import CoverTree, DualTreeSearch, Hits
-from barlytics.llm.search import quantize, top_inner_products
+from barlytics.llm.cover_tree import BASE, CoverTree, DualTreeSearch, Hits
+from barlytics.llm.search import block_pairs, quantize, top_inner_products
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, vector string, score string"
 
@@ -26,8 +27,15 @@ def clustered(count: int) -> np.ndarray:
     return centres[random.integers(0, 20, count)] + random.integers(-9, 9, (count, 6))
 
 
-def test_children_are_nested_covering_and_apart():
-    tree = CoverTree(np.arange(600), clustered(600), leaf_points=8)
+def scattered(count: int) -> np.ndarray:
+    return np.random.default_rng(0).integers(-20, 20, (count, 64))
+
+
+@pytest.mark.parametrize("points", [clustered, scattered])
+def test_children_are_nested_covering_and_apart(points):
+    built = CoverTree.build(np.arange(600), points(600), leaf_points=8)
+    tree = CoverTree.from_bytes(built.to_bytes())
+    assert np.array_equal(tree.points, points(600)[tree.ids])
     assert sorted(tree.members(np.flatnonzero(tree.is_leaf))) == list(range(600))
     for node in np.flatnonzero(~tree.is_leaf):
         children, centre = tree.children(node), tree.centres[node]
@@ -35,12 +43,12 @@ def test_children_are_nested_covering_and_apart():
         reach = np.linalg.norm(tree.floats[tree.members(children)] - centre, axis=1).max()
         assert math.isclose(reach, tree.radii[node])
         gaps = [math.dist(*pair) for pair in combinations(tree.centres[children], 2)]
-        assert min(gaps) >= tree.radii[children].max() - 1e-9
+        assert min(gaps) > tree.radii[node] / BASE >= tree.radii[children].max()
 
 
 def test_pruning_skips_most_pairs_of_clustered_data_and_loses_none():
     points, ids = clustered(4000), np.arange(4000)
-    search = DualTreeSearch(CoverTree(ids[:400], points[:400], 16), CoverTree(ids, points, 16), k=5)
+    search = DualTreeSearch(*(CoverTree.build(ids[:n], points[:n], 16) for n in (400, 4000)), k=5)
     hits = Hits(*map(np.concatenate, zip(*search.run())))
     assert search.scored_pairs < 0.2 * 400 * 4000
 
@@ -54,7 +62,7 @@ def test_search_in_blocks_equals_scoring_all_pairs(spark):
     usable = dict(enumerate(np.random.default_rng(1).normal(size=(400, 4)).tolist()))
     usable |= {key: [2.0, 2.0, -0.01, 0.0] for key in range(0, 400, 3)}
     usable |= {-20: [], 401: [1.5], 420: [3e7 + 0.02, 0.04, 1.0], 421: [3e7 + 0.02, 0.02]}
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [1e300]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf]]
     rows = [*usable.items(), *enumerate(unusable, 500), (None, [1.0]), (1, usable[1]), (401, [9.0])]
     vectors = quantize(spark.createDataFrame([(*row, "", "") for row in rows], EMBEDDINGS), 64)
     found = top_inner_products(vectors.where("vec_id % 4 = 0"), vectors, 20, block_components=450)
@@ -64,6 +72,27 @@ def test_search_in_blocks_equals_scoring_all_pairs(spark):
     assert sorted(found.collect()) == best_matches(queries, whole, 20)
 
 
+def test_clustered_data_skips_most_pairs_of_blocks(spark):
+    points = dict(enumerate(clustered(2000).tolist()))
+    vectors = spark.createDataFrame(points.items(), "vec_id bigint, vector array<bigint>")
+    queries, blocks = vectors.where("vec_id < 400"), {"k": 3, "block_components": 6 * 40}
+    assert block_pairs(queries, vectors, **blocks).count() < 0.3 * 10 * 50
+    expected = best_matches({n: points[n] for n in range(400)}, points, 3)
+    assert sorted(top_inner_products(queries, vectors, **blocks).collect()) == expected
+
+
+def test_long_vectors_count_until_a_result_cannot_be_written(spark):
+    def best_for_first(*embeddings: list[float]) -> list[tuple]:
+        rows = [(number, embedding, "", "") for number, embedding in enumerate(embeddings)]
+        vectors = quantize(spark.createDataFrame(rows, EMBEDDINGS), 64)
+        return top_inner_products(vectors.where("vec_id = 0"), vectors, 1).collect()
+
+    assert best_for_first([1.0, 0.0], [5e7, 0.0], [0.5, 0.0], [-1e17]) == [(0, 1, 1, 4096 * 5e7)]
+    for too_long in 5e7, 1e300:
+        with pytest.raises(Exception, match="does not fit 64 bits"):
+            best_for_first([5e7], [too_long])
+
+
 def test_few_or_no_vectors(spark):
     two = quantize(spark.createDataFrame([(0, [1.0], "", ""), (1, [-2.0], "", "")], EMBEDDINGS), 1)
     assert sorted(top_inner_products(two, two, 20).collect()) == [(0, 1, 1, -2), (1, 1, 0, -2)]
