@@ -38,7 +38,7 @@ def remove_later_copies(
     """
     search = Search(Words, window, _match, rows_repeat_each_other=False, block_bytes=block_bytes)
     cut = F.arrow_udf(_without_spans, "n_words bigint, text binary")
-    marked = with_repeated_spans(documents, search)
+    marked = with_repeated_spans(documents, spans=search)
     return unwrap(
         marked.withColumn("kept", cut(text_or_empty(given("text")).cast("binary"), "spans")),
         n_words=F.col("kept.n_words"),

@@ -24,7 +24,7 @@ from barlytics.llm.repeats import total_length
 from barlytics.llm.search import quantize, top_inner_products
 from barlytics.llm.secrets import BASE_RULES, find_secrets
 from barlytics.llm.sharding import assign_shards
-from barlytics.llm.suffix_dedup import remove_repeated_bytes
+from barlytics.llm.suffix_dedup import PASSAGE_BYTES, remove_repeated_bytes
 from barlytics.llm.whitening import whiten_embeddings
 from barlytics.scratch import scratch_path, stage_result
 
@@ -79,13 +79,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
-    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    A repeated passage of fifty words is often shorter than that, and stays. ``n_repeated`` counts
+    the bytes in repeats from 250 bytes on, removed or not, so that such passages show too.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_bytes(documents, flag_window=PASSAGE_BYTES).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
         total_length(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total_length(F.col("flagged_spans")).alias("n_repeated"),
     )
 
 

@@ -77,11 +77,13 @@ class _Round:
         return replace(later, stretch=max(self.stretch // 16, 1))
 
 
-def with_repeated_spans(documents: DataFrame, search: Search) -> DataFrame:
-    """The wrapped documents, with ``spans``: their maximal removed ranges of symbols, in order."""
-    spans = stage_result(documents.sparkSession, partial(_spans_by_document, documents, search))
-    joined = wrap(documents, *document_key()).join(spans, DOCUMENT_KEY, "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS_TYPE)))
+def with_repeated_spans(documents: DataFrame, **searches: Search) -> DataFrame:
+    """The wrapped documents, with a column per search: its maximal ranges of symbols, in order."""
+    joined, nothing = wrap(documents, *document_key()), F.array().cast(_SPANS_TYPE)
+    for name, search in searches.items():
+        spans = stage_result(documents.sparkSession, partial(_spans_by_document, documents, search))
+        joined = joined.join(spans.toDF(*DOCUMENT_KEY, name), DOCUMENT_KEY, "left")
+    return joined.withColumns({name: F.coalesce(name, nothing) for name in searches})
 
 
 def total_length(spans: Column) -> Column:

@@ -6,6 +6,8 @@ the same offset. Two windows are then equal if their suffixes lie in one interva
 the few bytes before those suffixes agree too.
 """
 
+from dataclasses import replace
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ from barlytics.llm.suffix_array import suffix_array
 from barlytics.llm.symbols import Bytes, gram_hashes, minimizers
 
 WINDOW_BYTES = 400
+# Fifty short words: from this length on, a repeat is boilerplate rather than a turn of phrase.
+PASSAGE_BYTES = 250
 
 _MAX_SAMPLE_GAP = 64
 _SAMPLE_GRAM = 4
@@ -25,14 +29,18 @@ _COMPARED_BYTES = 2**20
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, window: int = WINDOW_BYTES, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    window: int = WINDOW_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+    flag_window: int | None = None,
 ) -> DataFrame:
     """Remove each UTF-8 byte covered by ``window`` bytes that also start anywhere else.
 
     Matches may overlap and may lie in one ``text``, but never cross texts. They are judged on the
     input, not on what is left. Every row is returned with three more columns, which replace any of
     the same name: ``removed_spans`` (half-open ranges of byte offsets), ``kept_bytes``, and
-    ``kept_text``, which also lacks the remains of characters that a span cuts through.
+    ``kept_text``, which also lacks the remains of characters that a span cuts through. Given a
+    ``flag_window``, the ``flagged_spans`` show what that window would remove, for review.
 
     A null text is empty. Rows need a ``doc_id``, but it may be null or repeated; repeated rows are
     copies of one another. A long text is matched in parts, but must fit the task that reads it.
@@ -40,11 +48,13 @@ def remove_repeated_bytes(
     search = Search(Bytes, window, _match, rows_repeat_each_other=True, block_bytes=block_bytes)
     spans = F.col("spans")
     pieces = let(text_or_empty(given("text")).cast("binary"), lambda data: _between(data, spans))
+    flagging = {"flagged_spans": replace(search, window=flag_window)} if flag_window else {}
     return unwrap(
-        with_repeated_spans(documents, search),
+        with_repeated_spans(documents, spans=search, **flagging),
         removed_spans=spans,
         kept_bytes=F.array_join(pieces, "").cast("binary"),
         kept_text=F.array_join(F.transform(pieces, _whole_characters), ""),
+        **{name: F.col(name) for name in flagging},
     )
 
 

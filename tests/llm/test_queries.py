@@ -60,7 +60,9 @@ def test_repeated_byte_removal(rows, texts):
     removed = plain.repeated_bytes(list(texts.values()), 400)
     for row, (doc_id, text), spans in zip(rows, texts.items(), removed, strict=True):
         size, kept = len(text.encode()), plain.without(text.encode(), spans)
-        assert row == (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        assert row[:5] == (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+    flagged = plain.repeated_bytes(list(texts.values()), 250)
+    assert [row.n_repeated for row in rows] == [sum(b - a for a, b in spans) for spans in flagged]
 
 
 def test_near_duplicate_components(rows, texts):

@@ -99,3 +99,12 @@ def test_repeated_bytes_with_odd_ids_and_a_span_through_a_character(spark):
 @pytest.mark.parametrize("remove", [remove_later_copies, remove_repeated_bytes])
 def test_no_documents_give_no_rows(spark, remove):
     assert remove(frame(spark, [], DOCUMENTS)).collect() == []
+
+
+def test_a_shorter_passage_is_flagged_but_stays(spark):
+    passage = prose(0, 55)
+    texts = [f"{passage}!", f"?{passage}", prose(1, 55), None]
+    rows = remove_repeated_bytes(frame(spark, list(enumerate(texts)), DOCUMENTS), flag_window=250)
+    size, rows = len(passage.encode()), sorted(rows.collect())
+    assert [row.flagged_spans for row in rows] == [[(0, size)], [(1, size + 1)], [], []]
+    assert [row.kept_text for row in rows] == [text or "" for text in texts]
