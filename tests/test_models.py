@@ -96,6 +96,15 @@ def test_chart_search_finds_the_true_nearest(spark, any_dir, cell_size):
             np.testing.assert_allclose(distances, nearest, atol=1e-7)
 
 
+def test_the_default_reach_finds_nine_in_ten_true_matches(spark, data_dir):
+    def matches(**options) -> set[tuple]:
+        found = charts.similar_charts(daily_closes(spark, data_dir), cell_size=200, **options)
+        return set(found.select("ticker", "match_ticker", "match_end").collect())
+
+    exact = matches(reach=1)
+    assert len(matches() & exact) >= 0.9 * len(exact) > 0
+
+
 def test_a_short_reach_keeps_recall_and_visits_a_falling_share():
     dice, shares = np.random.default_rng(7), []
     for size in 8000, 32_000, 128_000:

@@ -1,12 +1,17 @@
 """Small cases whose answers were worked out by hand."""
 
+import math
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlytics.functions import candles
 from barlytics.functions.candles import Candle
+from barlytics.operators.backtests import ema_pair_sweep, pulse_strategy_performance
+from barlytics.operators.correlation import rolling_beta
 from barlytics.operators.features import feature_table
+from barlytics.operators.market import market_breadth
 from barlytics.operators.screens import evaluate_rules
 from tests.support import bars_frame, frame
 
@@ -65,3 +70,42 @@ def test_weekly_features_start_on_mondays(spark):
         (datetime(2021, 8, 30), 4.0, 5),
         (datetime(2021, 9, 6), 7.0, 3),
     ]
+
+
+def daily_closes(spark, **closes: list[float | None]):
+    """One flat bar per ticker and day, but for the days without a close."""
+    bars = [
+        (ticker, datetime(2021, 9, 1, 10) + timedelta(days=day), *[float(close)] * 4, 1)
+        for ticker, series in closes.items()
+        for day, close in enumerate(series)
+        if close is not None
+    ]
+    return bars_frame(spark, bars)
+
+
+def test_the_pulse_strategy_holds_from_the_bar_after_its_signal(spark):
+    # The averages stack at the 34th close. The fall to 17 is held, and the rise to 20 missed.
+    closes = [*range(1, 35), 68, *[17] * 9, 20]
+    (row,) = pulse_strategy_performance(daily_closes(spark, X=closes)).collect()
+    assert (row.entries, row.hold_return) == (1, 19)
+    assert (row.strategy_return, row.max_drawdown) == pytest.approx((-0.5, 0.75))
+
+
+def test_a_pair_of_averages_is_held_while_the_faster_is_on_top(spark):
+    # The two-bar average goes 15, 25, 15, 25; close is on top of it at 20, at 30, and at 30 again.
+    (row,) = ema_pair_sweep(daily_closes(spark, X=[10, 20, 30, 10, 30, 45]), (1, 2)).collect()
+    assert (row.bars_held, row.entries) == (3, 2)
+    assert row.log_return == pytest.approx(math.log(10 / 20 * 45 / 30))
+
+
+def test_breadth_compares_with_a_tickers_own_previous_close(spark):
+    bars = daily_closes(spark, A=[1, 2, 3], B=[5, None, 4], C=[7, 7, 6])
+    columns = "ticker_count", "advancing", "declining", "above_ema_2", "advance_decline_line"
+    rows = market_breadth(bars, periods=[2]).orderBy("trade_date").select(*columns).collect()
+    assert rows == [(3, 0, 0, 0, 0), (2, 1, 0, 2, 1), (3, 1, 2, 1, 0)]
+
+
+def test_beta_of_a_ticker_that_doubles_the_market_and_adds_a_tenth(spark):
+    bars = daily_closes(spark, SPY=[100, 110, 88, 88], X=[100, 130, 91, 100.1])
+    (row,) = rolling_beta(bars, days=3).where("ticker = 'X'").collect()
+    assert (row.beta, row.alpha, row.correlation) == pytest.approx((2, 0.1, 1))
