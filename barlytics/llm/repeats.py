@@ -32,6 +32,7 @@ from barlytics.scratch import broadcast_if_small, stage, stage_result
 
 BLOCK_BYTES = 2**18
 
+_BLOCK_PASSAGES = 128
 _CHUNK_SYMBOLS = 2**17
 _PASSAGE_KEY = [*DOCUMENT_KEY, "start"]
 _KEY_SCHEMA = "doc_order bigint, text_hash bigint, start bigint"
@@ -127,7 +128,8 @@ def _run(sources: DataFrame, search: Search, current: _Round) -> DataFrame:
             f"{_KEY_SCHEMA}, home bigint, size bigint, text binary",
         )
     )
-    needed = F.least(F.sum("size") / search.block_bytes, F.count("*") / current.min_passages)
+    wanted = F.greatest(F.sum("size") / search.block_bytes, F.count("*") / _BLOCK_PASSAGES)
+    needed = F.least(wanted, F.count("*") / current.min_passages)
     homes = passages.groupBy("home").agg(F.ceil(needed).alias("blocks"))
     crowded = broadcast_if_small(stage(homes.where(F.col("blocks") > 1)))
     salt = F.pmod(F.xxhash64(*_PASSAGE_KEY), F.col("blocks"))
