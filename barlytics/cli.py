@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
 
     batch_run = add(run)
     batch_run.add_argument("--tickers-per-wave", type=int, default=batch.TICKERS_PER_WAVE)
-    batch_run.add_argument("--renew", action="store_true", help="replace finished feature sheets")
+    batch_run.add_argument("--renew", action="store_true", help="replace finished sheets")
     add(trend_sheets)
     add(ingest)
     add(reconcile, stored={"help": "the table to compare with, as ingest writes it"})

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from barlytics.operators.features import add_features
+from barlytics.operators.resample import stack_timeframes
 from barlytics.plans import bars, indicators, market, patterns
+from barlytics.plans.inputs import clean_series
 from barlytics.scratch import broadcast_if_small, scratch_path, stage
 from tests.support import task_rows
 
@@ -46,6 +49,12 @@ def test_a_long_series_is_shuffled_by_segment(spark, small_dir, capsys):
     assert re.search(r"hashpartitioning\(ticker#\d+, _segment", plan)
 
 
+def test_features_keep_the_tickers_of_a_sheet_export_together(spark, small_dir, capsys):
+    stacked = stack_timeframes(clean_series(spark, small_dir)).clustered_by("ticker")
+    plan = physical_plan(add_features(stacked).rows, capsys)
+    assert re.match(r"hashpartitioning\(ticker#\d+, \d+\)", plan.split("Exchange ")[1])
+
+
 def test_top_movers_are_cut_before_the_shuffle(spark, small_dir, capsys):
     assert "10, Partial" in physical_plan(market.top_movers(spark, small_dir), capsys)
 
