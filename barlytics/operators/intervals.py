@@ -33,8 +33,9 @@ def with_greatest_in_force(rows: DataFrame, spells: DataFrame, name: str) -> Dat
 
     ends = F.col("time") < _NEVER
     edges = spells.withColumn("time", F.explode(F.array("since", "until"))).where(ends)
-    # At one instant, edges come before rows, and a hash lets many rows be split.
-    place = F.struct("time", F.col("row").isNotNull().alias("is_row"), F.hash("row").alias("tie"))
+    # At one instant, edges come before rows, and a hash lets a crowd of either be split.
+    tie = F.hash("row", "since", "until").alias("tie")
+    place = F.struct("time", F.col("row").isNotNull().alias("is_row"), tie)
     timeline = stage(points.unionByName(edges, allowMissingColumns=True).withColumn("place", place))
     series = Series.of(timeline, ["ticker"], "place")
     segmented = series.rows_by_segment("segment").drop("place")
@@ -68,6 +69,7 @@ def _within(spells: DataFrame, first: Column, last: Column) -> DataFrame:
     return (
         spells.select("ticker", since.alias("since"), until.alias("until"), "value")
         .where((F.col("since") < F.col("until")) & (F.col("since") <= last))
+        .dropna(subset="value")
         .groupBy("ticker", "since", "until")
         .agg(F.max("value").alias("value"))
     )

@@ -16,8 +16,8 @@ MIN_TICKERS = 10
 SECTION_KEY = ["timeframe", "ts"]
 
 _DEVIATION_PERIODS = (8, 21, 200)
-# Values are compared at this precision, so that rounding noise does not break their ties.
-_DECIMALS = 6
+# Values are ranked in whole millionths, so that rounding noise does not break their ties.
+_STEPS_PER_UNIT = 10**6
 
 
 def indicator_predictive_power(bars: Bars, min_tickers: int = MIN_TICKERS) -> DataFrame:
@@ -45,7 +45,7 @@ def indicator_predictive_power(bars: Bars, min_tickers: int = MIN_TICKERS) -> Da
         .select(
             *SECTION_KEY,
             (F.col("next_close") / close - 1).alias("outcome"),
-            *(F.round(value, _DECIMALS).alias(name) for name, value in values.items()),
+            *(F.rint(value * _STEPS_PER_UNIT).alias(name) for name, value in values.items()),
         )
     )
     return (

@@ -107,11 +107,12 @@ def _test_in_blocks(cases: DataFrame, keys: list[str], bits: range) -> DataFrame
 
         outcomes, present = transformed(0), np.unique(owners[owners > 0])
         crossed = (np.fft.ifft(transformed(bit).conj() * outcomes, axis=0) for bit in present)
+        by_shift = [row.tobytes() for rows in crossed for row in rows[:blocks]]
         columns = {
             "bit": np.repeat(present, blocks),
             "block": np.tile(np.arange(blocks), len(present)),
             "band": np.full(len(present) * blocks, band["band"][0].as_py()),
-            "spectrum": [row.tobytes() for rows in crossed for row in rows[:blocks]],
+            "spectrum": pa.array(by_shift, pa.binary()),
         }
         return _under_keys(band, [*keys, "case_count"], columns)
 

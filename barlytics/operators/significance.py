@@ -1,42 +1,48 @@
 """Which signals foretell the next bar's direction better than chance, among very many tests."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barlytics.operators.features import add_frame_features, add_signals
+from barlytics.functions.candles import PRICE_ACTION_FLAGS
+from barlytics.functions.recurrences import ParabolicSar, emas
+from barlytics.functions.signals import Squeeze, market_pulse, sar_flags
+from barlytics.operators.patterns import candle_frame, lookback, pattern_flags
 from barlytics.operators.resample import stack_timeframes
 from barlytics.operators.rotations import rotation_tests
 from barlytics.operators.series import Bars, Series
 from barlytics.scratch import broadcast_if_small, stage, stage_result
-from barlytics.settings import KELTNER_WIDTHS
+from barlytics.settings import KELTNER_WIDTHS, PRICES, PULSE_PERIODS
 
 SIGNALS = (
     "market_pulse",
     "sar_trend",
     *(f"{variant}_squeeze_fired" for variant in KELTNER_WIDTHS),
-    "is_hammer",
-    "is_inverted_hammer",
-    "is_bearish_engulfing",
-    "is_bullish_engulfing",
+    *(pattern.name for pattern in PRICE_ACTION_FLAGS),
 )
 
 
-def signal_significance(bars: Bars, signals: Sequence[str] = SIGNALS) -> DataFrame:
-    """Per ticker, timeframe and flag of the feature table, a rotation test and its ``q_value``.
+def signal_significance(bars: Bars) -> DataFrame:
+    """Per ticker, timeframe and each of the ``SIGNALS``, a rotation test and its ``q_value``.
 
     The cases are all bars but a series' last, and one is up if the next bar closes higher.
     """
 
-    def outcome(window: WindowSpec) -> dict[str, Column]:
-        return {"is_up": F.lead("close").over(window) > F.col("close")}
+    def frames(window: WindowSpec) -> dict[str, Column]:
+        is_up = F.lead("close").over(window) > F.col("close")
+        return {"is_up": is_up, **candle_frame(window, PRICE_ACTION_FLAGS)}
 
     def tests() -> DataFrame:
-        features = add_signals(add_frame_features(series.with_windows(outcome, after=1)))
-        return rotation_tests(features.where(F.col("is_up").isNotNull()), signals, "is_up")
-
-    series = stack_timeframes(bars)
+        patterns = pattern_flags(PRICE_ACTION_FLAGS)
+        cases = (
+            series.with_windows(frames, before=lookback(PRICE_ACTION_FLAGS), after=1)
+            .with_columns(patterns)
+            .select("high", "low", "close", "is_up", *patterns)
+            .with_recurrences(*emas(PULSE_PERIODS), ParabolicSar(), *Squeeze().recurrences())
+            .with_columns({"market_pulse": market_pulse()} | sar_flags() | Squeeze().columns())
+        )
+        return rotation_tests(cases.where(F.col("is_up").isNotNull()), SIGNALS, "is_up")
+
+    series = stack_timeframes(bars).select(*PRICES)
     return with_q_values(stage_result(series.short.sparkSession, tests))
 
 

@@ -124,6 +124,7 @@ def test_rotation_tests_equal_counting_every_shift(spark, limit):
                 distances = abs(count * hits - holds.sum() * ups.sum())
                 counts = count, ups.sum(), holds.sum(), hits[0]
                 expected.append((ticker, name, *counts, (distances >= distances[0]).mean()))
+    rows += [("SILENT", n, n % 3 == 0, *[False] * len(flags)) for n in range(50)]
     columns = ", ".join(f"{name} boolean" for name in ["up", *flags])
     with task_rows(spark, limit):
         series = Series.of(frame(spark, rows[::-1], f"ticker string, ts bigint, {columns}"))
