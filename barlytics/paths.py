@@ -119,7 +119,9 @@ class Location:
     def remove_if_own(self) -> bool:
         """Remove this folder if this run claimed it or the one that it is in; say if it is gone."""
         is_own = not _claimed.isdisjoint([self.path, self.path.rpartition("/")[0]])
-        return is_own and self._file_system.delete(self._hadoop_path, True)
+        if is_gone := is_own and self._file_system.delete(self._hadoop_path, True):
+            _claimed.discard(self.path)
+        return is_gone
 
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist before, and remove it when the application ends."""

@@ -1,5 +1,7 @@
 """Queries about the past states of the bar table, and about how sources of it differ."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from barlytics.sources.bar_files import accepted_bars, parse_lines
 from barlytics.sources.partitioning import Partitioning
 from barlytics.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def bar_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -52,7 +56,8 @@ def bar_store_retention(
     for number in range(deliveries):
         own = [date for index, date in enumerate(days) if deliveries * index // len(days) == number]
         store.merge(messages.where(day.isin(own)), version=number + 1)
-    store.expire(keep)
+    if unused := store.expire(keep):
+        log.warning("earlier runs left folders that can be deleted: %s", ", ".join(unused))
     return store.daily_summaries()
 
 

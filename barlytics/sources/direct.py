@@ -8,6 +8,7 @@ stores, with the credentials of the executors' environment rather than Hadoop's
 from __future__ import annotations
 
 import io
+import logging
 import shutil
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Mapping
@@ -22,19 +23,12 @@ from pyspark.sql import functions as F
 
 from barlytics.paths import Location
 
+log = logging.getLogger(__name__)
+
 RANGE_BYTES = 2**24
 
-# Hadoop's names of file systems, and Arrow's.
-_SCHEMES = {
-    "file": "file",
-    "hdfs": "hdfs",
-    "viewfs": "viewfs",
-    "s3": "s3",
-    "s3a": "s3",
-    "gs": "gs",
-    "abfs": "abfs",
-    "abfss": "abfss",
-}
+# The file systems that Arrow knows by another name than Hadoop does.
+_ARROW_SCHEMES = {"s3a": "s3"}
 _RANGES_PER_TASK = 8
 
 
@@ -45,9 +39,16 @@ class DirectFolder(NamedTuple):
 
     @classmethod
     def of(cls, folder: Location) -> DirectFolder | None:
-        """None if Arrow has no file system for the folder."""
+        """None if Arrow lacks the folder's file system, or the libraries or rights to reach it."""
         scheme, authority, path = folder.uri_parts
-        return cls(f"{_SCHEMES[scheme]}://{authority}{quote(path)}") if scheme in _SCHEMES else None
+        uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+        try:
+            system, path = fs.FileSystem.from_uri(uri)
+            system.get_file_info(path)
+        except (pa.ArrowException, OSError) as error:
+            log.warning("tasks cannot open %s themselves: %s", folder.path, error)
+            return None
+        return cls(uri)
 
     def open(self, name: str) -> io.BufferedReader:
         system, path = self._locate(name)

@@ -21,6 +21,7 @@ BATCH = "_batch"
 DELETED = "_deleted"
 
 _PARTITION = "part"
+_TIMELESS_PARTITION = -1
 _FOLDER_KINDS = ("batch-", "snapshot-")
 
 
@@ -137,7 +138,8 @@ class _BatchFolders:
             rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
             rows.write.parquet(target.path)
             return [name]
-        rows = rows.withColumn(_PARTITION, partitioning.number()).hint("rebalance", _PARTITION)
+        partition = F.coalesce(partitioning.number(), F.lit(_TIMELESS_PARTITION))
+        rows = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
         rows = rows.sortWithinPartitions(_PARTITION, *self.sort_by)
         rows.write.partitionBy(_PARTITION).parquet(target.path)
         return [f"{name}/{partition}" for partition in target.folder_names()]
