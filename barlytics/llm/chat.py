@@ -11,6 +11,9 @@ text can forge a turn, and :func:`parse_turns` gets every character back.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.llm.frames import text_or_empty
+from barlytics.operators.series import Series
+
 MESSAGES_PER_PART = 256
 
 # Events that set a message's text anew, and the one that appends to it.
@@ -22,6 +25,19 @@ _TEXT_ESCAPES = {"\\": r"\{bs}", "<turn>": r"\{open}", "</turn>": r"\{close}", "
 _ROLE_ESCAPES = _TEXT_ESCAPES | {":": r"\{colon}"}
 
 
+def number_turns(turns: DataFrame) -> DataFrame:
+    """``conv_id, message_no, role, text`` for a table of turns, numbered from 1 by ``turn``.
+
+    Every row is a message, repeated ones too. Null turns come last, and ties go by role and text. A
+    null text is empty, and other columns are ignored. A long conversation is numbered in segments.
+    """
+    turn = F.col("turn")
+    place = F.struct(turn.isNull().alias("is_last"), turn, "role", text_or_empty().alias("text"))
+    series = Series.of(turns.select("conv_id", place.alias("place")), ["conv_id"], "place")
+    numbered = series.with_row_numbers("message_no").rows
+    return numbered.select("conv_id", "message_no", "place.role", "place.text")
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final ``conv_id, message_no, role, text`` of each message of an event log.
 

@@ -1,11 +1,15 @@
 """Folding event logs, and rendering them reversibly. All turns are made up for these tests."""
 
 import random
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from barlytics.llm import chat
-from tests.support import frame
+from barlytics.llm.frames import read_corpus_table
+from barlytics.session import setting
+from tests.support import frame, task_rows
 
 EVENTS = "conv_id bigint, message_no bigint, seq bigint, kind string, role string, text string"
 MESSAGES = "conv_id bigint, message_no bigint, role string, text string"
@@ -60,3 +64,32 @@ def test_hostile_texts_read_back_whole_from_bounded_parts(spark):
 def test_no_events_give_no_rows(spark):
     rendered = chat.render_conversations(chat.fold_events(frame(spark, [], EVENTS)))
     assert chat.conversation_digests(rendered).collect() == []
+
+
+def as_log(turns):
+    return chat.number_turns(turns).withColumns({"seq": F.lit(0), "kind": F.lit("message")})
+
+
+def test_a_long_conversation_is_numbered_folded_and_rendered_by_several_tasks(spark):
+    turns = [(1, number // 2, "user", f"{number:04d}") for number in range(600)]
+    turns += [(1, 300, None, None), *[(1, None, "assistant", "last")] * 2, (2, 0, "user", "hi")]
+    given = frame(spark, turns[::-1], "conv_id bigint, turn bigint, role string, text string")
+    with task_rows(spark, 100), setting(spark, "spark.sql.adaptive.enabled", False):
+        log = as_log(given.withColumn("place", F.lit("mine")))
+        parts = chat.render_conversations(chat.fold_events(log), messages_per_part=20)
+        for step in log, parts:
+            assert step.where("conv_id = 1").select(F.spark_partition_id()).distinct().count() > 2
+    rows = parts.orderBy("conv_id", "part").select(F.inline(chat.parse_turns(F.col("text"))))
+    assert rows.collect() == [(role or "", text or "") for *_, role, text in turns]
+
+
+def test_the_sample_conversations_read_back_as_given(spark, data_dir):
+    log = as_log(read_corpus_table(spark, data_dir, "conversations"))
+    digests = chat.conversation_digests(chat.render_conversations(chat.fold_events(log)))
+    given = pd.read_parquet(f"{data_dir}/conversations.parquet").sort_values("turn").fillna("")
+    rows = sorted(digests.collect())
+    for row, (conv_id, own) in zip(rows, given.groupby("conv_id"), strict=True):
+        whole = "".join(own["role"] + "\n" + own["text"] + "\n")
+        loss = "".join(own["text"][own["role"] == "assistant"])
+        whole_digest, loss_digest = (sha256(each.encode()).hexdigest() for each in (whole, loss))
+        assert row[:5] == (conv_id, len(own), whole_digest, len(loss), loss_digest)
