@@ -46,8 +46,9 @@ class HarmonicPacker:
     """Fills sequences of ``capacity`` tokens, in classes of up to ``classes`` pieces.
 
     A piece that would leave more than ``max_padding`` of its slot empty is cut to fill a slot of
-    the next class exactly, and its rest is classed anew. With a value of 1, only documents longer
-    than a sequence are cut, at the price of about a fifth of the space.
+    the next class exactly, and its rest is classed anew. That trades whole documents for space. On
+    prose of a few hundred words, 0.01 fills 99.9% and cuts 83% of the documents that would fit a
+    sequence; 0.2 fills 95% and cuts 23%; and 1 fills 84% and cuts none.
     """
 
     capacity: int = 2048

@@ -74,12 +74,11 @@ def read_archives(
         root, sizes = root.parent, {path.rpartition("/")[2]: root.size()}
     else:
         sizes = {name: size for name, size in root.walk(_WORK_FOLDERS) if name.endswith(SUFFIX)}
-    direct = DirectFolder.of(root)
-    split = {n for n in sizes if direct and (sizes[n] > split_bytes or _AWKWARD.search(n))}
-    records = _read_whole(root, sorted(sizes.keys() - split), decode)
-    if split:
-        records = records.union(_read_split(spark, direct, sorted(split), split_bytes, decode))
-    return records
+    split = {name for name, size in sizes.items() if size > split_bytes or _AWKWARD.search(name)}
+    if split and (direct := DirectFolder.of(root)):
+        records = _read_split(spark, direct, sorted(split), split_bytes, decode)
+        return records.union(_read_whole(root, sorted(sizes.keys() - split), decode))
+    return _read_whole(root, sorted(sizes), decode)
 
 
 def write_archives(
