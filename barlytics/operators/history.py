@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from barlytics.functions.clock import wall_clock
 from barlytics.functions.values import flag
 from barlytics.operators.changes import bar_state
-from barlytics.operators.cleaning import BAR_KEY, is_usable_message
+from barlytics.operators.cleaning import BAR_KEY, is_sound, is_usable_message
 from barlytics.operators.intervals import with_greatest_in_force
+from barlytics.scratch import broadcast_if_small, stage
 from barlytics.settings import BAR_VALUES, BASE_MINUTES
 from barlytics.sources.tables import BAR_SCHEMA
 
@@ -100,6 +101,28 @@ def with_known_bar(rows: DataFrame, events: DataFrame, minutes: int = BASE_MINUT
     return with_greatest_in_force(rows, spells, "known_bar")
 
 
+def history_in_reach(
+    loaded: DataFrame, messages: DataFrame, rows: DataFrame, minutes: int = BASE_MINUTES
+) -> DataFrame:
+    """Just the loaded bars that :func:`with_known_bar` could give to some of the ``rows``.
+
+    A bar that finished before a ticker's first row, and is never withdrawn, hides all before it. It
+    is looked for among each day's last bars, so years of history are scanned but never shuffled.
+    """
+    first_rows = rows.groupBy("ticker").agg(F.min("ts").alias("first_row"))
+    lasting = (
+        loaded.where(is_sound())
+        .groupBy("ticker", F.to_date("ts").alias("trade_date"))
+        .agg(F.max("ts").alias("ts"))
+        .join(messages.where("withdrawn"), BAR_KEY, "left_anti")
+    )
+    ts, width = F.col("ts"), timedelta(minutes=minutes)
+    oldest = F.max(F.when(ts + width <= F.col("first_row"), ts)).alias("oldest")
+    reaches = stage(first_rows.join(lasting, "ticker", "left").groupBy("ticker").agg(oldest))
+    within = loaded.join(broadcast_if_small(reaches), "ticker").where(~flag(ts < F.col("oldest")))
+    return within.select(*loaded.columns)
+
+
 def _in_sequence(events: DataFrame) -> DataFrame:
     """Number each bar's events and versions, and say when each of them ended."""
     of_bar = Window.partitionBy(*BAR_KEY)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barlytics.jobs.reconcile import reconcile
 from barlytics.jobs.refresh import BarHistory
-from barlytics.operators.cleaning import valid_bars, valid_trades
-from barlytics.operators.history import bar_events, with_known_bar
+from barlytics.operators.cleaning import is_real_trade, valid_bars, valid_trades
+from barlytics.operators.history import bar_events, history_in_reach, with_known_bar
 from barlytics.plans.inputs import loaded_bars, output_path, stored_history
 from barlytics.sources.bar_files import accepted_bars, parse_lines
 from barlytics.sources.partitioning import Partitioning
@@ -31,7 +31,8 @@ def bar_version_history(
 def trades_with_known_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade beside the latest finished bar as it was known at that instant."""
     trades, messages = (read_table(spark, data_dir, name) for name in ("trades", "bar_updates"))
-    events, bar = bar_events(valid_bars(loaded_bars(spark, data_dir)), messages), F.col("known_bar")
+    recent = history_in_reach(loaded_bars(spark, data_dir), messages, trades.where(is_real_trade()))
+    events, bar = bar_events(valid_bars(recent), messages), F.col("known_bar")
     return with_known_bar(valid_trades(trades), events).select(
         "trade_id",
         "ticker",

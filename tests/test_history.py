@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from barlytics.jobs.refresh import BarHistory
 from barlytics.operators.cleaning import valid_bars
-from barlytics.operators.history import bar_events, bars_known_at, with_known_bar
+from barlytics.operators.history import bar_events, bars_known_at, history_in_reach, with_known_bar
 from barlytics.operators.intervals import greatest_covering, with_greatest_in_force
 from barlytics.paths import Location
 from barlytics.plans.history_sql import BAR_VERSION_HISTORY
@@ -148,6 +148,15 @@ def test_known_bars_equal_a_replay_per_trade(spark, unruly, capsys, limit):
         assert (found and (found.ts, found.close, found.update_id, found.final_close)) == expected
 
 
+def test_history_is_cut_at_the_last_day_whose_final_bar_is_never_withdrawn(spark):
+    day = 24 * 60
+    bars = [bar(name, n * day + late, 1.0) for name in "ABC" for n in range(4) for late in (0, 5)]
+    withdrawal = feed(spark, [message(1, 9 * day, "A", 2 * day + 5, None)])
+    trades = frame(spark, [(1, "A", at(3 * day + 9)), (2, "B", at(0))], TRADES)
+    in_reach = history_in_reach(bars_frame(spark, bars), withdrawal, trades)
+    assert sorted(in_reach.collect()) == bars[3:16]
+
+
 def test_rows_of_one_instant_are_spread_over_tasks(spark):
     rows = frame(spark, [(n, "HOT", at(5)) for n in range(600)] + [(-1, "HOT", None)], TRADES)
     spells = frame(spark, [("HOT", at(0), None, 1), ("HOT", at(0), at(5), 2)], SPELLS)
