@@ -2,10 +2,10 @@
 
 Between two rebalances, equity grows by a factor that does not depend on what came before. So all
 periods are valued side by side, and only the product of their factors is taken in date order, on a
-table with one row per date. Shares are fractional; there are no costs and no interest.
+table with one row per date. Shares are fractional, and cash earns no interest.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlytics.functions.signals import ema_deviations
@@ -18,7 +18,9 @@ from barlytics.settings import PULSE_PERIODS
 PERIODS = ("week", "month", "quarter", "year")
 
 
-def rotation_backtest(bars: DataFrame, count: int = 10, period: str = "week") -> DataFrame:
+def rotation_backtest(
+    bars: DataFrame, count: int = 10, period: str = "week", cost: float = 0.0
+) -> DataFrame:
     """The :func:`equity_curve` of moving into the strongest uptrends at each period's first close.
 
     Dates on which a ticker does not close above zero feed its averages, but give it no price.
@@ -31,7 +33,7 @@ def rotation_backtest(bars: DataFrame, count: int = 10, period: str = "week") ->
         .select(*closes.columns, F.when(F.col("daily_market_pulse"), strength).alias("score"))
     )
     calendar = stage(rebalance_calendar(days, period))
-    return equity_curve(days, calendar, top_equal_weights(days, calendar, count))
+    return equity_curve(days, calendar, top_equal_weights(days, calendar, count), cost)
 
 
 def rebalance_calendar(days: DataFrame, period: str = "week") -> DataFrame:
@@ -58,20 +60,23 @@ def top_equal_weights(days: DataFrame, calendar: DataFrame, count: int) -> DataF
     )
 
 
-def equity_curve(prices: DataFrame, calendar: DataFrame, targets: DataFrame) -> DataFrame:
+def equity_curve(
+    prices: DataFrame, calendar: DataFrame, targets: DataFrame, cost: float = 0.0
+) -> DataFrame:
     """Per date of the ``calendar``: ``equity`` from 1, ``holding_count, turnover, drawdown``.
 
     ``targets`` gives the ``weight`` bought of each ``ticker`` on a rebalance's ``trade_date``, at
     its ``close``; the rest is cash. A holding is worth its latest close in ``prices``, so a halted
-    or delisted one keeps its value until it is sold. Turnover is the value traded over equity.
+    or delisted one keeps its value until it is sold. Turnover is the value traded over equity, and
+    the fraction ``cost`` of it is paid out of all holdings alike.
     """
     dates = _with_holding_period(calendar)
     targets = stage(targets)
     values = stage(_holding_values(prices, dates, targets))
     gains = values.groupBy("trade_date").agg(F.first("growth").alias("growth"))
-    growth, equity = F.col("growth"), F.col("equity")
+    growth, equity = F.col("growth") * (1 - cost * F.col("turnover")), F.col("equity")
 
-    def compounded(so_far: WindowSpec) -> dict:
+    def compounded(so_far: WindowSpec) -> dict[str, Column]:
         before = so_far.rowsBetween(Window.unboundedPreceding, -1)
         invested = F.product(F.when(F.col("rebalances"), growth)).over(before)
         held = F.last(F.when(F.col("rebalances"), F.col("bought")), True).over(so_far)
@@ -85,7 +90,7 @@ def equity_curve(prices: DataFrame, calendar: DataFrame, targets: DataFrame) ->
     return (
         _by_date(changes)
         .with_windows(compounded)
-        .with_running_maxima({"peak": equity})
+        .with_running_maxima({"peak": F.greatest(equity, F.lit(1.0))})
         .select(equity, "holding_count", "turnover", (1 - equity / F.col("peak")).alias("drawdown"))
         .rows
     )
@@ -98,7 +103,7 @@ def _by_date(dates: DataFrame) -> Series:
 def _with_holding_period(calendar: DataFrame) -> DataFrame:
     """Add ``bought_on``, the last rebalance before each date."""
 
-    def bought_on(so_far: WindowSpec) -> dict:
+    def bought_on(so_far: WindowSpec) -> dict[str, Column]:
         before = so_far.rowsBetween(Window.unboundedPreceding, -1)
         return {"bought_on": F.max(F.when(F.col("rebalances"), F.col("trade_date"))).over(before)}
 

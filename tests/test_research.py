@@ -73,14 +73,16 @@ def test_rotation_equals_a_simulation_with_delistings_and_weeks_in_cash(spark):
     np.testing.assert_allclose(*numbers, atol=1e-12)
 
 
-def test_partial_weights_worked_by_hand(spark):
+def test_partial_weights_and_costs_worked_by_hand(spark):
     days = date(2021, 9, 1), date(2021, 9, 20), date(2021, 10, 4), date(2021, 10, 5)
     columns = "trade_date date, ticker string, close double"
     prices = spark.createDataFrame(zip(days, "AAAA", (10.0, 20.0, 15.0, 99.0)), columns)
     targets = spark.createDataFrame([(days[0], "A", 10.0, 0.5)], f"{columns}, weight double")
-    curve = sorted(equity_curve(prices, rebalance_calendar(prices, "month"), targets).collect())
-    expected = [(1, 1, 0.5, 0), (1.5, 1, 0, 0), (1.25, 0, 0.6, 1 / 6), (1.25, 0, 0, 1 / 6)]
-    np.testing.assert_allclose([row[1:] for row in curve], expected)
+    curve = equity_curve(prices, rebalance_calendar(prices, "month"), targets, cost=0.1)
+    # Half is bought for 5% of all; later 60% is sold, for 6%.
+    sold, fall = 0.95 * 1.25 * 0.94, 1 - 1.25 * 0.94 / 1.5
+    expected = [(0.95, 1, 0.5, 0.05), (1.425, 1, 0, 0), (sold, 0, 0.6, fall), (sold, 0, 0, fall)]
+    np.testing.assert_allclose([row[1:] for row in sorted(curve.collect())], expected)
 
 
 def test_section_scores_equal_pandas_on_ties_and_at_the_size_limit(spark, capsys):
