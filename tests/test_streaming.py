@@ -16,6 +16,7 @@ from barlytics.functions.signals import Squeeze
 from barlytics.operators.basket import with_daily_context
 from barlytics.operators.cleaning import deciding_messages
 from barlytics.operators.features import add_signals
+from barlytics.operators.history import bar_events, bar_versions
 from barlytics.operators.patterns import with_patterns
 from barlytics.operators.resample import roll_up, trades_to_bars
 from barlytics.operators.series import Series
@@ -223,3 +224,12 @@ def test_a_running_watch_picks_up_a_hidden_name(spark, folder, tmp_path):
     finally:
         query.stop()
     assert [row.ticker for row in job.result().collect()] == [".SPX"]
+
+
+def test_the_live_history_does_not_depend_on_the_order_of_messages(spark, folder):
+    job, messages = revisions.LiveHistory(spark, folder), awkward.feed_messages()
+    bars = bars_frame(spark, random_walk("SPY", every_five_minutes(300, FEED_DAY), seed=1))
+    job.start_from(bars)
+    versions = run_in_deliveries(job, revisions, bar_updates=shuffled_thirds(messages))
+    events = bar_events(bars, frame(spark, messages, SCHEMAS["bar_updates"]))
+    assert_same_rows(versions, bar_versions(events), tolerance=0)
