@@ -14,15 +14,15 @@ from barlytics.llm.frames import given, read_corpus_table, unwrap, wrap
 from barlytics.llm.near_duplicates import drop_near_duplicates
 from barlytics.llm.packing import pack_documents
 from barlytics.llm.queries import END_OF_DOCUMENT_ID, WORD_TOKENIZER
-from barlytics.llm.suffix_dedup import remove_repeated_bytes
+from barlytics.llm.suffix_dedup import PASSAGE_BYTES, remove_repeated_bytes
 from barlytics.scratch import stage_result
 
-# Fifty short words: from this length on, a repeat is boilerplate rather than a turn of phrase.
-PASSAGE_BYTES = 250
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those unlike the ones that ``labels`` trusts."""
+    """Drop null, short and repetitive texts, and those unlike the ones that ``labels`` trusts.
+
+    A long text is judged whole. Repeated rows share one verdict, and a null id is never trusted.
+    """
     trusted = quality.trusted_documents(read_corpus_table(spark, sf_dir, "labels"))
     return quality.drop_poor_documents(docs, quality.fit_ngram_ratios(docs, trusted))
 
@@ -30,7 +30,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that share 80% of their five-word shingles, keep the one with the smallest id.
 
-    Repeated rows become one. Null and blank texts are like no other, and stay.
+    Repeated rows become one. Null and blank texts are like no other, and stay. A long text is
+    compared by all its shingles.
     """
     return drop_near_duplicates(docs)
 
@@ -38,18 +39,26 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of each repeated passage, and bring ``n_chars`` up to date.
 
-    All rows stay, even if nothing is left of their text. Those without a repeat are unchanged.
+    A text that this leaves shorter than the quality rules allow is dropped. So rows that repeat
+    each other all go, which is why copies are removed first. Rows without a repeat stay unchanged,
+    null and empty texts included. A long text is searched whole.
     """
     cut = remove_repeated_bytes(wrap(docs, F.col("doc_id"), F.col("text")), PASSAGE_BYTES)
+    is_cut, words_left = F.size("removed_spans") > 0, F.regexp_count("kept_text", F.lit(r"\S+"))
+    cut = cut.where(~is_cut | (words_left >= quality.MIN_WORDS))
     for name, value in ("text", F.col("kept_text")), ("n_chars", F.length("kept_text")):
         if name in docs.columns:
-            value = F.when(F.size("removed_spans") > 0, value).otherwise(F.col(given(name)))
+            value = F.when(is_cut, value).otherwise(F.col(given(name)))
             cut = cut.withColumn(given(name), value)
     return unwrap(cut)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2,048 tokens, with their ids. A null text is just an end id."""
+    """The pieces of sequences of 2,048 tokens, with their ids.
+
+    A null or empty text is just an end id, a long one spans several sequences, and a repeated row
+    is packed as often as it comes.
+    """
     return pack_documents(docs, BytePairCodec(tokenizer_path(WORD_TOKENIZER)), END_OF_DOCUMENT_ID)
 
 
