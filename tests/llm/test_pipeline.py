@@ -3,8 +3,10 @@
 import pytest
 
 import corpus_pipeline
+from barlytics.llm.queries import WORD_TOKENIZER
 from barlytics.scratch import stage
 from tests.llm.plain import prose
+from tests.llm.test_tokens import library_ids, packed
 from tests.support import frame
 
 COLUMNS = "doc_id bigint, text string, n_chars bigint, kept string, given_text string"
@@ -14,6 +16,7 @@ PLANTED = [
     *((1, None), (2, ""), (3, " | ".join(prose(3, 120).split()))),
     *((10, CLEAN[10]), (50, CLEAN[11]), (51, f"{CLEAN[12]} more"), (None, prose(4, 20_000))),
     *((52, f"{prose(52, 90)}\n{PASSAGE}"), (53, f"{PASSAGE} {prose(53, 90)}")),
+    (54, f"{prose(54, 49)}\t{PASSAGE}"),
 ]
 SURVIVORS = CLEAN | {None: prose(4, 20_000), 52: f"{prose(52, 90)}\n", 53: f" {prose(53, 90)}"}
 
@@ -38,11 +41,21 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, corpus):
         before, docs = docs, stage(function(spark, docs, corpus))
         assert docs.dtypes == before.dtypes
         counts.append(docs.count())
-    assert counts == [46, 43, 43]
+    assert counts == [47, 44, 43]
     assert set(docs.collect()) == set(full_rows(SURVIVORS.items()))
     assert {piece.doc_id for piece in pack(spark, docs, corpus).collect()} == set(SURVIVORS)
 
 
+def test_a_whole_run_packs_exactly_the_surviving_texts(spark, corpus):
+    documents = frame(spark, full_rows([*CLEAN.items(), *PLANTED]), COLUMNS)
+    documents.write.parquet(f"{corpus}/documents.parquet")
+    ids = dict.fromkeys(SURVIVORS, b"")
+    for piece in corpus_pipeline.run(spark, corpus).orderBy("start").collect():
+        ids[piece.doc_id] += piece.ids
+    for doc_id, text in SURVIVORS.items():
+        assert ids[doc_id] == packed([*library_ids(WORD_TOKENIZER, text), 1])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, corpus):
     frame(spark, [], COLUMNS).write.parquet(f"{corpus}/documents.parquet")
     assert corpus_pipeline.run(spark, corpus).collect() == []
