@@ -87,7 +87,7 @@ def block_pairs(
     spark, extent = vectors.sparkSession, (F.count("*"), F.max(F.size("vector")))
     (query_count, count), widths = zip(*(side.agg(*extent).first() for side in (queries, vectors)))
     if not query_count or not count:
-        return spark.createDataFrame([], "block bigint, queries binary, floors binary, data binary")
+        return spark.createDataFrame([], "block int, queries binary, floors binary, data binary")
     width, cores = max(*widths, 1), spark.sparkContext.defaultParallelism
     block_rows = max(min(block_components // width, math.ceil(count / cores)), 1)
     top = _sample_tree(vectors, count, width, math.ceil(count / block_rows))
@@ -103,15 +103,15 @@ def block_pairs(
         search = DualTreeSearch(_tree(block, width), CoverTree.from_bytes(sample), k)
         blocks = _Cells(*columns).blocks_that_matter(search)
         tree, floors = search.queries.to_bytes(), search.kth_scores.tobytes()
-        return pa.table({"queries": [tree], "floors": [floors], "blocks": [blocks]})
+        return pa.table({"queries": [tree], "floors": [floors], "blocks": [blocks.astype("i4")]})
 
-    data = stored.groupBy("block").applyInArrow(index_data, "block bigint, data binary")
-    columns = "queries binary, floors binary, blocks array<bigint>"
+    data = stored.groupBy("block").applyInArrow(index_data, "block int, data binary")
+    columns = "queries binary, floors binary, blocks array<int>"
     sent = asking.groupBy("block").applyInArrow(index_queries, columns)
     sent = sent.select("queries", "floors", F.explode("blocks").alias("block"))
     # The work of a pair far exceeds its size, so each block of data gets a task of its own.
     tasks = math.ceil(count / block_rows)
-    sent, data = (side.repartition(tasks, "block") for side in (sent, data))
+    sent, data = (side.repartitionById(tasks, F.col("block")) for side in (sent, data))
     return sent.join(data.hint("shuffle_hash"), "block")
 
 
@@ -160,7 +160,7 @@ def _deal(vectors: DataFrame, top: CoverTree, block_rows: int) -> tuple[DataFram
     bounds = offsets_of(sizes)
     line = spark.createDataFrame(pa.table({"place": places, "size": sizes, "before": bounds[:-1]}))
     position = F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
-    block = F.floor(position / block_rows).alias("block")
+    block = F.floor(position / block_rows).cast("int").alias("block")
     dealt = routed.join(F.broadcast(line), "place").select(block, "vec_id", "vector")
     return dealt, _Cells(places, radii, bounds[:-1] // block_rows, (bounds[1:] - 1) // block_rows)
 
