@@ -6,8 +6,7 @@ corpus. Each word gives three n-grams: itself, its bigram, and its last two byte
 and punctuation even on a word never seen before. A document's score is its log-likelihood ratio
 per n-gram. Ordinary text scores about zero, and junk, which the trusted documents lack, far below.
 
-All of it is done with Spark's own functions. Only bucket counts are shuffled, unless the trusted
-ids are too many to broadcast.
+All of it is done with Spark's own functions. Only bucket counts are shuffled, never texts.
 """
 
 import math
@@ -19,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.frames import array_sum, constant_array, let, text_or_empty, unwrap, wrap
-from barlytics.scratch import broadcast_if_small, stage, temporary_scratch
+from barlytics.scratch import stage, temporary_scratch
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -0.5
 BUCKET_BITS = 15
+MAX_TRUSTED = 200_000
 
 _SYMBOLS = "[#*$%&|<>]"
 _NGRAMS_PER_WORD = 3
@@ -52,22 +52,26 @@ class NgramRatios:
 
 
 def fit_ngram_ratios(
-    documents: DataFrame, trusted: DataFrame, bucket_bits: int = BUCKET_BITS
+    documents: DataFrame,
+    trusted: DataFrame,
+    bucket_bits: int = BUCKET_BITS,
+    max_trusted: int = MAX_TRUSTED,
 ) -> NgramRatios:
     """Count the n-grams of all documents, and of those whose ``doc_id`` is among ``trusted``.
 
+    Of more than ``max_trusted`` ids, that many are drawn by a hash, so that they can be broadcast.
     The trusted counts are smoothed towards the raw ones, so rare n-grams weigh little, and without
     any trusted text all weights are zero. Null texts count for nothing and repeated rows as often
     as they come. A null id is never trusted.
     """
     with temporary_scratch(documents.sparkSession):
-        ids = stage(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+        ids = _draw(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), max_trusted)
         word, following = F.col("word"), F.get("words", F.col("at") + 1)
         next_hash = F.when(following.isNotNull(), F.xxhash64(following))
         buckets = _buckets(word, F.xxhash64(word), next_hash, 2**bucket_bits)
         counts = (
             documents.select("doc_id", "text")
-            .join(broadcast_if_small(ids), "doc_id", "left")
+            .join(F.broadcast(ids), "doc_id", "left")
             .select("trusted", F.array_remove(_between_spaces(), "").alias("words"))
             .select("*", F.posexplode("words").alias("at", "word"))
             .select("trusted", F.explode(F.array(*buckets)).alias("bucket"))
@@ -140,6 +144,15 @@ def drop_poor_documents(
     return unwrap(judged.where("kept"))
 
 
+def _draw(ids: DataFrame, size: int) -> DataFrame:
+    """The ``size`` ids with the smallest hashes. Only about twice as many are sorted."""
+    ids = stage(ids)
+    if (count := ids.count()) <= size:
+        return ids
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+    return ids.where(lot < 2 * size + 100).orderBy(lot, "doc_id").limit(size)
+
+
 def _once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a generator, so that no later step or filter computes them again."""
     fields = (column.alias(name) for name, column in columns.items())

@@ -1,5 +1,11 @@
 """Quality rules against plain counts, and the model on documents that it was not told about."""
 
+import math
+import re
+from collections import Counter
+from itertools import zip_longest
+from unittest import mock
+
 import pytest
 
 from barlytics.llm import quality
@@ -50,6 +56,39 @@ def test_score_is_the_mean_smoothed_log_ratio(spark):
     assert scores == pytest.approx({"good": 0.182, "bad": -0.223})
 
 
+def test_scores_equal_those_of_a_model_without_hashing(spark):
+    def ngrams(text: str) -> list:
+        words = text.split()
+        return [*words, *zip_longest(words, words[1:]), *(word.encode()[-2:] for word in words)]
+
+    texts = ["the cat sat on the mat", "the mat sat on the cat", "BUY now!! BUY now!!", "on the ça"]
+    raw, trusted = Counter(sum(map(ngrams, texts), [])), Counter(ngrams(texts[0]))
+    share = trusted.total() / raw.total()
+    weights = {gram: math.log((trusted[gram] + 2) / (share * raw[gram] + 2)) for gram in raw}
+    expected = [sum(map(weights.get, ngrams(text))) / len(ngrams(text)) for text in texts]
+
+    documents = frame(spark, list(enumerate(texts)), DOCUMENTS)
+    ratios = quality.fit_ngram_ratios(documents, documents.where("doc_id = 0"))
+    judged = sorted(quality.judge_documents(documents, ratios).collect())
+    assert [row.score for row in judged] == pytest.approx(expected, abs=0.0005)
+
+
+def test_many_trusted_ids_are_sampled_rather_than_shuffling_texts(spark, capsys):
+    def explain_and_collect(rows):
+        rows.explain()
+        return collect(rows)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    documents = session.range(1000).selectExpr("id AS doc_id", "IF(id < 500, 'yes', 'no') AS text")
+    collect = type(documents).collect
+    with mock.patch.object(type(documents), "collect", explain_and_collect):
+        ratios = quality.fit_ngram_ratios(documents, documents.where("doc_id < 500"), max_trusted=8)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out) == ["bucket"]
+    # Eight trusted texts: log((8 + 2) / (4 + 2)) and log((0 + 2) / (4 + 2)).
+    assert set(ratios.weights) == {511, -1099, 0}
+
+
 def test_only_undisputed_labels_are_trusted(spark):
     rows = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5, None, 0)]
     assert sorted(quality.trusted_documents(frame(spark, rows, LABELS)).collect()) == [(1,), (2,)]
