@@ -24,6 +24,8 @@ GRID_SCALE = 256
 # At most so many vectors can each fill that fraction of the rows, which bounds their broadcast.
 _MAX_COMMON_VECTORS = 1024
 _MAX_LONG = 2**63 - 1
+# Results find their rows by so many 64-bit hashes, so that the vectors need not travel again.
+_DIGEST_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,8 @@ class Mean:
     sums: tuple[int, ...]
 
     def scaled_offsets(self, points: np.ndarray) -> np.ndarray:
-        """``weight * (point - mean)``, in integers wide enough for sums of their squares too."""
-        reach = self.weight * _largest(points) + max(map(abs, self.sums), default=0)
-        dtype = _integers_for(reach**2 * len(self.sums))
+        """``weight * (point - mean)``, exactly."""
+        dtype = _integers_for(self.weight * _largest(points) + max(map(abs, self.sums), default=0))
         return points.astype(dtype) * self.weight - np.array(self.sums, dtype)
 
     def centred(self, points: np.ndarray) -> np.ndarray:
@@ -94,20 +95,21 @@ def whiten_embeddings(
     if components is not None and components < 1:
         raise ValueError("ask for at least one component")
     entries = F.col("embedding").cast("array<double>")
-    usable = embeddings.where(F.forall(entries, lambda entry: F.abs(entry) < math.inf))
+    # With a null entry the overlap is unknown, which drops the row as well.
+    usable = embeddings.where(~F.arrays_overlap(entries, F.lit([math.nan, math.inf, -math.inf])))
     width, row_count = usable.agg(F.max(F.size("embedding")), F.count("*")).first()
     width = width or 0
 
     on_grid = F.transform(entries, lambda entry: F.floor(entry * scale))
     zeros = F.array_repeat(F.lit(0).cast("bigint"), width - F.size("embedding"))
     rows = wrap(usable, F.concat(on_grid, zeros).alias("vector"))
-    digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
+    digest = F.array(*(F.xxhash64(F.lit(seed), "vector") for seed in range(_DIGEST_WORDS)))
     weight = F.col("copies") if count_copies else F.lit(1).cast("bigint")
     groups = rows.groupBy("vector").agg(F.count("*").alias("copies"))
     groups = stage(groups.withColumns({"digest": digest, "weight": weight}))
 
     model = _fit(groups.select("vector", "weight"), width, components)
-    schema = "digest binary, copies bigint, weight bigint, deviation bigint, whitened array<double>"
+    schema = f"{groups.drop('vector').schema.toDDL()}, deviation bigint, whitened array<double>"
     results = stage(groups.mapInArrow(partial(_whiten_groups, model), schema))
     joined = _join_back(rows.withColumn("digest", digest).drop("vector"), results, row_count)
     return Whitened(
@@ -179,13 +181,18 @@ def _weighted_products(points: np.ndarray, weights: pa.Array) -> np.ndarray:
 def _whiten_groups(model: Whitening, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         offsets = model.mean.scaled_offsets(_matrix(batch["vector"]))
-        squares = (offsets * offsets).sum(axis=1).tolist()
-        deviations = pa.array([each if each <= _MAX_LONG else None for each in squares], pa.int64())
         points = model.whiten(offsets.astype(float) / model.mean.weight)
         bounds = np.arange(len(points) + 1) * points.shape[1]
         whitened = pa.ListArray.from_arrays(bounds, pa.array(points.ravel(), from_pandas=True))
-        carried = batch.select(["digest", "copies", "weight"])
-        yield carried.append_column("deviation", deviations).append_column("whitened", whitened)
+        results = batch.drop_columns("vector").append_column("deviation", _squared_lengths(offsets))
+        yield results.append_column("whitened", whitened)
+
+
+def _squared_lengths(points: np.ndarray) -> pa.Array:
+    """Exact, or null beyond 64 bits. An estimate picks the rows that unsigned sums can hold."""
+    may_fit = np.square(points.astype(float)).sum(axis=1) < 1.5 * _MAX_LONG
+    sums = np.square(np.where(may_fit[:, None], abs(points), 0).astype(np.uint64)).sum(axis=1)
+    return pa.array(sums.astype(np.int64), mask=~may_fit | (sums > _MAX_LONG))
 
 
 def _join_back(rows: DataFrame, results: DataFrame, row_count: int) -> DataFrame:

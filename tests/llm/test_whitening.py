@@ -59,9 +59,12 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
 
 
-def test_huge_entries_lose_only_their_deviation(spark):
-    rows, _, error = whitened(spark, [[1e30], [-1e30]])
-    assert [(row.whitened, row.deviation) for row in rows] == [([1], None), ([-1], None)]
+@pytest.mark.parametrize(
+    ("entry", "deviation"), [(1518500249, 3037000498**2), (1518500250, None), (10**30, None)]
+)
+def test_huge_entries_lose_only_their_deviation(spark, entry, deviation):
+    rows, _, error = whitened(spark, [[entry / 256], [-entry / 256]])
+    assert [(row.whitened, row.deviation) for row in rows] == [([1], deviation), ([-1], deviation)]
     assert error == 0
 
 
