@@ -13,7 +13,7 @@ SCORE_SCALE = 1_000_000
 ABSORBED_PERCENT = 80
 
 _PHRASE_KEY = ["lang", "phrase"]
-_RANKING_GROUPS = 1024
+_RANKING_GROUPS = (4096, 64, 1)
 
 
 def score_collocations(phrases: DataFrame, absorbed_percent: int = ABSORBED_PERCENT) -> DataFrame:
@@ -37,11 +37,12 @@ def score_collocations(phrases: DataFrame, absorbed_percent: int = ABSORBED_PERC
 def top_collocations(scored: DataFrame, count: int) -> DataFrame:
     """Each language's best, with a ``rank`` from 1: by score, occurrences, then the phrase's bytes.
 
-    A language is ranked in many groups first, so one task sees only the best of each.
+    A language is ranked in ever fewer groups, so its last task sees only the best of 64.
     """
     order = F.desc("score"), F.desc("occurrences"), F.asc("phrase")
-    for group in ["lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_GROUPS))], ["lang"]:
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    for groups in _RANKING_GROUPS:
+        group = F.pmod(F.xxhash64("phrase"), F.lit(groups))
+        rank = F.row_number().over(Window.partitionBy("lang", group).orderBy(*order))
         scored = scored.withColumn("rank", rank).where(F.col("rank") <= count)
     return scored
 

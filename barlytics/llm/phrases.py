@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from barlytics.llm.arrays import Ragged, equal_runs, offsets_of
 from barlytics.llm.frames import text_or_empty
 from barlytics.llm.symbols import Words, mix
-from barlytics.scratch import stage, stage_result
+from barlytics.scratch import broadcast_if_small, stage, stage_result
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -88,7 +88,8 @@ def _count_phrases(documents: DataFrame, counting: Counting) -> DataFrame:
         .mapInArrow(partial(_make_blocks, counting.block_bytes), _BLOCK_SCHEMA)
         .withColumn("block", F.monotonically_increasing_id())
     )
-    words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    languages = stage(blocks.groupBy("lang").agg(F.sum("n_words").alias("lang_words")))
+    words = languages.agg(F.sum("lang_words")).first()[0] or 0
     # Each block sends a row to each bucket, so there are no more than memory and cores call for.
     cores = documents.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(words / _BUCKET_ENTRIES), cores * _BUCKETS_PER_CORE)
@@ -114,7 +115,7 @@ def _count_phrases(documents: DataFrame, counting: Counting) -> DataFrame:
         .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
         .agg(F.sum("occurrences").alias("occurrences"))
         .where(F.col("occurrences") >= counting.min_count)
-        .join(blocks.groupBy("lang").agg(F.sum("n_words").alias("lang_words")), "lang")
+        .join(broadcast_if_small(languages), "lang")
     )
 
 
