@@ -98,8 +98,11 @@ def _bucket_key() -> list[Column]:
 
 
 def stack_timeframes(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAMES) -> Series:
-    """One series per ticker and timeframe: the bars themselves, and those of :func:`roll_up`."""
-    base = Series.of(bars, ["ticker"]).select(*BAR_VALUES)
+    """One series per ticker and timeframe: the bars themselves, and those of :func:`roll_up`.
+
+    Bars are shuffled by ticker, unless they have been, before they are copied to each timeframe.
+    """
+    base = Series.of(bars, ["ticker"]).select(*BAR_VALUES).clustered_by("ticker")
     stacked = base.with_columns({"timeframe": F.lit(BASE_TIMEFRAME)}).by("timeframe")
     if timeframes:
         stacked = replace(stacked, short=_on_all_timeframes(base.short, timeframes))
