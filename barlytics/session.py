@@ -10,6 +10,8 @@ def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSessi
     """A local session sized for ``cores``. On a cluster, use ``spark-submit`` instead."""
     defaults = {
         "spark.driver.memory": memory,
+        # Batch jobs gain more from throughput than from short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
