@@ -117,7 +117,7 @@ class Location:
         return self
 
     def remove_if_own(self) -> bool:
-        """Remove this folder if this run claimed it or the one that it is in; say if it is gone."""
+        """Remove this if this run claimed it or the folder that it is in; say if it is gone."""
         is_own = not _claimed.isdisjoint([self.path, self.path.rpartition("/")[0]])
         if is_gone := is_own and self._file_system.delete(self._hadoop_path, True):
             _claimed.discard(self.path)
@@ -158,7 +158,7 @@ class Location:
             aside = target.parent / f"_unfinished-{uuid4().hex}"
             log.warning("%s was left half-written; keeping it as %s", target.path, aside.path)
             target.move_to(aside)
-        self.move_to(target)
+        self.move_to(target.claim())
         target.mark_finished()
 
     def write_once(self, write: Callable[[str], None]) -> None:

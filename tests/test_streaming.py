@@ -233,3 +233,13 @@ def test_the_live_history_does_not_depend_on_the_order_of_messages(spark, folder
     versions = run_in_deliveries(job, revisions, bar_updates=shuffled_thirds(messages))
     events = bar_events(bars, frame(spark, messages, SCHEMAS["bar_updates"]))
     assert_same_rows(versions, bar_versions(events), tolerance=0)
+
+
+def test_a_live_job_frees_what_its_previous_compaction_replaced(spark, folder, monkeypatch):
+    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 1)
+    job, trades = revisions.TradeBars(spark, folder), awkward.trades()
+    bars = run_in_deliveries(job, revisions, trades=shuffled_thirds(trades))
+    expected = trades_to_bars(frame(spark, trades, SCHEMAS["trades"]))
+    assert_same_rows(bars, expected.select(*bars.columns))
+    left = [name for name in job.trades.folder.folder_names() if name.startswith("batch-")]
+    assert [int(name.split("-")[1]) for name in left] == [2]
