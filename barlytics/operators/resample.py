@@ -107,7 +107,9 @@ def stack_timeframes(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAM
     if timeframes:
         stacked = replace(stacked, short=_on_all_timeframes(base.short, timeframes))
         if base.long is not None:
-            stacked = stacked.plus_bounded(roll_up(base.long, timeframes).drop("bar_count"))
+            # A union of sides that are partitioned alike spares the short series a second shuffle.
+            longer = roll_up(base.long, timeframes).drop("bar_count").repartition("ticker")
+            stacked = stacked.plus_bounded(longer)
     return stacked.select(*BAR_VALUES)
 
 

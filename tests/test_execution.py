@@ -49,6 +49,14 @@ def test_a_long_series_is_shuffled_by_segment(spark, small_dir, capsys):
     assert re.search(r"hashpartitioning\(ticker#\d+, _segment", plan)
 
 
+def test_a_long_series_costs_the_others_no_second_shuffle(spark, small_dir, capsys):
+    with task_rows(spark, 300):
+        stacked = stack_timeframes(clean_series(spark, small_dir))
+    assert stacked.long is not None
+    plan = physical_plan(stacked.short.groupBy(*stacked.keys).count(), capsys)
+    assert plan.index("Union") < plan.index("Exchange")
+
+
 def test_features_keep_the_tickers_of_a_sheet_export_together(spark, small_dir, capsys):
     stacked = stack_timeframes(clean_series(spark, small_dir)).clustered_by("ticker")
     plan = physical_plan(add_features(stacked).rows, capsys)
