@@ -3,6 +3,9 @@
 A bar's *events* are its row in the loaded history, if any, and then its messages by ``update_id``.
 Events that changed nothing are kept too, since a late message can make them matter: a repeat of
 the old prices becomes a new version once another correction turns up before it.
+
+Work is spread by ticker and time together, so a dense ticker is no hot key. Repeats of a message
+collapse before the shuffle; only the distinct messages about one single bar share a task.
 """
 
 from datetime import datetime, timedelta
