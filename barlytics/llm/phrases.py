@@ -10,13 +10,14 @@ as Rabin-Karp fingerprints:
 4. The entries of frequent fingerprints return to their blocks, which spell them out. Counting by
    that text separates any phrases that collided, so a collision costs time but changes nothing.
 
-However common a phrase is, it has one entry per block.
+However common a phrase is, it has one entry per block, and a bucket holds on to entries only until
+their fingerprint has proved frequent.
 """
 
 import math
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -46,6 +47,8 @@ _NORMAL_FORM = bytes.maketrans(
 _BASE = 6364136223846793005
 _BUCKET_ENTRIES = 2**20
 _BUCKETS_PER_CORE = 8
+_HELD_BYTES = 2**25
+_ENTRY_FIELDS = ("fingerprints", "pointers", "counts")
 _BLOCK_SCHEMA = "lang string, n_words bigint, vocabulary binary, numbers binary"
 _POINTER_SCHEMA = "block bigint, pointers binary, counts binary"
 
@@ -94,8 +97,9 @@ def _count_phrases(documents: DataFrame, counting: Counting) -> DataFrame:
     cores = documents.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(words / _BUCKET_ENTRIES), cores * _BUCKETS_PER_CORE)
 
-    def keep_frequent(bucket: pa.Table) -> pa.Table:
-        return _frequent_entries(bucket, counting.min_count)
+    def keep_frequent(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in frequent_entries(bucket, counting.min_count):
+            yield entries.drop_columns(["bucket", "fingerprints"])
 
     def frequent_pointers(length: int) -> DataFrame:
         entries = blocks.mapInArrow(
@@ -208,20 +212,39 @@ def _fingerprint_blocks(
         )
 
 
-def _frequent_entries(bucket: pa.Table, min_count: int) -> pa.Table:
+def frequent_entries(
+    bucket: Iterable[pa.RecordBatch], min_count: int, held_bytes: int = _HELD_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Of a bucket's entries, those whose fingerprint is frequent over all blocks."""
-    fingerprints, pointers, counts = (
-        _unpacked(bucket[name]) for name in ("fingerprints", "pointers", "counts")
-    )
-    _, groups = np.unique(fingerprints.values, return_inverse=True)
-    kept = (np.bincount(groups, counts.values) >= min_count)[groups]
-    bounds = offsets_of(kept)[counts.offsets]
-    columns = {
-        "block": bucket["block"],
-        "pointers": _packed(pointers.values[kept], bounds),
-        "counts": _packed(counts.values[kept], bounds),
-    }
-    return pa.table(columns).filter(np.diff(bounds) > 0)
+    held, size, known = [], 0, np.empty(0, np.uint32)
+    for batch in bucket:
+        if size > held_bytes:
+            entries = pa.concat_batches(held)
+            is_frequent, known = _sum_entries(entries, min_count, known)
+            yield _some_entries(entries, is_frequent)
+            held, size = [_some_entries(entries, ~is_frequent)], 0
+        held.append(batch)
+        size += batch.nbytes
+    entries = pa.concat_batches(held)
+    yield _some_entries(entries, _sum_entries(entries, min_count, known)[0])
+
+
+def _sum_entries(
+    entries: pa.RecordBatch, min_count: int, known: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries are frequent, and all the fingerprints that are now ``known`` to be."""
+    distinct, groups = np.unique(_unpacked(entries["fingerprints"]).values, return_inverse=True)
+    totals = np.bincount(groups, _unpacked(entries["counts"]).values)
+    is_frequent = (totals >= min_count) | np.isin(distinct, known)
+    return is_frequent[groups], np.union1d(known, distinct[is_frequent])
+
+
+def _some_entries(entries: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
+    bounds = offsets_of(chosen)[_unpacked(entries["counts"]).offsets]
+    for name in _ENTRY_FIELDS:
+        values = _packed(_unpacked(entries[name]).values[chosen], bounds)
+        entries = entries.set_column(entries.schema.get_field_index(name), name, values)
+    return entries.filter(np.diff(bounds) > 0)
 
 
 def _spell_out(blocks: pa.Table, entries: pa.Table) -> pa.Table:
@@ -231,10 +254,10 @@ def _spell_out(blocks: pa.Table, entries: pa.Table) -> pa.Table:
     vocabulary, phrases, counts = _split(vocabulary), [], []
     for length in entries["length"].unique().to_pylist():
         own = entries.filter(pc.equal(entries["length"], length))
-        starts = _unpacked(own["pointers"]).values
+        starts = _unpacked(own["pointers"].combine_chunks()).values
         words = (vocabulary.take(numbers[starts + at]) for at in range(length))
         phrases.append(pc.binary_join_element_wise(*words, b" "))
-        counts.append(_unpacked(own["counts"]).values.astype(np.int64))
+        counts.append(_unpacked(own["counts"].combine_chunks()).values.astype(np.int64))
     phrases, counts = pa.chunked_array(phrases, pa.binary()), pa.chunked_array(counts, pa.int64())
     lang = pa.repeat(block["lang"], len(phrases))
     return pa.table({"lang": lang, "phrase": phrases, "occurrences": counts})
@@ -245,5 +268,5 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return Ragged(values.astype("<u4"), bounds).to_binary()
 
 
-def _unpacked(column: pa.ChunkedArray) -> Ragged:
-    return Ragged.of(column.combine_chunks(), "<u4")
+def _unpacked(column: pa.Array) -> Ragged:
+    return Ragged.of(column, "<u4")

@@ -5,10 +5,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barlytics.llm.collocations import score_collocations, top_collocations
-from barlytics.llm.phrases import Counting, frequent_phrases, window_fingerprints
+from barlytics.llm.phrases import Counting, frequent_entries, frequent_phrases, window_fingerprints
 from tests.support import frame
 
 TEXTS = "lang string, text string"
@@ -74,6 +75,20 @@ def test_equal_windows_have_equal_fingerprints_anywhere():
     assert not len(window_fingerprints(codes[:2], 4))
 
 
+def test_a_bucket_lets_go_of_entries_as_soon_as_they_prove_frequent():
+    def packed(*values: int) -> list[bytes]:
+        return [np.array(values, "<u4").tobytes()]
+
+    # Each block has a common fingerprint, one that adds up slowly, and one of its own.
+    same = {"pointers": packed(0, 1, 2), "counts": packed(20, 1, 1)}
+    bucket = [same | {"block": [n], "fingerprints": packed(7, 8, 100 + n)} for n in range(32)]
+    released = list(frequent_entries(map(pa.record_batch, bucket), min_count=30, held_bytes=0))
+    assert [entries["block"].to_pylist() for entries in released[:4]] == [[], [0, 1], [2], [3]]
+    rows = pa.concat_batches(released).to_pylist()
+    found = [(row["block"], at) for row in rows for at in np.frombuffer(row["pointers"], "<u4")]
+    assert sorted(found) == [(block, at) for block in range(32) for at in (0, 1)]
+
+
 @pytest.mark.parametrize("bits", [32, 0])
 def test_counts_are_exact_even_if_fingerprints_collide(spark, bits):
     rows, columns = odd_texts(), f"{TEXTS}, phrase string, block bigint"
