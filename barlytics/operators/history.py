@@ -87,6 +87,11 @@ def bars_known_at(events: DataFrame, moment: datetime) -> DataFrame:
     return events.where(in_force & ~F.col("withdrawn")).select(*BAR_KEY, *BAR_VALUES, "update_id")
 
 
+def final_bars(events: DataFrame) -> DataFrame:
+    """The bar table with all messages merged."""
+    return bars_known_at(events, datetime.max)
+
+
 def with_known_bar(rows: DataFrame, events: DataFrame, minutes: int = BASE_MINUTES) -> DataFrame:
     """Add the ``known_bar``: the ticker's latest finished one, as it was known at the row's ``ts``.
 

@@ -1,13 +1,15 @@
 """Compare a delivery of bars with the stored history, bar by bar and in both directions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barlytics.functions.values import any_of
 from barlytics.operators.cleaning import BAR_KEY
+from barlytics.operators.series import Series
 from barlytics.settings import BAR_VALUES, PRICES
 
 PRICE_TOLERANCE = 0.005
+MIN_RESCALED_BARS = 3
 
 _SIDES = ("stored", "delivered")
 
@@ -47,5 +49,40 @@ def daily_findings(matched: DataFrame) -> DataFrame:
     )
 
 
+def break_runs(matched: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
+    """Each unbroken stretch of a ticker's bars with one ``finding`` of :func:`match_bars`.
+
+    An outage or an unapplied split is then one incident, not thousands of breaks. A run of at least
+    three bars has a ``price_factor`` if all its delivered prices are the same positive multiple of
+    the stored ones, within ``tolerance``. A dense ticker is split, and so is a run of any length.
+    """
+    ratios = [F.try_divide(f"delivered_{name}", f"stored_{name}") for name in PRICES]
+    ratios = [F.coalesce(ratio, F.lit(0.0)) for ratio in ratios]
+    finding, least, greatest = F.col("finding"), F.min("least"), F.max("greatest")
+    is_rescaled = (least > 0) & (greatest <= least * (1 + tolerance))
+    factor = F.when(is_rescaled & (F.count("*") >= MIN_RESCALED_BARS), (least + greatest) / 2)
+
+    def begins(window: WindowSpec) -> dict[str, Column]:
+        return {"begins": ~finding.eqNullSafe(F.lag(finding).over(window))}
+
+    def summarize(breaks: DataFrame) -> DataFrame:
+        return breaks.groupBy("ticker", "finding", "run").agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("bar_count"),
+            factor.alias("price_factor"),
+        )
+
+    return (
+        Series.of(matched, ["ticker"])
+        .select(finding, F.least(*ratios).alias("least"), F.greatest(*ratios).alias("greatest"))
+        .with_windows(begins, before=1)
+        .with_running_sums({"run": F.col("begins").cast("int")})
+        .where(finding.isNotNull())
+        .per_series(summarize)
+        .drop("run")
+    )
+
+
 def _gap(price: str) -> Column:
     return F.abs(F.col(f"delivered_{price}") - F.col(f"stored_{price}"))

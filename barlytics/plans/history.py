@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from barlytics.jobs.reconcile import reconcile
 from barlytics.jobs.refresh import BarHistory
-from barlytics.operators.cleaning import is_real_trade, valid_bars, valid_trades
-from barlytics.operators.history import bar_events, history_in_reach, with_known_bar
+from barlytics.operators import hindsight
+from barlytics.operators.cleaning import BAR_KEY, is_real_trade, valid_bars, valid_trades
+from barlytics.operators.history import bar_events, bar_versions, history_in_reach, with_known_bar
+from barlytics.operators.reconciliation import break_runs, match_bars
 from barlytics.plans.inputs import loaded_bars, output_path, stored_history
+from barlytics.scratch import stage
 from barlytics.sources.bar_files import accepted_bars, parse_lines
 from barlytics.sources.partitioning import Partitioning
 from barlytics.sources.tables import read_table
@@ -30,10 +33,8 @@ def bar_version_history(
 
 def trades_with_known_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade beside the latest finished bar as it was known at that instant."""
-    trades, messages = (read_table(spark, data_dir, name) for name in ("trades", "bar_updates"))
-    recent = history_in_reach(loaded_bars(spark, data_dir), messages, trades.where(is_real_trade()))
-    events, bar = bar_events(valid_bars(recent), messages), F.col("known_bar")
-    return with_known_bar(valid_trades(trades), events).select(
+    bar = F.col("known_bar")
+    return with_known_bar(*_trades_and_events(spark, data_dir)).select(
         "trade_id",
         "ticker",
         F.col("ts").alias("trade_ts"),
@@ -43,6 +44,25 @@ def trades_with_known_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def look_ahead_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and day, the trades that the final bar table pairs with a bar not known then."""
+    return hindsight.daily_exposure(hindsight.with_hindsight(*_trades_and_events(spark, data_dir)))
+
+
+def bar_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many live bars are still missing or provisional a minute to a day after they finish."""
+    messages = read_table(spark, data_dir, "bar_updates")
+    touched = loaded_bars(spark, data_dir).join(messages, BAR_KEY, "left_semi")
+    return hindsight.settling_counts(bar_versions(bar_events(valid_bars(touched), messages)))
+
+
+def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's signals that the vendor's corrections made appear or vanish."""
+    bars = valid_bars(loaded_bars(spark, data_dir))
+    events = stage(bar_events(bars, read_table(spark, data_dir, "bar_updates")))
+    return hindsight.restated_signals(events)
+
+
 def bar_store_retention(
     spark: SparkSession,
     data_dir: str,
@@ -66,6 +86,32 @@ def delivery_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raw lines against the history: missing, extra and differently priced bars per day."""
-    stored = valid_bars(loaded_bars(spark, data_dir))
-    delivered = accepted_bars(parse_lines(read_table(spark, data_dir, "bar_lines")))
+    stored, delivered = valid_bars(loaded_bars(spark, data_dir)), _delivered_bars(spark, data_dir)
     return reconcile(stored, delivered, output_path(spark, output_dir, "breaks"))
+
+
+def delivery_break_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between raw lines and the history as incidents, with any common price factor."""
+    stored, delivered = valid_bars(loaded_bars(spark, data_dir)), _delivered_bars(spark, data_dir)
+    return break_runs(stage(match_bars(stored, delivered)))
+
+
+def delivery_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill the bar store's gaps from raw lines, without overruling the history or the feed."""
+    store = stored_history(spark, data_dir, output_dir)
+    store.merge(read_table(spark, data_dir, "bar_updates"))
+    store.backfill(stage(_delivered_bars(spark, data_dir)))
+    return store.read()
+
+
+def _delivered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted_bars(parse_lines(read_table(spark, data_dir, "bar_lines")))
+
+
+def _trades_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The real trades, and the events of all bars that they could have seen."""
+    trades, messages = (read_table(spark, data_dir, name) for name in ("trades", "bar_updates"))
+    recent = history_in_reach(loaded_bars(spark, data_dir), messages, trades.where(is_real_trade()))
+    return valid_trades(trades), bar_events(valid_bars(recent), messages)

@@ -1,5 +1,6 @@
 """The results of :mod:`barlytics.plans.history`, stated in DuckDB SQL."""
 
+from barlytics.operators.significance import SIGNALS
 from barlytics.plans import inputs_sql as sql
 from barlytics.settings import PRICES
 
@@ -22,14 +23,15 @@ BAR_VERSION_HISTORY = sql.statement(
     FROM changes WINDOW w AS (PARTITION BY ticker, ts ORDER BY n) QUALIFY NOT withdrawn""",
 )
 
+# Per trade and bar that had finished by then, the last event that had been sent.
+_DECIDED = f"""{EVENTS}, {sql.REAL_TRADES}, decided AS (
+    SELECT trade_id, e.ticker, e.ts, max(n) AS n
+    FROM real_trades t JOIN events e ON e.ticker = t.ticker
+        AND e.ts + INTERVAL 5 MINUTE <= t.ts AND coalesce(sent_at <= t.ts, true)
+    GROUP BY ALL)"""
+
 TRADES_WITH_KNOWN_BAR = sql.statement(
-    EVENTS,
-    sql.REAL_TRADES,
-    """decided AS (
-        SELECT trade_id, e.ticker, e.ts, max(n) AS n
-        FROM real_trades t JOIN events e ON e.ticker = t.ticker
-            AND e.ts + INTERVAL 5 MINUTE <= t.ts AND coalesce(sent_at <= t.ts, true)
-        GROUP BY ALL)""",
+    _DECIDED,
     """known AS (
         SELECT trade_id, max(ts) AS bar_ts, arg_max(close, ts) AS bar_close,
             arg_max_null(update_id, ts) AS update_id
@@ -41,6 +43,66 @@ TRADES_WITH_KNOWN_BAR = sql.statement(
     FROM real_trades LEFT JOIN known USING (trade_id) LEFT JOIN endings USING (ticker, bar_ts)""",
 )
 
+LOOK_AHEAD_EXPOSURE = sql.statement(
+    _DECIDED,
+    """known AS (
+        SELECT trade_id, max(ts) AS ts, arg_max(close, ts) AS close,
+            arg_max((open, high, low, close, volume), ts) AS state
+        FROM decided JOIN events USING (ticker, ts, n) WHERE NOT withdrawn GROUP BY trade_id)""",
+    """endings AS (
+        SELECT ticker, ts, close, (open, high, low, close, volume) AS state FROM events
+        QUALIFY n = max(n) OVER (PARTITION BY ticker, ts) AND NOT withdrawn)""",
+    """compared AS (
+        SELECT t.ticker, t.ts::DATE AS trade_date, abs(f.close - k.close) AS gap,
+            CASE WHEN k.ts IS NOT NULL AND e.ts IS NULL THEN 'withdrawn'
+                WHEN k.ts IS DISTINCT FROM f.ts THEN 'late'
+                WHEN k.state <> f.state THEN 'corrected' END AS cause
+        FROM real_trades t
+        ASOF LEFT JOIN endings f ON f.ticker = t.ticker AND f.ts <= t.ts - INTERVAL 5 MINUTE
+        LEFT JOIN known k ON k.trade_id = t.trade_id
+        LEFT JOIN endings e ON e.ticker = t.ticker AND e.ts = k.ts)""",
+    """SELECT ticker, trade_date, count(*) AS trade_count,
+        count(*) FILTER (cause = 'late') AS late_count,
+        count(*) FILTER (cause = 'corrected') AS corrected_count,
+        count(*) FILTER (cause = 'withdrawn') AS withdrawn_count, max(gap) AS max_close_gap
+    FROM compared GROUP BY ALL""",
+)
+
+BAR_SETTLING_TIMES = sql.statement(
+    f"""lives AS (
+        SELECT ticker, ts, min(known_from) AS arrived,
+            max(greatest(known_from, known_until)) AS last_changed
+        FROM ({BAR_VERSION_HISTORY}) GROUP BY ALL HAVING count(known_from) = count(*))""",
+    """looks AS (
+        SELECT *, ts + to_minutes(5 + wait_minutes) AS moment
+        FROM (SELECT *, unnest([1, 5, 60, 1440]) AS wait_minutes FROM lives))""",
+    """SELECT ticker, wait_minutes, count(*) FILTER (arrived > moment) AS missing,
+        count(*) FILTER (arrived <= moment AND last_changed > moment) AS provisional,
+        count(*) FILTER (last_changed <= moment) AS settled
+    FROM looks GROUP BY ALL""",
+)
+
+
+def _holding_signals(source: str) -> str:
+    """A row per signal that holds, through each ticker's last date in the loaded history."""
+    return sql.statement(
+        sql.MERGED,
+        "reaches AS (SELECT ticker, max(ts::DATE) AS last_date FROM clean GROUP BY ALL)",
+        sql.features(source),
+        f"""SELECT ticker, timeframe, ts, signal FROM (
+            SELECT ticker, timeframe, ts, unnest({list(SIGNALS)}) AS signal,
+                unnest([{", ".join(SIGNALS)}]) AS holds
+            FROM features JOIN reaches USING (ticker) WHERE ts::DATE <= last_date)
+        WHERE holds""",
+    )
+
+
+RESTATED_SIGNALS = f"""
+    SELECT ticker, timeframe, ts, signal, any_value(side) AS change FROM (
+        SELECT *, 'vanished' AS side FROM ({_holding_signals("clean")})
+        UNION ALL SELECT *, 'appeared' FROM ({_holding_signals("merged")}))
+    GROUP BY ALL HAVING count(*) = 1"""
+
 BAR_STORE_RETENTION = sql.statement(
     EVENTS,
     """deliveries AS (
@@ -70,3 +132,38 @@ DELIVERY_RECONCILIATION = sql.statement(
         coalesce(sum(d.volume), 0)::BIGINT AS delivered_volume
     FROM clean s FULL JOIN delivered d USING (ticker, ts) GROUP BY ALL""",
 )
+
+_RATIOS = ", ".join(f"coalesce(d.{name} / nullif(s.{name}, 0), 0)" for name in PRICES)
+
+DELIVERY_BREAK_RUNS = sql.statement(
+    sql.CLEAN,
+    sql.file_bars("delivered"),
+    f"""compared AS (
+        SELECT ticker, ts, least({_RATIOS}) AS lowest, greatest({_RATIOS}) AS highest,
+            CASE WHEN d.close IS NULL THEN 'stored_only' WHEN s.close IS NULL THEN 'delivered_only'
+                WHEN {_IS_OFF} THEN 'price_break' END AS finding
+        FROM clean s FULL JOIN delivered d USING (ticker, ts))""",
+    """islands AS (
+        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY ts)
+            - row_number() OVER (PARTITION BY ticker, finding ORDER BY ts) AS run
+        FROM compared)""",
+    """SELECT ticker, finding, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS bar_count,
+        CASE WHEN count(*) >= 3 AND min(lowest) > 0 AND max(highest) <= min(lowest) * 1.005
+            THEN (min(lowest) + max(highest)) / 2 END AS price_factor
+    FROM islands WHERE finding IS NOT NULL GROUP BY ticker, finding, run""",
+)
+
+DELIVERY_BACKFILL = sql.statement(
+    sql.CLEAN,
+    sql.DECIDING,
+    sql.file_bars("delivered"),
+    """offers AS (
+        SELECT *, 1 AS precedence FROM deciding
+        UNION ALL BY NAME SELECT *, 2 AS precedence FROM clean
+        UNION ALL BY NAME SELECT *, 3 AS precedence FROM delivered)""",
+    """SELECT ticker, ts, open, high, low, close, volume,
+        CASE WHEN precedence = 2 THEN 'kept' WHEN bool_or(precedence = 2) OVER w THEN 'updated'
+            ELSE 'inserted' END AS origin, update_id
+    FROM offers WINDOW w AS (PARTITION BY ticker, ts)
+    QUALIFY precedence = min(precedence) OVER w AND withdrawn IS NOT TRUE""",
+)

@@ -2,10 +2,15 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from barlytics import cli
 from barlytics.jobs.reconcile import reconcile
-from tests.awkward import bar_line
-from tests.support import bars_frame
+from barlytics.jobs.refresh import BarStore
+from barlytics.operators.reconciliation import break_runs, match_bars
+from barlytics.sources.tables import SCHEMAS
+from tests.awkward import bar_line, every_five_minutes, random_walk
+from tests.support import bars_frame, files_under, frame, task_rows
 
 
 def bar(ticker: str, day: int, minute: int, high: float, close: float, volume: int) -> tuple:
@@ -62,3 +67,49 @@ def test_raw_files_are_reconciled_from_the_command_line(spark, tmp_path):
         (data / f"{delivered[0]}_{number}.txt").write_text(bar_line(delivered))
     cli.main(["reconcile", str(stored), str(data), str(output)])
     assert sorted(spark.read.parquet(str(output / "daily_findings")).collect()) == FINDINGS
+
+
+@pytest.mark.parametrize("limit", [1000, 12])
+def test_breaks_become_incidents_and_a_split_shows_its_factor(spark, limit):
+    def scaled(bars: list[tuple], factor: float) -> list[tuple]:
+        return [(*bar[:2], *(price * factor for price in bar[2:6]), bar[6]) for bar in bars]
+
+    times = every_five_minutes(70)
+    bars = random_walk("A", times)
+    halved, too_few = scaled(bars[:30], 0.5), scaled(bars[31:33], 2)
+    uneven = scaled(bars[50:52], 2) + scaled(bars[52:54], 3)
+    delivered = [*halved, bars[30], *too_few, *uneven, *bars[54:]]
+    with task_rows(spark, limit):
+        runs = break_runs(match_bars(bars_frame(spark, bars[:69]), bars_frame(spark, delivered)))
+    assert runs.orderBy("first_ts").drop("ticker").collect() == [
+        ("price_break", times[0], times[29], 30, 0.5),
+        ("price_break", times[31], times[32], 2, None),
+        ("stored_only", times[33], times[49], 17, None),
+        ("price_break", times[50], times[53], 4, None),
+        ("delivered_only", times[69], times[69], 1, None),
+    ]
+
+
+@pytest.mark.parametrize("feed_first", [True, False])
+def test_a_backfill_never_overrules_the_history_or_the_feed(spark, tmp_path, feed_first):
+    def priced(minute: int, close: float) -> tuple:
+        return bar("A", 1, minute, 200.0, close, 1)
+
+    sent = datetime(2021, 9, 2)
+    messages = [(1, sent, *priced(5, 2.0), False), (2, sent, *priced(10, 2.0), True)]
+    messages = frame(spark, messages, SCHEMAS["bar_updates"])
+    second_source = bars_frame(spark, [priced(minute, 3.0) for minute in (0, 5, 10, 15)])
+    store = BarStore(spark, str(tmp_path))
+    store.initialize(bars_frame(spark, [priced(0, 1.0)]))
+    if feed_first:
+        store.merge(messages)
+    store.backfill(second_source)
+    store.merge(messages)
+    assert sorted(store.read().selectExpr("minute(ts)", "close", "origin").collect()) == [
+        (0, 1.0, "kept"),
+        (5, 2.0, "inserted"),
+        (15, 3.0, "inserted"),
+    ]
+    before = files_under(tmp_path)
+    store.backfill(second_source)
+    assert files_under(tmp_path) == before
