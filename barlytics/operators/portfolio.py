@@ -1,10 +1,17 @@
-"""Backtest one portfolio across tickers, compounding from each rebalance to the next.
+"""Backtest portfolios across tickers, compounding from each rebalance to the next.
 
 Between two rebalances, equity grows by a factor that does not depend on what came before. So all
 periods are valued side by side, and only the product of their factors is taken in date order, on a
 table with one row per date. Shares are fractional, and cash earns no interest.
+
+To run several portfolios in one plan, give the calendar and the targets further columns that tell
+them apart. The results then have these too.
 """
 
+import math
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,24 +23,54 @@ from barlytics.scratch import broadcast_if_small, stage
 from barlytics.settings import PULSE_PERIODS
 
 PERIODS = ("week", "month", "quarter", "year")
+TRADING_DAYS_PER_YEAR = 252
 
 
 def rotation_backtest(
     bars: DataFrame, count: int = 10, period: str = "week", cost: float = 0.0
 ) -> DataFrame:
-    """The :func:`equity_curve` of moving into the strongest uptrends at each period's first close.
+    """The :func:`equity_curve` of moving into the strongest uptrends as each period begins."""
+    return equity_curve(*_rotation(bars, count, period), cost)
+
+
+def rotation_positions(
+    bars: DataFrame, count: int = 10, period: str = "week", cost: float = 0.0
+) -> DataFrame:
+    """The :func:`positions` behind a :func:`rotation_backtest`."""
+    return positions(*_rotation(bars, count, period), cost)
+
+
+def rotation_sweep(
+    bars: DataFrame, counts: Sequence[int], periods: Sequence[str], cost: float = 0.0
+) -> DataFrame:
+    """A :func:`rotation_backtest` for each ``period`` and ``max_holdings``.
+
+    The bars are read once and the market is ranked once, however many variants there are.
+    """
+    days = stage(trend_scores(bars))
+    calendars = (
+        rebalance_calendar(days, period).withColumn("period", F.lit(period))
+        for period in sorted(set(periods))
+    )
+    sizes = F.explode(F.lit(sorted(set(counts))))
+    calendar = stage(reduce(DataFrame.union, calendars).withColumn("max_holdings", sizes))
+    leaders = _leaders(days, calendar, max(counts)).join(calendar.where("rebalances"), "trade_date")
+    picks = leaders.where(F.col("place") <= F.col("max_holdings"))
+    return equity_curve(days, calendar, _equal_weights(picks, _portfolio_key(calendar)), cost)
+
+
+def trend_scores(bars: DataFrame) -> DataFrame:
+    """Each ticker's daily ``close``; in an uptrend, its ``score`` is its lead over the slow EMA.
 
     Dates on which a ticker does not close above zero feed its averages, but give it no price.
     """
     (strength,) = ema_deviations([max(PULSE_PERIODS)]).values()
     closes = daily_bars(bars).select("ticker", "trade_date", "close")
-    days = stage(
+    return (
         with_daily_pulse(closes)
         .where(F.col("close") > 0)
         .select(*closes.columns, F.when(F.col("daily_market_pulse"), strength).alias("score"))
     )
-    calendar = stage(rebalance_calendar(days, period))
-    return equity_curve(days, calendar, top_equal_weights(days, calendar, count), cost)
 
 
 def rebalance_calendar(days: DataFrame, period: str = "week") -> DataFrame:
@@ -50,14 +87,7 @@ def top_equal_weights(days: DataFrame, calendar: DataFrame, count: int) -> DataF
 
     Ties go to the smaller ticker.
     """
-    of_date = Window.partitionBy("trade_date")
-    return (
-        days.where(F.col("score").isNotNull())
-        .join(broadcast_if_small(calendar.where("rebalances")), "trade_date", "left_semi")
-        .withColumn("place", F.row_number().over(of_date.orderBy(F.desc("score"), "ticker")))
-        .where(F.col("place") <= count)
-        .select("trade_date", "ticker", "close", (1 / F.count("*").over(of_date)).alias("weight"))
-    )
+    return _equal_weights(_leaders(days, calendar, count), [])
 
 
 def equity_curve(
@@ -70,77 +100,162 @@ def equity_curve(
     or delisted one keeps its value until it is sold. Turnover is the value traded over equity, and
     the fraction ``cost`` of it is paid out of all holdings alike.
     """
-    dates = _with_holding_period(calendar)
     targets = stage(targets)
-    values = stage(_holding_values(prices, dates, targets))
-    gains = values.groupBy("trade_date").agg(F.first("growth").alias("growth"))
-    growth, equity = F.col("growth") * (1 - cost * F.col("turnover")), F.col("equity")
+    return _compound(calendar, stage(_holding_values(prices, calendar, targets)), targets, cost)
 
-    def compounded(so_far: WindowSpec) -> dict[str, Column]:
-        before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-        invested = F.product(F.when(F.col("rebalances"), growth)).over(before)
-        held = F.last(F.when(F.col("rebalances"), F.col("bought")), True).over(so_far)
-        return {"equity": F.coalesce(invested, F.lit(1)) * growth, "holding_count": held}
 
-    changes = (
-        dates.join(gains, "trade_date", "left")
-        .join(_trades(values, targets), "trade_date", "left")
-        .fillna({"growth": 1.0, "bought": 0, "turnover": 0.0})
+def positions(
+    prices: DataFrame, calendar: DataFrame, targets: DataFrame, cost: float = 0.0
+) -> DataFrame:
+    """Each unbroken holding of a ticker in an :func:`equity_curve`, and what it earned.
+
+    A position has an ``entry_date`` and ``entry_price``, an ``exit_date`` unless it is still held,
+    the ``last_price`` at which it was valued, and a ``period_count``. Its ``profit`` is in units of
+    the starting equity, so all profits add up to the portfolio's gain plus the costs that it paid.
+    """
+    key, targets = _portfolio_key(calendar), stage(targets)
+    values = stage(_holding_values(prices, calendar, targets))
+    invested = _compound(calendar, values, targets, cost).select(*key, "trade_date", "equity")
+    endings = values.groupBy(*key, "ticker", "bought_on").agg(
+        F.max(F.when(F.col("rebalances"), F.col("trade_date"))).alias("sold_on"),
+        *(F.max_by(name, "trade_date").alias(name) for name in ("price", "value")),
     )
+    in_order = Window.partitionBy(*key, "ticker").orderBy("bought_on")
+    gain = F.coalesce("value", "weight") - F.col("weight")
     return (
-        _by_date(changes)
-        .with_windows(compounded)
-        .with_running_maxima({"peak": F.greatest(equity, F.lit(1.0))})
-        .select(equity, "holding_count", "turnover", (1 - equity / F.col("peak")).alias("drawdown"))
-        .rows
+        targets.join(invested, [*key, "trade_date"])
+        .withColumnRenamed("trade_date", "bought_on")
+        .join(endings, [*key, "ticker", "bought_on"], "left")
+        .withColumn("opens", ~F.lag("sold_on").over(in_order).eqNullSafe(F.col("bought_on")))
+        .withColumn("entry_date", F.max(F.when(F.col("opens"), F.col("bought_on"))).over(in_order))
+        .groupBy(*key, "ticker", "entry_date")
+        .agg(
+            F.min_by("close", "bought_on").alias("entry_price"),
+            F.max_by("sold_on", "bought_on").alias("exit_date"),
+            F.max_by(F.coalesce("price", "close"), "bought_on").alias("last_price"),
+            F.count("*").alias("period_count"),
+            F.sum(F.col("equity") * gain).alias("profit"),
+        )
     )
 
 
-def _by_date(dates: DataFrame) -> Series:
-    return Series.bounded(dates, keys=[], order="trade_date")
+def performance(curves: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Per curve: its return, worst drawdown and turnover, and a year's volatility and Sharpe ratio.
 
+    The last two come from the population deviation of daily returns, with no risk-free rate. A
+    curve whose returns are all equal has no Sharpe ratio.
+    """
 
-def _with_holding_period(calendar: DataFrame) -> DataFrame:
-    """Add ``bought_on``, the last rebalance before each date."""
+    def daily_return(so_far: WindowSpec) -> dict[str, Column]:
+        return {"daily_return": F.col("equity") / F.lag("equity", 1, 1.0).over(so_far) - 1}
 
-    def bought_on(so_far: WindowSpec) -> dict[str, Column]:
-        before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-        return {"bought_on": F.max(F.when(F.col("rebalances"), F.col("trade_date"))).over(before)}
+    deviation, to_year = F.stddev_pop("daily_return"), math.sqrt(TRADING_DAYS_PER_YEAR)
+    return (
+        _by_date(curves, key)
+        .with_windows(daily_return)
+        .rows.groupBy(*key)
+        .agg(
+            (F.max_by("equity", "trade_date") - 1).alias("total_return"),
+            F.max("drawdown").alias("max_drawdown"),
+            F.sum("turnover").alias("turnover"),
+            (deviation * to_year).alias("volatility"),
+            (F.try_divide(F.avg("daily_return"), deviation) * to_year).alias("sharpe_ratio"),
+        )
+    )
+
+
+def _rotation(bars: DataFrame, count: int, period: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The prices, calendar and targets of one rotating portfolio."""
+    days = stage(trend_scores(bars))
+    calendar = stage(rebalance_calendar(days, period))
+    return days, calendar, top_equal_weights(days, calendar, count)
+
+
+def _portfolio_key(calendar: DataFrame) -> list[str]:
+    return calendar.drop("trade_date", "rebalances").columns
+
+
+def _by_date(dates: DataFrame, key: Sequence[str]) -> Series:
+    return Series.bounded(dates, key, order="trade_date")
 
-    return _by_date(calendar).with_windows(bought_on).rows
+
+def _leaders(days: DataFrame, calendar: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("trade_date").orderBy(F.desc("score"), "ticker")
+    return (
+        days.where(F.col("score").isNotNull())
+        .join(broadcast_if_small(calendar.where("rebalances")), "trade_date", "left_semi")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= count)
+    )
 
 
-def _holding_values(prices: DataFrame, dates: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per date and ticker held into it: its ``value``, and the ``growth`` of the whole portfolio.
+def _equal_weights(picks: DataFrame, key: Sequence[str]) -> DataFrame:
+    weight = 1 / F.count("*").over(Window.partitionBy(*key, "trade_date"))
+    return picks.select(*key, "trade_date", "ticker", "close", weight.alias("weight"))
 
-    Both are relative to the equity at the rebalance before.
+
+def _holding_values(prices: DataFrame, calendar: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per date and ticker held into it: its ``price`` and ``value``, and the whole's ``growth``.
+
+    The last two are relative to the equity on ``bought_on``, the rebalance before.
     """
-    key = ["ticker", "trade_date"]
+
+    def bought_on(so_far: WindowSpec) -> dict[str, Column]:
+        before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+        return {"bought_on": F.max(F.when(F.col("rebalances"), F.col("trade_date"))).over(before)}
+
+    key, quote_key = _portfolio_key(calendar), ["ticker", "trade_date"]
+    dates = _by_date(calendar, key).with_windows(bought_on).rows
     purchases = targets.withColumnsRenamed({"trade_date": "bought_on", "close": "paid"})
-    held = stage(dates.join(purchases, "bought_on"))
-    quotes = prices.select(*key, "close").join(broadcast_if_small(held), key, "left_semi")
-    since_purchase = Window.partitionBy("bought_on", "ticker").orderBy("trade_date")
-    price = F.coalesce(F.last("close", True).over(since_purchase), "paid")
-    of_date = Window.partitionBy("trade_date")
+    held = stage(dates.join(purchases, [*key, "bought_on"]))
+    quotes = prices.select(*quote_key, "close").join(broadcast_if_small(held), quote_key, "semi")
+    since_purchase = Window.partitionBy(*key, "bought_on", "ticker").orderBy("trade_date")
+    of_date = Window.partitionBy(*key, "trade_date")
     # Weights that add up to 1 must leave no cash through rounding.
     cash = F.round(1 - F.sum("weight").over(of_date), 14)
     return (
-        held.join(quotes, key, "left")
-        .withColumn("value", F.col("weight") * price / F.col("paid"))
+        held.join(quotes, quote_key, "left")
+        .withColumn("price", F.coalesce(F.last("close", True).over(since_purchase), "paid"))
+        .withColumn("value", F.col("weight") * F.col("price") / F.col("paid"))
         .withColumn("growth", cash + F.sum("value").over(of_date))
     )
 
 
-def _trades(values: DataFrame, targets: DataFrame) -> DataFrame:
+def _compound(calendar: DataFrame, values: DataFrame, targets: DataFrame, cost: float) -> DataFrame:
+    key = _portfolio_key(calendar)
+    day = [*key, "trade_date"]
+    growth, equity = F.col("growth") * (1 - cost * F.col("turnover")), F.col("equity")
+
+    def compounded(so_far: WindowSpec) -> dict[str, Column]:
+        before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+        invested = F.product(F.when(F.col("rebalances"), growth)).over(before)
+        held = F.last(F.when(F.col("rebalances"), F.col("bought")), True).over(so_far)
+        return {"equity": F.coalesce(invested, F.lit(1)) * growth, "holding_count": held}
+
+    changes = (
+        calendar.join(values.groupBy(*day).agg(F.first("growth").alias("growth")), day, "left")
+        .join(_trades(values, targets, day), day, "left")
+        .fillna({"growth": 1.0, "bought": 0, "turnover": 0.0})
+    )
+    return (
+        _by_date(changes, key)
+        .with_windows(compounded)
+        .with_running_maxima({"peak": F.greatest(equity, F.lit(1.0))})
+        .select(equity, "holding_count", "turnover", (1 - equity / F.col("peak")).alias("drawdown"))
+        .rows
+    )
+
+
+def _trades(values: DataFrame, targets: DataFrame, day: Sequence[str]) -> DataFrame:
     """Per rebalance, the number of tickers ``bought``, and the ``turnover``."""
     sold = (-F.col("value") / F.col("growth")).alias("weight")
-    sales = values.where("rebalances").select("trade_date", "ticker", sold)
+    sales = values.where("rebalances").select(*day, "ticker", sold)
     return (
         targets.select(*sales.columns)
         .union(sales)
-        .groupBy("trade_date", "ticker")
+        .groupBy(*day, "ticker")
         .agg(F.sum("weight").alias("net"), (F.max("weight") > 0).alias("is_held"))
-        .groupBy("trade_date")
+        .groupBy(*day)
         .agg(
             F.count_if("is_held").cast("int").alias("bought"),
             F.sum(F.abs("net")).alias("turnover"),

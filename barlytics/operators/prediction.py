@@ -1,6 +1,10 @@
-"""How well indicators rank tickers by their next return: the information coefficient."""
+"""How well indicators rank tickers by their later returns: the information coefficient.
 
-from collections.abc import Sequence
+A cross-section has one case per ticker, however dense that ticker's bars are. Cases are shuffled
+once, with their indicators and outcomes side by side, and ranked where they land.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from barlytics.settings import MACD_PERIODS, PRICES
 
 MIN_TICKERS = 10
 SECTION_KEY = ["timeframe", "ts"]
+HORIZONS = (1, 5, 20)
 
 _DEVIATION_PERIODS = (8, 21, 200)
 # Values are ranked in whole millionths, so that rounding noise does not break their ties.
@@ -21,77 +26,160 @@ _STEPS_PER_UNIT = 10**6
 
 
 def indicator_predictive_power(bars: Bars, min_tickers: int = MIN_TICKERS) -> DataFrame:
-    """Per timeframe and indicator, the mean and deviation of its :func:`section_scores`.
+    """Per timeframe and indicator, the mean and deviation of its :func:`section_scores`."""
+    scores = section_scores(_cases(bars, {"outcome": 1}), list(_indicators()), min_tickers)
+    return _summary(scores, "timeframe", "indicator")
 
-    MACD and ATR are taken as fractions of close, so that tickers of any price compare.
-    """
-    close = F.col("close")
-    values = signals.ema_deviations(_DEVIATION_PERIODS) | {
-        "cci": F.col("cci"),
-        "bop": F.col("bop"),
-        "macd": signals.macd_lines()["macd"] / close,
-        "atr": F.col("atr") / close,
-    }
 
-    def next_close(window: WindowSpec) -> dict[str, Column]:
-        return {"next_close": F.lead(close).over(window)}
+def indicator_decay(
+    bars: Bars, horizons: Sequence[int] = HORIZONS, min_tickers: int = MIN_TICKERS
+) -> DataFrame:
+    """:func:`indicator_predictive_power` for the return over each ``horizon``, in bars.
 
-    series = stack_timeframes(bars).select(*PRICES).with_windows(next_close, after=1)
+    An edge that is gone after one bar needs more trading than one that lasts for twenty.
+    """
+    if min(horizons) < 1:
+        raise ValueError("a horizon is at least one bar")
+    outcomes = {f"return_{horizon}": horizon for horizon in horizons}
+    by_horizon = F.map_from_arrays(F.lit(list(outcomes.values())), F.array(*outcomes))
     cases = (
-        add_frame_features(series)
-        .select("high", "low", "close", "next_close", "cci", "bop")
-        .with_recurrences(*emas([*_DEVIATION_PERIODS, *MACD_PERIODS]), AverageTrueRange())
-        .rows.where((close > 0) & (F.col("next_close") > 0))
-        .select(
-            *SECTION_KEY,
-            (F.col("next_close") / close - 1).alias("outcome"),
-            *(F.rint(value * _STEPS_PER_UNIT).alias(name) for name, value in values.items()),
-        )
+        _cases(bars, outcomes)
+        .repartition(*SECTION_KEY)
+        .select(*SECTION_KEY, *_indicators(), F.explode(by_horizon).alias("horizon", "outcome"))
     )
+    scores = section_scores(cases, list(_indicators()), min_tickers, [*SECTION_KEY, "horizon"])
+    return _summary(scores, "timeframe", "indicator", "horizon")
+
+
+def indicator_quantile_returns(
+    bars: Bars, quantiles: int = 5, min_tickers: int = MIN_TICKERS
+) -> DataFrame:
+    """Per timeframe, indicator and quantile, the means of its :func:`section_quantiles`.
+
+    A rank correlation tells whether an indicator sorts returns; this tells what that is worth.
+    """
     return (
-        section_scores(cases, list(values), min_tickers)
-        .groupBy("timeframe", "indicator")
-        .agg(
-            F.count("*").alias("section_count"),
-            F.sum("case_count").alias("case_count"),
-            F.avg("score").alias("mean_score"),
-            F.stddev_pop("score").alias("stdev_score"),
-        )
+        section_quantiles(_cases(bars, {"outcome": 1}), list(_indicators()), quantiles, min_tickers)
+        .groupBy("timeframe", "indicator", "quantile")
+        .agg(*_counts(), *(F.avg(name).alias(name) for name in ("mean_return", "excess_return")))
     )
 
 
 def section_scores(
-    cases: DataFrame, indicators: Sequence[str], min_tickers: int = MIN_TICKERS
+    cases: DataFrame,
+    indicators: Sequence[str],
+    min_tickers: int = MIN_TICKERS,
+    key: Sequence[str] = SECTION_KEY,
 ) -> DataFrame:
-    """Per ``timeframe, ts, indicator``, Spearman's correlation of the values with the ``outcome``.
+    """Per ``key`` and ``indicator``, Spearman's correlation of the values with the ``outcome``.
 
     Ties share their mean rank, and nulls take no part. A cross-section has no row if it has fewer
     than ``min_tickers`` cases, or if its values or its outcomes are all equal.
+    """
+    section = Window.partitionBy(*key, "indicator")
+    ranks = {f"{name}_rank": _mean_rank(section, name) for name in ("value", "outcome")}
+    spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("outcome_rank"))
+    return (
+        _per_indicator(cases, indicators, min_tickers, key)
+        .withColumns(ranks)
+        .groupBy(*key, "indicator")
+        .agg(
+            F.count("*").alias("case_count"),
+            F.try_divide(F.covar_pop(*ranks), spread).alias("score"),
+        )
+        .where((F.col("case_count") >= min_tickers) & F.col("score").isNotNull())
+    )
+
+
+def section_quantiles(
+    cases: DataFrame, indicators: Sequence[str], quantiles: int, min_tickers: int = MIN_TICKERS
+) -> DataFrame:
+    """Per ``timeframe, ts, indicator`` and ``quantile`` of its values, the mean ``outcome``.
 
-    A cross-section has one case per ticker, however dense that ticker's bars are. Cases are
-    shuffled once with their indicators side by side, and ranked where they land.
+    That is the ``mean_return``, and less the whole cross-section's, the ``excess_return``.
+    Quantile 1 has the lowest values. Ties stay together, where their middle falls, so a quantile
+    may be absent. Nulls take no part, nor do cross-sections that are too small or all equal.
     """
-    section = [*SECTION_KEY, "indicator"]
-    by_name = F.map_from_arrays(F.lit(list(indicators)), F.array(*indicators))
-    value, outcome = F.col("value_rank"), F.col("outcome_rank")
-    spread = F.sqrt(F.var_pop(value) * F.var_pop(outcome))
+    if quantiles < 2:
+        raise ValueError("a cross-section is cut into at least two quantiles")
+    section = Window.partitionBy(*SECTION_KEY, "indicator")
+    whole = section.orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    quantile = F.floor((F.col("rank") - 0.5) * quantiles / F.col("size")).cast("int") + 1
+    return (
+        _per_indicator(cases, indicators, min_tickers, SECTION_KEY)
+        .withColumns(
+            {
+                "rank": _mean_rank(section, "value"),
+                "size": F.count("*").over(whole),
+                "varies": F.min("value").over(whole) < F.max("value").over(whole),
+                "excess": F.col("outcome") - F.avg("outcome").over(whole),
+            }
+        )
+        .where((F.col("size") >= min_tickers) & F.col("varies"))
+        .groupBy(*SECTION_KEY, "indicator", quantile.alias("quantile"))
+        .agg(
+            F.count("*").alias("case_count"),
+            F.avg("outcome").alias("mean_return"),
+            F.avg("excess").alias("excess_return"),
+        )
+    )
+
+
+def _indicators() -> dict[str, Column]:
+    """MACD and ATR are taken as fractions of close, so that tickers of any price compare."""
+    return signals.ema_deviations(_DEVIATION_PERIODS) | {
+        "cci": F.col("cci"),
+        "bop": F.col("bop"),
+        "macd": signals.macd_lines()["macd"] / F.col("close"),
+        "atr": F.col("atr") / F.col("close"),
+    }
+
+
+def _cases(bars: Bars, outcomes: Mapping[str, int]) -> DataFrame:
+    """Each bar's indicators, and its returns over so many bars where both closes are positive."""
+    close = F.col("close")
+
+    def later_closes(window: WindowSpec) -> dict[str, Column]:
+        priced = F.when(close > 0, close)
+        return {name: F.lead(priced, horizon).over(window) for name, horizon in outcomes.items()}
+
+    series = stack_timeframes(bars).select(*PRICES)
+    steps = (F.rint(value * _STEPS_PER_UNIT).alias(name) for name, value in _indicators().items())
+    return (
+        add_frame_features(series.with_windows(later_closes, after=max(outcomes.values())))
+        .select("high", "low", "close", *outcomes, "cci", "bop")
+        .with_recurrences(*emas([*_DEVIATION_PERIODS, *MACD_PERIODS]), AverageTrueRange())
+        .rows.where(close > 0)
+        .select(*SECTION_KEY, *((F.col(name) / close - 1).alias(name) for name in outcomes), *steps)
+    )
 
-    def mean_rank(name: str) -> Column:
-        through_ties = Window.partitionBy(*section).orderBy(name)
-        return (F.rank().over(through_ties) + F.count("*").over(through_ties)) / 2
 
+def _per_indicator(
+    cases: DataFrame, indicators: Sequence[str], min_tickers: int, key: Sequence[str]
+) -> DataFrame:
+    """A row per ``indicator`` and non-null ``value``, in cross-sections that may be big enough."""
+    by_name = F.map_from_arrays(F.lit(list(indicators)), F.array(*indicators))
     return (
         cases.where(F.col("outcome").isNotNull())
-        .withColumn("tickers", F.count("*").over(Window.partitionBy(*SECTION_KEY)))
+        .withColumn("tickers", F.count("*").over(Window.partitionBy(*key)))
         .where(F.col("tickers") >= min_tickers)
         # Unlike an unpivot, a generator keeps the partitioning.
-        .select(*SECTION_KEY, "outcome", F.explode(by_name).alias("indicator", "value"))
+        .select(*key, "outcome", F.explode(by_name).alias("indicator", "value"))
         .where(F.col("value").isNotNull())
-        .withColumns({"value_rank": mean_rank("value"), "outcome_rank": mean_rank("outcome")})
-        .groupBy(*section)
-        .agg(
-            F.count("*").alias("case_count"),
-            F.try_divide(F.covar_pop(value, outcome), spread).alias("score"),
-        )
-        .where((F.col("case_count") >= min_tickers) & F.col("score").isNotNull())
     )
+
+
+def _mean_rank(section: WindowSpec, name: str) -> Column:
+    through_ties = section.orderBy(name)
+    return (F.rank().over(through_ties) + F.count("*").over(through_ties)) / 2
+
+
+def _counts() -> list[Column]:
+    return [F.count("*").alias("section_count"), F.sum("case_count").alias("case_count")]
+
+
+def _summary(scores: DataFrame, *key: str) -> DataFrame:
+    moments = F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("stdev_score")
+    return scores.groupBy(*key).agg(*_counts(), *moments)

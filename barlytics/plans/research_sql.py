@@ -4,69 +4,142 @@ from barlytics.operators.significance import SIGNALS
 from barlytics.plans import inputs_sql as sql
 from barlytics.settings import LONGER_TIMEFRAMES
 
-PORTFOLIO_ROTATION_BACKTEST = sql.statement(
-    sql.CLEAN,
-    sql.daily("days", "clean"),
-    sql.with_emas("averaged", "days"),
-    "priced AS MATERIALIZED (SELECT * FROM averaged WHERE close > 0)",
-    """dates AS (
-        SELECT *, lag(week_start) OVER (ORDER BY trade_date) AS bought_on
+
+def _rotation(count: int = 10, period: str = "week", cost: float = 0) -> str:
+    """The ``picks`` of each rebalance, what is ``held`` into each date, and the ``curve``."""
+    return f"""{sql.CLEAN}, {sql.daily("days", "clean")}, {sql.with_emas("averaged", "days")},
+    priced AS MATERIALIZED (SELECT * FROM averaged WHERE close > 0),
+    dates AS (
+        SELECT *, lag(period_start) OVER (ORDER BY trade_date) AS bought_on
         FROM (
-            SELECT DISTINCT trade_date,
-                min(trade_date) OVER (PARTITION BY date_trunc('week', trade_date)) AS week_start
-            FROM priced))""",
-    f"""picks AS (
+            SELECT DISTINCT trade_date, min(trade_date)
+                OVER (PARTITION BY date_trunc('{period}', trade_date)) AS period_start
+            FROM priced)),
+    picks AS (
         SELECT *, 1 / count(*) OVER (PARTITION BY bought_on) AS weight
         FROM (
             SELECT trade_date AS bought_on, ticker, close AS paid
-            FROM priced JOIN dates USING (trade_date) WHERE trade_date = week_start AND {sql.PULSE}
-            QUALIFY row_number() OVER (
-                PARTITION BY trade_date ORDER BY (close - ema_34) / close DESC, ticker) <= 10))""",
-    """held AS (
+            FROM priced JOIN dates USING (trade_date)
+            WHERE trade_date = period_start AND {sql.PULSE}
+            QUALIFY row_number() OVER (PARTITION BY trade_date
+                ORDER BY (close - ema_34) / close DESC, ticker) <= {count})),
+    held AS (
         SELECT h.trade_date, h.ticker, weight * close / paid AS worth,
             sum(worth) OVER (PARTITION BY h.trade_date) AS growth
         FROM (SELECT * FROM dates JOIN picks USING (bought_on)) h
-        ASOF JOIN priced p ON p.ticker = h.ticker AND p.trade_date <= h.trade_date)""",
-    """moves AS (
+        ASOF JOIN priced p ON p.ticker = h.ticker AND p.trade_date <= h.trade_date),
+    moves AS (
         SELECT trade_date, max(growth) AS growth,
             sum(abs(coalesce(weight, 0) - coalesce(worth / growth, 0))) AS traded
         FROM held FULL JOIN (SELECT * RENAME (bought_on AS trade_date) FROM picks)
             USING (trade_date, ticker)
-        GROUP BY ALL)""",
-    """curve AS (
-        SELECT *, coalesce(growth, 1) * coalesce(product(growth) FILTER (trade_date = week_start)
-            OVER (ORDER BY trade_date ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW), 1) AS equity
-        FROM dates LEFT JOIN moves USING (trade_date))""",
+        GROUP BY ALL),
+    factors AS (
+        SELECT *, if(trade_date = period_start, coalesce(traded, 0), 0) AS turnover,
+            coalesce(growth, 1) * (1 - {cost} * turnover) AS factor
+        FROM dates LEFT JOIN moves USING (trade_date)),
+    curve AS (
+        SELECT *, 1 - equity / greatest(max(equity) OVER (ORDER BY trade_date), 1) AS drawdown
+        FROM (
+            SELECT *, factor * coalesce(product(factor) FILTER (trade_date = period_start) OVER (
+                ORDER BY trade_date ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW), 1) AS equity
+            FROM factors))"""
+
+
+def _performance(count: int, period: str) -> str:
+    return sql.statement(
+        _rotation(count, period, cost=0.001),
+        f"""SELECT '{period}' AS period, {count} AS max_holdings,
+            arg_max(equity, trade_date) - 1 AS total_return, max(drawdown) AS max_drawdown,
+            sum(turnover) AS turnover, stddev_pop(gain) * sqrt(252) AS volatility,
+            avg(gain) / nullif(stddev_pop(gain), 0) * sqrt(252) AS sharpe_ratio
+        FROM (
+            SELECT *, equity / lag(equity, 1, 1) OVER (ORDER BY trade_date) - 1 AS gain
+            FROM curve)
+        HAVING count(*) > 0""",
+    )
+
+
+PORTFOLIO_ROTATION_BACKTEST = sql.statement(
+    _rotation(),
     """SELECT trade_date, equity,
-        (SELECT count(*) FROM picks p WHERE p.bought_on = week_start)::INT AS holding_count,
-        if(trade_date = week_start, coalesce(traded, 0), 0) AS turnover,
-        1 - equity / max(equity) OVER (ORDER BY trade_date) AS drawdown
+        (SELECT count(*) FROM picks p WHERE p.bought_on = period_start)::INT AS holding_count,
+        turnover, drawdown
     FROM curve""",
 )
 
+PORTFOLIO_POSITIONS = sql.statement(
+    _rotation(),
+    """periods AS (
+        SELECT trade_date AS bought_on, equity, row_number() OVER w AS period_no,
+            lead(trade_date) OVER w AS sold_on
+        FROM curve WHERE trade_date = period_start WINDOW w AS (ORDER BY trade_date))""",
+    """legs AS (
+        SELECT h.*, p.close,
+            period_no - row_number() OVER (PARTITION BY h.ticker ORDER BY period_no) AS stint
+        FROM (SELECT * FROM picks JOIN periods USING (bought_on)) h
+        ASOF JOIN priced p
+            ON p.ticker = h.ticker AND p.trade_date <= coalesce(sold_on, DATE '9999-12-31'))""",
+    """SELECT ticker, min(bought_on) AS entry_date, arg_min(paid, bought_on) AS entry_price,
+        arg_max_null(sold_on, bought_on) AS exit_date, arg_max(close, bought_on) AS last_price,
+        count(*) AS period_count, sum(equity * weight / paid * (close - paid)) AS profit
+    FROM legs GROUP BY ticker, stint""",
+)
+
+PORTFOLIO_ROTATION_SWEEP = "\nUNION ALL\n".join(
+    f"({_performance(count, period)})" for period in ("week", "month") for count in (3, 10, 30)
+)
+
 _FOLLOWED = f"""{sql.CLEAN}, {sql.features("clean")},
-followed AS (SELECT *, lead(close) OVER w AS next_close FROM features {sql.IN_ORDER})"""
+followed AS (
+    SELECT *, lead(close) OVER w AS next_close,
+        [next_close, lead(close, 5) OVER w, lead(close, 20) OVER w] AS later_closes
+    FROM features {sql.IN_ORDER})"""
 
-INDICATOR_PREDICTIVE_POWER = sql.statement(
-    _FOLLOWED,
-    """cases AS (
-        SELECT timeframe, ts, indicator, round(raw, 6) AS x, next_close / close - 1 AS y
-        FROM (
-            UNPIVOT (
-                SELECT * REPLACE (macd / close AS macd, atr / close AS atr)
-                FROM followed WHERE close > 0 AND next_close > 0)
-            ON ema_8_dev, ema_21_dev, ema_200_dev, cci, bop, macd, atr
-            INTO NAME indicator VALUE raw))""",
+# Per horizon, each indicator's value x and the return y.
+_CASES = f"""{_FOLLOWED}, cases AS (
+    SELECT timeframe, ts, indicator, horizon, round(raw, 6) AS x, later / close - 1 AS y
+    FROM (
+        UNPIVOT (
+            SELECT timeframe, ts, close, ema_8_dev, ema_21_dev, ema_200_dev, cci, bop,
+                macd / close AS macd, atr / close AS atr,
+                unnest([1, 5, 20]) AS horizon, unnest(later_closes) AS later
+            FROM followed WHERE close > 0)
+        ON ema_8_dev, ema_21_dev, ema_200_dev, cci, bop, macd, atr
+        INTO NAME indicator VALUE raw)
+    WHERE later > 0)"""
+
+INDICATOR_DECAY = sql.statement(
+    _CASES,
     """ranked AS (
         SELECT *, (rank() OVER (s ORDER BY x) - rank() OVER (s ORDER BY x DESC)) / 2 AS x_rank,
             (rank() OVER (s ORDER BY y) - rank() OVER (s ORDER BY y DESC)) / 2 AS y_rank
-        FROM cases WINDOW s AS (PARTITION BY timeframe, ts, indicator))""",
+        FROM cases WINDOW s AS (PARTITION BY timeframe, ts, indicator, horizon))""",
     """sections AS (
-        SELECT timeframe, indicator, count(*) AS size, corr(x_rank, y_rank) AS score
-        FROM ranked GROUP BY timeframe, ts, indicator
+        SELECT timeframe, indicator, horizon, count(*) AS size, corr(x_rank, y_rank) AS score
+        FROM ranked GROUP BY timeframe, ts, indicator, horizon
         HAVING size >= 10 AND min(x) < max(x) AND min(y) < max(y))""",
-    """SELECT timeframe, indicator, count(*) AS section_count, sum(size)::BIGINT AS case_count,
-        avg(score) AS mean_score, stddev_pop(score) AS stdev_score
+    """SELECT timeframe, indicator, horizon, count(*) AS section_count,
+        sum(size)::BIGINT AS case_count, avg(score) AS mean_score, stddev_pop(score) AS stdev_score
+    FROM sections GROUP BY ALL""",
+)
+
+INDICATOR_PREDICTIVE_POWER = f"""
+    SELECT * EXCLUDE (horizon) FROM ({INDICATOR_DECAY}) WHERE horizon = 1"""
+
+INDICATOR_QUANTILE_RETURNS = sql.statement(
+    _CASES,
+    """placed AS (
+        SELECT *, y - avg(y) OVER s AS excess,
+            1 + 5 * (rank() OVER (s ORDER BY x) + count(*) OVER (s ORDER BY x) - 1)
+                // (2 * count(*) OVER s) AS fifth
+        FROM cases WHERE horizon = 1 WINDOW s AS (PARTITION BY timeframe, ts, indicator)
+        QUALIFY count(*) OVER s >= 10 AND min(x) OVER s < max(x) OVER s)""",
+    """sections AS (
+        SELECT timeframe, ts, indicator, fifth, count(*) AS size, avg(y) AS y, avg(excess) AS excess
+        FROM placed GROUP BY ALL)""",
+    """SELECT timeframe, indicator, fifth::INT AS quantile, count(*) AS section_count,
+        sum(size)::BIGINT AS case_count, avg(y) AS mean_return, avg(excess) AS excess_return
     FROM sections GROUP BY ALL""",
 )
 

@@ -28,6 +28,8 @@ ORDER_SENSITIVE = [
     "ema_crossovers",
     "sar_trend_legs",
     "pulse_strategy_performance",
+    "delivery_break_runs",
+    "indicator_decay",
 ]
 
 ALWAYS_ON_SAMPLES = ["feature_table", "all_candle_patterns", "correlation_clusters"]

@@ -9,8 +9,16 @@ import pytest
 
 from barlytics.operators.features import feature_table
 from barlytics.operators.forming import forming_bars
-from barlytics.operators.portfolio import equity_curve, rebalance_calendar, rotation_backtest
-from barlytics.operators.prediction import section_scores
+from barlytics.operators.portfolio import (
+    equity_curve,
+    performance,
+    positions,
+    rebalance_calendar,
+    rotation_backtest,
+    rotation_positions,
+    rotation_sweep,
+)
+from barlytics.operators.prediction import indicator_decay, section_quantiles, section_scores
 from barlytics.operators.rotations import rotation_tests
 from barlytics.operators.series import Series
 from barlytics.operators.significance import with_q_values
@@ -48,7 +56,9 @@ def simulate_rotation(closes: dict[date, dict[str, float]], count: int) -> list[
     return curve
 
 
-def test_rotation_equals_a_simulation_with_delistings_and_weeks_in_cash(spark):
+@pytest.fixture(scope="module")
+def market(spark):
+    """Made-up closes by date and ticker, with delistings, a crash and twins; and their bars."""
     dice, closes = random.Random(5), {}
     for ticker, lifetime in zip("ABCDEF", (60, 73, 200, 200, 200, 200)):
         close = 50.0
@@ -65,14 +75,61 @@ def test_rotation_equals_a_simulation_with_delistings_and_weeks_in_cash(spark):
         for ticker, close in quotes.items()
         for hour, price in ((10, 1.0), (15, close))
     ]
-    expected = simulate_rotation(closes, 3)
-    assert {0, 3} <= {row[2] for row in expected[60:]}
-    actual = sorted(rotation_backtest(bars_frame(spark, bars), count=3).collect())
+    return closes, bars_frame(spark, bars)
+
+
+def assert_same_curve(curve, expected: list[tuple]) -> None:
+    actual = sorted(curve.collect())
     assert [row[0] for row in actual] == [row[0] for row in expected]
     numbers = ([row[1:] for row in rows] for rows in (actual, expected))
     np.testing.assert_allclose(*numbers, atol=1e-12)
 
 
+def test_rotation_equals_a_simulation_with_delistings_and_weeks_in_cash(market):
+    closes, bars = market
+    expected = simulate_rotation(closes, 3)
+    assert {0, 3} <= {row[2] for row in expected[60:]}
+    assert_same_curve(rotation_backtest(bars, count=3), expected)
+
+
+def test_the_variants_of_a_sweep_do_not_mix(market):
+    closes, bars = market
+    curves = stage(rotation_sweep(bars, (1, 4, 4), ("week", "quarter")))
+    for count in 1, 4:
+        own = curves.where(f"period = 'week' AND max_holdings = {count}")
+        assert_same_curve(own.drop("period", "max_holdings"), simulate_rotation(closes, count))
+
+
+def test_the_profits_of_all_positions_are_the_gain_of_the_portfolio(market):
+    closes, bars = market
+    profits = [position.profit for position in rotation_positions(bars, count=3).collect()]
+    assert 1 + sum(profits) == pytest.approx(simulate_rotation(closes, 3)[-1][1])
+
+
+def test_positions_worked_by_hand(spark):
+    weeks = [date(2021, 9, 6) + timedelta(weeks=number) for number in range(4)]
+    columns = "trade_date date, ticker string, close double"
+    quotes = [*zip(weeks, "AAAA", (10.0, 20.0, 10.0, 8.0)), (weeks[0], "HALTED", 4.0)]
+    picks = [(*quotes[at], weight) for at, weight in ((0, 0.5), (4, 0.5), (1, 1.0), (3, 1.0))]
+    prices = spark.createDataFrame(quotes, columns)
+    targets = spark.createDataFrame(picks, f"{columns}, weight double")
+    # Half doubles, which gains 0.5; then all of 1.5 halves.
+    assert sorted(positions(prices, rebalance_calendar(prices), targets).collect()) == [
+        ("A", weeks[0], 10.0, weeks[2], 10.0, 2, 0.5 - 0.75),
+        ("A", weeks[3], 8.0, None, 8.0, 1, 0.0),
+        ("HALTED", weeks[0], 4.0, weeks[1], 4.0, 1, 0.0),
+    ]
+
+
+def test_performance_worked_by_hand(spark):
+    rows = [("a", 1, 2.0, 1.0, 0.0), ("a", 2, 1.0, 0.5, 0.5), ("cash", 1, 1.0, 0.0, 0.0)]
+    columns = "name string, trade_date bigint, equity double, turnover double, drawdown double"
+    assert sorted(performance(frame(spark, rows, columns), ["name"]).collect()) == [
+        ("a", 0, 0.5, 1.5, pytest.approx(0.75 * 252**0.5), pytest.approx(252**0.5 / 3)),
+        ("cash", 0, 0, 0, 0, None),
+    ]
+
+
 def test_partial_weights_and_costs_worked_by_hand(spark):
     days = date(2021, 9, 1), date(2021, 9, 20), date(2021, 10, 4), date(2021, 10, 5)
     columns = "trade_date date, ticker string, close double"
@@ -107,6 +164,34 @@ def test_section_scores_equal_pandas_on_ties_and_at_the_size_limit(spark, capsys
     assert len(expected) == 8
 
 
+def test_quantiles_keep_ties_together(spark):
+    values, outcomes = (1.0, 2.0, 2.0, 2.0, 2.0, 3.0, None), (0.0, 1.0, 2.0, 3.0, 6.0, 12.0, 99.0)
+    rows = [("1D", FIRST_DAY, *case, 7.0) for case in zip(outcomes, values)]
+    rows += [("1H", *row[1:]) for row in rows[1:]]
+    columns = "timeframe string, ts timestamp_ntz, outcome double, tied double, constant double"
+    found = section_quantiles(frame(spark, rows, columns), ["tied", "constant"], 3, min_tickers=6)
+    assert sorted(found.drop("ts").collect()) == [
+        ("1D", "tied", 1, 1, 0.0, -4.0),
+        ("1D", "tied", 2, 4, 3.0, -1.0),
+        ("1D", "tied", 3, 1, 12.0, 8.0),
+    ]
+
+
+def test_decay_tells_a_bounce_from_a_trend(spark):
+    # Every ticker swings back after one bar, and over two bars moves by its own steady drift.
+    bars = [
+        (f"T{size}", ts, *[50 * (1 + size / 10**4) ** n * (1 + size * (-1) ** n / 100)] * 4, 1)
+        for size in range(1, 5)
+        for n, ts in enumerate(every_five_minutes(40))
+    ]
+    decay = indicator_decay(bars_frame(spark, bars), (1, 2), min_tickers=4)
+    rows = decay.where("timeframe = '5Min'").collect()
+    found = {(row.indicator, row.horizon): (row.section_count, row.mean_score) for row in rows}
+    assert found["ema_8_dev", 1] == (40 - 7 - 1, pytest.approx(-1))
+    assert found["atr", 2] == (40 - 13 - 2, pytest.approx(1))
+    assert found["atr", 1] == (40 - 13 - 1, pytest.approx(0))
+
+
 @pytest.mark.parametrize("limit", [1000, 40, 6])
 def test_rotation_tests_equal_counting_every_shift(spark, limit):
     draw, rows, expected = np.random.default_rng(2), [], []
