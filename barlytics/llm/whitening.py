@@ -8,16 +8,19 @@ collected. Each group is whitened once, and the result is joined back to its row
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.frames import unwrap, wrap
+from barlytics.paths import Location
 from barlytics.scratch import stage
+from barlytics.sources.tables import write_table
 
 GRID_SCALE = 256
 
@@ -26,6 +29,10 @@ _MAX_COMMON_VECTORS = 1024
 _MAX_LONG = 2**63 - 1
 # Results find their rows by so many 64-bit hashes, so that the vectors need not travel again.
 _DIGEST_WORDS = 2
+_MODEL_SCHEMA = (
+    "weight bigint, sums array<decimal(38, 0)>, axes array<double>, variances array<double>, "
+    "total_variance double, scale bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -54,6 +61,8 @@ class Whitening:
     variances: np.ndarray
     """Along each axis; zero where the vectors do not vary beyond rounding."""
     total_variance: float
+    scale: int
+    """The steps per unit of the grid on which the vectors were fitted."""
 
     @property
     def explained(self) -> np.ndarray:
@@ -94,32 +103,73 @@ def whiten_embeddings(
     """
     if components is not None and components < 1:
         raise ValueError("ask for at least one component")
+    rows, width, row_count = _on_grid(embeddings, scale)
+    groups = _distinct_vectors(rows, count_copies)
+    model = _fit(groups.select("vector", "weight"), width, components, scale)
+    results = _whiten_each(groups, model)
+    error = _identity_error(results.select("whitened", "weight"), model)
+    return Whitened(_join_back(rows, results, row_count), model, error)
+
+
+def apply_whitening(
+    embeddings: DataFrame, model: Whitening, count_copies: bool = False
+) -> Whitened:
+    """Whiten further embeddings, such as queries or a later crawl, into a fitted model's space.
+
+    Odd rows and clashing columns are treated as by :func:`whiten_embeddings`, but a vector longer
+    than the model's is an error. The ``identity_error`` is that of these vectors, so a large one
+    shows that they have drifted from the fitted ones.
+    """
+    rows, width, row_count = _on_grid(embeddings, model.scale, min_width=len(model.mean.sums))
+    if width > len(model.mean.sums):
+        raise ValueError(f"the model has {len(model.mean.sums)} dimensions, not {width}")
+    results = _whiten_each(_distinct_vectors(rows, count_copies), model)
+    error = _identity_error(results.select("whitened", "weight"), model)
+    return Whitened(_join_back(rows, results, row_count), model, error)
+
+
+def write_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model exactly, as a Parquet table of one row, unless an earlier run has done so."""
+    mean = model.mean.weight, list(map(Decimal, model.mean.sums))
+    spectrum = model.axes.ravel().tolist(), model.variances.tolist(), model.total_variance
+    write_table(spark.createDataFrame([(*mean, *spectrum, model.scale)], _MODEL_SCHEMA), path)
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    (row,) = spark.read.schema(_MODEL_SCHEMA).parquet(Location(spark, path).literal).take(2)
+    mean = Mean(row.weight, tuple(map(int, row.sums)))
+    axes = np.reshape(row.axes, (len(row.sums), len(row.variances)))
+    return Whitening(mean, axes, np.array(row.variances), row.total_variance, row.scale)
+
+
+def _on_grid(embeddings: DataFrame, scale: int, min_width: int = 0) -> tuple[DataFrame, int, int]:
+    """The usable rows, wrapped and with a ``vector`` of a common width; that width; their count."""
     entries = F.col("embedding").cast("array<double>")
     # With a null entry the overlap is unknown, which drops the row as well.
     usable = embeddings.where(~F.arrays_overlap(entries, F.lit([math.nan, math.inf, -math.inf])))
-    width, row_count = usable.agg(F.max(F.size("embedding")), F.count("*")).first()
-    width = width or 0
-
-    on_grid = F.transform(entries, lambda entry: F.floor(entry * scale))
+    longest, row_count = usable.agg(F.max(F.size("embedding")), F.count("*")).first()
+    width = max(longest or 0, min_width)
+    steps = F.transform(entries, lambda entry: F.floor(entry * scale))
     zeros = F.array_repeat(F.lit(0).cast("bigint"), width - F.size("embedding"))
-    rows = wrap(usable, F.concat(on_grid, zeros).alias("vector"))
-    digest = F.array(*(F.xxhash64(F.lit(seed), "vector") for seed in range(_DIGEST_WORDS)))
+    return wrap(usable, F.concat(steps, zeros).alias("vector")), width, row_count
+
+
+def _digest() -> Column:
+    return F.array(*(F.xxhash64(F.lit(seed), "vector") for seed in range(_DIGEST_WORDS)))
+
+
+def _distinct_vectors(rows: DataFrame, count_copies: bool) -> DataFrame:
     weight = F.col("copies") if count_copies else F.lit(1).cast("bigint")
     groups = rows.groupBy("vector").agg(F.count("*").alias("copies"))
-    groups = stage(groups.withColumns({"digest": digest, "weight": weight}))
+    return stage(groups.withColumns({"digest": _digest(), "weight": weight}))
 
-    model = _fit(groups.select("vector", "weight"), width, components)
+
+def _whiten_each(groups: DataFrame, model: Whitening) -> DataFrame:
     schema = f"{groups.drop('vector').schema.toDDL()}, deviation bigint, whitened array<double>"
-    results = stage(groups.mapInArrow(partial(_whiten_groups, model), schema))
-    joined = _join_back(rows.withColumn("digest", digest).drop("vector"), results, row_count)
-    return Whitened(
-        unwrap(joined, whitened=F.col("whitened"), deviation=F.col("deviation")),
-        model,
-        _identity_error(results.select("whitened", "weight"), model),
-    )
+    return stage(groups.mapInArrow(partial(_whiten_groups, model), schema))
 
 
-def _fit(groups: DataFrame, width: int, components: int | None) -> Whitening:
+def _fit(groups: DataFrame, width: int, components: int | None, scale: int) -> Whitening:
     weight, *sums = map(int, _sum_cells(groups, _weighted_sums, width + 1, "decimal(38, 0)"))
     mean = Mean(weight, tuple(sums))
 
@@ -132,7 +182,7 @@ def _fit(groups: DataFrame, width: int, components: int | None) -> Whitening:
     noise = variances.max(initial=0) * width * np.finfo(float).eps
     signs = [np.sign(axis[abs(axis).argmax()]) for axis in axes.T]
     variances = np.where(variances > noise, variances, 0)
-    return Whitening(mean, axes * signs, variances, float(covariance.trace()))
+    return Whitening(mean, axes * signs, variances, float(covariance.trace()), scale)
 
 
 def _identity_error(results: DataFrame, model: Whitening) -> float:
@@ -144,8 +194,10 @@ def _identity_error(results: DataFrame, model: Whitening) -> float:
         with_ones = np.insert(_matrix(batch["whitened"])[:, :varying], 0, 1, axis=1)
         return _weighted_products(with_ones, batch["weight"])
 
-    means = _sum_cells(results, moments, (varying + 1) ** 2).reshape(varying + 1, -1)
-    means = means / model.mean.weight
+    sums = _sum_cells(results, moments, (varying + 1) ** 2).reshape(varying + 1, -1)
+    if not sums[0, 0]:
+        return 0.0
+    means = sums / sums[0, 0]
     covariance = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
     return float(abs(covariance - np.eye(varying)).max())
 
@@ -198,9 +250,10 @@ def _squared_lengths(points: np.ndarray) -> pa.Array:
 def _join_back(rows: DataFrame, results: DataFrame, row_count: int) -> DataFrame:
     """The copies of very common vectors get their result where they are, and are not shuffled."""
     is_common = F.col("copies") > max(row_count // _MAX_COMMON_VECTORS, 1)
-    common = results.where(is_common)
+    rows, common = rows.withColumn("digest", _digest()).drop("vector"), results.where(is_common)
     others = rows.join(F.broadcast(common.select("digest")), "digest", "left_anti")
-    return rows.join(F.broadcast(common), "digest").unionByName(others.join(results, "digest"))
+    joined = rows.join(F.broadcast(common), "digest").unionByName(others.join(results, "digest"))
+    return unwrap(joined, whitened=F.col("whitened"), deviation=F.col("deviation"))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -5,7 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from barlytics.llm.whitening import whiten_embeddings
+from barlytics.llm.whitening import (
+    apply_whitening,
+    read_whitening,
+    whiten_embeddings,
+    write_whitening,
+)
 from barlytics.session import setting
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -82,3 +87,22 @@ def test_the_copies_of_a_common_vector_stay_in_their_own_tasks(spark):
         rows = whiten_embeddings(embeddings).rows.selectExpr("*", "spark_partition_id() AS task")
         tasks = [row.task for row in rows.collect() if row.embedding == [0]]
     assert (len(tasks), len(set(tasks))) == (1000, 8)
+
+
+def test_a_stored_model_whitens_new_vectors_and_shows_their_drift(spark, tmp_path):
+    corners = [[x + 5.0, y] for x in (-2.0, 2.0) for y in (-1.0, 1.0)]
+    fitted = whitened(spark, corners, scale=4)
+    write_whitening(spark, fitted.model, str(tmp_path / "model"))
+    model = read_whitening(spark, str(tmp_path / "model"))
+
+    def applied(vectors: list) -> tuple[list, float]:
+        result = apply_whitening(spark.createDataFrame(enumerate(vectors), EMBEDDINGS), model)
+        return result.rows.orderBy("vec_id").collect(), result.identity_error
+
+    assert applied(corners) == (fitted.rows, 0)
+    assert applied([]) == ([], 0)
+    rows, drift = applied([[11.0, 0.5], [-1.0], [-1.0, 0.0], None, [math.nan] * 3])
+    assert [row.whitened for row in rows] == [[3, 0.5], [-3, 0], [-3, 0]]
+    assert drift == 3**2 - 1
+    with pytest.raises(ValueError, match="2 dimensions"):
+        applied([[1.0, 2.0, 3.0]])
