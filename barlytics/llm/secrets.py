@@ -5,6 +5,8 @@ marks where any rule matches, so more rules cost no more passes. Only the matche
 read again, to measure them. Nothing is shuffled.
 """
 
+import hashlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -24,6 +26,9 @@ _SECRETS_TYPE = pa.list_(
         {"kind": pa.string(), "start": pa.int64(), "value_start": pa.int64(), "end": pa.int64()}
     )
 )
+_VALUES_TYPE = pa.list_(
+    pa.struct({"kind": pa.string(), "value_sha256": pa.string(), "occurrences": pa.int64()})
+)
 
 
 class Rule(NamedTuple):
@@ -158,6 +163,40 @@ def mask_secrets(
     return unwrap(wrap(documents, masked.alias("masked")), masked_text=F.col("masked"))
 
 
+def leaked_values(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """One row per ``kind`` and ``value_sha256`` that :func:`find_secrets` finds: what to revoke.
+
+    Each has its ``occurrences``, the ``n_documents`` that hold it, and the ``first_doc_id``, which
+    is null if all their ids are. Repeated rows count as often as they come, and null texts and
+    empty tables give nothing. Only digests leave a task, already summed, so a key that is pasted
+    everywhere is no hot spot. A weak password can still be guessed from its digest.
+    """
+    scanner = Scanner(rules)
+
+    @F.arrow_udf(from_arrow_type(_VALUES_TYPE))
+    def values(texts: pa.Array) -> pa.Array:
+        found = [[]] * len(texts)
+        for row, text, matches in scanner.scan(texts):
+            counts = Counter((rules[m.rule].kind, text[m.value_start : m.end]) for m in matches)
+            found[row] = [
+                (kind, hashlib.sha256(value).hexdigest(), count)
+                for (kind, value), count in counts.items()
+            ]
+        return pa.array(found, _VALUES_TYPE)
+
+    # An inner generator would make Spark scan every text once more, to filter on its result.
+    return (
+        documents.select("doc_id", F.inline_outer(values(text_or_empty().cast("binary"))))
+        .where(F.col("kind").isNotNull())
+        .groupBy("kind", "value_sha256")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.count("*").alias("n_documents"),
+            F.min("doc_id").alias("first_doc_id"),
+        )
+    )
+
+
 def _code_points(text: bytes, offsets: list[tuple[int, ...]]) -> list[list[int]]:
     continuations = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 0b10)
     return (offsets - continuations.searchsorted(offsets)).tolist()

@@ -1,5 +1,6 @@
 """The automata against Python's regular expressions. All credentials here are made up."""
 
+import hashlib
 import random
 import re
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from barlytics.llm.arrays import Ragged
 from barlytics.llm.automata import StartFinder, anchored
-from barlytics.llm.secrets import RULES, Rule, Scanner, find_secrets, mask_secrets
+from barlytics.llm.secrets import RULES, Rule, Scanner, find_secrets, leaked_values, mask_secrets
 from tests.llm.plain import DOCUMENTS
 from tests.support import frame
 
@@ -111,3 +112,20 @@ def test_masks_cover_overlapping_values_once(spark):
     texts = [f'é token="x{HEX}y", {HEX}', "nothing here", None]
     masked = mask_secrets(frame(spark, list(enumerate(texts)), DOCUMENTS), mask="#")
     assert [row.masked_text for row in masked.collect()] == ['é token="#", #', "nothing here", ""]
+
+
+def test_each_leaked_value_is_listed_once_after_one_scan(spark, capsys):
+    def digest(value: str) -> str:
+        return hashlib.sha256(value.encode()).hexdigest()
+
+    rows = [(5, "token=madeup12 é passwd: madeup12"), *[(3, "secret='madeup12'")] * 2]
+    rows += [(None, HEX), (1, None), (2, "nothing here")]
+    documents = frame(spark, [(*row, "theirs") for row in rows], f"{DOCUMENTS}, kind string")
+    leaked = leaked_values(documents)
+    leaked.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(leaked.collect()) == [
+        ("assign", digest("madeup12"), 4, 3, 3),
+        ("hex", digest(HEX), 1, 1, None),
+    ]
+    assert leaked_values(documents.limit(0)).collect() == []
