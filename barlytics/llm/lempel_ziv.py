@@ -10,12 +10,11 @@ boundaries are looked up as well.
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import ranges
-from barlytics.llm.frames import given, text_or_empty, unwrap
+from barlytics.llm.frames import given, let, text_or_empty, unwrap
 from barlytics.llm.repeats import BLOCK_BYTES, Matches, Search, with_repeated_spans
 from barlytics.llm.symbols import Words
 
@@ -37,10 +36,11 @@ def remove_later_copies(
     result. A long text is matched in parts, but must fit the memory of the task that reads it.
     """
     search = Search(Words, window, _match, rows_repeat_each_other=False, block_bytes=block_bytes)
-    cut = F.arrow_udf(_without_spans, "n_words bigint, text binary")
-    marked = with_repeated_spans(documents, spans=search)
+    words = F.array_remove(F.split(text_or_empty(given("text")), r"\s"), "")
+    cut = let(words, lambda split: _without_spans(split, F.col("spans")))
+    # Through a generator, so that a text is split once for both of its results.
     return unwrap(
-        marked.withColumn("kept", cut(text_or_empty(given("text")).cast("binary"), "spans")),
+        with_repeated_spans(documents, spans=search).withColumn("kept", F.explode(F.array(cut))),
         n_words=F.col("kept.n_words"),
         removed_spans=F.col("spans"),
         kept_text=F.col("kept.text").cast("string"),
@@ -120,14 +120,9 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
         known *= 2
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    counts, kept_texts = [], []
-    for text, removed in zip(texts, spans):
-        words, kept, resume = text.as_py().split(), [], 0
-        for span in removed.as_py():
-            kept += words[resume : span["start"]]
-            resume = span["stop"]
-        counts.append(len(words))
-        kept_texts.append(b" ".join(kept + words[resume:] if resume else words))
-    fields = [pa.array(counts, pa.int64()), pa.array(kept_texts, pa.binary())]
-    return pa.StructArray.from_arrays(fields, ["n_words", "text"])
+def _without_spans(words: Column, spans: Column) -> Column:
+    starts = F.array_prepend(spans["stop"].cast("array<int>"), 0)
+    stops = F.array_append(spans["start"].cast("array<int>"), F.size(words))
+    kept = F.zip_with(starts, stops, lambda start, stop: F.slice(words, start + 1, stop - start))
+    text = F.array_join(F.flatten(kept), " ")
+    return F.struct(F.size(words).cast("bigint").alias("n_words"), text.alias("text"))
