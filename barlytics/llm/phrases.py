@@ -96,6 +96,7 @@ def _count_phrases(documents: DataFrame, counting: Counting) -> DataFrame:
     # Each block sends a row to each bucket, so there are no more than memory and cores call for.
     cores = documents.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(words / _BUCKET_ENTRIES), cores * _BUCKETS_PER_CORE)
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def keep_frequent(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in frequent_entries(bucket, counting.min_count):
@@ -104,9 +105,11 @@ def _count_phrases(documents: DataFrame, counting: Counting) -> DataFrame:
     def frequent_pointers(length: int) -> DataFrame:
         entries = blocks.mapInArrow(
             partial(_fingerprint_blocks, length, buckets, counting.fingerprint_bits),
-            f"bucket bigint, fingerprints binary, {_POINTER_SCHEMA}",
+            f"bucket int, fingerprints binary, {_POINTER_SCHEMA}",
         )
-        kept = entries.groupBy("bucket").applyInArrow(keep_frequent, _POINTER_SCHEMA)
+        # Buckets are equally large, so they are dealt in turn; a hash would give some tasks many.
+        dealt = entries.repartitionById(tasks, F.col("bucket"))
+        kept = dealt.groupBy("bucket").applyInArrow(keep_frequent, _POINTER_SCHEMA)
         return kept.withColumn("length", F.lit(length))
 
     # One length at a time, so that only one length's shuffle is on disk at once.
@@ -203,7 +206,7 @@ def _fingerprint_blocks(
         bounds = offsets_of(ends - heads)
         yield pa.record_batch(
             {
-                "bucket": (keys[heads] >> 32).astype(np.int64),
+                "bucket": (keys[heads] >> 32).astype(np.int32),
                 "fingerprints": _packed(keys, bounds),
                 "block": np.full(len(heads), block["block"]),
                 "pointers": _packed(starts[firsts], bounds),
