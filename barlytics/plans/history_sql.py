@@ -89,11 +89,12 @@ def _holding_signals(source: str) -> str:
         sql.MERGED,
         "reaches AS (SELECT ticker, max(ts::DATE) AS last_date FROM clean GROUP BY ALL)",
         sql.features(source),
-        f"""SELECT ticker, timeframe, ts, signal FROM (
+        f"""flags AS MATERIALIZED (
             SELECT ticker, timeframe, ts, unnest({list(SIGNALS)}) AS signal,
                 unnest([{", ".join(SIGNALS)}]) AS holds
-            FROM features JOIN reaches USING (ticker) WHERE ts::DATE <= last_date)
-        WHERE holds""",
+            FROM features)""",
+        """SELECT ticker, timeframe, ts, signal FROM flags JOIN reaches USING (ticker)
+        WHERE holds AND ts::DATE <= last_date""",
     )
 
 
