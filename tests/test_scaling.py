@@ -65,3 +65,10 @@ def test_an_export_is_gzipped_and_numbered_without_a_shuffle(spark, tables, tmp_
     assert (len(header.split(",")), shuffle_sizes(lines)) == (66, [])
     numbered = sorted((row.line_no, str(row.ts)) for row in lines.where("ticker = 'A'").collect())
     assert numbered == [(number, row.partition(",")[0]) for number, row in enumerate(rows, 1)]
+
+
+def test_a_resumed_run_gzips_the_missing_sheets(spark, tables, tmp_path):
+    report = sorted(maintenance.feature_run_resume(spark, tables, str(tmp_path)).collect())
+    (file,) = tmp_path.glob("feature_sheets/*/*.csv.gz")
+    written = len(gzip.decompress(file.read_bytes()).splitlines()) - 1
+    assert report == [("A", "skipped", 30, 0), ("B", "written", 30, written)]
