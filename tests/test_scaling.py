@@ -72,3 +72,19 @@ def test_a_resumed_run_gzips_the_missing_sheets(spark, tables, tmp_path):
     (file,) = tmp_path.glob("feature_sheets/*/*.csv.gz")
     written = len(gzip.decompress(file.read_bytes()).splitlines()) - 1
     assert report == [("A", "skipped", 30, 0), ("B", "written", 30, written)]
+
+
+def test_a_renewal_frees_replaced_sheets_wave_by_wave(spark, tmp_path):
+    store, output, held = BarStore(spark, str(tmp_path / "store")), tmp_path / "sheets", []
+
+    def export(*arguments):
+        batch.export_features(*arguments)
+        held.append(len(list(output.rglob("*.csv.gz"))))
+
+    store.initialize(bars_frame(spark, BARS))
+    renewal.sync_features(store, str(output), compress=True)
+    store.merge(withdrawals(spark, BARS[0], BARS[-1]))
+    with mock.patch.multiple(renewal, MIN_BARS_PER_WAVE=20, export_features=export):
+        renewal.sync_features(store, str(output), renew=True, compress=True, release=True)
+    assert held == [3, 3]
+    assert [file.parent.name for file in output.rglob("*.csv.gz")] == ["edition-000002"] * 2
