@@ -16,6 +16,7 @@ from barlytics.jobs.refresh import BarStore, TimeframeStore
 from barlytics.operators import changes, history, prediction
 from barlytics.operators.features import feature_table
 from barlytics.plans import bars, indicators, maintenance, market, research
+from barlytics.plans.inputs import partitioned_bars
 from barlytics.shuffles import ROWS_PER_TASK_SETTING
 from barlytics.sources.direct import DirectFolder
 from barlytics.sources.partitioning import by_month
@@ -88,3 +89,11 @@ def test_a_renewal_frees_replaced_sheets_wave_by_wave(spark, tmp_path):
         renewal.sync_features(store, str(output), renew=True, compress=True, release=True)
     assert held == [3, 3]
     assert [file.parent.name for file in output.rglob("*.csv.gz")] == ["edition-000002"] * 2
+
+
+def test_clustered_rows_are_stored_by_the_tasks_that_hold_them(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), BAR_SCHEMA, ["ticker", "ts"], by_month())
+    rows = bars_frame(spark, BARS)
+    table.initialize(rows.repartitionByRange(2, "ticker"), clustered=True)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert_same_rows(table.read(), rows, tolerance=0)
