@@ -97,3 +97,14 @@ def test_clustered_rows_are_stored_by_the_tasks_that_hold_them(spark, tmp_path):
     table.initialize(rows.repartitionByRange(2, "ticker"), clustered=True)
     assert len(list(tmp_path.rglob("*.parquet"))) == 2
     assert_same_rows(table.read(), rows, tolerance=0)
+
+
+def test_other_files_in_an_output_folder_cost_no_calls(spark, tmp_path):
+    (tmp_path / "T1.csv").write_text("made-up leftovers")
+    (tmp_path / "FOLDER.csv").mkdir()
+    DirectFolder(tmp_path.as_uri()).touch(spark.range(500).select(F.format_string("T%d.csv", "id")))
+    sheets, call = batch.feature_sheets(spark, str(tmp_path)), JavaMember.__call__
+    with mock.patch.object(JavaMember, "__call__", autospec=True, side_effect=call) as calls:
+        assert sheets.finished_tickers({"T1", "T499", "t2", "FOLDER"}) == {"T1", "T499"}
+    assert calls.call_count < 100
+    assert (tmp_path / "T1.csv").read_text() == "made-up leftovers"
