@@ -1,20 +1,27 @@
 """How well indicators rank tickers by their later returns: the information coefficient.
 
 A cross-section has one case per ticker, however dense that ticker's bars are. Cases are shuffled
-once, with their indicators and outcomes side by side, and ranked where they land.
+once, with their indicators and outcomes side by side, and ranked where they land: in Arrow batches
+of whole cross-sections, so that Spark sorts each case once, not once per indicator and outcome.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barlytics.functions import signals
 from barlytics.functions.recurrences import AverageTrueRange, emas
 from barlytics.operators.features import add_frame_features
 from barlytics.operators.resample import stack_timeframes
-from barlytics.operators.series import Bars
+from barlytics.operators.series import Bars, Series
 from barlytics.settings import MACD_PERIODS, PRICES
+from barlytics.shuffles import cluster_if_large
 
 MIN_TICKERS = 10
 SECTION_KEY = ["timeframe", "ts"]
@@ -24,6 +31,9 @@ _DEVIATION_PERIODS = (8, 21, 200)
 # Values are ranked in whole millionths, so that rounding noise does not break their ties.
 _STEPS_PER_UNIT = 10**6
 
+# Section numbers, and for each result column either one value or one per number.
+_Findings = tuple[np.ndarray, list]
+
 
 def indicator_predictive_power(bars: Bars, min_tickers: int = MIN_TICKERS) -> DataFrame:
     """Per timeframe and indicator, the mean and deviation of its :func:`section_scores`."""
@@ -41,13 +51,8 @@ def indicator_decay(
     if min(horizons) < 1:
         raise ValueError("a horizon is at least one bar")
     outcomes = {f"return_{horizon}": horizon for horizon in horizons}
-    by_horizon = F.map_from_arrays(F.lit(list(outcomes.values())), F.array(*outcomes))
-    cases = (
-        _cases(bars, outcomes)
-        .repartition(*SECTION_KEY)
-        .select(*SECTION_KEY, *_indicators(), F.explode(by_horizon).alias("horizon", "outcome"))
-    )
-    scores = section_scores(cases, list(_indicators()), min_tickers, [*SECTION_KEY, "horizon"])
+    cases = _cases(bars, outcomes)
+    scores = section_scores(cases, list(_indicators()), min_tickers, horizons=outcomes)
     return _summary(scores, "timeframe", "indicator", "horizon")
 
 
@@ -70,25 +75,32 @@ def section_scores(
     indicators: Sequence[str],
     min_tickers: int = MIN_TICKERS,
     key: Sequence[str] = SECTION_KEY,
+    horizons: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Per ``key`` and ``indicator``, Spearman's correlation of the values with the ``outcome``.
 
     Ties share their mean rank, and nulls take no part. A cross-section has no row if it has fewer
-    than ``min_tickers`` cases, or if its values or its outcomes are all equal.
+    than ``min_tickers`` cases, or if its values or its outcomes are all equal. ``horizons`` names
+    several outcome columns instead, whose scores are told apart by their ``horizon``.
     """
-    section = Window.partitionBy(*key, "indicator")
-    ranks = {f"{name}_rank": _mean_rank(section, name) for name in ("value", "outcome")}
-    spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("outcome_rank"))
-    return (
-        _per_indicator(cases, indicators, min_tickers, key)
-        .withColumns(ranks)
-        .groupBy(*key, "indicator")
-        .agg(
-            F.count("*").alias("case_count"),
-            F.try_divide(F.covar_pop(*ranks), spread).alias("score"),
-        )
-        .where((F.col("case_count") >= min_tickers) & F.col("score").isNotNull())
-    )
+    outcomes = horizons or {"outcome": 1}
+
+    def scores(rows: pa.Table, section: np.ndarray) -> Iterator[_Findings]:
+        ties = {name: _tie_numbers(rows[name], section) for name in (*indicators, *outcomes)}
+        present = {name: rows[name].is_valid().to_numpy() for name in ties}
+        for indicator, outcome in product(indicators, outcomes):
+            both = present[indicator] & present[outcome]
+            own = section[both]
+            x, y = (_centred_ranks(ties[name][both], own) for name in (indicator, outcome))
+            sizes = np.bincount(own)
+            spread = np.sqrt(np.bincount(own, x * x) * np.bincount(own, y * y))
+            counted = np.flatnonzero((sizes >= min_tickers) & (spread > 0))
+            score = np.bincount(own, x * y)[counted] / spread[counted]
+            yield counted, [indicator, outcomes[outcome], sizes[counted], score]
+
+    schema = "indicator string, horizon int, case_count bigint, score double"
+    scored = _map_sections(cases, key, [*indicators, *outcomes], min_tickers, scores, schema)
+    return scored if horizons else scored.drop("horizon")
 
 
 def section_quantiles(
@@ -102,29 +114,26 @@ def section_quantiles(
     """
     if quantiles < 2:
         raise ValueError("a cross-section is cut into at least two quantiles")
-    section = Window.partitionBy(*SECTION_KEY, "indicator")
-    whole = section.orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    quantile = F.floor((F.col("rank") - 0.5) * quantiles / F.col("size")).cast("int") + 1
-    return (
-        _per_indicator(cases, indicators, min_tickers, SECTION_KEY)
-        .withColumns(
-            {
-                "rank": _mean_rank(section, "value"),
-                "size": F.count("*").over(whole),
-                "varies": F.min("value").over(whole) < F.max("value").over(whole),
-                "excess": F.col("outcome") - F.avg("outcome").over(whole),
-            }
-        )
-        .where((F.col("size") >= min_tickers) & F.col("varies"))
-        .groupBy(*SECTION_KEY, "indicator", quantile.alias("quantile"))
-        .agg(
-            F.count("*").alias("case_count"),
-            F.avg("outcome").alias("mean_return"),
-            F.avg("excess").alias("excess_return"),
-        )
+
+    def means(rows: pa.Table, section: np.ndarray) -> Iterator[_Findings]:
+        for indicator in indicators:
+            present = rows[indicator].is_valid().to_numpy()
+            own, outcome = section[present], rows["outcome"].to_numpy()[present]
+            rank = _centred_ranks(_tie_numbers(rows[indicator], section)[present], own)
+            size = np.bincount(own)[own]
+            excess = outcome - np.bincount(own, outcome)[own] / size
+            counts = (size >= min_tickers) & (np.bincount(own, rank != 0)[own] > 0)
+            cell = own * quantiles + ((rank + size / 2) * quantiles / size).astype(int)
+            cells, sizes = np.unique(cell[counts], return_counts=True)
+            returns = (np.bincount(cell, values)[cells] / sizes for values in (outcome, excess))
+            yield cells // quantiles, [indicator, cells % quantiles + 1, sizes, *returns]
+
+    schema = (
+        "indicator string, quantile int, case_count bigint, "
+        "mean_return double, excess_return double"
     )
+    cases = cases.where(F.col("outcome").isNotNull())
+    return _map_sections(cases, SECTION_KEY, [*indicators, "outcome"], min_tickers, means, schema)
 
 
 def _indicators() -> dict[str, Column]:
@@ -145,6 +154,7 @@ def _cases(bars: Bars, outcomes: Mapping[str, int]) -> DataFrame:
         priced = F.when(close > 0, close)
         return {name: F.lead(priced, horizon).over(window) for name, horizon in outcomes.items()}
 
+    bars = Series.of(bars, ["ticker"])
     series = stack_timeframes(bars).select(*PRICES)
     steps = (F.rint(value * _STEPS_PER_UNIT).alias(name) for name, value in _indicators().items())
     return (
@@ -153,27 +163,74 @@ def _cases(bars: Bars, outcomes: Mapping[str, int]) -> DataFrame:
         .with_recurrences(*emas([*_DEVIATION_PERIODS, *MACD_PERIODS]), AverageTrueRange())
         .rows.where(close > 0)
         .select(*SECTION_KEY, *((F.col(name) / close - 1).alias(name) for name in outcomes), *steps)
+        .transform(cluster_if_large, bars.row_count // 2, *SECTION_KEY)
     )
 
 
-def _per_indicator(
-    cases: DataFrame, indicators: Sequence[str], min_tickers: int, key: Sequence[str]
+def _map_sections(
+    cases: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    min_tickers: int,
+    measure: Callable[[pa.Table, np.ndarray], Iterator[_Findings]],
+    schema: str,
 ) -> DataFrame:
-    """A row per ``indicator`` and non-null ``value``, in cross-sections that may be big enough."""
-    by_name = F.map_from_arrays(F.lit(list(indicators)), F.array(*indicators))
+    """Have ``measure`` see the cross-sections that may be big enough, a batch of them at a time.
+
+    It gets the rows and each one's section number. Its findings get their sections' ``key``.
+    """
+    fields = StructType.fromDDL(schema)
+    added = to_arrow_schema(fields)
+
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_sections(batches):
+            is_first = rows["_is_first"].to_numpy()
+            keys = rows.select(key).filter(is_first)
+            for sections, values in measure(rows, is_first.cumsum() - 1):
+                found = keys.take(sections)
+                for field, value in zip(added, values):
+                    column = pa.array(value) if np.ndim(value) else pa.repeat(value, len(sections))
+                    found = found.append_column(field, column.cast(field.type))
+                yield from found.to_batches()
+
+    section = Window.partitionBy(*key).orderBy(*key)
+    whole = section.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {"_is_first": F.row_number().over(section) == 1, "_size": F.count("*").over(whole)}
     return (
-        cases.where(F.col("outcome").isNotNull())
-        .withColumn("tickers", F.count("*").over(Window.partitionBy(*key)))
-        .where(F.col("tickers") >= min_tickers)
-        # Unlike an unpivot, a generator keeps the partitioning.
-        .select(*key, "outcome", F.explode(by_name).alias("indicator", "value"))
-        .where(F.col("value").isNotNull())
+        cases.withColumns(marks)
+        .where(F.col("_size") >= min_tickers)
+        .select(*key, *columns, "_is_first")
+        .mapInArrow(measure_all, StructType([*cases.select(*key).schema, *fields]))
     )
 
 
-def _mean_rank(section: WindowSpec, name: str) -> Column:
-    through_ties = section.orderBy(name)
-    return (F.rank().over(through_ties) + F.count("*").over(through_ties)) / 2
+def _whole_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where a cross-section begins."""
+    held = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["_is_first"].to_numpy(zero_copy_only=False))
+        if held and len(starts):
+            yield pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
+            held, batch = [], batch.slice(starts[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _tie_numbers(values: pa.ChunkedArray, section: np.ndarray) -> np.ndarray:
+    """Numbers that rise by section and then by value, and that equal values in a section share."""
+    _, by_value = np.unique(values.to_numpy(), return_inverse=True)
+    return np.unique(section * len(section) + by_value, return_inverse=True)[1]
+
+
+def _centred_ranks(ties: np.ndarray, section: np.ndarray) -> np.ndarray:
+    """Each row's mean rank among its ties, less the mean rank of its section."""
+
+    def middles(groups: np.ndarray) -> np.ndarray:
+        sizes = np.bincount(groups)
+        return (sizes.cumsum() - sizes / 2)[groups]
+
+    return middles(ties) - middles(section)
 
 
 def _counts() -> list[Column]:

@@ -108,3 +108,12 @@ def test_other_files_in_an_output_folder_cost_no_calls(spark, tmp_path):
         assert sheets.finished_tickers({"T1", "T499", "t2", "FOLDER"}) == {"T1", "T499"}
     assert calls.call_count < 100
     assert (tmp_path / "T1.csv").read_text() == "made-up leftovers"
+
+
+def test_horizons_are_scored_together_across_batches(small_tasks):
+    small_tasks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    rows = [(day, n, n * n, -n if n else None) for day in range(9) for n in (0.0, 1.0, 1.0, 3.0)]
+    cases = frame(small_tasks, rows, "day bigint, x double, soon double, late double")
+    scores = prediction.section_scores(cases, ["x"], 3, ["day"], {"soon": 1, "late": 5})
+    expected = [(day, "x", *found) for day in range(9) for found in ((1, 4, 1.0), (5, 3, -1.0))]
+    assert sorted(scores.collect()) == expected
