@@ -117,3 +117,7 @@ def test_horizons_are_scored_together_across_batches(small_tasks):
     scores = prediction.section_scores(cases, ["x"], 3, ["day"], {"soon": 1, "late": 5})
     expected = [(day, "x", *found) for day in range(9) for found in ((1, 4, 1.0), (5, 3, -1.0))]
     assert sorted(scores.collect()) == expected
+
+
+def test_a_replay_sizes_both_of_its_shuffles_by_rows(small_tasks, tables):
+    assert set(shuffle_sizes(research.forming_bar_replay(small_tasks, tables))) == {7}
