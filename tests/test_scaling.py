@@ -10,7 +10,7 @@ import pytest
 from py4j.java_gateway import JavaMember
 from pyspark.sql import functions as F
 
-from barlytics import cli
+from barlytics import cli, joins
 from barlytics.jobs import batch, renewal
 from barlytics.jobs.refresh import BarStore, TimeframeStore
 from barlytics.operators import changes, history, prediction
@@ -121,3 +121,9 @@ def test_horizons_are_scored_together_across_batches(small_tasks):
 
 def test_a_replay_sizes_both_of_its_shuffles_by_rows(small_tasks, tables):
     assert set(shuffle_sizes(research.forming_bar_replay(small_tasks, tables))) == {7}
+
+
+def test_timeframes_are_rolled_up_in_one_shuffle(small_tasks, tmp_path):
+    with mock.patch.object(KeyedTable, "initialize") as initialize:
+        TimeframeStore(small_tasks, str(tmp_path)).initialize(bars_frame(small_tasks, BARS))
+    assert shuffle_sizes(initialize.call_args.args[0]) == [6]
