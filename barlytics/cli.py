@@ -45,7 +45,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the basket sheet and each ticker's feature sheet from raw files."""
-    batch.run_batch(spark, options.data, options.output, options.tickers_per_wave, options.renew)
+    folders = options.data, options.output
+    batch.run_batch(spark, *folders, options.tickers_per_wave, options.renew, options.compress)
 
 
 def trend_sheets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     batch_run = add(run)
     batch_run.add_argument("--tickers-per-wave", type=int, default=batch.TICKERS_PER_WAVE)
     batch_run.add_argument("--renew", action="store_true", help="replace finished sheets")
+    batch_run.add_argument("--compress", action="store_true", help="gzip the feature sheets")
     add(trend_sheets)
     add(ingest)
     add(reconcile, stored={"help": "the table to compare with, as ingest writes it"})

@@ -127,3 +127,10 @@ def test_timeframes_are_rolled_up_in_one_shuffle(small_tasks, tmp_path):
     with mock.patch.object(KeyedTable, "initialize") as initialize:
         TimeframeStore(small_tasks, str(tmp_path)).initialize(bars_frame(small_tasks, BARS))
     assert shuffle_sizes(initialize.call_args.args[0]) == [6]
+
+
+def test_a_run_can_gzip_its_feature_sheets(spark, tmp_path):
+    (tmp_path / "A_5min.txt").write_text(bar_line(BARS[0]))
+    cli.main(["run", str(tmp_path), str(tmp_path / "output"), "--compress"])
+    (file,) = tmp_path.glob("output/ticker=A/*.csv.gz")
+    assert len(gzip.decompress(file.read_bytes()).splitlines()) == 7
