@@ -134,3 +134,7 @@ def test_a_run_can_gzip_its_feature_sheets(spark, tmp_path):
     cli.main(["run", str(tmp_path), str(tmp_path / "output"), "--compress"])
     (file,) = tmp_path.glob("output/ticker=A/*.csv.gz")
     assert len(gzip.decompress(file.read_bytes()).splitlines()) == 7
+
+
+def test_features_are_computed_in_tasks_sized_by_rows(small_tasks, tables):
+    assert shuffle_sizes(indicators.feature_table(small_tasks, tables)) == [7]
