@@ -10,10 +10,11 @@ from barlytics.functions.recurrences import emas
 from barlytics.functions.signals import comparison_flags, market_pulse, previous
 from barlytics.functions.values import count_true, flag
 from barlytics.operators.features import add_signals
-from barlytics.operators.resample import roll_up, stack_timeframes
+from barlytics.operators.resample import longer_series, stack_timeframes
 from barlytics.operators.series import Bars, Series
 from barlytics.scratch import stage
 from barlytics.settings import COMPARISONS, EMA_PERIODS, LONGER_TIMEFRAMES, PRICES, PULSE_PERIODS
+from barlytics.shuffles import cluster_if_large
 
 RULE_OPERANDS = (*PRICES, *(f"ema_{period}" for period in EMA_PERIODS))
 
@@ -41,16 +42,21 @@ def multi_timeframe_pulse(
     def bucket_no(minutes: int) -> Column:
         return (time_of_day(F.col("ts")).cast("long") / (minutes * 60)).cast("short")
 
+    def by_day(rows: DataFrame) -> DataFrame:
+        return cluster_if_large(rows, series.row_count, "ticker", "trade_date")
+
     lists = (
         F.collect_list(F.when(F.col("timeframe") == label, bucket_no(minutes))).alias(label)
         for label, minutes in timeframes.items()
     )
     after_pulse = (
-        Series.bounded(series.per_series(lambda rows: roll_up(rows, timeframes)))
+        longer_series(series, timeframes)
         .select("close")
         .with_recurrences(*emas(PULSE_PERIODS, with_previous=True))
         .rows.where(market_pulse(previous))
-        .groupBy("ticker", F.to_date("ts").alias("trade_date"))
+        .withColumn("trade_date", F.to_date("ts"))
+        .transform(by_day)
+        .groupBy("ticker", "trade_date")
         .agg(*lists)
     )
     own = (
@@ -63,7 +69,8 @@ def multi_timeframe_pulse(
         for label, minutes in timeframes.items()
     }
     return (
-        own.rows.join(after_pulse, ["ticker", "trade_date"], "left")
+        by_day(own.rows)
+        .join(after_pulse, ["ticker", "trade_date"], "left")
         .select("ticker", "ts", *(pulse.alias(name) for name, pulse in pulses.items()))
         .withColumn("timeframes_up", count_true(F.col(name) for name in pulses))
     )

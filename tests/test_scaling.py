@@ -138,3 +138,7 @@ def test_a_run_can_gzip_its_feature_sheets(spark, tmp_path):
 
 def test_features_are_computed_in_tasks_sized_by_rows(small_tasks, tables):
     assert shuffle_sizes(indicators.feature_table(small_tasks, tables)) == [7]
+
+
+def test_pulses_are_aligned_in_tasks_sized_by_rows(small_tasks, tables):
+    assert set(shuffle_sizes(indicators.multi_timeframe_pulse(small_tasks, tables))) == {7}
