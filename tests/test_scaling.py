@@ -142,3 +142,9 @@ def test_features_are_computed_in_tasks_sized_by_rows(small_tasks, tables):
 
 def test_pulses_are_aligned_in_tasks_sized_by_rows(small_tasks, tables):
     assert set(shuffle_sizes(indicators.multi_timeframe_pulse(small_tasks, tables))) == {7}
+
+
+def test_timeframes_are_derived_in_tasks_sized_by_rows(spark, small_tasks, tables):
+    derived = bars.derive_timeframes(small_tasks, tables)
+    assert shuffle_sizes(derived) == [7]
+    assert_same_rows(derived, bars.derive_timeframes(spark, tables), tolerance=0)
