@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.clock import wall_clock
 from barlytics.functions.values import flag
+from barlytics.joins import matching, unmatched
 from barlytics.operators.changes import bar_state
 from barlytics.operators.cleaning import BAR_KEY, is_sound, is_usable_message
 from barlytics.operators.intervals import with_greatest_in_force
@@ -58,7 +59,7 @@ def unseen_messages(events: DataFrame, messages: DataFrame) -> DataFrame:
 
 def revised_events(events: DataFrame, messages: DataFrame) -> DataFrame:
     """All events of the bars that some usable ``messages`` touch, with these in their places."""
-    earlier = events.join(messages, BAR_KEY, "left_semi")
+    earlier = matching(events, messages, BAR_KEY)
     return _in_sequence(earlier.select(*_AS_SENT).union(messages.select(*_AS_SENT)).distinct())
 
 

@@ -148,3 +148,12 @@ def test_timeframes_are_derived_in_tasks_sized_by_rows(spark, small_tasks, table
     derived = bars.derive_timeframes(small_tasks, tables)
     assert shuffle_sizes(derived) == [7]
     assert_same_rows(derived, bars.derive_timeframes(spark, tables), tolerance=0)
+
+
+def test_filtered_joins_are_exact_even_if_every_key_collides(spark):
+    rows = frame(spark, [(n,) for n in (None, 1, 2, *range(2000))], "id bigint")
+    others = frame(spark, [(n,) for n in (None, 2, *range(0, 3000, 2))], "id bigint")
+    for block_bits in 1, 19:
+        with mock.patch.multiple(joins, MAX_BROADCAST_KEYS=0, _BLOCK_BITS=block_bits):
+            for join, how in (joins.matching, "left_semi"), (joins.unmatched, "left_anti"):
+                assert_same_rows(join(rows, others, ["id"]), rows.join(others, "id", how))
