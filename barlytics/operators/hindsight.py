@@ -16,9 +16,11 @@ from barlytics.operators import history
 from barlytics.operators.changes import BUCKET_KEY
 from barlytics.operators.cleaning import BAR_KEY
 from barlytics.operators.features import feature_table
+from barlytics.operators.series import Series
 from barlytics.operators.significance import SIGNALS
 from barlytics.scratch import broadcast_if_small, stage
 from barlytics.settings import BAR_VALUES, BASE_MINUTES
+from barlytics.shuffles import cluster_if_large
 
 CAUSES = ("late", "corrected", "withdrawn")
 WAIT_MINUTES = (1, 5, 60, 1440)
@@ -94,19 +96,31 @@ def restated_signals(
         .where(F.col("first_revised") <= F.col("last_date"))
     )
 
-    def holding(bars: DataFrame, name: str) -> DataFrame:
+    def computed(bars: DataFrame) -> Series:
         within = bars.join(broadcast_if_small(reaches), "ticker").where(day <= F.col("last_date"))
-        features = feature_table(stage(within.select(*BAR_KEY, *BAR_VALUES)))
-        return features.select(*BUCKET_KEY, F.array(*signals).alias(name))
+        return Series.of(stage(within.select(*BAR_KEY, *BAR_VALUES)))
+
+    sides = {"then": computed(earlier), "now": computed(history.final_bars(events))}
+
+    def holding(side: str) -> DataFrame:
+        """Each row's flags as a digit apiece. No flag can change before the first revised date."""
+        digits = F.concat(*(F.when(F.col(name), "1").otherwise("0") for name in signals))
+        return (
+            feature_table(sides[side], columns=["timeframe", "ts", *signals])
+            .join(broadcast_if_small(reaches), "ticker")
+            .where(day >= F.col("first_revised"))
+            .select(*BUCKET_KEY, digits.alias(side))
+            .transform(cluster_if_large, sides["now"].row_count, *BUCKET_KEY)
+        )
 
     def change(number: int) -> Column:
-        then, now = (flag(F.col(side)[number]) for side in ("then", "now"))
+        then, now = (flag(F.substring(side, number + 1, 1) == "1") for side in sides)
         return F.when(now & ~then, "appeared").when(then & ~now, "vanished")
 
     changes = F.map_from_arrays(F.lit(list(signals)), F.array(*map(change, range(len(signals)))))
     return (
-        holding(earlier, "then")
-        .join(holding(history.final_bars(events), "now"), BUCKET_KEY, "full")
+        holding("then")
+        .join(holding("now").hint("shuffle_hash"), BUCKET_KEY, "full")
         .where(~F.col("then").eqNullSafe(F.col("now")))
         .select(*BUCKET_KEY, F.explode(changes).alias("signal", "change"))
         .where(F.col("change").isNotNull())

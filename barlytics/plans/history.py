@@ -13,6 +13,7 @@ from barlytics.operators.history import bar_events, bar_versions, history_in_rea
 from barlytics.operators.reconciliation import break_runs, match_bars
 from barlytics.plans.inputs import loaded_bars, output_path, stored_history
 from barlytics.scratch import stage
+from barlytics.shuffles import in_ranges
 from barlytics.sources.bar_files import accepted_bars, parse_lines
 from barlytics.sources.partitioning import Partitioning
 from barlytics.sources.tables import read_table
@@ -58,7 +59,7 @@ def bar_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's signals that the vendor's corrections made appear or vanish."""
-    bars = valid_bars(loaded_bars(spark, data_dir))
+    bars = stage(valid_bars(in_ranges(loaded_bars(spark, data_dir), *BAR_KEY)))
     events = stage(bar_events(bars, read_table(spark, data_dir, "bar_updates")))
     return hindsight.restated_signals(events)
 

@@ -157,3 +157,9 @@ def test_filtered_joins_are_exact_even_if_every_key_collides(spark):
         with mock.patch.multiple(joins, MAX_BROADCAST_KEYS=0, _BLOCK_BITS=block_bits):
             for join, how in (joins.matching, "left_semi"), (joins.unmatched, "left_anti"):
                 assert_same_rows(join(rows, others, ["id"]), rows.join(others, "id", how))
+
+
+def test_frames_that_no_named_feature_reads_are_pruned(spark):
+    rows = bars_frame(spark, BARS)
+    assert "RowFrame, -19, currentrow" in plan_of(feature_table(rows, columns=["cci"]))
+    assert "RowFrame, -19, currentrow" not in plan_of(feature_table(rows, columns=["is_hammer"]))
