@@ -163,3 +163,7 @@ def test_frames_that_no_named_feature_reads_are_pruned(spark):
     rows = bars_frame(spark, BARS)
     assert "RowFrame, -19, currentrow" in plan_of(feature_table(rows, columns=["cci"]))
     assert "RowFrame, -19, currentrow" not in plan_of(feature_table(rows, columns=["is_hammer"]))
+
+
+def test_volume_spikes_are_found_in_tasks_sized_by_rows(small_tasks, tables):
+    assert shuffle_sizes(bars.relative_volume_spikes(small_tasks, tables)) == [7]
