@@ -167,3 +167,11 @@ def test_frames_that_no_named_feature_reads_are_pruned(spark):
 
 def test_volume_spikes_are_found_in_tasks_sized_by_rows(small_tasks, tables):
     assert shuffle_sizes(bars.relative_volume_spikes(small_tasks, tables)) == [7]
+
+
+def test_a_large_delivery_filters_the_stored_bars_before_the_join(spark):
+    stored = bars_frame(spark, BARS).withColumns({"origin": F.lit("kept"), "update_id": F.lit(-1)})
+    with mock.patch.object(joins, "MAX_BROADCAST_KEYS", 0):
+        changed = changes.bar_changes(stored, withdrawals(spark, BARS[3]))
+    assert "bit_or" in plan_of(changed)
+    assert [(row.ts, row.origin) for row in changed.collect()] == [(TIMES[3], "updated")]
