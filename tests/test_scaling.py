@@ -175,3 +175,7 @@ def test_a_large_delivery_filters_the_stored_bars_before_the_join(spark):
         changed = changes.bar_changes(stored, withdrawals(spark, BARS[3]))
     assert "bit_or" in plan_of(changed)
     assert [(row.ts, row.origin) for row in changed.collect()] == [(TIMES[3], "updated")]
+
+
+def test_breadth_states_are_found_in_tasks_sized_by_rows(small_tasks, tables):
+    assert shuffle_sizes(market.intraday_breadth(small_tasks, tables))[-1] == 7
