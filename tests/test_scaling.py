@@ -179,3 +179,7 @@ def test_a_large_delivery_filters_the_stored_bars_before_the_join(spark):
 
 def test_breadth_states_are_found_in_tasks_sized_by_rows(small_tasks, tables):
     assert shuffle_sizes(market.intraday_breadth(small_tasks, tables))[-1] == 7
+
+
+def test_scores_copy_no_case_per_indicator(spark, tables):
+    assert plan_of(research.indicator_predictive_power(spark, tables)).count("Generate") == 1
