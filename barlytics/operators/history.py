@@ -66,7 +66,7 @@ def revised_events(events: DataFrame, messages: DataFrame) -> DataFrame:
 def bar_events(bars: DataFrame, messages: DataFrame) -> DataFrame:
     """The events of some clean bars and of all messages about them or about new ones."""
     loaded, usable = loaded_events(bars), messages.where(is_usable_message())
-    return loaded.join(usable, BAR_KEY, "left_anti").unionByName(revised_events(loaded, usable))
+    return unmatched(loaded, usable, BAR_KEY).unionByName(revised_events(loaded, usable))
 
 
 def bar_versions(events: DataFrame) -> DataFrame:

@@ -11,11 +11,10 @@ from barlytics.operators import hindsight
 from barlytics.operators.cleaning import BAR_KEY, is_real_trade, valid_bars, valid_trades
 from barlytics.operators.history import bar_events, bar_versions, history_in_reach, with_known_bar
 from barlytics.operators.reconciliation import break_runs, match_bars
-from barlytics.plans.inputs import loaded_bars, output_path, stored_history
+from barlytics.plans.inputs import loaded_bars, output_path, partitioned_bars, stored_history
 from barlytics.scratch import stage
 from barlytics.shuffles import in_ranges
 from barlytics.sources.bar_files import accepted_bars, parse_lines
-from barlytics.sources.partitioning import Partitioning
 from barlytics.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -25,9 +24,8 @@ def bar_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every version of every bar, with the time during which it was current."""
-    loaded = loaded_bars(spark, data_dir)
     history = BarHistory(spark, output_path(spark, output_dir, "bar_history"))
-    history.initialize(valid_bars(loaded), Partitioning.sized_for(loaded))
+    history.initialize(*partitioned_bars(spark, data_dir), clustered=True)
     history.merge(read_table(spark, data_dir, "bar_updates"))
     return history.versions()
 

@@ -181,5 +181,13 @@ def test_breadth_states_are_found_in_tasks_sized_by_rows(small_tasks, tables):
     assert shuffle_sizes(market.intraday_breadth(small_tasks, tables))[-1] == 7
 
 
+def test_a_large_delivery_revises_only_the_bars_that_it_touches(spark):
+    with mock.patch.object(joins, "MAX_BROADCAST_KEYS", 0):
+        events = history.bar_events(bars_frame(spark, BARS), withdrawals(spark, BARS[3]))
+    assert "bit_or" in plan_of(events)
+    ends = [row.known_until or datetime.max for row in history.bar_versions(events).collect()]
+    assert sorted(ends) == [TIMES[-1], *[datetime.max] * 59]
+
+
 def test_scores_copy_no_case_per_indicator(spark, tables):
     assert plan_of(research.indicator_predictive_power(spark, tables)).count("Generate") == 1
