@@ -191,3 +191,7 @@ def test_a_large_delivery_revises_only_the_bars_that_it_touches(spark):
 
 def test_scores_copy_no_case_per_indicator(spark, tables):
     assert plan_of(research.indicator_predictive_power(spark, tables)).count("Generate") == 1
+
+
+def test_quantiles_copy_no_case_per_indicator(spark, tables):
+    assert plan_of(research.indicator_quantile_returns(spark, tables)).count("Generate") == 1
