@@ -195,3 +195,9 @@ def test_scores_copy_no_case_per_indicator(spark, tables):
 
 def test_quantiles_copy_no_case_per_indicator(spark, tables):
     assert plan_of(research.indicator_quantile_returns(spark, tables)).count("Generate") == 1
+
+
+def test_one_shuffle_cleans_bars_and_clusters_them_for_a_store(small_tasks, tables):
+    cleaned, _ = partitioned_bars(small_tasks, tables)
+    assert shuffle_sizes(cleaned) == [7]
+    assert_same_rows(cleaned.drop("bar_id", "versions"), bars_frame(small_tasks, BARS), tolerance=0)
