@@ -23,7 +23,7 @@ from barlytics.sources.partitioning import by_month
 from barlytics.sources.store import KeyedTable
 from barlytics.sources.tables import BAR_SCHEMA, SCHEMAS
 from tests.awkward import bar_line, every_five_minutes, random_walk
-from tests.support import arrow_table, assert_same_rows, bars_frame, frame
+from tests.support import arrow_table, assert_same_rows, bars_frame, frame, task_rows
 
 TIMES = every_five_minutes(30)
 BARS = [bar for ticker in "AB" for bar in random_walk(ticker, TIMES)]
@@ -201,3 +201,11 @@ def test_one_shuffle_cleans_bars_and_clusters_them_for_a_store(small_tasks, tabl
     cleaned, _ = partitioned_bars(small_tasks, tables)
     assert shuffle_sizes(cleaned) == [7]
     assert_same_rows(cleaned.drop("bar_id", "versions"), bars_frame(small_tasks, BARS), tolerance=0)
+
+
+def test_a_split_series_is_cleaned_once_for_all_its_features(spark, tables):
+    with task_rows(spark, 30):
+        split = indicators.feature_table(spark, tables)
+    assert plan_of(split).count("FileScan parquet [bar_id") == 1
+    assert "WindowGroupLimit" not in plan_of(split)
+    assert_same_rows(split, indicators.feature_table(spark, tables))
