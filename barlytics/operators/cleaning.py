@@ -12,6 +12,9 @@ from barlytics.settings import BAR_VALUES, PRICES
 
 BAR_KEY = ["ticker", "ts"]
 
+# Parts into which a ticker's history can be divided for work that never looks beyond one of them.
+DAY = "_day"
+
 
 def is_sound() -> Column:
     """Whether a row has a time, four finite prices and a volume. Never null."""
@@ -35,9 +38,25 @@ def valid_bars(loaded: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def valid_series(loaded: DataFrame) -> Series:
-    """The bars of :func:`valid_bars`, cleaned in the same shuffle that orders them per ticker."""
-    return Series.of(loaded, ["ticker"]).where(is_sound()).keep_latest("bar_id").select(*BAR_VALUES)
+def valid_series(loaded: DataFrame, parts: Sequence[str] = ()) -> Series:
+    """The bars of :func:`valid_bars`, cleaned in the same shuffle that orders them per ticker.
+
+    With ``parts``, each part of a history is a series of its own. Tasks then get even shares,
+    however long the histories are and whichever tickers they hold.
+    """
+    series = Series.of(with_parts(loaded, parts), ["ticker", *parts])
+    return series.where(is_sound()).keep_latest("bar_id").select(*BAR_VALUES)
+
+
+def with_parts(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Add a column for each of the named parts of a history."""
+    values = {DAY: F.to_date("ts")}
+    return rows.withColumns({name: values[name] for name in parts})
+
+
+def part_if_present(rows: DataFrame | Series, name: str) -> list[str]:
+    """The further key by which to group rows that may be divided, so that they stay in place."""
+    return [name] if name in rows.columns else []
 
 
 def closing_bars(loaded: DataFrame) -> DataFrame:

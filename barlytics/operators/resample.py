@@ -5,13 +5,14 @@ their start. Those of several days count from a Monday. An empty bucket gives no
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.clock import (
+    MINUTES_PER_DAY,
     bucket_start,
     check_width,
     floor_seconds,
@@ -22,7 +23,7 @@ from barlytics.functions.clock import (
     to_seconds,
 )
 from barlytics.functions.values import is_finite
-from barlytics.operators.cleaning import BAR_KEY, valid_trades
+from barlytics.operators.cleaning import BAR_KEY, DAY, part_if_present, valid_trades, with_parts
 from barlytics.operators.series import Bars, Series, latest_versions
 from barlytics.settings import BAR_VALUES, BASE_MINUTES, BASE_TIMEFRAME, LONGER_TIMEFRAMES, PRICES
 from barlytics.shuffles import cluster, cluster_if_large
@@ -105,12 +106,17 @@ def stack_timeframes(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAM
     """One series per ticker and timeframe: the bars themselves, and those of :func:`roll_up`.
 
     Bars are shuffled by ticker, unless they have been, before they are copied to each timeframe.
+    Series that are divided by ``DAY`` stay so, and no task then holds a whole history.
     """
-    base = Series.of(bars, ["ticker"]).select(*BAR_VALUES).clustered_by("ticker")
+    base = Series.of(bars, ["ticker"]).select(*BAR_VALUES)
+    parts = part_if_present(base, DAY)
+    if parts and max(timeframes.values(), default=0) > MINUTES_PER_DAY:
+        raise ValueError("buckets of several days need series that are not divided by day")
+    base = base.clustered_by("ticker", *parts)
     base = base.with_long_staged() if timeframes else base
     stacked = base.with_columns({"timeframe": F.lit(BASE_TIMEFRAME)}).by("timeframe")
     if timeframes:
-        stacked = replace(stacked, short=_on_all_timeframes(base.short, timeframes))
+        stacked = replace(stacked, short=_on_all_timeframes(base.short, timeframes, parts))
         if base.long is not None:
             stacked = stacked.plus_bounded(_roll_up_long(base, timeframes).drop("bar_count"))
     return stacked.select(*BAR_VALUES)
@@ -124,11 +130,15 @@ def longer_series(bars: Bars, timeframes: Mapping[str, int] = LONGER_TIMEFRAMES)
 
 
 def _roll_up_long(base: Series, timeframes: Mapping[str, int]) -> DataFrame:
+    parts = part_if_present(base, DAY)
+    rolled = with_parts(roll_up(base.long, timeframes), parts)
     # A union of sides that are partitioned alike spares the short series a second shuffle.
-    return cluster(roll_up(base.long, timeframes), base.short_count, "ticker")
+    return cluster(rolled, base.short_count, "ticker", *parts)
 
 
-def _on_all_timeframes(bars: DataFrame, timeframes: Mapping[str, int]) -> DataFrame:
+def _on_all_timeframes(
+    bars: DataFrame, timeframes: Mapping[str, int], parts: Sequence[str]
+) -> DataFrame:
     """The bars and their buckets from one pass, in which a bar is also a bucket of its own."""
     widths = {BASE_TIMEFRAME: 0} | {name: check_width(width) for name, width in timeframes.items()}
     choices = F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))
@@ -137,9 +147,9 @@ def _on_all_timeframes(bars: DataFrame, timeframes: Mapping[str, int]) -> DataFr
     return (
         bars.withColumns({"micros": to_micros(F.col("ts")), "second": to_seconds(F.col("ts"))})
         .select("*", F.explode(choices).alias("timeframe", "minutes"))
-        .groupBy("ticker", "timeframe", start.alias("start"))
+        .groupBy("ticker", *parts, "timeframe", start.alias("start"))
         .agg(*ohlcv("micros"))
-        .select("ticker", "timeframe", from_micros(F.col("start")).alias("ts"), *BAR_VALUES)
+        .select("ticker", *parts, "timeframe", from_micros(F.col("start")).alias("ts"), *BAR_VALUES)
     )
 
 

@@ -158,9 +158,9 @@ class Series:
         """Divide each series further, by the values of another column."""
         return replace(self, keys=(*self.keys, key))
 
-    def clustered_by(self, key: str) -> Series:
-        """Bring short series that share one of their keys together; ordered steps keep them so."""
-        return replace(self, short=cluster(self.short, self.short_count, key))
+    def clustered_by(self, *keys: str) -> Series:
+        """Bring short series that share some of their keys together; ordered steps keep them so."""
+        return replace(self, short=cluster(self.short, self.short_count, *keys))
 
     def plus_bounded(self, rows: DataFrame) -> Series:
         """Add further series, which the calendar keeps short."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators import cleaning, quality, resample, sessions, summaries
-from barlytics.plans.inputs import clean_bars, clean_series, loaded_bars, output_path
+from barlytics.plans.inputs import clean_bars, clean_parts, clean_series, loaded_bars, output_path
 from barlytics.sources.bar_files import parse_lines, rejected_lines
 from barlytics.sources.tables import read_table, write_table
 
@@ -25,7 +25,8 @@ def bar_file_rejects(
 
 def derive_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-minute bars and five longer timeframes, stacked in one tagged table."""
-    return resample.stack_timeframes(clean_series(spark, data_dir)).rows
+    days = clean_parts(spark, data_dir, cleaning.DAY)
+    return resample.stack_timeframes(days).rows.drop(cleaning.DAY)
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ def clean_series(spark: SparkSession, data_dir: str, *columns: str) -> Series:
     return valid_series(loaded_bars(spark, data_dir)).select(*(columns or BAR_VALUES))
 
 
+def clean_parts(spark: SparkSession, data_dir: str, part: str) -> Series:
+    """The clean bars as one series per ticker and ``part`` of its history, such as a day."""
+    return valid_series(loaded_bars(spark, data_dir), [part])
+
+
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars, clustered by ticker so that aggregates over time need no second shuffle."""
     return clean_series(spark, data_dir).rows

@@ -2,7 +2,7 @@
 
 import gzip
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -15,6 +15,7 @@ from barlytics.jobs import batch, renewal
 from barlytics.jobs.refresh import BarStore, TimeframeStore
 from barlytics.operators import changes, history, prediction
 from barlytics.operators.features import feature_table
+from barlytics.operators.resample import stack_timeframes
 from barlytics.plans import bars, indicators, maintenance, market, research
 from barlytics.plans.inputs import partitioned_bars
 from barlytics.shuffles import ROWS_PER_TASK_SETTING
@@ -28,6 +29,20 @@ from tests.support import arrow_table, assert_same_rows, bars_frame, frame, task
 TIMES = every_five_minutes(30)
 BARS = [bar for ticker in "AB" for bar in random_walk(ticker, TIMES)]
 
+# One ticker with six bars a day, and a bar every minute of those slots on the last day.
+DAYS = [TIMES[0] + timedelta(days=day, minutes=5 * n) for day in range(21) for n in range(6)]
+DENSE_DAY = [TIMES[0] + timedelta(days=21, minutes=n) for n in range(30)]
+HISTORY = [(*bar[:-1], 100) for bar in random_walk("A", [*DAYS, *DENSE_DAY])]
+
+
+@pytest.fixture(scope="module")
+def one_history(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("history")
+    restated = [(*bar[:2], 1.0, 1.0, 1.0, 1.0, 1) for bar in HISTORY[::7]]
+    loaded = [(number, *bar) for number, bar in enumerate([*restated, *HISTORY])]
+    pq.write_table(arrow_table(loaded, SCHEMAS["bars"]), folder / "bars.parquet")
+    return str(folder)
+
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory):
@@ -54,6 +69,10 @@ def shuffle_sizes(rows) -> list[int]:
     return [int(size) for size in re.findall(r"Exchange \w+\(.*, (\d+)\), ", plan_of(rows))]
 
 
+def tasks_with_rows(rows) -> int:
+    return len({row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()})
+
+
 def withdrawals(spark, *withdrawn: tuple):
     rows = [(number, TIMES[-1], *bar, True) for number, bar in enumerate(withdrawn)]
     return frame(spark, rows, SCHEMAS["bar_updates"])
@@ -209,3 +228,12 @@ def test_a_split_series_is_cleaned_once_for_all_its_features(spark, tables):
     assert plan_of(split).count("FileScan parquet [bar_id") == 1
     assert "WindowGroupLimit" not in plan_of(split)
     assert_same_rows(split, indicators.feature_table(spark, tables))
+
+
+def test_the_timeframes_of_one_ticker_are_derived_by_many_tasks(small_tasks, one_history):
+    expected = stack_timeframes(bars_frame(small_tasks, HISTORY)).rows.toArrow()
+    derived = bars.derive_timeframes(small_tasks, one_history)
+    assert tasks_with_rows(derived) > 5
+    assert_same_rows(derived, expected, tolerance=0)
+    with task_rows(small_tasks, 20):
+        assert_same_rows(bars.derive_timeframes(small_tasks, one_history), expected, tolerance=0)
