@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.clock import SECONDS_PER_DAY, floor_seconds, to_seconds
 from barlytics.functions.values import all_of, is_finite
 from barlytics.operators.series import Series, latest_versions
 from barlytics.scratch import broadcast_if_small, stage
-from barlytics.settings import BAR_VALUES, PRICES
+from barlytics.settings import BAR_VALUES, BASE_MINUTES, PRICES
 
 BAR_KEY = ["ticker", "ts"]
 
 # Parts into which a ticker's history can be divided for work that never looks beyond one of them.
 DAY = "_day"
+SLOT_TIME = "_slot_time"
 
 
 def is_sound() -> Column:
@@ -50,7 +52,8 @@ def valid_series(loaded: DataFrame, parts: Sequence[str] = ()) -> Series:
 
 def with_parts(rows: DataFrame, parts: Sequence[str]) -> DataFrame:
     """Add a column for each of the named parts of a history."""
-    values = {DAY: F.to_date("ts")}
+    slot = floor_seconds(to_seconds(F.col("ts")), BASE_MINUTES)
+    values = {DAY: F.to_date("ts"), SLOT_TIME: F.pmod(slot, F.lit(SECONDS_PER_DAY))}
     return rows.withColumns({name: values[name] for name in parts})
 
 

@@ -44,10 +44,14 @@ def ohlcv(order: str = "ts") -> list[Column]:
     ]
 
 
-def resample(bars: DataFrame, minutes: int) -> DataFrame:
-    """Bars that are ``minutes`` wide, each with the ``bar_count`` it was made from."""
+def resample(bars: DataFrame, minutes: int, within: Sequence[str] = ()) -> DataFrame:
+    """Bars that are ``minutes`` wide, each with the ``bar_count`` it was made from.
+
+    Bars that are partitioned by further columns, which no bucket straddles, can be resampled
+    ``within`` these without another shuffle.
+    """
     start = bucket_start(F.col("ts"), minutes).alias("ts")
-    return bars.groupBy("ticker", start).agg(*ohlcv(), F.count("*").alias("bar_count"))
+    return bars.groupBy("ticker", *within, start).agg(*ohlcv(), F.count("*").alias("bar_count"))
 
 
 def resample_loaded(loaded: DataFrame, minutes: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.clock import in_regular_hours, time_of_day
 from barlytics.functions.values import simple_return
+from barlytics.operators.cleaning import SLOT_TIME, part_if_present
 from barlytics.operators.daily import by_date
 from barlytics.operators.resample import resample
 from barlytics.settings import BASE_MINUTES, MARKET_CLOSE, MARKET_OPEN
@@ -44,15 +45,17 @@ def session_summary(bars: DataFrame) -> DataFrame:
 def relative_volume_spikes(bars: DataFrame, days: int = 20, multiple: int = 5) -> DataFrame:
     """Five-minute slots with ``multiple`` times the ticker's usual volume at that time of day.
 
-    Usual is the mean over the latest ``days`` earlier dates that have a bar in the slot.
+    Usual is the mean over the latest ``days`` earlier dates that have a bar in the slot. Bars that
+    are divided by ``SLOT_TIME`` stay so, and no task then holds a whole history.
     """
-    same_time = Window.partitionBy("ticker", "clock").orderBy("ts")
+    parts = part_if_present(bars, SLOT_TIME)
+    same_time = Window.partitionBy("ticker", *parts, "clock").orderBy("ts")
     # The frame's sum is a difference of two running sums, which is exact in whole numbers.
     before = F.col("before")
     recent, volume = F.col("recent"), F.col("volume")
     wide = "decimal(20,0)"
     return (
-        resample(bars, BASE_MINUTES)
+        resample(bars, BASE_MINUTES, parts)
         .withColumn("clock", time_of_day(F.col("ts")))
         .withColumn("before", F.sum(volume).over(same_time) - volume)
         .withColumn("recent", before - F.lag(before, days).over(same_time))

@@ -77,7 +77,8 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots with at least five times the volume that the ticker usually has at that time of day."""
-    return clean_series(spark, data_dir).per_series(sessions.relative_volume_spikes)
+    same_time = clean_parts(spark, data_dir, cleaning.SLOT_TIME)
+    return same_time.per_series(sessions.relative_volume_spikes)
 
 
 def return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,3 +237,12 @@ def test_the_timeframes_of_one_ticker_are_derived_by_many_tasks(small_tasks, one
     assert_same_rows(derived, expected, tolerance=0)
     with task_rows(small_tasks, 20):
         assert_same_rows(bars.derive_timeframes(small_tasks, one_history), expected, tolerance=0)
+
+
+def test_the_volume_spikes_of_one_ticker_are_found_by_many_tasks(small_tasks, one_history):
+    expected = [("A", ts, 500, 100.0, 5.0) for ts in DENSE_DAY[::5]]
+    spikes = bars.relative_volume_spikes(small_tasks, one_history)
+    assert tasks_with_rows(spikes) > 2
+    assert sorted(spikes.collect()) == expected
+    with task_rows(small_tasks, 29):
+        assert sorted(bars.relative_volume_spikes(small_tasks, one_history).collect()) == expected
