@@ -10,6 +10,7 @@ from barlytics.functions.recurrences import emas
 from barlytics.functions.signals import market_pulse, previous
 from barlytics.functions.values import simple_return
 from barlytics.operators import daily
+from barlytics.operators.cleaning import DAY, part_if_present
 from barlytics.operators.resample import daily_bars
 from barlytics.operators.series import Bars, Series
 from barlytics.scratch import stage
@@ -40,7 +41,8 @@ def intraday_breadth(bars: Bars) -> DataFrame:
     """Every five minutes, how many of the tickers seen that day last opened at or above its open.
 
     Tickers report only changes of state, which are summed through the day. So quiet tickers keep
-    counting without a grid of every ticker and slot.
+    counting without a grid of every ticker and slot. Series that are divided by ``DAY`` stay so,
+    and no task then holds a whole history.
     """
     market_day = Window.partitionBy("trade_date").orderBy("slot")
     return (
@@ -136,10 +138,11 @@ def returns_by_market_regime(bars: DataFrame, basket: Sequence[str] = BASKET) ->
 
 def _slot_states(bars: DataFrame) -> DataFrame:
     """Per ticker and slot, 1 if it ends ``up``, and how it ``was_up`` earlier that day, if seen."""
-    ticker_day = Window.partitionBy("ticker", "trade_date").orderBy("slot")
+    parts = part_if_present(bars, DAY)
+    ticker_day = Window.partitionBy("ticker", *parts, "trade_date").orderBy("slot")
     is_up = F.col("last_open") >= F.first("first_open").over(ticker_day)
     return (
-        bars.groupBy("ticker", bucket_start(F.col("ts"), BASE_MINUTES).alias("slot"))
+        bars.groupBy("ticker", *parts, bucket_start(F.col("ts"), BASE_MINUTES).alias("slot"))
         .agg(F.min_by("open", "ts").alias("first_open"), F.max_by("open", "ts").alias("last_open"))
         .withColumn("trade_date", F.to_date("slot"))
         .withColumn("up", is_up.cast("int"))

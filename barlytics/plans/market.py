@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.operators import correlation, market
-from barlytics.plans.inputs import clean_bars, clean_series, daily_closes
+from barlytics.operators.cleaning import DAY
+from barlytics.plans.inputs import clean_bars, clean_parts, daily_closes
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +14,7 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five minutes, the share of tickers that stand at or above their day's open."""
-    return market.intraday_breadth(clean_series(spark, data_dir))
+    return market.intraday_breadth(clean_parts(spark, data_dir, DAY))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

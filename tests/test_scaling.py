@@ -15,6 +15,7 @@ from barlytics.jobs import batch, renewal
 from barlytics.jobs.refresh import BarStore, TimeframeStore
 from barlytics.operators import changes, history, prediction
 from barlytics.operators.features import feature_table
+from barlytics.operators.market import intraday_breadth
 from barlytics.operators.resample import stack_timeframes
 from barlytics.plans import bars, indicators, maintenance, market, research
 from barlytics.plans.inputs import partitioned_bars
@@ -246,3 +247,12 @@ def test_the_volume_spikes_of_one_ticker_are_found_by_many_tasks(small_tasks, on
     assert sorted(spikes.collect()) == expected
     with task_rows(small_tasks, 29):
         assert sorted(bars.relative_volume_spikes(small_tasks, one_history).collect()) == expected
+
+
+def test_breadth_states_are_found_day_by_day(small_tasks, one_history):
+    expected = intraday_breadth(bars_frame(small_tasks, HISTORY)).toArrow()
+    breadth = market.intraday_breadth(small_tasks, one_history)
+    assert re.findall(r"hashpartitioning\(ticker#\d+, (\w+)", plan_of(breadth)) == ["_day"]
+    assert_same_rows(breadth, expected, tolerance=0)
+    with task_rows(small_tasks, 20):
+        assert_same_rows(market.intraday_breadth(small_tasks, one_history), expected, tolerance=0)
