@@ -1,27 +1,29 @@
 """How well indicators rank tickers by their later returns: the information coefficient.
 
 A cross-section has one case per ticker, however dense that ticker's bars are. Cases are shuffled
-once, with their indicators and outcomes side by side, and ranked where they land: in Arrow batches
-of whole cross-sections, so that Spark sorts each case once, not once per indicator and outcome.
+once, in compressed parcels with their indicators and outcomes side by side, and ranked where they
+land: in Arrow batches of whole cross-sections, so that no case is copied per indicator or outcome.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barlytics.functions import signals
+from barlytics.functions.clock import to_micros
 from barlytics.functions.recurrences import AverageTrueRange, emas
 from barlytics.operators.features import add_frame_features
 from barlytics.operators.resample import stack_timeframes
 from barlytics.operators.series import Bars, Series
-from barlytics.settings import MACD_PERIODS, PRICES
-from barlytics.shuffles import cluster_if_large
+from barlytics.parcels import apply_in_buckets
+from barlytics.settings import BASE_MINUTES, MACD_PERIODS, PRICES
 
 MIN_TICKERS = 10
 SECTION_KEY = ["timeframe", "ts"]
@@ -30,6 +32,9 @@ HORIZONS = (1, 5, 20)
 _DEVIATION_PERIODS = (8, 21, 200)
 # Values are ranked in whole millionths, so that rounding noise does not break their ties.
 _STEPS_PER_UNIT = 10**6
+# The longer timeframes together have about as many rows as the bars; this only sizes the tasks.
+_CASES_PER_BAR = 2
+_CASES_PER_BATCH = 2**15
 
 # Section numbers, and for each result column either one value or one per number.
 _Findings = tuple[np.ndarray, list]
@@ -37,7 +42,8 @@ _Findings = tuple[np.ndarray, list]
 
 def indicator_predictive_power(bars: Bars, min_tickers: int = MIN_TICKERS) -> DataFrame:
     """Per timeframe and indicator, the mean and deviation of its :func:`section_scores`."""
-    scores = section_scores(_cases(bars, {"outcome": 1}), list(_indicators()), min_tickers)
+    cases, size = _cases(bars, {"outcome": 1})
+    scores = section_scores(cases, list(_indicators()), min_tickers, size=size)
     return _summary(scores, "timeframe", "indicator")
 
 
@@ -51,8 +57,8 @@ def indicator_decay(
     if min(horizons) < 1:
         raise ValueError("a horizon is at least one bar")
     outcomes = {f"return_{horizon}": horizon for horizon in horizons}
-    cases = _cases(bars, outcomes)
-    scores = section_scores(cases, list(_indicators()), min_tickers, horizons=outcomes)
+    cases, size = _cases(bars, outcomes)
+    scores = section_scores(cases, list(_indicators()), min_tickers, horizons=outcomes, size=size)
     return _summary(scores, "timeframe", "indicator", "horizon")
 
 
@@ -63,8 +69,9 @@ def indicator_quantile_returns(
 
     A rank correlation tells whether an indicator sorts returns; this tells what that is worth.
     """
+    cases, size = _cases(bars, {"outcome": 1})
     return (
-        section_quantiles(_cases(bars, {"outcome": 1}), list(_indicators()), quantiles, min_tickers)
+        section_quantiles(cases, list(_indicators()), quantiles, min_tickers, size)
         .groupBy("timeframe", "indicator", "quantile")
         .agg(*_counts(), *(F.avg(name).alias(name) for name in ("mean_return", "excess_return")))
     )
@@ -76,12 +83,14 @@ def section_scores(
     min_tickers: int = MIN_TICKERS,
     key: Sequence[str] = SECTION_KEY,
     horizons: Mapping[str, int] | None = None,
+    size: int = 0,
 ) -> DataFrame:
     """Per ``key`` and ``indicator``, Spearman's correlation of the values with the ``outcome``.
 
     Ties share their mean rank, and nulls take no part. A cross-section has no row if it has fewer
     than ``min_tickers`` cases, or if its values or its outcomes are all equal. ``horizons`` names
-    several outcome columns instead, whose scores are told apart by their ``horizon``.
+    several outcome columns instead, whose scores are told apart by their ``horizon``. A ``size``,
+    the rough number of cases, spares a job that counts them.
     """
     outcomes = horizons or {"outcome": 1}
 
@@ -99,18 +108,23 @@ def section_scores(
             yield counted, [indicator, outcomes[outcome], sizes[counted], score]
 
     schema = "indicator string, horizon int, case_count bigint, score double"
-    scored = _map_sections(cases, key, [*indicators, *outcomes], min_tickers, scores, schema)
+    scored = _map_sections(cases, key, [*indicators, *outcomes], min_tickers, scores, schema, size)
     return scored if horizons else scored.drop("horizon")
 
 
 def section_quantiles(
-    cases: DataFrame, indicators: Sequence[str], quantiles: int, min_tickers: int = MIN_TICKERS
+    cases: DataFrame,
+    indicators: Sequence[str],
+    quantiles: int,
+    min_tickers: int = MIN_TICKERS,
+    size: int = 0,
 ) -> DataFrame:
     """Per ``timeframe, ts, indicator`` and ``quantile`` of its values, the mean ``outcome``.
 
     That is the ``mean_return``, and less the whole cross-section's, the ``excess_return``.
     Quantile 1 has the lowest values. Ties stay together, where their middle falls, so a quantile
     may be absent. Nulls take no part, nor do cross-sections that are too small or all equal.
+    ``size`` is as in :func:`section_scores`.
     """
     if quantiles < 2:
         raise ValueError("a cross-section is cut into at least two quantiles")
@@ -132,8 +146,8 @@ def section_quantiles(
         "indicator string, quantile int, case_count bigint, "
         "mean_return double, excess_return double"
     )
-    cases = cases.where(F.col("outcome").isNotNull())
-    return _map_sections(cases, SECTION_KEY, [*indicators, "outcome"], min_tickers, means, schema)
+    cases, columns = cases.where(F.col("outcome").isNotNull()), [*indicators, "outcome"]
+    return _map_sections(cases, SECTION_KEY, columns, min_tickers, means, schema, size)
 
 
 def _indicators() -> dict[str, Column]:
@@ -146,8 +160,11 @@ def _indicators() -> dict[str, Column]:
     }
 
 
-def _cases(bars: Bars, outcomes: Mapping[str, int]) -> DataFrame:
-    """Each bar's indicators, and its returns over so many bars where both closes are positive."""
+def _cases(bars: Bars, outcomes: Mapping[str, int]) -> tuple[DataFrame, int]:
+    """Each bar's indicators, and its returns over so many bars where both closes are positive.
+
+    With them comes their rough number.
+    """
     close = F.col("close")
 
     def later_closes(window: WindowSpec) -> dict[str, Column]:
@@ -157,14 +174,14 @@ def _cases(bars: Bars, outcomes: Mapping[str, int]) -> DataFrame:
     bars = Series.of(bars, ["ticker"])
     series = stack_timeframes(bars).select(*PRICES)
     steps = (F.rint(value * _STEPS_PER_UNIT).alias(name) for name, value in _indicators().items())
-    return (
+    cases = (
         add_frame_features(series.with_windows(later_closes, after=max(outcomes.values())))
         .select("high", "low", "close", *outcomes, "cci", "bop")
         .with_recurrences(*emas([*_DEVIATION_PERIODS, *MACD_PERIODS]), AverageTrueRange())
         .rows.where(close > 0)
         .select(*SECTION_KEY, *((F.col(name) / close - 1).alias(name) for name in outcomes), *steps)
-        .transform(cluster_if_large, bars.row_count // 2, *SECTION_KEY)
     )
+    return cases, bars.row_count * _CASES_PER_BAR
 
 
 def _map_sections(
@@ -174,47 +191,52 @@ def _map_sections(
     min_tickers: int,
     measure: Callable[[pa.Table, np.ndarray], Iterator[_Findings]],
     schema: str,
+    size: int,
 ) -> DataFrame:
     """Have ``measure`` see the cross-sections that may be big enough, a batch of them at a time.
 
     It gets the rows and each one's section number. Its findings get their sections' ``key``.
     """
-    fields = StructType.fromDDL(schema)
-    added = to_arrow_schema(fields)
+    fields = StructType([*cases.select(*key).schema, *StructType.fromDDL(schema)])
+    layout = to_arrow_schema(fields)
 
-    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_sections(batches):
-            is_first = rows["_is_first"].to_numpy()
+    def measure_all(bucket: pa.Table) -> pa.Table:
+        found = [layout.empty_table()]
+        for rows, is_first in _whole_sections(bucket, key, min_tickers):
             keys = rows.select(key).filter(is_first)
             for sections, values in measure(rows, is_first.cumsum() - 1):
-                found = keys.take(sections)
-                for field, value in zip(added, values):
-                    column = pa.array(value) if np.ndim(value) else pa.repeat(value, len(sections))
-                    found = found.append_column(field, column.cast(field.type))
-                yield from found.to_batches()
-
-    section = Window.partitionBy(*key).orderBy(*key)
-    whole = section.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marks = {"_is_first": F.row_number().over(section) == 1, "_size": F.count("*").over(whole)}
-    return (
-        cases.withColumns(marks)
-        .where(F.col("_size") >= min_tickers)
-        .select(*key, *columns, "_is_first")
-        .mapInArrow(measure_all, StructType([*cases.select(*key).schema, *fields]))
-    )
+                added = (pa.array(v) if np.ndim(v) else pa.repeat(v, len(sections)) for v in values)
+                found.append(pa.table([*keys.take(sections).columns, *added], schema=layout))
+        return pa.concat_tables(found).combine_chunks()
+
+    cases, size = cases.select(*key, *columns), size or cases.count()
+    return apply_in_buckets(cases, size, _neighbourhood(cases, key), measure_all, fields)
 
 
-def _whole_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows, cut only where a cross-section begins."""
-    held = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["_is_first"].to_numpy(zero_copy_only=False))
-        if held and len(starts):
-            yield pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
-            held, batch = [], batch.slice(starts[-1])
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
+def _neighbourhood(cases: DataFrame, key: Sequence[str]) -> Sequence[str | Column]:
+    """What cross-sections that travel together share, so that parcels stay full at any scale.
+
+    Those of a day that lie whole slots apart do: a few hundred at most, however dense the bars are.
+    """
+    if list(key) != SECTION_KEY or dict(cases.dtypes)["ts"] != "timestamp_ntz":
+        return key
+    return [F.to_date("ts"), to_micros(F.col("ts")) % (BASE_MINUTES * 60 * 10**6)]
+
+
+def _whole_sections(
+    rows: pa.Table, key: Sequence[str], min_size: int
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Batches of the cross-sections that have ``min_size`` rows, with a flag where each begins."""
+    section = np.zeros(len(rows), int)
+    for name in key:
+        place = pc.rank(rows[name].combine_chunks(), tiebreaker="dense").to_numpy().astype(int)
+        section = np.unique(section * len(rows) + place, return_inverse=True)[1]
+    order = np.argsort(section, kind="stable")
+    order = order[np.bincount(section)[section[order]] >= min_size]
+    section = section[order]
+    starts = np.unique(np.searchsorted(section, section[::_CASES_PER_BATCH]))
+    for start, stop in pairwise([*starts, len(order)]):
+        yield rows.take(order[start:stop]), np.diff(section[start:stop], prepend=-1) != 0
 
 
 def _tie_numbers(values: pa.ChunkedArray, section: np.ndarray) -> np.ndarray:

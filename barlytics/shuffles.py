@@ -13,11 +13,14 @@ ROWS_PER_TASK_SETTING = "spark.barlytics.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 150_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def task_count(spark: SparkSession, row_count: int) -> int | None:
     """How many tasks so many rows need; None if Spark's own choice is enough."""
-    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = math.ceil(row_count / per_task)
+    wanted = math.ceil(row_count / rows_per_task(spark))
     return wanted if wanted > min(partitions, spark.sparkContext.defaultParallelism) else None
 
 

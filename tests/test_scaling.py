@@ -256,3 +256,15 @@ def test_breadth_states_are_found_day_by_day(small_tasks, one_history):
     assert_same_rows(breadth, expected, tolerance=0)
     with task_rows(small_tasks, 20):
         assert_same_rows(market.intraday_breadth(small_tasks, one_history), expected, tolerance=0)
+
+
+def test_cases_cross_the_shuffle_in_parcels_and_arrive_whole(small_tasks):
+    times = [None, *DAYS[::6], *DENSE_DAY[:7]]
+    rows = [("1D", ts, x, -x if x else None) for x in (0.0, 1.0, 1.0, 1e300) for ts in times]
+    cases = frame(small_tasks, rows, "timeframe string, ts timestamp_ntz, x double, outcome double")
+    with mock.patch.object(type(cases), "groupBy", autospec=True) as group_by:
+        prediction.section_scores(cases.coalesce(1), ["x"], 3, size=20)
+    assert group_by.call_args.args[0].count() == 2
+    scores = prediction.section_scores(cases, ["x"], 3).collect()
+    assert len(scores) == len(times)
+    assert {row.ts: row[2:] for row in scores} == dict.fromkeys(times, ("x", 3, -1.0))
