@@ -1,14 +1,17 @@
 """Indicators over a short trailing frame, as native window expressions.
 
-Frames count bars, not elapsed time, so they run across nights, weekends and gaps.
+Frames count bars, not elapsed time, so they run across nights, weekends and gaps. Spark sums
+every frame anew, so for series that visit Python anyway, two of them also come as recurrences.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from barlytics.functions.recurrences import check_period
+from barlytics.functions.recurrences import Recurrence, check_period
 
 # Lambert's constant, which keeps most CCI values between -100 and 100.
 CCI_SCALE = 0.015
@@ -58,7 +61,50 @@ def cci(period: int) -> Column:
     return F.when(varies, F.try_divide(prices[0] - mean, CCI_SCALE * deviation))
 
 
-def _balanced_sum(terms: list[Column]) -> Column:
+class BalanceOfPower(Recurrence):
+    """``bop``: the values of :func:`balance_of_power`, from the same sums in the same order."""
+
+    inputs = ("open", "high", "low", "close")
+    outputs = ("bop",)
+
+    def __init__(self, period: int):
+        self.period = self.memory = check_period(period)
+        self.initial = (np.nan,) * (period - 1)
+
+    def advance(self, state, opened, high, low, close):
+        return [sum(_frame(state, _ratio(close - opened, high - low))) / self.period]
+
+
+class CommodityChannel(Recurrence):
+    """``cci``: the values of :func:`cci`, from the same sums in the same order."""
+
+    inputs = ("high", "low", "close")
+    outputs = ("cci",)
+
+    def __init__(self, period: int):
+        self.period = self.memory = check_period(period)
+        self.initial = (np.nan,) * (period - 1)
+
+    def advance(self, state, high, low, close):
+        prices = _frame(state, (high + low + close) / 3)
+        mean = sum(prices) / self.period
+        deviation = _balanced_sum([abs(price - mean) for price in prices[::-1]]) / self.period
+        varies = reduce(np.maximum, prices) > reduce(np.minimum, prices)
+        return [np.where(varies, _ratio(prices[-1] - mean, CCI_SCALE * deviation), np.nan)]
+
+
+def _frame(state: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """Each row's trailing values, one array per place and oldest first; ``state`` moves on."""
+    history = np.append(state, values)
+    state[:] = history[len(values) :]
+    return [history[start : start + len(values)] for start in range(len(state) + 1)]
+
+
+def _ratio(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    return dividend / np.where(divisor == 0, np.nan, divisor)
+
+
+def _balanced_sum(terms: list[Column] | list[np.ndarray]) -> Column | np.ndarray:
     """A sum whose expression tree stays shallow for long periods."""
     half = len(terms) // 2
     return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]

@@ -19,11 +19,17 @@ from pyspark.sql.types import StructType
 from barlytics.functions import signals
 from barlytics.functions.clock import to_micros
 from barlytics.functions.recurrences import AverageTrueRange, emas
-from barlytics.operators.features import add_frame_features
+from barlytics.functions.rolling import BalanceOfPower, CommodityChannel
 from barlytics.operators.resample import stack_timeframes
 from barlytics.operators.series import Bars, Series
 from barlytics.parcels import apply_in_buckets
-from barlytics.settings import BASE_MINUTES, MACD_PERIODS, PRICES
+from barlytics.settings import (
+    BALANCE_OF_POWER_PERIOD,
+    BASE_MINUTES,
+    CCI_PERIOD,
+    MACD_PERIODS,
+    PRICES,
+)
 
 MIN_TICKERS = 10
 SECTION_KEY = ["timeframe", "ts"]
@@ -174,10 +180,11 @@ def _cases(bars: Bars, outcomes: Mapping[str, int]) -> tuple[DataFrame, int]:
     bars = Series.of(bars, ["ticker"])
     series = stack_timeframes(bars).select(*PRICES)
     steps = (F.rint(value * _STEPS_PER_UNIT).alias(name) for name, value in _indicators().items())
+    averages = *emas([*_DEVIATION_PERIODS, *MACD_PERIODS]), AverageTrueRange()
+    frames = CommodityChannel(CCI_PERIOD), BalanceOfPower(BALANCE_OF_POWER_PERIOD)
     cases = (
-        add_frame_features(series.with_windows(later_closes, after=max(outcomes.values())))
-        .select("high", "low", "close", *outcomes, "cci", "bop")
-        .with_recurrences(*emas([*_DEVIATION_PERIODS, *MACD_PERIODS]), AverageTrueRange())
+        series.with_windows(later_closes, after=max(outcomes.values()))
+        .with_recurrences(*averages, *frames)
         .rows.where(close > 0)
         .select(*SECTION_KEY, *((F.col(name) / close - 1).alias(name) for name in outcomes), *steps)
     )

@@ -11,12 +11,14 @@ from py4j.java_gateway import JavaMember
 from pyspark.sql import functions as F
 
 from barlytics import cli, joins
+from barlytics.functions import rolling
 from barlytics.jobs import batch, renewal
 from barlytics.jobs.refresh import BarStore, TimeframeStore
 from barlytics.operators import changes, history, prediction
-from barlytics.operators.features import feature_table
+from barlytics.operators.features import add_frame_features, feature_table
 from barlytics.operators.market import intraday_breadth
 from barlytics.operators.resample import stack_timeframes
+from barlytics.operators.series import Series
 from barlytics.plans import bars, indicators, maintenance, market, research
 from barlytics.plans.inputs import partitioned_bars
 from barlytics.shuffles import ROWS_PER_TASK_SETTING
@@ -268,3 +270,18 @@ def test_cases_cross_the_shuffle_in_parcels_and_arrive_whole(small_tasks):
     scores = prediction.section_scores(cases, ["x"], 3).collect()
     assert len(scores) == len(times)
     assert {row.ts: row[2:] for row in scores} == dict.fromkeys(times, ("x", 3, -1.0))
+
+
+def test_quantiles_need_no_sliding_frame(spark, tables):
+    assert "RowFrame, -" not in plan_of(research.indicator_quantile_returns(spark, tables))
+
+
+def test_scanned_frames_equal_their_windows_bit_for_bit(spark):
+    walk = random_walk("A", every_five_minutes(300))
+    walk[100:130] = [(*bar[:2], 0.1, 0.1, 0.1, 0.1, 1) for bar in walk[100:130]]
+    walk[200] = (*walk[200][:3], None, *walk[200][4:])
+    rows, scan = bars_frame(spark, walk), (rolling.CommodityChannel(20), rolling.BalanceOfPower(14))
+    expected = add_frame_features(Series.bounded(rows)).select("cci", "bop").rows
+    with task_rows(spark, 90):
+        scanned = Series.of(rows).with_recurrences(*scan).select("cci", "bop").rows
+    assert_same_rows(scanned, expected, tolerance=0)
