@@ -106,7 +106,8 @@ def delivery_backfill(
 
 
 def _delivered_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_bars(parse_lines(read_table(spark, data_dir, "bar_lines")))
+    lines = read_table(spark, data_dir, "bar_lines")
+    return accepted_bars(parse_lines(lines), lines.count())
 
 
 def _trades_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -22,6 +22,7 @@ from barlytics.operators.series import Series
 from barlytics.plans import bars, indicators, maintenance, market, research
 from barlytics.plans.inputs import partitioned_bars
 from barlytics.shuffles import ROWS_PER_TASK_SETTING
+from barlytics.sources.bar_files import accepted_bars, parse_lines
 from barlytics.sources.direct import DirectFolder
 from barlytics.sources.partitioning import by_month
 from barlytics.sources.store import KeyedTable
@@ -285,3 +286,21 @@ def test_scanned_frames_equal_their_windows_bit_for_bit(spark):
     with task_rows(spark, 90):
         scanned = Series.of(rows).with_recurrences(*scan).select("cci", "bop").rows
     assert_same_rows(scanned, expected, tolerance=0)
+
+
+def test_a_large_delivery_is_sorted_once_in_tasks_sized_by_rows(small_tasks):
+    rows = [(f"{bar[0]}_5min.txt", n, bar_line(bar)) for n, bar in enumerate([*BARS, *BARS[:10]])]
+    accepted = accepted_bars(parse_lines(frame(small_tasks, rows, SCHEMAS["bar_lines"])), len(rows))
+    assert (shuffle_sizes(accepted), plan_of(accepted).count("Sort [")) == ([7], 1)
+    assert_same_rows(accepted, bars_frame(small_tasks, BARS), tolerance=0)
+
+
+def test_gaps_are_found_from_keys_alone_in_tasks_sized_by_rows(small_tasks):
+    small_tasks.conf.set(ROWS_PER_TASK_SETTING, 2)
+    new = [*BARS[:3], BARS[0], ("A", None, *BARS[0][2:])]
+    delivered, stored = (bars_frame(small_tasks, [*own, *BARS[3:]]) for own in (new, new[-1:]))
+    with mock.patch.object(joins, "stage", side_effect=joins.stage) as staged:
+        found = joins.newcomers(delivered, stored, ["ticker", "ts"])
+    (compared,) = staged.call_args.args
+    assert (compared.columns, set(shuffle_sizes(compared))) == (["ticker", "ts"], {8})
+    assert_same_rows(found, bars_frame(small_tasks, new), tolerance=0)
