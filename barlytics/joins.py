Stop rebuilding whole store versions in bar_store_retention

Symptom: Every merge and every kept version rebuilt the bar table from its history and changes, at up to two scans of the history each.
Evidence: On 4 million bars the query read 75.9 million rows in 101 stages, 56 of them scans; the summary alone scanned the history four times.
Fix: Work from the stored rows: a merge picks the newest row of the touched bars only and writes a numbered version without a staged copy, and one pass over the history summarizes all versions.
Effect: at 1 GB of input CPU 1172 -> 1098 s, shuffle 3.74 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 6.72 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5508 -> 3843 s, shuffle 22.23 -> 21.75 GB, spill 0.00 -> 0.00 GB, read 50.10 -> 37.10 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 1362 -> 983 s, shuffle 3.74 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 9.52 -> 6.72 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -58,6 +58,15 @@ def newcomers(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return matching(rows, new, keys).unionByName(keyless)
 
 
+def with_possible_match(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Flag every row that :func:`matching` would keep, and a few more, in one pass over both."""
+    probed, passes = _probe(rows, _keys_like(rows, others, keys))
+    has_keys = all_of(F.col(key).isNotNull() for key in keys)
+    return probed.select(*rows.columns, (passes & has_keys).alias(name))
+
+
 def _keys_like(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of ``others`` in the types that ``rows`` have, since a hash depends on the type."""
     return others.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
@@ -65,6 +74,12 @@ def _keys_like(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataF
 
 def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the ``keys``, and those that cannot."""
+    probed, passes = _probe(rows, keys)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
+def _probe(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows beside their block of the filter of ``keys``, and whether a row passes it."""
     hashed = F.xxhash64(*keys.columns)
     block = F.shiftrightunsigned(hashed, 64 - _BLOCK_BITS)
 
@@ -74,5 +89,4 @@ def _sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     blocks = keys.groupBy(block.alias("_block")).agg(*(F.bit_or(bit(w)).alias(w) for w in _WORDS))
     probed = rows.join(F.broadcast(blocks), block == F.col("_block"), "left")
-    passes = flag(all_of(F.col(word).bitwiseAND(bit(word)) != 0 for word in _WORDS))
-    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+    return probed, flag(all_of(F.col(word).bitwiseAND(bit(word)) != 0 for word in _WORDS))

@@ -256,6 +256,18 @@ class KeyedTable(_BatchFolders):
         later = [name for name in self._manifest().recent if _batch_of(name) > batch]
         return self._newest(later).drop(BATCH)
 
+    def log(self, near: DataFrame | None = None, after: int | None = None) -> DataFrame:
+        """The rows as they are stored, with their ``BATCH``, even if replaced or ``DELETED``.
+
+        Nothing is joined, so each file is read once. Either all, or only the partitions ``near``
+        other rows, or only the batches ``after`` one that is readable.
+        """
+        manifest = self._opened(near)
+        if after is None:
+            return self._read([*manifest.base, *manifest.recent])
+        self._check_readable(after)
+        return self._read([name for name in manifest.recent if _batch_of(name) > after])
+
     def compact(self, keep: int = 1) -> None:
         """Fold changes into the base, so that only the newest ``keep`` batches can be read as of.
 

@@ -1,18 +1,21 @@
 """Old versions of stored tables: reading them, expiring them, and what a change has to open."""
 
 from datetime import datetime
+from functools import reduce
 from pathlib import Path
 from string import ascii_uppercase
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barlytics import paths
+from barlytics import joins, paths
 from barlytics.jobs.refresh import BarStore, FeatureStore
 from barlytics.operators.features import feature_table
 from barlytics.paths import Location
 from barlytics.sources.partitioning import Partitioning, by_month
-from barlytics.sources.store import UnknownVersion
+from barlytics.sources.store import KeyedTable, UnknownVersion
 from barlytics.sources.tables import SCHEMAS
 from barlytics.streaming.revisions import Ledger
 from tests.support import assert_same_rows, bars_frame, failing_once, files_under, frame
@@ -36,6 +39,28 @@ def data_files(folder: Path) -> set[str]:
     return {path.as_uri().replace("%3D", "=") for path in folder.rglob("*.parquet")}
 
 
+def scans_of(batch: int, rows: DataFrame) -> int:
+    """How many scans in the plan of ``rows`` open files of that batch."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    files = (scan.relation().inputFiles() for scan in scans if scan.nodeName().startswith("Scan p"))
+    return sum(any(f"batch-{batch:010d}" in name for name in names) for names in files)
+
+
+def summarized_one_by_one(store: BarStore) -> DataFrame:
+    bars = (store.read(version=n).withColumn("version", F.lit(n)) for n in store.versions())
+    return (
+        reduce(DataFrame.union, bars)
+        .groupBy("version", "ticker", F.to_date("ts").alias("trade_date"))
+        .agg(
+            F.count("*").alias("bar_count"),
+            F.sum("volume").alias("volume"),
+            F.max_by("close", "ts").alias("last_close"),
+            F.max("update_id").alias("newest_update_id"),
+        )
+    )
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     """Versions 0 to 3, of which the third delivery is empty."""
@@ -71,6 +96,50 @@ def test_expiry_frees_just_what_no_kept_version_needs(spark, store, tmp_path):
     assert_kept_versions_hold()
 
 
+def test_all_versions_are_summarized_from_one_scan_of_the_history(store):
+    assert scans_of(0, store.daily_summaries()) == 1
+
+
+def test_a_merge_scans_the_history_once_however_much_has_changed(spark, store):
+    messages = delivery(spark, (15, "A", 2, 5.0), (30, "A", 1, 3.0))
+    with (
+        mock.patch.object(joins, "MAX_BROADCAST_KEYS", 0),
+        mock.patch.object(KeyedTable, "merge") as merge,
+    ):
+        store.merge(messages, version=4)
+    changes, _ = merge.call_args.args
+    assert scans_of(0, changes) == 1
+    assert changes.select("update_id", "origin").collect() == [(30, "updated")]
+
+
+def test_summaries_equal_those_of_each_version_on_odd_rows(spark, tmp_path):
+    def at(ticker: str | None, hour: int, close: float | None) -> tuple:
+        return ticker, datetime(2021, 1, 5, hour), close, close, close, close, hour
+
+    history = [at(ticker, hour, 1.0) for ticker in ("A", "", None) for hour in (9, 10, 11)]
+    store = BarStore(spark, str(tmp_path))
+    store.initialize(bars_frame(spark, [*history, at("B", 9, 1.0), ("A", None, *history[0][2:])]))
+    deliveries = [
+        [(5, at("A", 11, 2.0), False), (6, at(None, 9, 2.0), False), (7, at("C", 9, 2.0), False)],
+        [(9, at("A", 11, None), True), (8, at("A", 9, 3.0), False), (10, at("B", 9, None), True)],
+        [],
+        [(4, at("A", 11, 4.0), False), (11, at(None, 9, 4.0), False), (12, at("", 11, 4.0), None)],
+        [(13, at("B", 9, 5.0), False), (14, at("C", 9, 5.0), False), (15, at(None, 9, None), True)],
+    ]
+    for version, sent in enumerate(deliveries, 1):
+        rows = [(number, datetime(2022, 1, 1), *bar, withdrawn) for number, bar, withdrawn in sent]
+        store.merge(frame(spark, rows * 2, SCHEMAS["bar_updates"]), version)
+    newest = store.read().where("update_id IS NOT NULL").select("ticker", "update_id", "origin")
+    assert sorted(newest.collect()) == [
+        ("A", 8, "updated"),
+        ("B", 13, "updated"),
+        ("C", 14, "inserted"),
+    ]
+    for keep in 6, 3, 1:
+        store.expire(keep)
+        assert_same_rows(store.daily_summaries(), summarized_one_by_one(store))
+
+
 def test_folders_of_earlier_runs_are_reported_but_not_deleted(store, tmp_path):
     before = files_under(tmp_path)
     with mock.patch.object(paths, "_claimed", set()):

@@ -182,6 +182,17 @@ def test_filtered_joins_are_exact_even_if_every_key_collides(spark):
                 assert_same_rows(join(rows, others, ["id"]), rows.join(others, "id", how))
 
 
+def test_possible_matches_include_every_match_and_no_null_key(spark):
+    rows = frame(spark, [(n,) for n in (None, *range(2000))], "id bigint")
+    others = frame(spark, [(n,) for n in (None, 2, *range(0, 3000, 2))], "id bigint")
+    for block_bits in 1, 19:
+        with mock.patch.object(joins, "_BLOCK_BITS", block_bits):
+            flagged = joins.with_possible_match(rows, others, ["id"], "may_match").collect()
+        possible = {number for number, may_match in flagged if may_match}
+        assert len(flagged) == 2001
+        assert set(range(0, 2000, 2)) <= possible <= set(range(2000))
+
+
 def test_frames_that_no_named_feature_reads_are_pruned(spark):
     rows = bars_frame(spark, BARS)
     assert "RowFrame, -19, currentrow" in plan_of(feature_table(rows, columns=["cci"]))
