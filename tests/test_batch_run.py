@@ -3,6 +3,7 @@
 import csv
 import logging
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -132,6 +133,37 @@ def test_the_basket_sheet_is_in_basket_order(finished_output):
     assert [(row["Ticker"], row["DateTime"]) for row in rows] == expected
 
 
+def test_no_file_is_parsed_twice_for_the_basket_and_the_features(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    data.mkdir()
+    output.mkdir()
+    (output / "VXX.csv").touch()
+    # Made-up files: a ticker in overlapping pieces, a finished one, junk, and no ticker at all.
+    lines = {ticker: [bar_line(bar) for bar in bars[:3]] for ticker, bars in BARS.items()}
+    contents = {
+        "SPY_1.txt": lines["SPY"][:2],
+        "SPY_2.txt": ["", *lines["SPY"][1:]],
+        "VXX_5min.txt": lines["VXX"],
+        "GLD_5min.txt": ["transfer stalled"],
+        "TLT_5min.txt": [],
+        "_5min.txt": lines["007"],
+    }
+    for name, content in contents.items():
+        (data / name).write_text("\n".join(content))
+    with mock.patch.object(batch, "read_bar_files", wraps=read_bar_files) as read:
+        run = batch.run_batch(spark, str(data), str(output))
+    assert sorted(name for call in read.call_args_list for name in call.args[2]) == sorted(contents)
+    assert sorted(run.report().select("ticker", "status", "basket_rows").collect()) == [
+        ("", "written", 0),
+        ("GLD", "empty", 0),
+        ("SPY", "written", 3),
+        ("TLT", "empty", 0),
+        ("VXX", "skipped", 3),
+    ]
+    expected = feature_table(read_bar_files(spark, str(data)).where("ticker != 'VXX'"))
+    assert_same_rows(run.sheets.read(), expected, tolerance=0)
+
+
 def test_a_second_run_rewrites_nothing(spark, raw_folder, finished_output):
     before = files_under(finished_output)
     batch.run_batch(spark, raw_folder, str(finished_output))
